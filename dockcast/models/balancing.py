@@ -20,66 +20,60 @@ from dockcast.operators.shipments import WAREHOUSE_DAY
 from dockcast.session import materialize
 from dockcast.settings import Groups
 
-_MAX_LOG_STEP = 2.0
+# While no ratio of two factors changes by more than e ** 1.5, a Newton step is sure to be an improvement.
+_MAX_LOG_STEP = 1.5
+_DAMPINGS = np.geomspace(1e-15, 4, 200)
 
 
 class BalancingError(RuntimeError):
     """The group sums were not reached."""
 
 
-class _FactorSearch:
-    """Damped Newton steps on the logarithms of one day's group factors."""
-
-    def __init__(self, network_counts: np.ndarray) -> None:
-        self.factors = (network_counts > 0).astype(float)
-        self.error = np.inf
-        self._active = np.flatnonzero(network_counts)
-        self._shares = network_counts[self._active] / network_counts.sum()
-        self._best = np.zeros(len(self._active))
-        self._step = np.zeros(len(self._active))
-
-    def observe(self, overlap: np.ndarray, tolerance: float) -> None:
-        """Take in the sum of ``demand * part[g] * part[h]`` under the current factors, and choose the next."""
-        overlap = overlap[np.ix_(self._active, self._active)] / overlap.sum()
-        reached = overlap.sum(axis=1)
-        shortfall = 1 - reached / self._shares
-        error = np.linalg.norm(shortfall)
-        if error < self.error:
-            self.error, self._best = error, self._best + self._step
-            if error <= tolerance:
-                return
-            # Only ratios of factors matter, so the largest group's factor is held still.
-            slopes = (np.diag(reached) - overlap) / self._shares[:, None]
-            slopes[:, self._shares.argmax()] = 0
-            step = np.linalg.lstsq(slopes, shortfall, rcond=None)[0]
-            self._step = step / max(1.0, np.abs(step).max() / _MAX_LOG_STEP)
-        else:
-            self._step = self._step / 2
-        self.factors[self._active] = np.exp(self._best + self._step)
-
-
-def _with_parts(cells: DataFrame, searches: dict[int, _FactorSearch]) -> DataFrame:
-    """Add each group's ``parts`` of the warehouse's demand under the current factors."""
-    days = range(max(searches, default=0) + 1)
-    factors = array_literal([searches[day].factors.tolist() if day in searches else [] for day in days], "array<double>")
-    return cells.withColumn("parts", vectors.normalized(vectors.product("weights", F.get(factors, "day"))))
-
-
-def _fit(cells: DataFrame, searches: dict[int, _FactorSearch], width: int, tolerance: float, max_passes: int) -> None:
-    open_days = set(searches)
+def _newton_step(overlap: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """The change in the log factors towards ``shares``, damped no more than it takes to be safe.
+
+    ``overlap[g, h]`` is the mean over all demand of group g's part times group h's part.
+    """
+    reached = overlap.sum(axis=1)
+    rivalry = overlap - np.diag(overlap.diagonal())
+    slopes = np.diag(rivalry.sum(axis=1)) - rivalry
+    # Only ratios of factors matter, so the largest group's factor is held still.
+    free = (shares > 0) & (np.arange(len(shares)) != shares.argmax())
+    step = np.zeros(len(shares))
+    for damping in _DAMPINGS:
+        damped = slopes + damping * np.diag(np.maximum(reached, shares))
+        step[free] = np.linalg.solve(damped[np.ix_(free, free)], (shares - reached)[free])
+        if np.ptp(step) <= _MAX_LOG_STEP:
+            break
+    return step
+
+
+def _split(cells: DataFrame, factors: np.ndarray) -> DataFrame:
+    """One row per warehouse-day and group ``slot``, with its ``packages`` under the given factors."""
+    of_day = F.get(array_literal(factors.tolist(), "array<double>"), "day")
+    with_parts = cells.withColumn("parts", vectors.normalized(vectors.product("weights", of_day)))
+    per_group = with_parts.select("*", F.posexplode("parts").alias("slot", "part"))
+    return per_group.withColumn("packages", F.col("demand") * F.col("part"))
+
+
+def _fit_factors(cells: DataFrame, network: np.ndarray, tolerance: float, max_passes: int) -> np.ndarray:
+    """Per day and group, the factor under which the groups share the demand as they share ``network``."""
+    days, width = network.shape
+    factors = (network > 0).astype(float)
+    overlap_row = vectors.sum_vectors("parts", width, weight="packages")
     for _ in range(max_passes):
-        parts = _with_parts(cells, searches).select("*", F.posexplode("parts").alias("slot", "part"))
-        packages = parts.withColumn("packages", F.col("demand") * F.col("part"))
-        sums = packages.groupBy("day", "slot").agg(vectors.sum_vectors("parts", width, weight="packages")).collect()
-        overlaps = {day: np.array([row for of_day, _, row in sorted(sums) if of_day == day]) for day in open_days}
-        for day, overlap in overlaps.items():
-            if overlap.size:
-                searches[day].observe(overlap, tolerance)
-        open_days = {day for day in open_days if overlaps[day].size and searches[day].error > tolerance}
-        if not open_days:
-            return
-    worst = max(searches[day].error for day in open_days)
-    raise BalancingError(f"group sums are still off by {worst:.3g} after {max_passes} passes")
+        overlaps = np.zeros((days, width, width))
+        for day, slot, row in _split(cells, factors).groupBy("day", "slot").agg(overlap_row).collect():
+            overlaps[day, slot] = row
+        settled = True
+        for day in np.flatnonzero(overlaps.any(axis=(1, 2))):
+            overlap, shares = overlaps[day] / overlaps[day].sum(), network[day] / network[day].sum()
+            if not np.allclose(overlap.sum(axis=1), shares, rtol=tolerance, atol=0):
+                factors[day] *= np.exp(_newton_step(overlap, shares))
+                settled = False
+        if settled:
+            return factors
+    raise BalancingError(f"the group sums are not within {tolerance} of their targets after {max_passes} passes")
 
 
 def balanced_plan(
@@ -100,26 +94,17 @@ def balanced_plan(
     sampled = history.where(F.col("ship_day").isin(sample_days(run_date, horizon_days)))
     own = materialize(mix_vectors(sampled, WAREHOUSE_DAY, groups))
     by_weekday = dict(own.groupBy(F.weekday("ship_day")).agg(vectors.sum_vectors("counts", len(groups))).collect())
-    searches = {
-        offset: _FactorSearch(np.array(by_weekday[day.weekday()]))
-        for offset, day in enumerate(demand_days(run_date, horizon_days))
-        if day.weekday() in by_weekday
-    }
+    network = np.array([by_weekday.get(day.weekday(), [0] * len(groups)) for day in demand_days(run_date, horizon_days)])
     counts = F.coalesce("counts", F.array_repeat(F.lit(0), len(groups)))
     cells = materialize(
         forecasts.groupBy("warehouse", "target_date")
         .agg(F.sum("metric_value").alias("demand"))
         .withColumn("day", F.datediff("target_date", F.lit(run_date)))
-        .where((F.col("demand") > 0) & F.col("day").isin(list(searches)))
+        .where((F.col("demand") > 0) & F.weekday("target_date").isin(list(by_weekday)))
         .withColumn("ship_day", sample_day("target_date", F.lit(run_date)))
         .join(own, WAREHOUSE_DAY, "left")
         .select("target_date", "warehouse", "day", "demand", F.transform(counts, lambda n: n + 1.0).alias("weights"))
     )
-    _fit(cells, searches, len(groups), tolerance, max_passes)
-    parts = _with_parts(cells, searches).select("*", F.posexplode("parts").alias("slot", "part"))
-    return parts.where(F.col("part") > 0).select(
-        "target_date",
-        "warehouse",
-        F.get(array_literal(list(groups), "string"), "slot").alias("sog"),
-        (F.col("demand") * F.col("part")).alias("packages"),
-    )
+    plan = _split(cells, _fit_factors(cells, network, tolerance, max_passes)).where(F.col("part") > 0)
+    sog = F.get(array_literal(list(groups), "string"), "slot").alias("sog")
+    return plan.select("target_date", "warehouse", sog, "packages")

@@ -29,9 +29,11 @@ WHERE group_type = 'outbound'
 
 GROUPED_ITEMS = f"SELECT * FROM ({OUTBOUND_ITEMS}) WHERE warehouse IS NOT NULL AND ship_day IS NOT NULL"
 
-USABLE_FORECAST = """
-SELECT *, rtrim(warehouse_id, ' ') AS warehouse FROM forecast
-WHERE COLUMNS(*) IS NOT NULL AND metric_value BETWEEN 0 AND 1e12
+# Parquet statistics leave NaN out, and DuckDB skips a range test that they appear to settle.
+PLAUSIBLE = "isfinite(metric_value) AND metric_value BETWEEN 0 AND 1e12"
+
+USABLE_FORECAST = f"""
+SELECT *, rtrim(warehouse_id, ' ') AS warehouse FROM forecast WHERE COLUMNS(*) IS NOT NULL AND {PLAUSIBLE}
 """
 
 LATEST_RUNS = """

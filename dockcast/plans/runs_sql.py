@@ -1,6 +1,6 @@
 """What the jobs of ``runs`` return, in DuckDB SQL."""
 
-from dockcast.plans.inputs_sql import GROUPED_ITEMS, LATEST_RUNS, SCENARIO_ROWS, TIME_OF_CUTOFF
+from dockcast.plans.inputs_sql import GROUPED_ITEMS, LATEST_RUNS, PLAUSIBLE, SCENARIO_ROWS, TIME_OF_CUTOFF
 
 PLANNING_CALENDAR = """
 SELECT run_id, day_offset, run_date + day_offset AS target_date, strftime(target_date, '%d') AS day_text,
@@ -42,7 +42,7 @@ FROM ({RUN_ALLOCATIONS})
 
 RUN_DEMAND_LOSSES = f"""
 WITH judged AS (
-    SELECT run_title, CASE WHEN metric_value BETWEEN 0 AND 1e12 THEN round_even(metric_value, 0)::BIGINT END AS good,
+    SELECT run_title, CASE WHEN {PLAUSIBLE} THEN round_even(metric_value, 0)::BIGINT END AS good,
            EXISTS (FROM ({RUN_MIXES}) m
                    WHERE m.run_title = f.run_title AND m.weekday_no = f.weekday_no AND share IS NOT NULL) AS has_mix
     FROM ({RUN_FORECASTS}) f
@@ -52,7 +52,7 @@ WITH judged AS (
     FROM judged GROUP BY ALL
 ), given AS (
     SELECT run_title, sum(nb_packages) AS planned, sum(nb_packages) FILTER (option_group IS NULL) AS ungrouped
-    FROM ({RUN_ALLOCATIONS}) WHERE metric_value BETWEEN 0 AND 1e12 GROUP BY ALL
+    FROM ({RUN_ALLOCATIONS}) WHERE {PLAUSIBLE} GROUP BY ALL
 )
 SELECT run_title, coalesce(all_rows, 0) AS forecast_rows, coalesce(bad, 0) AS bad_rows,
        coalesce(total, 0)::BIGINT AS forecast_packages, coalesce(dropped, 0)::BIGINT AS dropped_packages,

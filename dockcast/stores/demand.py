@@ -22,12 +22,13 @@ class DemandTable(KeyedTable):
         self.write(manual.withColumns({"origin": F.lit("manual"), "replaced_packages": F.lit(None).cast("long")}))
 
     def merge(self, plan: DataFrame) -> None:
-        """Replace every warehouse-day that the plan has, noting the value that each plan row displaces."""
+        """Replace every warehouse-day that the plan has, noting the hand-made value that each row displaces."""
         is_new = F.col("origin").isNull()
+        hand_made = F.when(F.col("origin") == "manual", F.col("nb_packages")).otherwise(F.col("replaced_packages"))
         rows = plan.select(*PLAN_KEY, "nb_packages").unionByName(self.read(), allowMissingColumns=True)
         paired = rows.groupBy(*PLAN_KEY).agg(
             F.bool_or(is_new).alias("in_plan"),
             sum_where(is_new, "nb_packages").alias("nb_packages"),
-            sum_where(~is_new, "nb_packages").alias("replaced_packages"),
+            F.max(hand_made).alias("replaced_packages"),
         )
         self.replace(paired.where("in_plan").withColumn("origin", F.lit("plan")))

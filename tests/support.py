@@ -3,6 +3,8 @@
 import math
 from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -32,6 +34,13 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The formatted plan: a tree, then one block of details per operator."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _comparable(row: tuple) -> tuple:
     return tuple("NaN" if value != value else tuple(value) if isinstance(value, list) else value for value in row)
 
