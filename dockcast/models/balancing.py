@@ -94,8 +94,9 @@ def balanced_plan(
     sampled = history.where(F.col("ship_day").isin(sample_days(run_date, horizon_days)))
     own = materialize(mix_vectors(sampled, WAREHOUSE_DAY, groups))
     by_weekday = dict(own.groupBy(F.weekday("ship_day")).agg(vectors.sum_vectors("counts", len(groups))).collect())
-    network = np.array([by_weekday.get(day.weekday(), [0] * len(groups)) for day in demand_days(run_date, horizon_days)])
-    counts = F.coalesce("counts", F.array_repeat(F.lit(0), len(groups)))
+    no_packages = [0] * len(groups)
+    network = np.array([by_weekday.get(day.weekday(), no_packages) for day in demand_days(run_date, horizon_days)])
+    counts = F.coalesce("counts", array_literal(no_packages, "long"))
     cells = materialize(
         forecasts.groupBy("warehouse", "target_date")
         .agg(F.sum("metric_value").alias("demand"))

@@ -62,6 +62,26 @@ def _error_quantile(expected: str, coverage: float) -> Column:
     return F.percentile(F.ceil(error * _ERROR_STEPS), coverage) / _ERROR_STEPS
 
 
+def _without_bias(days: DataFrame) -> DataFrame:
+    """Add ``expected``: the forecast scaled as the warehouse's past shipments were, if it ``is_known``."""
+    # Far-off days lack the series whose vintages do not reach them, which is not bias.
+    shows_bias = F.col("actual").isNotNull() & (F.col("lead_week") == 0)
+    warehouse = Window.partitionBy("warehouse")
+    shipped = sum_where(shows_bias, "actual").over(warehouse)
+    promised = sum_where(shows_bias, "forecast_packages").over(warehouse)
+    bias = (or_zero(shipped) + _UNBIASED_PACKAGES) / (or_zero(promised) + _UNBIASED_PACKAGES)
+    return days.withColumns({"is_known": shipped.isNotNull(), "expected": bias * F.col("forecast_packages")})
+
+
+def _margin(days: DataFrame, coverage: float, lead_weeks: int) -> Column:
+    """The spreads to add to a row's ``expected``, as learned per lead week from the days with an actual."""
+    unknown_and_known = F.array(_error_quantile("forecast_packages", coverage), _error_quantile("expected", coverage))
+    learned = dict(days.dropna(subset="actual").groupBy("lead_week").agg(unknown_and_known).collect())
+    fallback = learned[max(learned)] if learned else [NormalDist().inv_cdf(coverage)] * 2
+    margins = array_literal([learned.get(week, fallback) for week in range(lead_weeks)], "array<double>")
+    return margins[F.col("lead_week")][F.col("is_known").cast("int")]
+
+
 def upper_bounds(
     forecast: DataFrame, daily: DataFrame, *, run_date: date, coverage: float = 0.9, lead_weeks: int = 2
 ) -> DataFrame:
@@ -71,20 +91,8 @@ def upper_bounds(
     network's past errors at that lead. A warehouse without history gets the margin of uncorrected
     forecasts, and a network without any gets that of a normal distribution.
     """
-    days = with_actuals(_as_seen_weekly(forecast, run_date, lead_weeks), daily.where(F.col("ship_day") < run_date), "left")
-    warehouse = Window.partitionBy("warehouse")
-    is_scored = F.col("actual").isNotNull()
-    # Far-off days lack the series whose vintages do not reach them, which is not bias.
-    shows_bias = is_scored & (F.col("lead_week") == 0)
-    shipped, promised = (sum_where(shows_bias, name).over(warehouse) for name in ("actual", "forecast_packages"))
-    bias = (or_zero(shipped) + _UNBIASED_PACKAGES) / (or_zero(promised) + _UNBIASED_PACKAGES)
-    days = materialize(days.withColumns({"is_known": shipped.isNotNull(), "expected": bias * F.col("forecast_packages")}))
-
-    quantiles = F.array(_error_quantile("forecast_packages", coverage), _error_quantile("expected", coverage))
-    learned = dict(days.where(is_scored).groupBy("lead_week").agg(quantiles).collect())
-    fallback = learned[max(learned)] if learned else [NormalDist().inv_cdf(coverage)] * 2
-    margins = array_literal([learned.get(week, fallback) for week in range(lead_weeks)], "array<double>")
-    margin = margins[F.col("lead_week")][F.col("is_known").cast("int")]
-    upper = F.greatest(F.col("expected") + margin * count_spread("expected"), F.lit(0.0))
+    past = daily.where(F.col("ship_day") < run_date)
+    days = materialize(_without_bias(with_actuals(_as_seen_weekly(forecast, run_date, lead_weeks), past, "left")))
+    upper = F.greatest(F.col("expected") + _margin(days, coverage, lead_weeks) * count_spread("expected"), F.lit(0.0))
     coming = days.where(F.col("target_date") >= run_date)
     return coming.select("warehouse", "target_date", "forecast_packages", upper.alias("upper_packages"))

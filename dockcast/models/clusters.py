@@ -8,7 +8,7 @@ partitioned, neither of which a randomly seeded library k-means guarantees.
 import math
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.functions import vectors
@@ -29,11 +29,23 @@ class Clustering(NamedTuple):
 
 
 def _nearest(means: Means) -> Column:
-    centres = array_literal([{"id": key, "mean": mean} for key, mean in means.items()], "struct<id:int,mean:array<double>>")
-    distances = F.transform(
-        centres, lambda centre: F.struct(vectors.squared_distance("profile", centre["mean"]), centre["id"].alias("id"))
-    )
-    return F.array_min(distances)["id"]
+    """The id of the mean that lies nearest to the row's ``profile``; the lower id on a tie."""
+
+    def candidate(centre: Column) -> Column:
+        return F.struct(vectors.squared_distance("profile", centre["mean"]), centre["id"].alias("id"))
+
+    centres = [{"id": key, "mean": mean} for key, mean in means.items()]
+    return F.array_min(F.transform(array_literal(centres, "struct<id:int,mean:array<double>>"), candidate))["id"]
+
+
+def _mean_mixes(spark: SparkSession, means: Means, groups: Groups) -> DataFrame:
+    shares = [
+        {"cluster_id": key, "option_group": group, "share": share}
+        for key, mean in means.items()
+        for group, share in zip(groups, mean)
+    ]
+    row_type = "struct<cluster_id:int,option_group:string,share:double>"
+    return spark.range(1, numPartitions=1).select(F.inline(array_literal(shares, row_type)))
 
 
 def cluster_warehouses(
@@ -73,6 +85,4 @@ def cluster_warehouses(
     warehouses = ranked.withColumn("cluster_id", assignment).select(
         "warehouse", "packages", "cluster_id", F.sqrt(vectors.squared_distance("profile", own_mean)).alias("distance")
     )
-    shares = [(key, group, share) for key, mix in means.items() for group, share in zip(groups, mix)]
-    schema = "cluster_id int, option_group string, share double"
-    return Clustering(warehouses, history.sparkSession.createDataFrame(shares, schema))
+    return Clustering(warehouses, _mean_mixes(history.sparkSession, means, groups))

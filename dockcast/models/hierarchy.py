@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions import vectors
 from dockcast.functions.columns import array_literal
-from dockcast.functions.quantities import or_zero, ratio
+from dockcast.functions.quantities import or_zero, ratio, repeatable_sum
 from dockcast.horizon import check_horizon
 from dockcast.models.reconciliation import reconcile
 from dockcast.operators.joins import lookup_join
@@ -24,24 +24,30 @@ TIERS = ["network", "region", "org", "warehouse", "group"]
 _SHORT_WEEKS, _LONG_WEEKS = 3, 7
 
 
-def _leaf_series(history: DataFrame, forecasts: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Daily ``actuals`` per region, org, warehouse and group.
+def _daily_series(history: DataFrame, run_date: date, days: int) -> DataFrame:
+    """Per warehouse and group, the ``actuals`` of the last ``days`` days before the run date, 0 where absent."""
+    first_day = run_date - timedelta(days=days)
+    recent = history.where((F.col("ship_day") >= first_day) & (F.col("ship_day") < run_date))
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.datediff("ship_day", F.lit(first_day)), "sub_total")))
+    series = recent.groupBy("warehouse", F.col("option_group").alias("sog")).agg(by_day.alias("by_day"))
+    actuals = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda day: or_zero(F.try_element_at("by_day", day)))
+    return series.select("warehouse", "sog", actuals.alias("actuals"))
+
+
+def _leaves(series: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """The series under their ``path`` of region, org, warehouse and group.
 
     Shipments name no org. A warehouse that several orgs forecast is shared out in proportion to
     their forecasts, and one that nobody forecasts sits under the null region and org.
     """
-    recent = history.where(F.col("ship_day").between(first_day, first_day + timedelta(days=days - 1)))
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.datediff("ship_day", F.lit(first_day)), "sub_total")))
-    series = materialize(recent.groupBy("warehouse", F.col("option_group").alias("sog")).agg(by_day.alias("by_day")))
-    positive = forecasts.where(F.col("metric_value") > 0)
-    slices = materialize(positive.groupBy("region", "org", "warehouse").agg(F.sum("metric_value").alias("volume")))
-    totals = slices.groupBy("warehouse").agg(F.sum("volume").alias("total_volume"))
-    series = series.join(totals, "warehouse", "left")
+    volumes = forecasts.groupBy("region", "org", "warehouse").agg(repeatable_sum("metric_value").alias("volume"))
+    slices = materialize(volumes.where(F.col("volume") > 0))
+    totals = slices.groupBy("warehouse").agg(repeatable_sum("volume").alias("total_volume"))
+    series = materialize(series.join(totals, "warehouse", "left"))
     owned = lookup_join(slices, series, ["warehouse"], spread_by=["region", "org"])
     leaves = owned.unionByName(series.where(F.col("total_volume").isNull()), allowMissingColumns=True)
-    part = F.coalesce(F.col("volume") / F.col("total_volume"), F.lit(1.0))
-    actuals = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda day: part * or_zero(F.try_element_at("by_day", day)))
-    return leaves.select(F.array(*LEVELS).alias("path"), actuals.alias("actuals"))
+    sharers = F.coalesce(F.col("total_volume") / F.col("volume"), F.lit(1.0))
+    return leaves.select(F.array(*LEVELS).alias("path"), vectors.divided("actuals", sharers).alias("actuals"))
 
 
 def _summed_up(leaves: DataFrame, name: str, length: int) -> DataFrame:
@@ -74,7 +80,8 @@ def _base_forecasts(nodes: DataFrame, days: int, scored_days: int, horizon_days:
             "observed": F.slice("actuals", -scored_days, scored_days),
         }
     )
-    past_shift, missed = F.slice("shift", 1, scored_days), vectors.difference("observed", F.slice("long", 1, scored_days))
+    past_shift = F.slice("shift", 1, scored_days)
+    missed = vectors.difference("observed", F.slice("long", 1, scored_days))
     fitted = or_zero(ratio(vectors.dot(past_shift, missed), vectors.dot(past_shift, past_shift)))
     blended = medians.withColumn("weight", F.least(F.greatest(fitted, F.lit(0.0)), F.lit(1.0))).withColumn(
         "blend", vectors.plus_scaled("long", F.col("weight"), "shift")
@@ -96,14 +103,13 @@ def coherent_forecasts(
     tiers are summed, so every node is exactly the sum of its children.
     """
     check_horizon(horizon_days)
-    days = 7 * (_LONG_WEEKS + scored_weeks)
-    leaves = _leaf_series(history, forecasts, run_date - timedelta(days=days), days)
-    nodes = materialize(_base_forecasts(_summed_up(leaves, "actuals", days), days, 7 * scored_weeks, horizon_days))
-    groups = reconcile(nodes, depth=len(LEVELS), errors=7 * scored_weeks, targets=horizon_days + 1).where(
-        F.size("path") == len(LEVELS)
-    )
-    floored = groups.withColumn("reconciled", F.transform("reconciled", lambda value: F.greatest(value, F.lit(0.0))))
-    both = nodes.join(_summed_up(floored, "reconciled", horizon_days + 1), "path")
+    days, scored_days, targets = 7 * (_LONG_WEEKS + scored_weeks), 7 * scored_weeks, horizon_days + 1
+    actuals = _summed_up(_leaves(_daily_series(history, run_date, days), forecasts), "actuals", days)
+    nodes = materialize(_base_forecasts(actuals, days, scored_days, horizon_days))
+    reconciled = reconcile(nodes, depth=len(LEVELS), errors=scored_days, targets=targets)
+    not_negative = F.transform("reconciled", lambda value: F.greatest(value, F.lit(0.0)))
+    leaves = reconciled.where(F.size("path") == len(LEVELS)).withColumn("reconciled", not_negative)
+    both = nodes.join(_summed_up(leaves, "reconciled", targets), "path")
     per_day = both.withColumn("base_rmse", F.sqrt(vectors.dot("errors", "errors") / F.size("errors"))).select(
         "*", F.posexplode("base").alias("offset", "base_packages")
     )

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions import vectors
 from dockcast.functions.columns import array_literal
+from dockcast.functions.quantities import or_zero
 from dockcast.operators.joins import lookup_join
 from dockcast.session import materialize
 
@@ -28,28 +29,38 @@ MIN_VARIANCE = 1e-3
 MIN_SHRINKAGE = 0.01
 
 
-def _coherent_by_variance(nodes: DataFrame, depth: int, length: int) -> DataFrame:
-    """Add ``coherent``: the vectors nearest to ``values``, weighted by 1 / variance, that add up."""
-    level = nodes.where(F.size("path") == depth).withColumns({"belief": F.col("values"), "doubt": F.col("variance")})
-    levels = [level]
-    # Upwards: a node's belief weighs its own values against the sum of its children's beliefs.
+def _pass_up(nodes: DataFrame, depth: int, length: int) -> list[DataFrame]:
+    """The tree's levels from the root down, each node with what its own subtree says about it.
+
+    That ``belief`` weighs the node's ``values`` against the sum of the beliefs ``below`` it, and
+    ``doubt`` is the variance that remains.
+    """
+    leaves = nodes.where(F.size("path") == depth)
+    levels = [leaves.withColumns({"belief": F.col("values"), "doubt": F.col("variance")})]
+    trust = F.col("doubt_below") / (F.col("doubt_below") + F.col("variance"))
+    belief = vectors.plus_scaled("below", trust, vectors.difference("values", "below"))
+    sums = [vectors.sum_vectors("belief", length).alias("below"), F.sum("doubt").alias("doubt_below")]
     for size in reversed(range(depth)):
-        below = level.groupBy(F.slice("path", 1, size).alias("path")).agg(
-            vectors.sum_vectors("belief", length).alias("below"), F.sum("doubt").alias("doubt_below")
-        )
-        trust = F.col("doubt_below") / (F.col("doubt_below") + F.col("variance"))
-        belief = vectors.plus_scaled("below", trust, vectors.difference("values", "below"))
-        parents = nodes.where(F.size("path") == size).join(below, "path")
-        level = materialize(parents.withColumns({"belief": belief, "doubt": trust * F.col("variance")}))
-        levels.insert(0, level)
-    # Downwards: what a parent ends up differing from its children is shared out by their doubt.
+        children = levels[0].groupBy(F.slice("path", 1, size).alias("path")).agg(*sums)
+        parents = nodes.where(F.size("path") == size).join(children, "path")
+        levels.insert(0, materialize(parents.withColumns({"belief": belief, "doubt": trust * F.col("variance")})))
+    return levels
+
+
+def _pass_down(levels: list[DataFrame]) -> DataFrame:
+    """All nodes with ``coherent``: the vectors nearest to ``values``, weighted by 1 / variance, that add up.
+
+    What a parent ends up differing from its children's beliefs is shared out by their doubt.
+    """
+    pull = vectors.divided(vectors.difference("coherent", "below"), F.col("doubt_below"))
+    coherent = vectors.plus_scaled("belief", F.col("doubt"), "pull")
     settled = [levels[0].withColumn("coherent", F.col("belief"))]
     for size, level in enumerate(levels[1:]):
-        pull = vectors.divided(vectors.difference("coherent", "below"), F.col("doubt_below"))
         pulls = settled[-1].select(F.col("path").alias("parent"), pull.alias("pull"))
-        children = lookup_join(level.withColumn("parent", F.slice("path", 1, size)), pulls, ["parent"], spread_by=["path"])
-        settled.append(materialize(children.withColumn("coherent", vectors.plus_scaled("belief", F.col("doubt"), "pull"))))
-    return reduce(DataFrame.unionByName, (level.select(*nodes.columns, "coherent") for level in settled))
+        children = level.withColumn("parent", F.slice("path", 1, size))
+        pulled = lookup_join(children, pulls, ["parent"], spread_by=["path"])
+        settled.append(materialize(pulled.withColumn("coherent", coherent).drop("belief", "pull")))
+    return reduce(DataFrame.unionByName, (level.select("path", "variance", "values", "coherent") for level in settled))
 
 
 def _gram_matrix(nodes: DataFrame, name: str, length: int) -> np.ndarray:
@@ -69,9 +80,13 @@ def shrinkage(nodes: DataFrame, days: int) -> float:
     """
     gram = _gram_matrix(nodes, "errors", days)
     squares = vectors.divided(vectors.product("errors", "errors"), F.col("variance"))
-    own_fourths, own_squares = nodes.agg(F.sum(vectors.dot(squares, squares)), F.sum(F.pow(vectors.total(squares), 2))).first()
-    fourths = (np.diag(gram) ** 2).sum() - (own_fourths or 0.0)
-    correlations = (gram**2).sum() - (own_squares or 0.0)
+    # The Gram matrix also pairs each node with itself, which is no correlation.
+    own = nodes.agg(
+        or_zero(F.sum(vectors.dot(squares, squares))).alias("fourths"),
+        or_zero(F.sum(F.pow(vectors.total(squares), 2))).alias("correlations"),
+    ).first()
+    fourths = (np.diag(gram) ** 2).sum() - own.fourths
+    correlations = (gram**2).sum() - own.correlations
     if correlations <= 0:
         return 1.0
     return float(np.clip((days * fourths - correlations) / ((days - 1) * correlations), MIN_SHRINKAGE, 1.0))
@@ -85,11 +100,12 @@ def reconcile(nodes: DataFrame, *, depth: int, errors: int, targets: int) -> Dat
     variance = F.greatest(vectors.dot("errors", "errors") / errors, F.lit(MIN_VARIANCE))
     nodes = nodes.select("path", "errors", variance.alias("variance"), F.concat("errors", "base").alias("values"))
     noise = shrinkage(nodes, errors)
-    projected = _coherent_by_variance(nodes.drop("errors"), depth, errors + targets)
+    projected = _pass_down(_pass_up(nodes.drop("errors"), depth, errors + targets))
 
     gaps = projected.withColumn("gap", vectors.difference("values", "coherent"))
     gram = _gram_matrix(gaps, "gap", errors + targets) * (1 - noise) / (noise * errors)
     # How much each past day's pattern of errors explains of each target day's disagreement.
     loadings = np.linalg.solve(np.eye(errors) + gram[:errors, :errors], gram[:errors, errors:])
     blends = array_literal(np.vstack([-loadings, np.eye(targets)]).T.tolist(), "array<double>")
-    return projected.select("path", F.transform(blends, lambda blend: vectors.dot("coherent", blend)).alias("reconciled"))
+    reconciled = F.transform(blends, lambda blend: vectors.dot("coherent", blend))
+    return projected.select("path", reconciled.alias("reconciled"))

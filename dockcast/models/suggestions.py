@@ -35,30 +35,37 @@ def _suggestion(confidence: Column, group: Column) -> Column:
     return F.struct(group.alias("suggested_group"), confidence.alias("confidence"))
 
 
-def _likeliest_groups(usage: DataFrame) -> DataFrame:
-    """Per option, the group that explains its method weights best, with that group's posterior probability."""
+def _of_others(in_group: str, own: str) -> Column:
+    """A sum over a group's options, less the row's own option if that is labelled with the group."""
+    return F.col(in_group) - F.when(F.col("group") == F.col("known_group"), F.col(own)).otherwise(0)
+
+
+def _group_scores(usage: DataFrame) -> DataFrame:
+    """Per option and candidate ``group``, the log-likelihood of its method weights, up to a constant."""
     labelled = usage.dropna(subset="known_group").withColumnRenamed("known_group", "group")
     per_method = labelled.groupBy("group", "ship_method").agg(F.sum("weight").alias("group_weight"))
     per_group = labelled.groupBy("group").agg(F.sum("weight").alias("group_total"))
     per_option = usage.groupBy("ship_option").agg(F.sum("weight").alias("total"))
     methods = usage.agg(F.count_distinct("ship_method")).scalar()
 
-    def of_others(everyone: str, own: str) -> Column:
-        return F.col(everyone) - F.when(F.col("group") == F.col("known_group"), F.col(own)).otherwise(0)
-
-    matches = lookup_join(usage, per_method, ["ship_method"], spread_by=["ship_option"])
-    support = F.floor(F.col("weight") * F.log1p(of_others("group_weight", "weight") / _SMOOTHING))
-    shared = matches.where(of_others("group_weight", "weight") > 0).groupBy("ship_option", "known_group", "group")
-    candidates = lookup_join(shared.agg(F.sum(support).alias("support")), per_group, ["group"], spread_by=["ship_option"])
-    size_penalty = F.col("total") * F.log1p(of_others("group_total", "total") / (methods * _SMOOTHING))
-    option = Window.partitionBy("ship_option")
-    scored = (
-        candidates.join(per_option, "ship_option")
-        .withColumn("score", (F.col("support") - size_penalty) / _WEIGHT_PER_ITEM)
-        .withColumn("odds", F.exp(F.col("score") - F.max("score").over(option)))
+    others_weight = _of_others("group_weight", "weight")
+    supported = (
+        lookup_join(usage, per_method, ["ship_method"], spread_by=["ship_option"])
+        .where(others_weight > 0)
+        .groupBy("ship_option", "known_group", "group")
+        .agg(F.sum(F.floor(F.col("weight") * F.log1p(others_weight / _SMOOTHING))).alias("support"))
     )
+    candidates = lookup_join(supported, per_group, ["group"], spread_by=["ship_option"]).join(per_option, "ship_option")
+    size_penalty = F.col("total") * F.log1p(_of_others("group_total", "total") / (methods * _SMOOTHING))
+    return candidates.withColumn("score", (F.col("support") - size_penalty) / _WEIGHT_PER_ITEM)
+
+
+def _likeliest_groups(scores: DataFrame) -> DataFrame:
+    """Per option, the group with the best score, and that group's posterior probability."""
+    odds = F.exp(F.col("score") - F.max("score").over(Window.partitionBy("ship_option")))
     best = F.min(F.struct(-F.col("score"), "group"))["group"]
-    return scored.groupBy("ship_option").agg(_suggestion(1 / repeatable_sum("odds"), best).alias("likeliest"))
+    options = scores.withColumn("odds", odds).groupBy("ship_option")
+    return options.agg(_suggestion(1 / repeatable_sum("odds"), best).alias("likeliest"))
 
 
 def _commonest_other_group(options: DataFrame) -> Column:
@@ -86,7 +93,7 @@ def suggest_groups(items: DataFrame, known: DataFrame) -> DataFrame:
     )
     weight = F.ceil(F.col("count") * _MAX_EVIDENCE * _WEIGHT_PER_ITEM / (F.col("item_rows") + _MAX_EVIDENCE))
     usage = lookup_join(pairs.dropna(subset="ship_method"), options, ["ship_option"], spread_by=["ship_method"])
-    likeliest = _likeliest_groups(materialize(usage.withColumn("weight", weight)))
+    likeliest = _likeliest_groups(_group_scores(materialize(usage.withColumn("weight", weight))))
     suggested = options.join(likeliest, "ship_option", "left").withColumn(
         "suggestion", F.coalesce("likeliest", _commonest_other_group(options))
     )

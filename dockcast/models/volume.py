@@ -38,24 +38,8 @@ def _without_spikes(days: DataFrame) -> DataFrame:
     return days.withColumn("expected", expected).withColumn("steady", steady)
 
 
-def predict_volume(
-    daily: DataFrame, *, run_date: date, horizon_days: int, half_life_days: int = 14, prior_weeks: float = 3.0
-) -> DataFrame:
-    """``predicted_packages`` per warehouse and demand day, beside the sample day's ``naive_packages``.
-
-    Only days before the run date are read. The level forgets with ``half_life_days``, and a weekday
-    tilt is pulled towards none as if ``prior_weeks`` ordinary weeks had been seen as well. Days with
-    no countable package are taken for gaps in the data, not for days without demand.
-    """
-    check_horizon(horizon_days)
-    is_counted = F.col("packages") > 0
-    size = F.median(F.when(is_counted, F.col("packages"))).over(Window.partitionBy("warehouse"))
-    past = materialize(daily.where(F.col("ship_day") < run_date).withColumn("size", size))
-    index = past.where(is_counted).groupBy("ship_day").agg((F.sum("packages") / F.sum("size")).alias("index"))
-    outlook = array_literal(_weekday_outlook(index, run_date - timedelta(days=half_life_days)), "double")
-
-    indexed = lookup_join(past, index, ["ship_day"], "left", spread_by=["warehouse"])
-    days = _without_spikes(indexed.withColumn("index", F.when(is_counted, F.col("index"))))
+def _warehouse_levels(days: DataFrame, run_date: date, half_life_days: int) -> DataFrame:
+    """Per warehouse, its packages per unit of index: overall, recently, and on each of its ``weekdays``."""
     weight = decay("ship_day", F.max("ship_day").over(Window.partitionBy("warehouse")), half_life_days)
     weekdays = (
         days.withColumn("weight", weight)
@@ -71,13 +55,34 @@ def predict_volume(
         )
     )
     weekday_facts = F.struct("sampled", "counted_days", ratio("steady", "index").alias("level"))
-    warehouses = weekdays.groupBy("warehouse").agg(
+    return weekdays.groupBy("warehouse").agg(
         F.sum("days").alias("history_days"),
         ratio(repeatable_sum("steady"), repeatable_sum("index")).alias("overall_level"),
         ratio(repeatable_sum("recent_steady"), repeatable_sum("recent_index")).alias("recent_level"),
         F.map_from_entries(F.collect_list(F.struct("weekday", weekday_facts))).alias("weekdays"),
     )
 
+
+def predict_volume(
+    daily: DataFrame, *, run_date: date, horizon_days: int, half_life_days: int = 14, prior_weeks: float = 3.0
+) -> DataFrame:
+    """``predicted_packages`` per warehouse and demand day, beside the sample day's ``naive_packages``.
+
+    Only days before the run date are read. The level forgets with ``half_life_days``, and a weekday
+    tilt is pulled towards none as if ``prior_weeks`` ordinary weeks had been seen as well. Days with
+    no countable package are taken for gaps in the data, not for days without demand.
+    """
+    check_horizon(horizon_days)
+    is_counted = F.col("packages") > 0
+    size = F.median(F.when(is_counted, F.col("packages"))).over(Window.partitionBy("warehouse"))
+    past = materialize(daily.where(F.col("ship_day") < run_date).withColumn("size", size))
+    index = past.where(is_counted).groupBy("ship_day").agg((F.sum("packages") / F.sum("size")).alias("index"))
+    outlook = array_literal(_weekday_outlook(index, run_date - timedelta(days=half_life_days)), "double")
+
+    indexed = lookup_join(past, index, ["ship_day"], "left", spread_by=["warehouse"])
+    days = _without_spikes(indexed.withColumn("index", F.when(is_counted, F.col("index"))))
+    warehouses = _warehouse_levels(days, run_date, half_life_days)
+
     targets = warehouses.withColumn("target_date", F.explode(day_spine(F.lit(run_date), F.lit(horizon_days + 1))))
     own = F.try_element_at("weekdays", F.weekday("target_date"))
     trust = own["counted_days"] / (own["counted_days"] + prior_weeks)

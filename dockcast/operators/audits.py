@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.columns import first_that_applies
 from dockcast.functions.keys import group_label
-from dockcast.operators.joins import lookup_join
+from dockcast.operators.joins import keep_keys, lookup_join
 from dockcast.operators.lookups import OPTION_KEY, PACKAGE_IDS, attach_options, has_group_type, of_group_types
 from dockcast.operators.shipments import WAREHOUSE_DAY, countable, located
 from dockcast.settings import Groups
@@ -71,8 +71,8 @@ def key_collisions(items: DataFrame) -> DataFrame:
     characters, so no key has more than 11 pairs, and no window here has more rows than that.
     """
     items = countable(items)
-    suspects = items.where(~F.col("package_id").between(0, 9)).select("package_key").distinct()
-    candidates = lookup_join(items, suspects, ["package_key"], "left_semi", spread_by=WAREHOUSE_DAY)
+    suspects = items.where(~F.col("package_id").between(0, 9)).select("package_key")
+    candidates = keep_keys(items, suspects, spread_by=WAREHOUSE_DAY)
     sightings = candidates.groupBy("package_key", *PACKAGE_IDS, *WAREHOUSE_DAY).agg(F.count("*").alias("item_rows"))
     is_located = F.col("warehouse").isNotNull() & F.col("ship_day").isNotNull()
     has_company = F.count("*").over(Window.partitionBy("package_key", *WAREHOUSE_DAY)) > 1

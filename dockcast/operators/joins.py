@@ -5,17 +5,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.session import materialize
+
 BROADCAST_LIMIT = "spark.dockcast.broadcastLimitBytes"
 SALT_BUCKETS = "spark.dockcast.saltBuckets"
 
 _DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
-_DEFAULT_SALT_BUCKETS = 16
+_DEFAULT_SALT_BUCKETS = 8
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, from file sizes. It is huge wherever the size is unknown."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    as_text = F.concat_ws(",", *rows.columns)
+    return rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether Spark's size statistics put the lookup within the limit. An unknown size never fits."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Copy the lookup once per salt bucket, and let each row pick a bucket by a hash of ``spread_by``.
+
+    The hash is repeatable, so a task that is run again sends its rows the same way. The salt also
+    makes both sides shuffle afresh, which is what lets adaptive execution split a bucket that is
+    still large, as one full of identical rows will be.
+    """
+    buckets = int(rows.sparkSession.conf.get(SALT_BUCKETS, str(_DEFAULT_SALT_BUCKETS)))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(buckets)).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -23,16 +46,34 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a whole key of ``rows`` to one task.
 
-    A lookup of checked size is broadcast, and ``rows`` stay where they are. A larger one is copied
-    once per salt bucket, and each row picks its bucket by a hash of ``spread_by`` (all columns if
-    not given). The hash is repeatable, so a task that is run again sends its rows the same way.
-    Both sides are then freshly shuffled, which lets adaptive execution split what is still large.
+    A lookup within the size limit is broadcast, and ``rows`` stay where they are. Any other is joined
+    with a salt from the columns ``spread_by`` (default: all). They should vary within a hot key, and
+    must come out the same when a task is run again, which rules out summed floats and collected lists.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, got {how!r}")
-    if fits_broadcast(lookup):
+    if _estimated_bytes(lookup) <= _broadcast_limit(rows):
         return rows.join(F.broadcast(lookup), list(on), how)
-    buckets = int(rows.sparkSession.conf.get(SALT_BUCKETS, str(_DEFAULT_SALT_BUCKETS)))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(buckets)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return _salted_join(rows, lookup, list(on), how, spread_by)
+
+
+def keep_keys(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
+    """Those of very many ``rows`` that match one of ``keys``, which may be few.
+
+    Estimates cannot tell how much a filter leaves. Keys that look too large are therefore stored and
+    measured, which costs little next to shuffling all rows for nothing.
+    """
+    keys, limit = keys.distinct(), _broadcast_limit(rows)
+    if _estimated_bytes(keys) > limit:
+        keys = materialize(keys)
+        if _measured_bytes(keys) > limit:
+            return _salted_join(rows, keys, keys.columns, "left_semi", spread_by)
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Deal rows over all shuffle partitions, by columns that tell them apart, before a join multiplies them.
+
+    Adaptive execution sizes tasks by their input, and would give a few tasks all the output to make.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

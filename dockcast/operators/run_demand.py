@@ -7,32 +7,17 @@ entity and day share one count.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.functions.keys import warehouse_code
 from dockcast.functions.quantities import allocate_packages, is_plausible, packages_to_units, ratio, sum_where, whole
-from dockcast.operators.forecast import distinct_rows
-from dockcast.operators.joins import lookup_join
+from dockcast.operators.forecast import FORECAST_COLUMNS, distinct_rows
+from dockcast.operators.joins import keep_keys, lookup_join, spread_out
 from dockcast.operators.lookups import PACKAGE_IDS
 from dockcast.operators.mix import ENTITY_DAY, count_packages, packed_mixes
 from dockcast.operators.network_demand import split_by_mix
-from dockcast.operators.runs import per_demand_day
-
-
-def _run_days(runs: DataFrame) -> DataFrame:
-    return per_demand_day(runs).select(
-        "run_title",
-        "run_date",
-        "org",
-        "target_date",
-        "units_per_package",
-        warehouse_code("warehouse_id").alias("warehouse"),
-        "entity_id",
-        F.col("sample_day").alias("ship_day"),
-    )
+from dockcast.operators.runs import per_demand_day, with_mix_scope
 
 
 def _with_sampled_mix(run_days: DataFrame, grouped: DataFrame) -> DataFrame:
-    scopes = run_days.select(*ENTITY_DAY).distinct()
-    sampled = lookup_join(grouped, scopes, ENTITY_DAY, "left_semi", spread_by=PACKAGE_IDS)
+    sampled = keep_keys(grouped, run_days.select(*ENTITY_DAY), spread_by=PACKAGE_IDS)
     mixes = packed_mixes(count_packages(sampled, [*ENTITY_DAY, "option_group"]), ENTITY_DAY)
     return lookup_join(run_days, mixes, ENTITY_DAY, "left", spread_by=["run_title"]).drop(*ENTITY_DAY)
 
@@ -43,14 +28,20 @@ def run_forecasts(runs: DataFrame, forecast: DataFrame, grouped: DataFrame) -> D
     A run plans every vintage of its org that existed on its run date. ``mix`` is null where the
     sample day has no history.
     """
-    run_days = _run_days(runs)
+    settings = ["run_title", "run_date", "org", "units_per_package"]
+    run_days = with_mix_scope(per_demand_day(runs)).select(*settings, "target_date", *ENTITY_DAY)
     # As literals, the outermost days let both scans skip the files that no run needs.
     first_target, last_target, first_sample, last_sample = run_days.agg(
         F.min("target_date"), F.max("target_date"), F.min("ship_day"), F.max("ship_day")
     ).first()
     with_mix = _with_sampled_mix(run_days, grouped.where(F.col("ship_day").between(first_sample, last_sample)))
     forecasts = distinct_rows(forecast.where(F.col("target_date").between(first_target, last_target)))
-    return lookup_join(forecasts, with_mix, ["org", "target_date"]).where(F.col("forecast_date") <= F.col("run_date"))
+    paired = lookup_join(
+        spread_out(forecasts, FORECAST_COLUMNS),
+        spread_out(with_mix, ["run_title", "target_date"]),
+        ["org", "target_date"],
+    )
+    return paired.where(F.col("forecast_date") <= F.col("run_date"))
 
 
 def run_plans(forecasts: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from dockcast.operators.numbering import with_row_index
 from dockcast.operators.runs import is_report_day, per_report_day
 
 ORG_DAY = ["org", "cutoff_day"]
+RUN_ORDER = ["run_date", "run_id"]
 
 
 def _lane_days(routed: DataFrame, *also_by: Column) -> DataFrame:
@@ -71,7 +72,7 @@ def _successive_runs(runs: DataFrame) -> DataFrame:
     org would put all of its runs in one task.
     """
     last_day = F.date_add("start_date", F.greatest("horizon_days", F.lit(0)) - 1)
-    ordered = runs.orderBy("org", "run_date", "run_id")
+    ordered = runs.orderBy("org", *RUN_ORDER)
     numbered = with_row_index(ordered.select("org", "run_title", "start_date", last_day.alias("last_day")))
     before = F.struct("run_title", "start_date", "last_day").alias("before")
     previous = numbered.select((F.col("row_index") + 1).alias("row_index"), "org", before)
@@ -98,16 +99,19 @@ def run_changes(runs: DataFrame, routed: DataFrame) -> DataFrame:
     return compared.where(F.col("packages") != F.col("previous_packages")).withColumnRenamed("later_title", "run_title")
 
 
-def newest_outlook(runs: DataFrame, routed: DataFrame, standing: DataFrame | None = None) -> DataFrame:
-    """For each org and day, the lanes of the newest run that reports on it.
+def reported_lanes(runs: DataFrame, routed: DataFrame) -> DataFrame:
+    """Each run's packages per carrier and sort code on its own report days, with its org, date and id."""
+    lanes = with_run_settings(_lane_days(routed), runs).where(is_report_day("cutoff_day"))
+    packages = or_zero("packages").alias("packages")
+    return lanes.select(*ORG_DAY, "carrier", "sort_code", "run_title", packages, *RUN_ORDER)
+
+
+def newest_outlook(lanes: DataFrame, standing: DataFrame | None = None) -> DataFrame:
+    """For each org and day, the ``reported_lanes`` of the newest run.
 
     Days for which the ``standing`` outlook already holds a newer run give no rows.
     """
-    lanes = with_run_settings(_lane_days(routed), runs).where(is_report_day("cutoff_day"))
-    rank = ["run_date", "run_id"]
-    claims = lanes.select(*ORG_DAY, *rank)
-    if standing is not None:
-        claims = claims.unionByName(standing.select(*ORG_DAY, *rank))
-    winners = claims.groupBy(*ORG_DAY).agg(F.max(F.struct(*rank))["run_id"].alias("run_id"))
+    claims = lanes if standing is None else lanes.unionByName(standing)
+    winners = claims.groupBy(*ORG_DAY).agg(F.max(F.struct(*RUN_ORDER))["run_id"].alias("run_id"))
     won = lookup_join(lanes, winners, [*ORG_DAY, "run_id"], "left_semi", spread_by=["carrier", "sort_code"])
-    return won.select(*ORG_DAY, "carrier", "sort_code", "run_title", or_zero("packages").alias("packages"), *rank)
+    return won.select(*lanes.columns)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.columns import ColumnOrName
 from dockcast.functions.dates import date_part, day_label, day_spine, sample_day, weekday_name
+from dockcast.functions.keys import warehouse_code
 
 
 def with_defaults(plan_runs: DataFrame) -> DataFrame:
@@ -37,6 +38,12 @@ def per_demand_day(runs: DataFrame) -> DataFrame:
     return per_day.withColumn("sample_day", sample_day("target_date", "run_date"))
 
 
+def with_mix_scope(run_days: DataFrame) -> DataFrame:
+    """Name the ``warehouse`` and ``ship_day`` that each demand day samples as the items name them."""
+    sampled = run_days.withColumn("warehouse", warehouse_code("warehouse_id")).drop("warehouse_id")
+    return sampled.withColumnRenamed("sample_day", "ship_day")
+
+
 def per_report_day(runs: DataFrame) -> DataFrame:
     """Each row once per ``report_day`` of its run."""
     return runs.withColumn("report_day", F.explode(day_spine("start_date", "horizon_days")))

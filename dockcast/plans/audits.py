@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.operators import audits
+from dockcast.operators.deliveries import delivery_report
 from dockcast.operators.profile import column_profile
 from dockcast.plans.inputs import Inputs
 from dockcast.settings import DEFAULT_RUN, RunSettings
@@ -42,3 +43,8 @@ def package_key_collisions(spark: SparkSession, source: Source, run: RunSettings
 def multi_group_packages(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """How far packages that lie in several delivery-speed groups inflate each warehouse-day's mix total."""
     return audits.multi_group_days(Inputs(spark, source, run).grouped(), run.groups)
+
+
+def forecast_feed_deliveries(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Which export files came twice, late, damaged or again under a new name, for taking up with their sender."""
+    return delivery_report(Inputs(spark, source, run).table("forecast_feed"))

@@ -4,6 +4,7 @@ from pyspark.sql.types import StringType, StructField
 
 from dockcast.plans.audits import SOURCE_TABLES
 from dockcast.plans.inputs_sql import GROUPED_ITEMS, ITEMS, LABEL_OF_GROUP
+from dockcast.plans.loads_sql import PARSED_FORECAST_LINES
 from dockcast.sources.schemas import SCHEMAS
 
 
@@ -79,3 +80,18 @@ FROM (
     WHERE package_key IS NOT NULL
 ) GROUP BY ALL HAVING max(spans) > 1
 """
+
+FORECAST_FEED_DELIVERIES = f"""
+SELECT * EXCLUDE (content),
+       nullif(first(file_name) OVER (PARTITION BY content ORDER BY received_at, file_name), file_name) AS reissue_of
+FROM (
+    SELECT file_name, min(received_at) AS received_at, max(copies) AS deliveries, count(*) AS line_count,
+           count(*) FILTER (status NOT IN ('ok', 'header', 'blank')) AS bad_lines,
+           (min(received_at)::DATE - max(forecast_date))::INT AS days_late,
+           list((line_no, line_text) ORDER BY line_no) AS content
+    FROM ({PARSED_FORECAST_LINES})
+    JOIN (SELECT file_name, line_no, line_text, count(*) AS copies FROM forecast_feed GROUP BY ALL)
+    USING (file_name, line_no)
+    GROUP BY file_name
+)
+"""

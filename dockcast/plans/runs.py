@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.operators import run_demand, run_reports, runs
+from dockcast.operators import run_checks, run_demand, run_reports, runs
 from dockcast.plans.inputs import Inputs
-from dockcast.session import output_folder
+from dockcast.session import materialize, output_folder
 from dockcast.settings import DEFAULT_RUN, RunSettings
 from dockcast.sources.tables import Source
 from dockcast.stores.keyed import KeyedTable
 from dockcast.stores.outlook import OutlookTable
+from dockcast.stores.runs import RunTable
 
 
 def planning_calendar(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -23,14 +24,16 @@ def demand_plan_all_runs(
     """Produce or backfill the demand plan of every logged run, each with its own settings.
 
     The plans go to the table ``demand_plans``, and runs with a negative horizon are listed in
-    ``refused_runs``. Stored runs that this log does not name stay as they are.
+    ``refused_runs``. A rerun replaces its own rows, even by none; runs that this log does not name stay.
     """
     inputs = Inputs(spark, source, run)
     logged = inputs.runs()
     plans = run_demand.run_plans(run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped()))
     refused = KeyedTable(spark, output_folder(spark, output_dir, "refused_runs"), ["run_title"])
     refused.replace(runs.refused_runs(logged), keys=logged)
-    return _store_by_run(plans, logged, output_folder(spark, output_dir, "demand_plans"))
+    table = RunTable(spark, output_folder(spark, output_dir, "demand_plans"))
+    table.replace(plans, keys=logged)
+    return table.read().drop("run_date")
 
 
 def carrier_report_all_runs(
@@ -39,8 +42,9 @@ def carrier_report_all_runs(
     """Produce every logged run's carrier report in long form, in the table ``carrier_reports``."""
     inputs = Inputs(spark, source, run)
     logged = inputs.runs()
-    reports = run_reports.long_reports(logged, inputs.routed_scenarios())
-    return _store_by_run(reports, logged, output_folder(spark, output_dir, "carrier_reports"))
+    table = RunTable(spark, output_folder(spark, output_dir, "carrier_reports"))
+    table.replace(run_reports.long_reports(logged, inputs.routed_scenarios()), keys=logged)
+    return table.read().drop("run_date")
 
 
 def run_demand_losses(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -58,6 +62,20 @@ def run_report_coverage(spark: SparkSession, source: Source, run: RunSettings =
     return run_reports.report_coverage(inputs.runs(), routed, baseline=run.baseline, scenario=run.scenario)
 
 
+def run_sample_completeness(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Which runs sampled a day whose items were still arriving, and how far that bent their mix."""
+    inputs = Inputs(spark, source, run)
+    return run_checks.sample_completeness(inputs.runs(), inputs.grouped())
+
+
+def routed_vs_planned(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Each run's planned packages per day against what routing returned, to catch demand lost in between."""
+    inputs = Inputs(spark, source, run)
+    logged = inputs.runs()
+    plans = run_demand.run_plans(run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped()))
+    return run_checks.routed_against_planned(logged, plans, inputs.routed_scenarios())
+
+
 def carrier_run_changes(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """What carriers must be told has changed since an org's previous run, on the days both reports cover."""
     inputs = Inputs(spark, source, run)
@@ -73,16 +91,9 @@ def carrier_outlook_merge(
     even if merging the newer runs fails.
     """
     inputs = Inputs(spark, source, run)
-    logged, routed = inputs.runs(), inputs.routed_scenarios()
+    lanes = materialize(run_reports.reported_lanes(inputs.runs(), inputs.routed_scenarios()))
     outlook = OutlookTable(spark, output_folder(spark, output_dir, "carrier_outlook"))
     is_earlier = F.col("run_date") < run.run_date
-    outlook.merge(logged.where(is_earlier), routed)
-    outlook.merge(logged.where(~is_earlier), routed)
-    return outlook.read().drop("run_date", "run_id")
-
-
-def _store_by_run(rows: DataFrame, logged: DataFrame, root: str) -> DataFrame:
-    """Replace the logged runs' rows, even by none. Files are split by run date and sorted by title."""
-    table = KeyedTable(rows.sparkSession, root, ["run_title"], partition_by=["run_date"])
-    table.replace(rows, keys=logged)
-    return table.read().drop("run_date")
+    outlook.merge(lanes.where(is_earlier))
+    outlook.merge(lanes.where(~is_earlier))
+    return outlook.read().drop(*run_reports.RUN_ORDER)

@@ -89,6 +89,32 @@ SELECT run_title, (SELECT count(*) FROM plan_runs p WHERE p.run_title = titles.r
 FROM titles LEFT JOIN volumes USING (run_title)
 """
 
+RUN_SAMPLE_COMPLETENESS = f"""
+WITH counts AS (
+    SELECT run_title, sample_day, option_group, count(DISTINCT package_key) AS final,
+           count(DISTINCT package_key) FILTER (loaded_at < run_date) AS known
+    FROM ({LATEST_RUNS}) r JOIN ({PLANNING_CALENDAR}) USING (run_id) JOIN ({GROUPED_ITEMS}) i
+      ON i.warehouse = rtrim(r.warehouse_id, ' ') AND i.entity_id = r.entity_id AND ship_day = sample_day
+    GROUP BY ALL
+), totals AS (
+    SELECT run_title, sample_day, sum(known)::BIGINT AS known_packages, sum(final)::BIGINT AS final_packages
+    FROM counts GROUP BY ALL HAVING final_packages > 0
+)
+SELECT totals.*, sum(abs(known / nullif(known_packages, 0) - final / final_packages)) / 2 AS misplaced_share
+FROM totals JOIN counts USING (run_title, sample_day) GROUP BY ALL
+"""
+
+PLANNED_AND_ROUTED = f"""
+SELECT run_title, target_date,
+       (SELECT coalesce(sum(nb_packages), 0)::BIGINT FROM ({RUN_ALLOCATIONS}) a
+        WHERE a.run_title = d.run_title AND a.target_date = d.target_date) AS planned_packages,
+       (SELECT coalesce(sum(nb_packages), 0)::BIGINT FROM ({SCENARIO_ROWS}) v
+        WHERE v.run_title = d.run_title AND cutoff_day = d.target_date) AS routed_packages
+FROM (SELECT run_title, target_date FROM ({LATEST_RUNS}) JOIN ({PLANNING_CALENDAR}) USING (run_id)) d
+"""
+
+ROUTED_VS_PLANNED = f"SELECT *, routed_packages - planned_packages AS difference FROM ({PLANNED_AND_ROUTED})"
+
 CARRIER_RUN_CHANGES = f"""
 WITH pairs AS (
     SELECT run_title, lag(run_title) OVER org_runs AS previous_title,

@@ -26,7 +26,7 @@ def history_gaps(spark: SparkSession, source: Source, run: RunSettings = DEFAULT
 
 
 def late_arrival_profile(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
-    """How many days pass until a warehouse's packages show up, to judge whether a sample day is complete."""
+    """How many days pass until a warehouse's packages show up, to tell whether a sample day is complete."""
     return shipments.arrival_lags(Inputs(spark, source, run).items())
 
 

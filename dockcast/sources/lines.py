@@ -1,4 +1,4 @@
-"""Turning raw text lines into typed rows. A bad line gets a ``status`` and never stops the job."""
+"""Turning raw text lines into typed rows. A bad line keeps its text, gets a reason and never stops the job."""
 
 from collections.abc import Iterable
 
@@ -29,10 +29,17 @@ def _shape_rules(text: Column, field_count: int) -> dict[str, Column]:
     return {"blank": text.isNull() | (text == ""), "field_count": F.size("_fields") != field_count}
 
 
+def _once_per_row(costly: Column) -> Column:
+    """The same value, but out of a generator, so that a later filter cannot copy its expression into every use."""
+    return F.explode(F.array(costly))
+
+
 def _judge(lines: DataFrame, fields: Column, rules: dict[str, Column], values: dict[str, Column]) -> DataFrame:
-    judged = lines.withColumn("_fields", fields).withColumn("status", first_that_applies(rules, OK))
+    split = lines.withColumn("_fields", _once_per_row(fields))
+    judged = split.withColumn("status", _once_per_row(first_that_applies(rules, OK)))
     is_ok = F.col("status") == OK
-    return judged.withColumns({name: F.when(is_ok, value) for name, value in values.items()}).drop("_fields")
+    typed = judged.withColumns({name: F.when(is_ok, value) for name, value in values.items()})
+    return typed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))).drop("_fields")
 
 
 def parse_forecast_lines(lines: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ _INT, _LONG, _DOUBLE = T.IntegerType(), T.LongType(), T.DoubleType()
 
 # Narrower types that sources use for the same kind of value; they are cast on entry.
 _WIDENS_FROM = {
-    _INT: (T.ByteType, T.ShortType),
-    _LONG: (T.IntegralType,),
-    _DOUBLE: (T.NumericType,),
-    _TEXT: (T.CharType, T.VarcharType),
+    "int": (T.ByteType, T.ShortType),
+    "bigint": (T.IntegralType,),
+    "double": (T.NumericType,),
+    "string": (T.CharType, T.VarcharType),
 }
 
 
@@ -85,15 +85,17 @@ class SchemaError(ValueError):
 
 def conform(rows: DataFrame, schema: T.StructType, name: str) -> DataFrame:
     """The schema's columns in the schema's order and types. One error lists everything that is wrong."""
-    found = {column.name.lower(): column.dataType for column in rows.schema}
-    wanted = [column for column in schema if column.name in found or not column.metadata.get("optional")]
-    problems = []
-    for column in wanted:
-        actual, expected = found.get(column.name), column.dataType
+    found = {column.name.lower(): column for column in rows.schema}
+    casts, problems = [], []
+    for column in schema:
+        actual, expected = found.get(column.name.lower()), column.dataType.simpleString()
         if actual is None:
-            problems.append(f"{column.name} is missing")
-        elif actual != expected and not isinstance(actual, _WIDENS_FROM.get(expected, ())):
-            problems.append(f"{column.name} is {actual.simpleString()}, expected {expected.simpleString()}")
+            if not column.metadata.get("optional"):
+                problems.append(f"{column.name} is missing")
+        elif actual.dataType.simpleString() == expected or isinstance(actual.dataType, _WIDENS_FROM.get(expected, ())):
+            casts.append(f"CAST(`{actual.name}` AS {expected}) AS `{column.name}`")
+        else:
+            problems.append(f"{column.name} is {actual.dataType.simpleString()}, expected {expected}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return rows.selectExpr(*(f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in wanted))
+    return rows.selectExpr(*casts)

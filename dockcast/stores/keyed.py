@@ -1,16 +1,26 @@
 """Parquet tables that jobs keep up to date from one run to the next."""
 
 from collections.abc import Mapping, Sequence
-from typing import Any
+from contextlib import AbstractContextManager
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.operators.joins import lookup_join
-from dockcast.sources.schemas import OK
+from dockcast.sources.schemas import OK, conform
 from dockcast.stores.versions import VersionedFolder
 
+Notes = Mapping[str, Any]
+
+
+class TableState(NamedTuple):
+    """``versions`` are those that a read needs; all lower-numbered ones may be expired."""
+
+    schema: StructType
+    notes: Notes
+    versions: list[int]
+
 
 class KeyedTable:
     """A table whose rows are replaced a key at a time: a run, a ship day, a warehouse-day.
@@ -30,68 +40,59 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._rows.versions())
-
-    def notes(self) -> dict[str, Any]:
-        """The notes that were stored with the latest write."""
-        return self._manifest()["notes"]
+        return self._rows.exists()
 
-    def live_versions(self) -> list[int]:
-        """The versions that a read needs. Lower-numbered ones may be expired."""
-        return self._live(self._manifest())
+    def state(self) -> TableState:
+        """The table's schema, notes and live versions, as of the latest write."""
+        version = self._rows.latest()
+        manifest = self._rows.manifest(version)
+        return TableState(StructType.fromJson(manifest["schema"]), manifest["notes"], [*manifest["builds_on"], version])
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, and empty, before its first rows arrive."""
-        with self._rows.publish({**self._fresh_manifest(schema, None), "empty": True}):
+        with self._publish(schema, {}, builds_on=[]):
             pass
 
-    def write(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def write(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
-        with self._rows.publish(self._fresh_manifest(rows.schema, notes)) as version:
+        with self._publish(rows.schema, notes or {}, builds_on=[]) as version:
             self._write_rows(rows, version)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, notes: Notes | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys; the first change creates the table.
 
-        ``keys`` lists the replaced keys when some of them have no row any more.
+        ``keys`` lists all replaced keys when some of them have no row any more.
         """
-        manifest = self._manifest() if self.exists() else {"empty": True}
-        if manifest.get("empty"):
+        if not self.exists():
             self.write(rows, notes)
             return
-        schema = StructType.fromJson(manifest["schema"])
-        with self._rows.publish({**manifest, "notes": notes or manifest["notes"]}) as version:
-            self._write_rows(rows.select(*schema.names), version)
+        schema, earlier_notes, versions = self.state()
+        with self._publish(schema, notes or earlier_notes, builds_on=versions) as version:
+            self._write_rows(conform(rows, schema, self._rows.root), version)
             if keys is None:
                 keys = self._scan(self._rows.root, schema, [version])
-            keys.select(*self._key).distinct().write.parquet(f"{self._keys_root}/version={version}")
+            replaced = conform(keys, self._key_schema(schema), self._keys_root).distinct()
+            replaced.write.parquet(f"{self._keys_root}/version={version}")
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame that is returned."""
-        manifest = self._manifest()
-        schema, versions = StructType.fromJson(manifest["schema"]), self._live(manifest)
+        schema, _, versions = self.state()
         rows = self._scan(self._rows.root, schema, versions)
         if len(versions) > 1:
-            # Keys are compared as structs, in which null matches null.
-            key = F.struct(*self._key).alias("_key")
-            keys = self._scan(self._keys_root, StructType([schema[name] for name in self._key]), versions[1:])
-            replaced = keys.groupBy(key).agg(F.max("version").alias("_replaced_in"))
-            rows = lookup_join(rows.select("*", key), replaced, ["_key"], "left")
-            rows = rows.where(F.col("_replaced_in").isNull() | (F.col("version") >= F.col("_replaced_in")))
+            keys = self._scan(self._keys_root, self._key_schema(schema), versions[1:])
+            same_key = [rows[name].eqNullSafe(keys[name]) for name in self._key]
+            rows = rows.join(keys, [*same_key, keys["version"] > rows["version"]], "left_anti")
         return rows.select(*schema.names)
 
     def compact(self) -> None:
         """Fold all changes into one version, so that reading is a plain scan again."""
-        self.write(self.read(), self.notes())
-
-    def _fresh_manifest(self, schema: StructType, notes: Mapping[str, Any] | None) -> dict[str, Any]:
-        return {"schema": schema.jsonValue(), "supersedes": max(self._rows.versions(), default=0), "notes": notes or {}}
+        self.write(self.read(), self.state().notes)
 
-    def _manifest(self) -> dict[str, Any]:
-        return self._rows.manifest(self._rows.latest())
+    def _key_schema(self, schema: StructType) -> StructType:
+        return StructType([schema[name] for name in self._key])
 
-    def _live(self, manifest: Mapping[str, Any]) -> list[int]:
-        return [version for version in self._rows.versions() if version > manifest["supersedes"]]
+    def _publish(self, schema: StructType, notes: Notes, builds_on: list[int]) -> AbstractContextManager[int]:
+        return self._rows.publish({"schema": schema.jsonValue(), "notes": notes, "builds_on": builds_on})
 
     def _write_rows(self, rows: DataFrame, version: int) -> None:
         if self._partition_by:

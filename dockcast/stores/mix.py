@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockcast.operators.joins import lookup_join
+from dockcast.operators.joins import keep_keys
 from dockcast.operators.lookups import PACKAGE_IDS
 from dockcast.operators.mix import mix_history
 from dockcast.operators.shipments import WAREHOUSE_DAY
@@ -38,7 +38,7 @@ class MixTable(KeyedTable):
 
     def complete_before(self) -> datetime:
         """Every item with an earlier ``loaded_at`` is known to be counted."""
-        return datetime.fromisoformat(self.notes().get("complete_before", datetime.min.isoformat()))
+        return datetime.fromisoformat(self.state().notes.get("complete_before", datetime.min.isoformat()))
 
     def build(self, grouped: DataFrame, *, loaded_before: datetime) -> None:
         """Fill the table from the items that were loaded before the given moment."""
@@ -58,8 +58,8 @@ class MixTable(KeyedTable):
         touched = materialize(arrivals.groupBy(*WAREHOUSE_DAY).agg(F.max("loaded_at").alias("loaded_at")))
         newest, first_day = touched.agg(F.max("loaded_at"), F.min("ship_day")).first()
 
-        is_recent, days = F.col("ship_day") >= first_day, touched.drop("loaded_at")
-        recounted = lookup_join(grouped.where(is_recent), days, WAREHOUSE_DAY, "left_semi", spread_by=PACKAGE_IDS)
+        is_recent = F.col("ship_day") >= first_day
+        recounted = keep_keys(grouped.where(is_recent), touched.select(*WAREHOUSE_DAY), spread_by=PACKAGE_IDS)
         changes = materialize(_changed_days(mix_history(recounted), self.read().where(is_recent)))
         self.replace(changes, keys=changes, notes={"complete_before": (newest or mark).isoformat()})
         return changes

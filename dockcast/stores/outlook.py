@@ -12,6 +12,6 @@ class OutlookTable(KeyedTable):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, ORG_DAY)
 
-    def merge(self, runs: DataFrame, routed: DataFrame) -> None:
-        """Let each of ``runs`` replace the org-days that no newer run speaks for."""
-        self.replace(newest_outlook(runs, routed, self.read() if self.exists() else None))
+    def merge(self, lanes: DataFrame) -> None:
+        """Let the runs in ``lanes``, rows of ``reported_lanes``, replace the org-days that no newer run speaks for."""
+        self.replace(newest_outlook(lanes, self.read() if self.exists() else None))

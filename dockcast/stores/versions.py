@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 MANIFEST = "_manifest.json"
@@ -27,20 +28,20 @@ class VersionedFolder:
         """The folder of one version."""
         return f"{self.root}/version={version}"
 
-    def versions(self) -> list[int]:
-        """The published versions, oldest first."""
-        return self._matching(f"/{MANIFEST}")
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._newest_published() is not None
 
     def latest(self) -> int:
         """The newest published version."""
-        versions = self.versions()
-        if not versions:
+        version = self._newest_published()
+        if version is None:
             raise FileNotFoundError(f"nothing has been published in {self.root}")
-        return versions[-1]
+        return version
 
     def manifest(self, version: int) -> dict[str, Any]:
         """What the writer recorded with a version."""
-        stream = self._files.open(self._hadoop_path(f"{self.path(version)}/{MANIFEST}"))
+        stream = self._files.open(self._manifest_path(version))
         try:
             return json.loads(stream.readAllBytes())
         finally:
@@ -49,8 +50,8 @@ class VersionedFolder:
     @contextmanager
     def publish(self, manifest: Mapping[str, Any] | None = None) -> Iterator[int]:
         """Reserve the next version for the ``with`` block to fill, and publish it if the block succeeds."""
-        version = max(self._matching(""), default=0) + 1
-        pending = self._hadoop_path(f"{self.path(version)}/{MANIFEST}.pending")
+        version = max(self._started(), default=0) + 1
+        pending = self._manifest_path(version).suffix(".pending")
         # Creating without overwrite fails when another writer has just taken the same number.
         stream = self._files.create(pending, False)
         try:
@@ -58,13 +59,19 @@ class VersionedFolder:
         finally:
             stream.close()
         yield version
-        if not self._files.rename(pending, self._hadoop_path(f"{self.path(version)}/{MANIFEST}")):
+        if not self._files.rename(pending, self._manifest_path(version)):
             raise OSError(f"could not publish {self.path(version)}")
 
-    def _matching(self, suffix: str) -> list[int]:
-        matches = self._files.globStatus(self._hadoop_path(f"{self.root}/version=*{suffix}")) or []
-        folders = (match.getPath().toString().removesuffix(suffix) for match in matches)
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+    def _manifest_path(self, version: int) -> JavaObject:
+        return self._hadoop_path(f"{self.path(version)}/{MANIFEST}")
+
+    def _started(self) -> list[int]:
+        folders = self._files.globStatus(self._hadoop_path(f"{self.root}/version=*")) or []
+        return [int(folder.getPath().getName().removeprefix("version=")) for folder in folders]
+
+    def _newest_published(self) -> int | None:
+        newest_first = sorted(self._started(), reverse=True)
+        return next((version for version in newest_first if self._files.exists(self._manifest_path(version))), None)
 
 
 def latest_output(spark: SparkSession, root: str) -> str:

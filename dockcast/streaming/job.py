@@ -89,7 +89,7 @@ class StreamJob:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             table.replace(finish(batch, batch_id))
-            if len(table.live_versions()) > self._compact_after:
+            if len(table.state().versions) > self._compact_after:
                 table.compact()
 
         return self._start(name, updates.writeStream.outputMode("update").foreachBatch(write_batch))

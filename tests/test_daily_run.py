@@ -203,5 +203,5 @@ def test_a_run_that_stops_at_any_step_can_be_started_again(spark, source, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(delimited, "_write_parts", stop_halfway)
         daily.daily_planning_run(spark, source, output_dir=str(tmp_path))
-    assert VersionedFolder(spark, f"{tmp_path}/{output}").versions() == []
+    assert not VersionedFolder(spark, f"{tmp_path}/{output}").exists()
     assert_same_rows(daily.daily_planning_run(spark, source, output_dir=str(tmp_path)), SUMMARY)

@@ -70,6 +70,6 @@ def test_departure_load_quantiles(spark, folder):
 
 def test_quantiles_of_more_departures_than_the_summary_holds(spark):
     minute = F.lit("2024-01-19").cast("timestamp_ntz").alias("cutoff_minute")
-    loads = spark.range(100_000).select(F.lit("C1").alias("carrier"), minute, F.hash("id").cast("long").alias("packages"))
+    loads = spark.range(100_000).select(F.lit("C1").alias("carrier"), minute, F.hash("id").alias("packages"))
     [(*_, p50, p90, p99)] = rows_of(departures.load_quantiles(loads))
     assert_good_quantiles([p50, p90, p99], [packages for (packages,) in rows_of(loads.select("packages"))])

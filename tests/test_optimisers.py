@@ -120,7 +120,8 @@ def test_reconciliation_equals_the_dense_minimum_trace_formula(spark):
     leaves = random.Random(3).sample([(a, b, c) for a in "xy" for b in ("p", "q", None) for c in ("1", "2", None)], 13)
     paths = list(dict.fromkeys(leaf[:size] for leaf in leaves for size in range(4)))
     summing = np.array([[leaf[: len(path)] == path for leaf in leaves] for path in paths], dtype=float)
-    errors = summing @ (rng.normal(size=(len(leaves), days)) + rng.normal(size=days)) + rng.normal(size=(len(paths), days))
+    correlated = rng.normal(size=(len(leaves), days)) + rng.normal(size=days)
+    errors = summing @ correlated + rng.normal(size=(len(paths), days))
     base = summing @ rng.uniform(20, 40, (len(leaves), 2)) + rng.normal(0, 3, (len(paths), 2))
 
     covariance = errors @ errors.T / days
@@ -134,6 +135,7 @@ def test_reconciliation_equals_the_dense_minimum_trace_formula(spark):
 
     rows = list(zip(map(list, paths), base.tolist(), errors.tolist()))
     nodes = spark.createDataFrame(rows, "path array<string>, base array<double>, errors array<double>")
-    found = {tuple(path): values for path, values in rows_of(reconciliation.reconcile(nodes, depth=3, errors=days, targets=2))}
+    reconciled = reconciliation.reconcile(nodes, depth=3, errors=days, targets=2)
+    found = {tuple(path): values for path, values in rows_of(reconciled)}
     assert len(found) == len(paths)
     np.testing.assert_allclose([found[path] for path in paths], expected, rtol=1e-9)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast import DEFAULT_RUN
-from dockcast.operators.joins import lookup_join
+from dockcast.operators.joins import BROADCAST_LIMIT, keep_keys, lookup_join
 from dockcast.operators.numbering import with_row_index
 from dockcast.plans import carriers, daily, network
 from dockcast.session import session_settings, shared_folder
@@ -37,7 +37,8 @@ def test_the_plan_scans_history_once_and_only_what_it_needs(spark, small, horizo
 def test_sample_days_prune_a_history_that_is_stored_by_day(spark, small, tmp_path, job):
     source = {name: read_table(spark, small, name) for name in ("forecast", "shipment_items", "option_groups")}
     source["shipment_items"].limit(50).write.partitionBy("ship_day").parquet(f"{tmp_path}/by_day")
-    [scan] = item_scans(physical_plan(job(spark, source | {"shipment_items": spark.read.parquet(f"{tmp_path}/by_day")})))
+    source["shipment_items"] = spark.read.parquet(f"{tmp_path}/by_day")
+    [scan] = item_scans(physical_plan(job(spark, source)))
     assert re.search(r"PartitionFilters: .*ship_day#\d+ IN \(2024-01-08,", scan)
 
 
@@ -48,7 +49,8 @@ def test_the_carrier_report_shuffles_once(spark, small):
 
 
 def test_peak_departures_are_cut_down_before_they_are_shuffled(spark, small):
-    assert any("Partial" in step for step in steps(physical_plan(carriers.peak_departures(spark, small)), "WindowGroupLimit"))
+    limits = steps(physical_plan(carriers.peak_departures(spark, small)), "WindowGroupLimit")
+    assert any("Partial" in limit for limit in limits)
 
 
 @pytest.fixture
@@ -82,6 +84,28 @@ def test_salting_spreads_a_hot_key(spark, hot_rows, lookup):
     assert max(rows for _, rows in tasks) < 0.15 * sum(rows for _, rows in tasks)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_identical_rows_that_no_salt_can_tell_apart_are_split_at_run_time(spark, lookup):
+    copies = spark.range(0, 200_000, numPartitions=8).select((F.col("id") / 10**6).cast("long").alias("key"))
+    tiny_thresholds = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with session_settings(spark, tiny_thresholds):
+        totals = lookup_join(copies, lookup.groupBy("key").count(), ["key"]).groupBy("key").sum("count")
+        assert totals.collect() == [(0, 400_000)]
+        assert "skew=true" in physical_plan(totals)
+
+
+@pytest.mark.parametrize(("limit", "is_salted"), [("1000", False), ("5", True)])
+def test_keys_that_look_large_are_measured_before_rows_are_shuffled(spark, hot_rows, lookup, limit, is_salted):
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        kept = keep_keys(hot_rows, lookup.where(F.col("key").isin(0, 5000, 6000)).select("key"))
+    assert ("_salt" in physical_plan(kept)) == is_salted
+    assert kept.count() == 4002
+
+
 def test_a_join_that_salting_would_falsify_is_refused(hot_rows, lookup):
     with pytest.raises(ValueError, match="unmatched lookup rows"):
         lookup_join(hot_rows, lookup, ["key"], "full")

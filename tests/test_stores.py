@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dockcast import DEFAULT_RUN
+from dockcast.operators.run_reports import reported_lanes
 from dockcast.operators.runs import latest_runs
 from dockcast.plans import loads, mixes, runs
 from dockcast.plans.inputs import Inputs
@@ -17,6 +18,7 @@ from dockcast.sources.lines import LINE_KEY
 from dockcast.stores.keyed import KeyedTable, ScreenedTable
 from dockcast.stores.mix import MixTable
 from dockcast.stores.outlook import OutlookTable
+from dockcast.stores.runs import RunTable
 from tests.builders import at, forecast_row, frame, item, jan, logged_run, packages, routed, tables, text_file
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -40,7 +42,7 @@ def test_a_change_replaces_all_rows_of_its_keys_and_no_others(table, pairs):
     assert_same_rows(table.read(), expected)
     assert ("a", 1) in rows_of(before)
     table.compact()
-    assert table.live_versions() == [4]
+    assert table.state().versions == [4]
     assert_same_rows(table.read(), expected)
 
 
@@ -57,7 +59,7 @@ def test_a_change_that_fails_halfway_leaves_the_old_table_whole(table, pairs):
     failing_keys = pairs(("a", 2)).where(F.raise_error(F.lit("stopped")).isNull())
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(pairs(("a", 2), ("b", 2)), keys=failing_keys, notes={"load": 2})
-    assert (rows_of(table.read()), table.notes()) == ([("a", 1)], {"load": 1})
+    assert (rows_of(table.read()), table.state().notes) == ([("a", 1)], {"load": 1})
     table.replace(pairs(("c", 3)))
     assert_same_rows(table.read(), [("a", 1), ("c", 3)])
 
@@ -76,7 +78,8 @@ def test_a_table_that_was_never_written_cannot_be_read(table):
 
 
 def test_reloading_a_ship_day_replaces_only_that_day(spark, tmp_path):
-    first = [item(1, jan(8), warehouse_id="WH0 "), item(None, jan(9)), item(2, jan(9)), item(3, None, warehouse_id="W ")]
+    undated = item(3, None, warehouse_id="W ")
+    first = [item(1, jan(8), warehouse_id="WH0 "), item(None, jan(9)), item(2, jan(9)), undated]
     for items in (first, [item(4, jan(9)), item(4, jan(9))]):
         loads.shipment_history_load(spark, tables(spark, shipment_items=items), output_dir=str(tmp_path))
     history = ScreenedTable(spark, f"{tmp_path}/shipment_history", ["ship_day"])
@@ -187,7 +190,8 @@ def test_the_outlook_does_not_depend_on_the_order_of_merges(spark, tmp_path):
     for first, second in permutations(log):
         outlook = OutlookTable(spark, f"{tmp_path}/{first['run_title']}")
         for run in (first, second, first):
-            outlook.merge(latest_runs(frame(spark, "plan_runs", [run])), frame(spark, "routed_volume", volume))
+            logged = latest_runs(frame(spark, "plan_runs", [run]))
+            outlook.merge(reported_lanes(logged, frame(spark, "routed_volume", volume)))
         assert_same_rows(outlook.read().drop("run_date", "run_id"), expected)
 
 
@@ -205,6 +209,7 @@ def test_a_rerun_replaces_only_its_own_plan_even_by_nothing(spark, tmp_path):
     second = plan(logged_run(4, "b", horizon_days=-1), logged_run(5, "c", units_per_package=2.0))
     assert_same_rows(second, [("a", 4), ("c", 8)])
     assert rows_of(refused.read().select("run_title")) == [("b",)]
+    assert rows_of(RunTable(spark, f"{tmp_path}/demand_plans").read_run("c").select("units")) == [(8,)]
 
 
 def test_a_rerun_replaces_only_its_own_report(spark, tmp_path):

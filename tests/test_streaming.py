@@ -112,7 +112,8 @@ def test_hourly_totals_take_in_every_row_however_late(spark, awkward, tmp_path,
             hour = row["cutoff_ts"].replace(minute=0, second=0, microsecond=0)
             hours[row["run_title"], row["scenario_id"], row["carrier"], hour].append(row["nb_packages"])
     expected = [
-        (*key, len(counts), None if set(counts) == {None} else sum(filter(None, counts))) for key, counts in hours.items()
+        (*key, len(counts), None if set(counts) == {None} else sum(filter(None, counts)))
+        for key, counts in hours.items()
     ]
     assert_same_rows(job.totals(), expected)
     assert_same_rows(job.undated(), [tuple(row.values()) for row in rows if not row["cutoff_ts"]])
