@@ -1,9 +1,11 @@
 """Forecasts for every level of the network that add up: network, regions, orgs, warehouses, groups.
 
 A node is named by its ``path``: as many of region, org, warehouse and group as apply to it. Each node
-gets a forecast from its own history, and ``reconciliation`` then makes the forecasts agree.
+learns a forecast of its own, from its shipments and, above the groups, from the supplied forecast.
+``reconciliation`` then makes them agree, which hands each level's knowledge to the others.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from dockcast.functions import vectors
 from dockcast.functions.columns import array_literal
 from dockcast.functions.quantities import or_zero, ratio, repeatable_sum
-from dockcast.horizon import check_horizon
+from dockcast.horizon import demand_days, report_days
 from dockcast.models.reconciliation import reconcile
 from dockcast.operators.joins import lookup_join
 from dockcast.session import materialize
@@ -20,98 +22,136 @@ from dockcast.session import materialize
 LEVELS = ["region", "org", "warehouse", "sog"]
 TIERS = ["network", "region", "org", "warehouse", "group"]
 
-# A base forecast blends the median of the last few same weekdays with that of a longer stretch.
+# Models are fitted and scored on this many days before the run date.
+_SCORED_DAYS = 21
+# Shipments are extrapolated by the median of the last few same weekdays and of a longer stretch.
 _SHORT_WEEKS, _LONG_WEEKS = 3, 7
+_HISTORY_DAYS = _SCORED_DAYS + 7 * _LONG_WEEKS
 
+_SLICE = LEVELS[:3]
 
-def _daily_series(history: DataFrame, run_date: date, days: int) -> DataFrame:
-    """Per warehouse and group, the ``actuals`` of the last ``days`` days before the run date, 0 where absent."""
-    first_day = run_date - timedelta(days=days)
-    recent = history.where((F.col("ship_day") >= first_day) & (F.col("ship_day") < run_date))
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.datediff("ship_day", F.lit(first_day)), "sub_total")))
-    series = recent.groupBy("warehouse", F.col("option_group").alias("sog")).agg(by_day.alias("by_day"))
-    actuals = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda day: or_zero(F.try_element_at("by_day", day)))
-    return series.select("warehouse", "sog", actuals.alias("actuals"))
 
+def _daily_vectors(rows: DataFrame, keys: Sequence[str], day: str, name: str, days: Sequence[date]) -> DataFrame:
+    """Per key, the column ``name`` as one array over the consecutive ``days``, with 0 for a day without a row."""
+    entry = F.struct(F.datediff(day, F.lit(days[0])), name)
+    within = rows.where(F.col(day).between(days[0], days[-1]))
+    by_day = within.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
+    offsets = F.sequence(F.lit(0), F.lit(len(days) - 1))
+    vector = F.transform(offsets, lambda offset: or_zero(F.try_element_at("by_day", offset)))
+    return by_day.select(*keys, vector.alias(name))
 
-def _leaves(series: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The series under their ``path`` of region, org, warehouse and group.
+
+def _leaves(shipped: DataFrame, slices: DataFrame) -> DataFrame:
+    """The ``actuals`` of each warehouse and group under their full path.
 
     Shipments name no org. A warehouse that several orgs forecast is shared out in proportion to
     their forecasts, and one that nobody forecasts sits under the null region and org.
     """
-    volumes = forecasts.groupBy("region", "org", "warehouse").agg(repeatable_sum("metric_value").alias("volume"))
-    slices = materialize(volumes.where(F.col("volume") > 0))
     totals = slices.groupBy("warehouse").agg(repeatable_sum("volume").alias("total_volume"))
-    series = materialize(series.join(totals, "warehouse", "left"))
+    series = shipped.join(totals, "warehouse", "left")
     owned = lookup_join(slices, series, ["warehouse"], spread_by=["region", "org"])
     leaves = owned.unionByName(series.where(F.col("total_volume").isNull()), allowMissingColumns=True)
     sharers = F.coalesce(F.col("total_volume") / F.col("volume"), F.lit(1.0))
     return leaves.select(F.array(*LEVELS).alias("path"), vectors.divided("actuals", sharers).alias("actuals"))
 
 
-def _summed_up(leaves: DataFrame, name: str, length: int) -> DataFrame:
-    """Every node, with the vector ``name`` summed over the leaves below it."""
-    per_depth = leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS)))))
-    nodes = per_depth.groupBy(F.slice("path", 1, F.col("depth")).alias("path"))
-    return nodes.agg(vectors.sum_vectors(name, length).alias(name))
+def _summed_up(nodes: DataFrame, name: str, length: int) -> DataFrame:
+    """The nodes of one level and all their ancestors, with the vector ``name`` summed upwards."""
+    per_depth = nodes.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("path"))))
+    ancestors = per_depth.groupBy(F.slice("path", 1, F.col("depth")).alias("path"))
+    return ancestors.agg(vectors.sum_vectors(name, length).alias(name))
+
+
+def _tree(history: DataFrame, forecasts: DataFrame, targets: list[date]) -> DataFrame:
+    """Every node with its past ``actuals``, and its ``supplied`` forecast for the scored and the target days."""
+    past = report_days(targets[0] - timedelta(days=_HISTORY_DAYS), _HISTORY_DAYS)
+    counts = history.withColumnsRenamed({"option_group": "sog", "sub_total": "actuals"})
+    shipped = materialize(_daily_vectors(counts, ["warehouse", "sog"], "ship_day", "actuals", past))
+
+    days = past[-_SCORED_DAYS:] + targets
+    sums = forecasts.groupBy(*_SLICE, "target_date").agg(repeatable_sum("metric_value").alias("supplied"))
+    slices = _daily_vectors(sums, _SLICE, "target_date", "supplied", days)
+    slices = materialize(slices.withColumn("volume", vectors.total("supplied"))).where(F.col("volume") > 0)
+
+    shipping = lookup_join(slices, shipped.select("warehouse"), ["warehouse"], "left_semi", spread_by=["region", "org"])
+    supplied = _summed_up(shipping.withColumn("path", F.array(*_SLICE)), "supplied", len(days))
+    return _summed_up(_leaves(shipped, slices), "actuals", _HISTORY_DAYS).join(supplied, "path", "left")
+
+
+def _scored(vector: Column | str) -> Column:
+    return F.slice(vector, 1, _SCORED_DAYS)
+
+
+def _positive(value: Column) -> Column:
+    return F.when(value > 0, value)
 
 
-def _weekday_medians(latest_days: list[int], weeks: int) -> Column:
-    """For each of ``latest_days``, the median of its actual and those of the ``weeks - 1`` weeks before it."""
+def _weekday_medians(weeks: int, targets: int) -> Column:
+    """For each scored and target day, the median actual of its last ``weeks`` known same weekdays."""
 
-    def median(day: Column) -> Column:
-        return F.sort_array(F.array(*(F.col("actuals")[day - 7 * week] for week in range(weeks))))[weeks // 2]
+    def median(latest: Column) -> Column:
+        return F.sort_array(F.array(*(F.col("actuals")[latest - 7 * week] for week in range(weeks))))[weeks // 2]
 
+    last_week = _HISTORY_DAYS - 7
+    latest_days = [*range(last_week - _SCORED_DAYS, last_week), *(last_week + day % 7 for day in range(targets))]
     return F.transform(array_literal(latest_days, "int"), median)
 
 
-def _base_forecasts(nodes: DataFrame, days: int, scored_days: int, horizon_days: int) -> DataFrame:
-    """Each node's ``base`` forecast, and the ``errors`` that its model made a week ahead on the last days.
+def _blended_with(nodes: DataFrame, rival: Column) -> DataFrame:
+    """Move each node's ``guess`` as far towards ``rival`` as least squares on the scored days supports."""
+    shift, missed = _scored("shift"), vectors.difference("observed", _scored("guess"))
+    fitted = or_zero(ratio(vectors.dot(shift, missed), vectors.dot(shift, shift)))
+    weight = F.least(F.greatest(fitted, F.lit(0.0)), F.lit(1.0))
+    shifted = nodes.withColumn("shift", vectors.difference(rival, "guess"))
+    return shifted.withColumn("guess", vectors.plus_scaled("guess", weight, "shift"))
 
-    The weight of the short median is fitted per node: steady series lean on the long one, and series
-    that have just opened, closed or shifted lean on the short one.
+
+def _base_forecasts(tree: DataFrame, targets: int) -> DataFrame:
+    """Each node's ``base`` forecast for the target days, and its ``errors`` on the scored days.
+
+    Steady series keep the long median, and those that have just opened, closed or shifted move to
+    the short one. The supplied forecast, freed of its bias, then counts as far as it has helped.
     """
-    latest_days = [day - 7 for day in range(days - scored_days, days)]
-    latest_days += [days - 7 + offset % 7 for offset in range(horizon_days + 1)]
-    medians = nodes.withColumn("long", _weekday_medians(latest_days, _LONG_WEEKS)).withColumns(
-        {
-            "shift": vectors.difference(_weekday_medians(latest_days, _SHORT_WEEKS), "long"),
-            "observed": F.slice("actuals", -scored_days, scored_days),
-        }
-    )
-    past_shift = F.slice("shift", 1, scored_days)
-    missed = vectors.difference("observed", F.slice("long", 1, scored_days))
-    fitted = or_zero(ratio(vectors.dot(past_shift, missed), vectors.dot(past_shift, past_shift)))
-    blended = medians.withColumn("weight", F.least(F.greatest(fitted, F.lit(0.0)), F.lit(1.0))).withColumn(
-        "blend", vectors.plus_scaled("long", F.col("weight"), "shift")
-    )
-    return blended.select(
-        "path",
-        F.slice("blend", scored_days + 1, horizon_days + 1).alias("base"),
-        vectors.difference(F.slice("blend", 1, scored_days), "observed").alias("errors"),
+    observed = F.slice("actuals", -_SCORED_DAYS, _SCORED_DAYS)
+    nodes = tree.withColumns({"observed": observed, "guess": _weekday_medians(_LONG_WEEKS, targets)})
+    nodes = _blended_with(nodes, _weekday_medians(_SHORT_WEEKS, targets))
+
+    was_forecast = F.transform(_scored("supplied"), lambda value: F.signum(value))
+    bias = ratio(vectors.dot("observed", was_forecast), vectors.total(_scored("supplied")))
+    unbiased = F.transform(
+        "guess", lambda guess, day: F.coalesce(_positive(F.get("supplied", day)) * F.col("bias"), guess)
     )
+    nodes = _blended_with(nodes.withColumn("bias", bias), unbiased)
+    errors = vectors.difference(_scored("guess"), "observed")
+    return nodes.select("path", F.slice("guess", -targets, targets).alias("base"), errors.alias("errors"))
+
+
+def _without_freak_errors(nodes: DataFrame) -> DataFrame:
+    """Cut each node's worst tenth of ``errors`` down to the next size.
+
+    One holiday would otherwise make the upper tiers, which are the steadiest, look the least reliable.
+    """
+    sizes = F.sort_array(F.transform("errors", lambda error: F.abs(error)), asc=False)
+    clipped = F.transform("errors", lambda error: F.greatest(F.least(error, "limit"), -F.col("limit")))
+    return nodes.withColumn("limit", sizes[_SCORED_DAYS // 10]).withColumn("errors", clipped)
 
 
-def coherent_forecasts(
-    history: DataFrame, forecasts: DataFrame, *, run_date: date, horizon_days: int, scored_weeks: int = 3
-) -> DataFrame:
-    """``base_packages`` and ``reconciled_packages`` per node and demand day, learned before the run date.
+def coherent_forecasts(history: DataFrame, forecasts: DataFrame, *, run_date: date, horizon_days: int) -> DataFrame:
+    """``base_packages`` and ``reconciled_packages`` per demand day for every node that has shipped lately.
 
-    ``forecasts`` only says which orgs a warehouse belongs to. ``base_rmse`` is the node's error over
-    the last ``scored_weeks``. A group that reconciles to less than nothing is raised to 0 before the
-    tiers are summed, so every node is exactly the sum of its children.
+    No shipment from the run date on is read. ``base_rmse`` is the node's error on the scored days. A
+    group that reconciles to less than nothing is raised to 0 before the tiers are summed, so every
+    node is the sum of its children.
     """
-    check_horizon(horizon_days)
-    days, scored_days, targets = 7 * (_LONG_WEEKS + scored_weeks), 7 * scored_weeks, horizon_days + 1
-    actuals = _summed_up(_leaves(_daily_series(history, run_date, days), forecasts), "actuals", days)
-    nodes = materialize(_base_forecasts(actuals, days, scored_days, horizon_days))
-    reconciled = reconcile(nodes, depth=len(LEVELS), errors=scored_days, targets=targets)
+    targets = demand_days(run_date, horizon_days)
+    nodes = materialize(_base_forecasts(_tree(history, forecasts, targets), len(targets)))
+    reconciled = reconcile(_without_freak_errors(nodes), depth=len(LEVELS), errors=_SCORED_DAYS, targets=len(targets))
     not_negative = F.transform("reconciled", lambda value: F.greatest(value, F.lit(0.0)))
     leaves = reconciled.where(F.size("path") == len(LEVELS)).withColumn("reconciled", not_negative)
-    both = nodes.join(_summed_up(leaves, "reconciled", targets), "path")
-    per_day = both.withColumn("base_rmse", F.sqrt(vectors.dot("errors", "errors") / F.size("errors"))).select(
-        "*", F.posexplode("base").alias("offset", "base_packages")
+    per_day = (
+        nodes.join(_summed_up(leaves, "reconciled", len(targets)), "path")
+        .withColumn("base_rmse", F.sqrt(vectors.dot("errors", "errors") / _SCORED_DAYS))
+        .select("*", F.posexplode("base").alias("offset", "base_packages"))
     )
     return per_day.select(
         F.get(F.lit(TIERS), F.size("path")).alias("tier"),

@@ -12,6 +12,7 @@ SALT_BUCKETS = "spark.dockcast.saltBuckets"
 
 _DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
 _DEFAULT_SALT_BUCKETS = 8
+_FAN_OUT_BYTES_PER_TASK = 1024 * 1024
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
@@ -71,9 +72,13 @@ def keep_keys(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = ()
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def spread_out(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Deal rows over all shuffle partitions, by columns that tell them apart, before a join multiplies them.
+def fan_out_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, lookup_key: Sequence[str]) -> DataFrame:
+    """An inner ``lookup_join`` of distinct ``rows`` whose result is far larger than either side.
 
     Adaptive execution sizes tasks by their input, and would give a few tasks all the output to make.
+    Both sides are therefore dealt out first; ``lookup_key`` tells the lookup's rows apart.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK)
+    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return lookup_join(rows.repartition(tasks, *rows.columns), lookup.repartition(tasks, *lookup_key), on)

@@ -69,7 +69,8 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Without new column identities, Spark cannot always join the result back to its own source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager

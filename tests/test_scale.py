@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from dockcast import DEFAULT_RUN
 from dockcast.operators.joins import BROADCAST_LIMIT, keep_keys, lookup_join
 from dockcast.operators.numbering import with_row_index
+from dockcast.operators.shipments import WAREHOUSE_DAY, located, with_keys
 from dockcast.plans import carriers, daily, network
-from dockcast.session import session_settings, shared_folder
+from dockcast.session import materialize, session_settings, shared_folder
 from dockcast.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -106,6 +107,14 @@ def test_keys_that_look_large_are_measured_before_rows_are_shuffled(spark, hot_r
     assert kept.count() == 4002
 
 
+def test_stored_rows_can_be_joined_back_to_the_rows_they_came_from(spark, small):
+    items = with_keys(read_table(spark, small, "shipment_items"))
+    # Only without adaptive execution does a checkpoint remember the columns that it is partitioned by.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        days = materialize(items.groupBy(*WAREHOUSE_DAY).count()).select(*WAREHOUSE_DAY)
+    assert keep_keys(items, days).count() == located(items).count()
+
+
 def test_a_join_that_salting_would_falsify_is_refused(hot_rows, lookup):
     with pytest.raises(ValueError, match="unmatched lookup rows"):
         lookup_join(hot_rows, lookup, ["key"], "full")
