@@ -1,13 +1,13 @@
 """Dock and vehicle load per departure: a run, carrier and sort code at one cut-off minute.
 
-Rows are summed per minute before any window sees them, so a window's length depends on the clock
-time that a run spans and not on how many rows it has.
+Rows are summed per minute before any running total sees them, and no running total spans more than
+a week, so its length is bounded however many rows a run or a lane has.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockcast.functions.dates import cutoff_day, cutoff_minute, minute_of_day
+from dockcast.functions.dates import cutoff_day, cutoff_minute, minute_of_day, week_start
 from dockcast.functions.quantities import or_zero, ratio, sum_where
 from dockcast.operators.carriers import LANE, side_by_side
 
@@ -81,26 +81,44 @@ def load_curve(routed: DataFrame) -> DataFrame:
     )
 
 
+def _opening_backlogs(departures: DataFrame) -> DataFrame:
+    """The backlog that each lane-week inherits, where there is any, from one summary row per week."""
+    weeks = departures.groupBy("lane_week").agg(
+        F.sum(F.col("demand") - F.col("booked")).alias("net"), F.min("excess").alias("lowest")
+    )
+    earlier = Window.partitionBy("lane").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    carried = weeks.select("*", "lane_week.*").withColumn("carried", or_zero(F.sum("net").over(earlier)))
+    opening = F.col("carried") - F.least(F.min(F.col("carried") + F.col("lowest")).over(earlier), F.lit(0))
+    return carried.select("lane_week", opening.alias("opening")).where(F.col("opening") > 0)
+
+
 def backlog(routed: DataFrame, *, baseline: str, scenario: str) -> DataFrame:
     """What rolls over along each lane when the baseline is booked and the scenario turns up.
 
     The queue ``backlog = max(0, previous + demand - booked)`` has a closed form: the running excess
-    of demand over bookings, minus the lowest that this running excess (or 0) has been.
+    of demand over bookings, minus the lowest that this running excess (or 0) has been. It is worked
+    out a week at a time, so even the longest lane is spread over many tasks.
     """
     minute = cutoff_minute("cutoff_ts").alias("cutoff_minute")
     departures = side_by_side(routed, minute, baseline=baseline, scenario=scenario).select(
-        *LANE,
+        F.struct(F.struct(*LANE).alias("lane"), week_start("cutoff_minute").alias("week")).alias("lane_week"),
         "cutoff_minute",
         F.greatest("baseline_packages", F.lit(0)).alias("booked"),
         F.greatest("scenario_packages", F.lit(0)).alias("demand"),
     )
-    lane = Window.partitionBy(*LANE).orderBy("cutoff_minute")
-    so_far, before = (lane.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    week = Window.partitionBy("lane_week").orderBy("cutoff_minute")
+    so_far, before = (week.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
     running = departures.withColumn("excess", F.sum(F.col("demand") - F.col("booked")).over(so_far))
+    opened = running.withColumn("lowest", F.min("excess").over(before)).join(
+        _opening_backlogs(running), "lane_week", "left"
+    )
     # Positive: packages left behind. Negative: booking left unused.
-    balanced = running.withColumn("balance", F.col("excess") - F.least(F.min("excess").over(before), F.lit(0)))
-    return balanced.select(
-        *departures.columns,
-        (F.col("booked") + F.least("balance", F.lit(0))).alias("loaded"),
-        F.greatest("balance", F.lit(0)).alias("backlog"),
+    balance = F.col("excess") - F.least("lowest", -or_zero("opening"))
+    return opened.select(
+        "lane_week.lane.*",
+        "cutoff_minute",
+        "booked",
+        "demand",
+        (F.col("booked") + F.least(balance, F.lit(0))).alias("loaded"),
+        F.greatest(balance, F.lit(0)).alias("backlog"),
     )

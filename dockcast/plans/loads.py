@@ -24,7 +24,7 @@ def forecast_feed_load(
     """
     table = ScreenedTable(spark, output_folder(spark, output_dir, "forecast_lines"), LINE_KEY)
     table.load(parse_forecast_lines(each_line_once(Inputs(spark, source, run).table("forecast_feed"))))
-    return table.read().drop("received_at", "line_text")
+    return table.read().drop("received_at", "line_text", "area")
 
 
 def forecast_feed_upsert(
@@ -49,7 +49,7 @@ def demand_file_import(
     """
     table = ScreenedTable(spark, output_folder(spark, output_dir, "demand_lines"), LINE_KEY)
     table.load(parse_demand_lines(Inputs(spark, source, run).table("manual_demand"), run.labels.values()))
-    return table.read().drop("line_text")
+    return table.read().drop("line_text", "area")
 
 
 def demand_table_upsert(

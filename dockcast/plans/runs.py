@@ -93,6 +93,8 @@ def carrier_outlook_merge(
     inputs = Inputs(spark, source, run)
     lanes = materialize(run_reports.reported_lanes(inputs.runs(), inputs.routed_scenarios()))
     outlook = OutlookTable(spark, output_folder(spark, output_dir, "carrier_outlook"))
+    if outlook.exists():
+        outlook.withdraw_superseded(inputs.runs())
     is_earlier = F.col("run_date") < run.run_date
     outlook.merge(lanes.where(is_earlier))
     outlook.merge(lanes.where(~is_earlier))

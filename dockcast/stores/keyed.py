@@ -31,6 +31,9 @@ class KeyedTable:
     One job at a time may write a table.
     """
 
+    # Columns with so few values that they get their own folders without a shuffle.
+    _areas: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         self._spark = spark
         self._key = list(key)
@@ -95,39 +98,35 @@ class KeyedTable:
         return self._rows.publish({"schema": schema.jsonValue(), "notes": notes, "builds_on": builds_on})
 
     def _write_rows(self, rows: DataFrame, version: int) -> None:
+        folders = [*self._areas, *self._partition_by]
         if self._partition_by:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            order = dict.fromkeys([*self._partition_by, *self._key])
+            order = dict.fromkeys([*folders, *self._key])
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
-        rows.write.partitionBy(*self._partition_by).mode("append").parquet(self._rows.path(version))
+        rows.write.partitionBy(*folders).mode("append").parquet(self._rows.path(version))
 
     def _scan(self, root: str, schema: StructType, versions: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(StructType(list(schema)).add("version", "long")).option("basePath", root)
         return reader.parquet(*(f"{root}/version={version}" for version in versions))
 
 
-class ScreenedTable:
+class ScreenedTable(KeyedTable):
     """A table of accepted rows and its quarantine, filled in one pass and published together.
 
     Rows carry a ``status``: ``ok``, or the reason why they were refused.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-        self._table = KeyedTable(spark, root, key, ["area", *partition_by])
+    _areas = ("area",)
 
     def load(self, rows: DataFrame) -> None:
         """Store ``rows``, replacing what either area holds for the same keys."""
         area = F.when(F.col("status") == OK, "accepted").otherwise("quarantine")
-        self._table.replace(rows.withColumn("area", area))
+        self.replace(rows.withColumn("area", area))
 
     def accepted(self) -> DataFrame:
         """The rows that passed."""
-        return self._table.read().where(F.col("area") == "accepted").drop("area", "status")
+        return self.read().where(F.col("area") == "accepted").drop("area", "status")
 
     def quarantined(self) -> DataFrame:
         """The rows that were refused, each with its reason."""
-        return self._table.read().where(F.col("area") == "quarantine").drop("area")
-
-    def read(self) -> DataFrame:
-        """The rows of both areas with their status."""
-        return self._table.read().drop("area")
+        return self.read().where(F.col("area") == "quarantine").drop("area")

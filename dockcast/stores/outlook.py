@@ -1,7 +1,9 @@
 """The standing carrier outlook: per org and day, what the newest run said."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockcast.operators.carriers import with_run_settings
 from dockcast.operators.run_reports import ORG_DAY, newest_outlook
 from dockcast.stores.keyed import KeyedTable
 
@@ -15,3 +17,9 @@ class OutlookTable(KeyedTable):
     def merge(self, lanes: DataFrame) -> None:
         """Let the runs in ``lanes``, rows of ``reported_lanes``, replace the org-days that no newer run speaks for."""
         self.replace(newest_outlook(lanes, self.read() if self.exists() else None))
+
+    def withdraw_superseded(self, runs: DataFrame) -> None:
+        """Clear the org-days held by an earlier attempt of one of ``runs``, for the next merges to fill."""
+        latest = runs.select("run_title", F.col("run_id").alias("latest_id"))
+        stale = with_run_settings(self.read(), latest).where(F.col("run_id") < F.col("latest_id"))
+        self.replace(stale.where(F.lit(False)), keys=stale)

@@ -19,7 +19,20 @@ from dockcast.stores.keyed import KeyedTable, ScreenedTable
 from dockcast.stores.mix import MixTable
 from dockcast.stores.outlook import OutlookTable
 from dockcast.stores.runs import RunTable
-from tests.builders import at, forecast_row, frame, item, jan, logged_run, packages, routed, tables, text_file
+from tests.builders import (
+    OPTIONS,
+    at,
+    forecast_row,
+    frame,
+    item,
+    jan,
+    logged_run,
+    packages,
+    routed,
+    tables,
+    text_file,
+    write_tables,
+)
 from tests.support import assert_same_rows, physical_plan, rows_of
 
 
@@ -178,6 +191,13 @@ def test_late_items_bring_the_mix_table_up_to_date_once(spark, tmp_path):
     assert rows_of(refresh([*items, straggler])) == [("WH0", jan(2), None, None, 1, 1.0)]
 
 
+def test_a_freshly_built_mix_history_needs_no_refresh(spark, tmp_path):
+    source = write_tables(tmp_path, shipment_items=packages(jan(20), std=2), option_groups=OPTIONS)
+    mixes.option_mix_history(spark, source, output_dir=f"{tmp_path}/out")
+    assert rows_of(mixes.option_mix_late_refresh(spark, source, output_dir=f"{tmp_path}/out")) == []
+    assert MixTable(spark, f"{tmp_path}/out/mix_history").complete_before() == at("2024-01-20 20:00")
+
+
 def test_the_outlook_does_not_depend_on_the_order_of_merges(spark, tmp_path):
     log = [logged_run(9, "older", run_date=jan(18)), logged_run(1, "newer")]
     volume = [
@@ -195,6 +215,15 @@ def test_the_outlook_does_not_depend_on_the_order_of_merges(spark, tmp_path):
         assert_same_rows(outlook.read().drop("run_date", "run_id"), expected)
 
 
+def test_a_rerun_gives_back_the_outlook_days_that_it_no_longer_covers(spark, tmp_path):
+    log = [logged_run(1, "older", run_date=jan(18)), logged_run(2, "newer"), logged_run(3, "newer", horizon_days=1)]
+    volume = [routed(f"{jan(day)} 10:00", 1, run_title=title) for day in (19, 20, 21) for title in ("older", "newer")]
+    for known in (log[:2], log):
+        source = tables(spark, plan_runs=known, routed_volume=volume)
+        outlook = runs.carrier_outlook_merge(spark, source, output_dir=str(tmp_path))
+    assert_same_rows(outlook.select("cutoff_day", "run_title"), [(jan(19), "newer"), (jan(20), "older")])
+
+
 def test_a_rerun_replaces_only_its_own_plan_even_by_nothing(spark, tmp_path):
     def plan(*log):
         source = tables(
