@@ -1,30 +1,30 @@
-"""The command line: ``dockcast JOB --source FOLDER --run-date DAY ...``."""
+"""The command line: ``dockcast JOB ...``, with the options that the job's parameters call for."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from dockcast.plans.catalog import JOBS
+from dockcast.plans.catalog import JOBS, STREAM_JOBS
 from dockcast.session import build_session
 from dockcast.settings import RunSettings
 
-# Options that only some jobs take, by the name of the job's parameter.
-_JOB_OPTIONS = {
+_COMMANDS = JOBS | STREAM_JOBS
+
+# How each job parameter other than the session and the run settings is given.
+_OPTIONS = {
+    "source": {"required": True, "help": "folder that holds NAME.parquet for each input table"},
+    "inbox": {"required": True, "help": "folder that the stream's Parquet files arrive in"},
     "output_dir": {"required": True, "help": "folder for the tables and files that the job keeps"},
     "handover_dir": {"help": "folder that the routing system reads (default: OUTPUT_DIR/handover)"},
     "single_file": {"action": "store_true", "help": "write each delimited output as one part"},
+    "state_partitions": {"type": int, "help": "tasks that share the stream's state; fixed by the first start"},
 }
 
 
-def _shared_options() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--source", required=True, help="folder that holds NAME.parquet for each input table")
-    shared.add_argument("--save-to", help="new folder for the returned rows as Parquet (default: print the first)")
-    run = shared.add_argument_group("run settings", argument_default=argparse.SUPPRESS)
+def _add_run_settings(command: argparse.ArgumentParser) -> None:
+    run = command.add_argument_group("run settings", argument_default=argparse.SUPPRESS)
     run.add_argument("--run-date", required=True, type=date.fromisoformat, help='the run\'s "today"')
     run.add_argument("--title", required=True, help="the run's title in the routing system")
     run.add_argument("--warehouse", required=True, help="warehouse whose history gives the mix")
@@ -37,37 +37,36 @@ def _shared_options() -> argparse.ArgumentParser:
     run.add_argument("--group-types", nargs="+", help="grouping schemes to plan by (default: outbound)")
     run.add_argument("--units-per-package", type=float, help="factor from packages to units (default: 1)")
     run.add_argument("--key-separator", help="text between the two ids of a package key (default: none)")
-    return shared
-
-
-def _options_of(job: Callable[..., DataFrame]) -> list[str]:
-    return [name for name in inspect.signature(job).parameters if name in _JOB_OPTIONS]
 
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="dockcast", description="Shipment demand planning on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    shared = _shared_options()
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, parents=[shared], help=about.splitlines()[0], description=about)
-        for option in _options_of(job):
-            command.add_argument(f"--{option.replace('_', '-')}", **_JOB_OPTIONS[option])
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        for parameter in inspect.signature(job).parameters:
+            if parameter == "run":
+                _add_run_settings(command)
+            elif parameter != "spark":
+                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        command.add_argument("--save-to", help="new folder for the returned rows as Parquet (default: print the first)")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, then save or print what it returns."""
     parser = build_parser()
-    given = vars(parser.parse_args(argv))
-    try:
-        run = RunSettings(**{field.name: given[field.name] for field in fields(RunSettings) if field.name in given})
-    except ValueError as error:
-        parser.error(str(error))
-    job = JOBS[given["job"]]
-    rows = job(build_session(), given["source"], run, **{option: given[option] for option in _options_of(job)})
-    if given["save_to"]:
-        rows.write.parquet(given["save_to"])
+    options = vars(parser.parse_args(argv))
+    job, save_to = _COMMANDS[options.pop("job")], options.pop("save_to")
+    if settings := {field.name: options.pop(field.name) for field in fields(RunSettings) if field.name in options}:
+        try:
+            options["run"] = RunSettings(**settings)
+        except ValueError as error:
+            parser.error(str(error))
+    rows = job(build_session(), **options)
+    if save_to:
+        rows.write.parquet(save_to)
     else:
         rows.show(truncate=False)

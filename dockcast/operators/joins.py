@@ -10,13 +10,14 @@ from dockcast.session import materialize
 BROADCAST_LIMIT = "spark.dockcast.broadcastLimitBytes"
 SALT_BUCKETS = "spark.dockcast.saltBuckets"
 
-_DEFAULT_BROADCAST_LIMIT = 10 * 1024 * 1024
-_DEFAULT_SALT_BUCKETS = 8
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+_DEFAULT_SALT_BUCKETS = 16
 _FAN_OUT_BYTES_PER_TASK = 1024 * 1024
 
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+# Estimates come from compressed files, so one counts as small only with this much room to spare.
+_ESTIMATE_HEADROOM = 64
+# What a row costs in a broadcast hash table besides its values.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -25,8 +26,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    as_text = F.concat_ws(",", *rows.columns)
-    return rows.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+    as_text = F.struct(*rows.columns).cast("string")
+    return rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
@@ -43,33 +44,38 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, sp
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    measure: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a whole key of ``rows`` to one task.
 
     A lookup within the size limit is broadcast, and ``rows`` stay where they are. Any other is joined
     with a salt from the columns ``spread_by`` (default: all). They should vary within a hot key, and
     must come out the same when a task is run again, which rules out summed floats and collected lists.
+
+    With ``measure``, a lookup that is not evidently small is stored and measured before deciding.
+    That costs little next to shuffling raw items for nothing.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, got {how!r}")
-    if _estimated_bytes(lookup) <= _broadcast_limit(rows):
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    fits = _estimated_bytes(lookup) * _ESTIMATE_HEADROOM <= limit
+    if measure and not fits:
+        lookup = materialize(lookup)
+        fits = _measured_bytes(lookup) <= limit
+    if fits:
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, list(on), how, spread_by)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
-    """Those of very many ``rows`` that match one of ``keys``, which may be few.
-
-    Estimates cannot tell how much a filter leaves. Keys that look too large are therefore stored and
-    measured, which costs little next to shuffling all rows for nothing.
-    """
-    keys, limit = keys.distinct(), _broadcast_limit(rows)
-    if _estimated_bytes(keys) > limit:
-        keys = materialize(keys)
-        if _measured_bytes(keys) > limit:
-            return _salted_join(rows, keys, keys.columns, "left_semi", spread_by)
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    """Those of very many ``rows`` that match one of ``keys`` in all of its columns."""
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi", spread_by=spread_by, measure=True)
 
 
 def fan_out_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, lookup_key: Sequence[str]) -> DataFrame:

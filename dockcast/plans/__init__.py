@@ -1,6 +1,6 @@
 """Ready-made jobs that wire the input tables to the operators.
 
-Every job takes ``(spark, source, run)`` and returns a DataFrame. ``source`` is a folder of Parquet
+Every batch job takes ``(spark, source, run)`` and returns a DataFrame. ``source`` is a folder of Parquet
 tables or a mapping of DataFrames, and ``run`` holds the settings. A job that stores something also
 takes ``output_dir``, and returns what it reads back from there.
 """

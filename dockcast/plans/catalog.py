@@ -2,16 +2,36 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from dockcast.plans import audits, carriers, daily, forecasts, learning, loads, mixes, network, runs, shipments, steps
+from dockcast.plans import (
+    audits,
+    carriers,
+    daily,
+    forecasts,
+    learning,
+    loads,
+    mixes,
+    network,
+    runs,
+    shipments,
+    steps,
+    streams,
+)
 
-_MODULES = [daily, runs, network, mixes, shipments, forecasts, carriers, loads, audits, learning, steps]
+Job = Callable[..., DataFrame]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Job]:
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = _public_functions(daily, runs, network, mixes, shipments, forecasts, carriers, loads, audits, learning, steps)
+STREAM_JOBS = _public_functions(streams)

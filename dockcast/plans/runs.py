@@ -1,4 +1,7 @@
-"""Jobs over the whole log of planning runs. Of several attempts with one title, the last counts."""
+"""Jobs over the whole log of planning runs. Of several attempts with one title, the last counts.
+
+A job that reads the log more than once first stores it, so that a run logged meanwhile is not half included.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ def demand_plan_all_runs(
     ``refused_runs``. A rerun replaces its own rows, even by none; runs that this log does not name stay.
     """
     inputs = Inputs(spark, source, run)
-    logged = inputs.runs()
+    logged = materialize(inputs.runs())
     plans = run_demand.run_plans(run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped()))
     refused = KeyedTable(spark, output_folder(spark, output_dir, "refused_runs"), ["run_title"])
     refused.replace(runs.refused_runs(logged), keys=logged)
@@ -41,7 +44,7 @@ def carrier_report_all_runs(
 ) -> DataFrame:
     """Produce every logged run's carrier report in long form, in the table ``carrier_reports``."""
     inputs = Inputs(spark, source, run)
-    logged = inputs.runs()
+    logged = materialize(inputs.runs())
     table = RunTable(spark, output_folder(spark, output_dir, "carrier_reports"))
     table.replace(run_reports.long_reports(logged, inputs.routed_scenarios()), keys=logged)
     return table.read().drop("run_date")
@@ -50,7 +53,7 @@ def carrier_report_all_runs(
 def run_demand_losses(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Each run's plan reconciled with its forecast: demand dropped, left without a group, or shifted by rounding."""
     inputs = Inputs(spark, source, run)
-    logged = inputs.runs()
+    logged = materialize(inputs.runs())
     forecasts = run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped())
     return run_demand.demand_losses(logged, forecasts)
 
@@ -71,7 +74,7 @@ def run_sample_completeness(spark: SparkSession, source: Source, run: RunSetting
 def routed_vs_planned(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Each run's planned packages per day against what routing returned, to catch demand lost in between."""
     inputs = Inputs(spark, source, run)
-    logged = inputs.runs()
+    logged = materialize(inputs.runs())
     plans = run_demand.run_plans(run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped()))
     return run_checks.routed_against_planned(logged, plans, inputs.routed_scenarios())
 

@@ -8,6 +8,8 @@ from dockcast.sources.schemas import SCHEMAS, conform
 
 # A folder that holds NAME.parquet for each table, or the tables themselves by name.
 Source = str | Mapping[str, DataFrame]
+# A folder that Parquet files arrive in, or a streaming DataFrame.
+Inbox = str | DataFrame
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
@@ -16,6 +18,8 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return conform(rows, SCHEMAS[name], name)
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, *, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream with the named table's schema."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def read_table_stream(spark: SparkSession, inbox: Inbox, name: str, *, files_per_batch: int = 1000) -> DataFrame:
+    """What arrives in the inbox, as a stream with the named table's schema."""
+    if isinstance(inbox, DataFrame):
+        return conform(inbox, SCHEMAS[name], name)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(inbox)

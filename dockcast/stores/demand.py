@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.functions.quantities import sum_where
+from dockcast.operators.joins import keep_keys
 from dockcast.operators.network_demand import PLAN_KEY
+from dockcast.session import materialize
 from dockcast.sources.lines import LINE_KEY
 from dockcast.stores.keyed import KeyedTable
 
@@ -25,7 +27,8 @@ class DemandTable(KeyedTable):
         """Replace every warehouse-day that the plan has, noting the hand-made value that each row displaces."""
         is_new = F.col("origin").isNull()
         hand_made = F.when(F.col("origin") == "manual", F.col("nb_packages")).otherwise(F.col("replaced_packages"))
-        rows = plan.select(*PLAN_KEY, "nb_packages").unionByName(self.read(), allowMissingColumns=True)
+        plan = materialize(plan.select(*PLAN_KEY, "nb_packages"))
+        rows = plan.unionByName(keep_keys(self.read(), plan.select("target_date")), allowMissingColumns=True)
         paired = rows.groupBy(*PLAN_KEY).agg(
             F.bool_or(is_new).alias("in_plan"),
             sum_where(is_new, "nb_packages").alias("nb_packages"),

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.keys import warehouse_code
 from dockcast.operators.forecast import vintage_values
+from dockcast.operators.joins import keep_keys
+from dockcast.session import materialize
 from dockcast.stores.keyed import KeyedTable
 
 FORECAST_KEY = ["region", "org", "forecast_date", "target_date", "warehouse", "flow", "metric_name"]
@@ -27,12 +29,11 @@ class ForecastTable(KeyedTable):
     def merge(self, lines: DataFrame) -> None:
         """Insert or update from parsed ``ok`` feed lines. Only the keys that a line wins are written."""
         offer = F.struct(F.struct("received_at", "file_name", "line_no").alias("line"), "metric_value")
-        offers = (
-            lines.withColumn("warehouse", warehouse_code("warehouse_id"))
-            .groupBy(*FORECAST_KEY)
-            .agg(F.max(offer).alias("offer"))
-            .join(self.read(), FORECAST_KEY, "left")
-        )
-        winners = offers.where(F.col("line").isNull() | (F.col("offer.line") > F.col("line")))
+        keyed = lines.withColumn("warehouse", warehouse_code("warehouse_id"))
+        offers = materialize(keyed.groupBy(*FORECAST_KEY).agg(F.max(offer).alias("offer")))
+        # A feed touches few vintages, and the others need not be shuffled.
+        rivals = keep_keys(self.read(), offers.select("forecast_date"))
+        paired = offers.join(rivals, FORECAST_KEY, "left")
+        winners = paired.where(F.col("line").isNull() | (F.col("offer.line") > F.col("line")))
         outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
         self.replace(winners.select(*FORECAST_KEY, "offer.*", outcome.alias("outcome")))

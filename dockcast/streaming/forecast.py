@@ -1,5 +1,7 @@
 """Jobs on forecasts as they arrive, as typed rows or as raw export lines."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,9 +47,8 @@ class DemandPlanStream(StreamJob):
         # State keys are compared bit by bit, so all NaNs and both zeros must first be made alike.
         value = F.nanvl(F.col("metric_value") + 0.0, F.lit(float("nan")))
         unseen = relevant.withColumn("metric_value", value).dropDuplicates(FORECAST_COLUMNS)
-        plan = demand_plan(
-            unseen, self._pinned("mix", mix), run_date=run.run_date, units_per_package=run.units_per_package
-        )
+        mix = self._pinned("mix", mix, **asdict(run))
+        plan = demand_plan(unseen, mix, run_date=run.run_date, units_per_package=run.units_per_package)
         return [self._append("demand", plan)]
 
     def demand(self) -> DataFrame:

@@ -4,6 +4,7 @@ No job sets a watermark, because no row may be dropped for being late. State the
 distinct keys seen, and is kept in RocksDB on the executors' disks rather than on their heaps.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,11 +53,16 @@ class StreamJob:
     def _table(self, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self._spark, f"{self._folder}/{name}", key)
 
-    def _pinned(self, name: str, lookup: DataFrame) -> DataFrame:
-        """The lookup as it was at the first start, so that no batch recomputes it or sees another one."""
-        table = self._table(name, lookup.columns)
+    def _pinned(self, name: str, lookup: DataFrame, **settings: object) -> DataFrame:
+        """The lookup as it was at the first start, so that no batch recomputes it or sees another one.
+
+        The job's state means something only under the ``settings`` of that start, so others are refused.
+        """
+        table, notes = self._table(name, lookup.columns), json.loads(json.dumps(settings, default=str))
         if not table.exists():
-            table.write(lookup)
+            table.write(lookup, notes)
+        if changed := [key for key, value in table.state().notes.items() if notes.get(key) != value]:
+            raise ValueError(f"{self._folder} was started with another {', '.join(changed)}; use a new folder")
         return table.read()
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:

@@ -20,7 +20,9 @@ class OptionMixStream(StreamJob):
 
     def start(self, shipment_items: DataFrame, option_groups: DataFrame, run: RunSettings) -> list[StreamingQuery]:
         """Follow the stream ``shipment_items``, grouping options as ``option_groups`` did at the first start."""
-        scheme = self._pinned("scheme", option_scheme(option_groups, group_types=run.group_types, labels=run.labels))
+        grouping = {"group_types": run.group_types, "labels": run.labels}
+        current = option_scheme(option_groups, **grouping)
+        scheme = self._pinned("scheme", current, **grouping, key_separator=run.key_separator)
         grouped = with_option_group(located(with_keys(shipment_items, run.key_separator)), scheme)
         # A null key is kept once: it counts nothing, but makes its group present.
         unseen = grouped.select(*WAREHOUSE_DAY, "option_group", "package_key").dropDuplicates()
@@ -49,7 +51,8 @@ class ForecastOverrunStream(StreamJob):
         self, shipment_items: DataFrame, totals: DataFrame, run: RunSettings, *, tolerance_percent: int = 20
     ) -> list[StreamingQuery]:
         """Compare the stream ``shipment_items`` with ``totals``, the rows of ``forecast.warehouse_totals``."""
-        expected = self._pinned("expected", totals.withColumnRenamed("target_date", "ship_day"))
+        by_ship_day = totals.withColumnRenamed("target_date", "ship_day")
+        expected = self._pinned("expected", by_ship_day, run_date=run.run_date, key_separator=run.key_separator)
         items = countable(located(with_keys(shipment_items, run.key_separator)))
         unseen = items.select(*WAREHOUSE_DAY, "package_key").dropDuplicates()
         counts = unseen.groupBy(*WAREHOUSE_DAY).agg(F.count("*").alias("shipped_packages"))

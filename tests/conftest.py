@@ -18,7 +18,8 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

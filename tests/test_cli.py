@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockcast import DEFAULT_RUN, cli
 from dockcast.plans import daily
-from dockcast.plans.catalog import JOBS
+from dockcast.plans.catalog import JOBS, STREAM_JOBS
+from tests.builders import arrow_table, routed
 from tests.support import assert_same_rows
 
 RUN = ["--run-date", "2024-01-19", "--title", "run-a", "--warehouse", "WH0", "--entity", "1"]
@@ -25,6 +27,16 @@ def test_the_daily_run_prints_what_it_wrote(spark, small, tmp_path, capsys):
     assert sorted(path.name for path in tmp_path.iterdir()) == ["demand", "handover", "report"]
 
 
+def test_a_stream_takes_in_only_what_is_new_on_each_call(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, packages in enumerate([5, 7]):
+        delivery = arrow_table("routed_volume", [routed("2024-01-19 14:30", packages)])
+        pq.write_table(delivery, f"{tmp_path}/inbox/{number}.parquet")
+        folders = ["--inbox", f"{tmp_path}/inbox", "--output-dir", f"{tmp_path}/out"]
+        cli.main(["stream_carrier_volume", *folders, "--state-partitions", "1", "--save-to", f"{tmp_path}/{number}"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/1").select("row_count", "packages"), [(2, 12)])
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [(["demand_plan", "--horizon-days", "-1"], "must not be negative"), (["daily_planning_run"], "--output-dir")],
@@ -36,4 +48,4 @@ def test_bad_arguments_are_refused(capsys, arguments, complaint):
 
 
 def test_the_help_lists_every_job():
-    assert set(JOBS) <= set(cli.build_parser().format_help().split())
+    assert set(JOBS | STREAM_JOBS) <= set(cli.build_parser().format_help().split())

@@ -3,6 +3,7 @@
 import random
 import struct
 from collections import defaultdict
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -50,10 +51,10 @@ def new_job(spark, tmp_path):
 @pytest.fixture
 def stop_after_next_write(monkeypatch):
     """Runs a job so that it stops between writing a batch and recording it as done."""
-    replace = KeyedTable.replace
+    write = KeyedTable.replace
 
     def write_then_stop(table, *args, **options):
-        replace(table, *args, **options)
+        write(table, *args, **options)
         raise InterruptedError
 
     def run(start) -> None:
@@ -77,6 +78,15 @@ def test_streamed_demand_equals_the_demand_plan(spark, awkward, tmp_path, new_jo
     assert_matches_sql(job.demand(), awkward, daily_sql.DEMAND_PLAN)
 
 
+def test_a_stream_refuses_to_resume_under_other_settings(spark, awkward, tmp_path, new_job):
+    job, items = new_job(OptionMixStream), Inbox(spark, tmp_path, "shipment_items").stream
+    options = read_table(spark, awkward, "option_groups")
+    for day in (19, 20):
+        wait_for(job.start(items, options, replace(DEFAULT_RUN, run_date=jan(day))))
+    with pytest.raises(ValueError, match="another key_separator"):
+        job.start(items, options, replace(DEFAULT_RUN, key_separator=":"))
+
+
 def test_all_nans_and_both_zeros_are_the_same_forecast(spark, tmp_path, new_job):
     [other_nan] = struct.unpack(">d", bytes.fromhex("fff8000000000123"))
     job, inbox = new_job(DemandPlanStream), Inbox(spark, tmp_path, "forecast")
