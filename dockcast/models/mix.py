@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockcast.functions import vectors
 from dockcast.functions.columns import array_literal
 from dockcast.functions.dates import day_spine, sample_day
-from dockcast.functions.quantities import decay, repeatable_sum
+from dockcast.functions.quantities import decay, repeatable_sum, whole
 from dockcast.horizon import check_horizon, sample_week
 from dockcast.operators.mix import mix_vectors
 from dockcast.operators.shipments import WAREHOUSE_DAY
@@ -25,6 +25,7 @@ from dockcast.settings import Groups
 
 # How many packages' worth of the network's overall mix a warehouse and a weekday start out with.
 _WAREHOUSE_PRIOR, _WEEKDAY_PRIOR = 20.0, 200.0
+_FULL_WEIGHT = 100_000
 
 
 class _Network(NamedTuple):
@@ -49,19 +50,24 @@ def _network(days: DataFrame, width: int) -> _Network:
     return _Network(shares, weekdays / weekdays.sum(axis=1, keepdims=True) / shares)
 
 
-def _evidence(today: date, half_life: Column, width: int) -> Column:
-    """Aggregate: the packages per group, each day faded by its age."""
-    weight = decay("ship_day", F.lit(today), half_life)
-    return F.array(*(repeatable_sum(weight * F.col("counts")[slot]) for slot in range(width))).alias("evidence")
+def _faded(days: DataFrame, today: date, half_life: Column) -> DataFrame:
+    """Add each day's ``weight`` as a whole number, so that sums do not depend on the order of rows."""
+    return days.withColumn("weight", whole(_FULL_WEIGHT * decay("ship_day", F.lit(today), half_life)))
+
+
+def _evidence(width: int) -> Column:
+    """Aggregate: the packages per group, each day counting by its ``weight``."""
+    return vectors.divided(vectors.sum_vectors("counts", width, weight="weight"), F.lit(_FULL_WEIGHT)).alias("evidence")
 
 
 def _best_half_life(days: DataFrame, network: _Network, run_date: date, half_lives: Sequence[int]) -> int:
     split = run_date - timedelta(weeks=1)
+    candidates = F.explode(array_literal(list(half_lives), "int"))
+    earlier = days.where(F.col("ship_day") < split).withColumn("half_life", candidates)
     trials = (
-        days.where(F.col("ship_day") < split)
-        .withColumn("half_life", F.explode(array_literal(list(half_lives), "int")))
+        _faded(earlier, split, F.col("half_life"))
         .groupBy("warehouse", "half_life")
-        .agg(_evidence(split, F.col("half_life"), len(network.shares)))
+        .agg(_evidence(len(network.shares)))
         .join(days.where(F.col("ship_day") >= split), "warehouse")
     )
     loss = F.col("total") * vectors.squared_distance(network.predict("evidence", "ship_day"), "shares")
@@ -83,10 +89,8 @@ def predict_mix(
     half_life = _best_half_life(days, network, run_date, half_lives)
 
     in_sample_week = F.when(F.col("ship_day").isin(sample_week(run_date)), F.struct("ship_day", "shares"))
-    warehouses = days.groupBy("warehouse").agg(
-        _evidence(run_date, F.lit(half_life), len(groups)),
-        F.map_from_entries(F.collect_list(in_sample_week)).alias("sample_week"),
-    )
+    sampled_days = F.map_from_entries(F.collect_list(in_sample_week)).alias("sample_week")
+    warehouses = _faded(days, run_date, F.lit(half_life)).groupBy("warehouse").agg(_evidence(len(groups)), sampled_days)
     targets = warehouses.withColumn("target_date", F.explode(day_spine(F.lit(run_date), F.lit(horizon_days + 1))))
     shares = targets.select(
         "warehouse",

@@ -59,8 +59,8 @@ def unmapped_options(
         "other_scope": F.col("verdict").isNull(),
     }
     reason = first_that_applies(reasons, F.col("verdict")).alias("reason")
-    judged = lookup_join(volumes, known, ["ship_option"], "left")
-    return judged.select(*OPTION_KEY, reason, "item_rows", "packages", "first_day", "last_day")
+    checked = lookup_join(volumes, known, ["ship_option"], "left")
+    return checked.select(*OPTION_KEY, reason, "item_rows", "packages", "first_day", "last_day")
 
 
 def key_collisions(items: DataFrame) -> DataFrame:

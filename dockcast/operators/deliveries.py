@@ -1,4 +1,4 @@
-"""Judging forecast export files as a whole rather than line by line."""
+"""Looking at forecast export files as a whole rather than line by line."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -34,8 +34,8 @@ def with_status(shipment_items: DataFrame) -> DataFrame:
         "no_package": F.col("shipment_id").isNull() | F.col("package_id").isNull(),
         "no_option_key": no_option | F.col("region_id").isNull() | F.col("entity_id").isNull(),
     }
-    judged = shipment_items.withColumn("status", first_that_applies(rules, OK))
-    return judged.withColumn("warehouse_id", F.when(F.col("status") == OK, warehouse).otherwise(F.col("warehouse_id")))
+    checked = shipment_items.withColumn("status", first_that_applies(rules, OK))
+    return checked.withColumn("warehouse_id", F.when(F.col("status") == OK, warehouse).otherwise(F.col("warehouse_id")))
 
 
 def located(items: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ The statements assume ``DEFAULT_RUN`` and the input tables as views. They are wr
 not speed, and share no logic with the jobs, so that the tests can hold one against the other.
 """
 
+from dockcast.settings import GROUP_LABELS
+
 RUN_DATE = "DATE '2024-01-19'"
 DEMAND_DAYS = "BETWEEN DATE '2024-01-19' AND DATE '2024-01-22'"
 SAMPLE_WEEK = "BETWEEN DATE '2024-01-08' AND DATE '2024-01-14'"
@@ -11,8 +13,7 @@ SAMPLE_OF_TARGET = "(DATE '2024-01-07' + isodow(target_date)::INT)"
 
 TIME_OF_CUTOFF = "strftime(cutoff_ts, ' %H:%M')"
 
-LABEL_OF_GROUP = """CASE WHEN group_name IN ('STANDARD', 'ECONOMY', 'PREMIUM-TWO') THEN group_name
-    ELSE MAP {'PREMIUM-SAME': 'SAME', 'PREMIUM-NEXT': 'PREMIUM'}[group_name] END"""
+LABEL_OF_GROUP = f"MAP {GROUP_LABELS}[group_name]"
 
 ITEMS = """
 SELECT *, rtrim(warehouse_id, ' ') AS warehouse, shipment_id::VARCHAR || package_id::VARCHAR AS package_key

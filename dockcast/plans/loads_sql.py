@@ -8,7 +8,7 @@ WITH cut AS (
     SELECT *, [if(regexp_full_match(t[:10], '\d{4}-\d\d?-\d\d?') AND t[:4] <> '0000', try_cast(t[:10] AS DATE), NULL)
                FOR t IN [f[3], f[4]]] AS days
     FROM (SELECT DISTINCT *, string_split(line_text, ',') AS f FROM forecast_feed)
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN coalesce(line_text, '') = '' THEN 'blank'
                    WHEN len(f) <> 8 THEN 'field_count'
                    WHEN f[1] = 'region' THEN 'header'
@@ -22,7 +22,7 @@ WITH cut AS (
 SELECT file_name, line_no, received_at, status, good[1] AS region, good[2] AS org, good_days[1] AS forecast_date,
        good_days[2] AS target_date, good[5] AS warehouse_id, good[6] AS flow, good[7] AS metric_name,
        good[8]::DOUBLE AS metric_value
-FROM judged
+FROM checked
 """
 
 FORECAST_FEED_LOAD = f"SELECT * EXCLUDE (received_at) FROM ({PARSED_FORECAST_LINES})"
@@ -48,7 +48,7 @@ WITH cut AS (
               AND regexp_full_match(f[5], '\d{4}') AND f[5] <> '0000',
               try_cast(f[5] || '-' || f[4] || '-' || f[3] AS DATE), NULL) AS typed_date
     FROM manual_demand
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN coalesce(body, '') = '' THEN 'blank'
                    WHEN len(f) <> 7 THEN 'field_count'
                    WHEN rtrim(f[1], ' ') = 'warehouse' THEN 'header'
@@ -62,7 +62,7 @@ WITH cut AS (
 )
 SELECT file_name, line_no, status, rtrim(good[1], ' ') AS warehouse, nullif(nullif(good[2], ''), 'None') AS sog,
        if(status = 'ok', typed_date, NULL) AS target_date, good[6]::BIGINT AS nb_packages, good[7]::BIGINT AS units
-FROM judged
+FROM checked
 """
 
 DEMAND_TABLE_UPSERT = f"""

@@ -41,7 +41,7 @@ FROM ({RUN_ALLOCATIONS})
 """
 
 RUN_DEMAND_LOSSES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT run_title, CASE WHEN {PLAUSIBLE} THEN round_even(metric_value, 0)::BIGINT END AS good,
            EXISTS (FROM ({RUN_MIXES}) m
                    WHERE m.run_title = f.run_title AND m.weekday_no = f.weekday_no AND share IS NOT NULL) AS has_mix
@@ -49,7 +49,7 @@ WITH judged AS (
 ), asked AS (
     SELECT run_title, count(*) AS all_rows, count(*) - count(good) AS bad, sum(good) AS total,
            sum(good) FILTER (NOT has_mix) AS dropped
-    FROM judged GROUP BY ALL
+    FROM checked GROUP BY ALL
 ), given AS (
     SELECT run_title, sum(nb_packages) AS planned, sum(nb_packages) FILTER (option_group IS NULL) AS ungrouped
     FROM ({RUN_ALLOCATIONS}) WHERE {PLAUSIBLE} GROUP BY ALL

@@ -34,11 +34,11 @@ def _once_per_row(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
-def _judge(lines: DataFrame, fields: Column, rules: dict[str, Column], values: dict[str, Column]) -> DataFrame:
+def _classify(lines: DataFrame, fields: Column, rules: dict[str, Column], values: dict[str, Column]) -> DataFrame:
     split = lines.withColumn("_fields", _once_per_row(fields))
-    judged = split.withColumn("status", _once_per_row(first_that_applies(rules, OK)))
+    checked = split.withColumn("status", _once_per_row(first_that_applies(rules, OK)))
     is_ok = F.col("status") == OK
-    typed = judged.withColumns({name: F.when(is_ok, value) for name, value in values.items()})
+    typed = checked.withColumns({name: F.when(is_ok, value) for name, value in values.items()})
     return typed.withColumn("line_text", F.when(~is_ok, F.col("line_text"))).drop("_fields")
 
 
@@ -61,7 +61,7 @@ def parse_forecast_lines(lines: DataFrame) -> DataFrame:
         "bad_date": typed["forecast_date"].isNull() | typed["target_date"].isNull(),
         "bad_value": ~field["metric_value"].rlike(_FORECAST_VALUE),
     }
-    return _judge(lines, F.split("line_text", ","), rules, field | typed)
+    return _classify(lines, F.split("line_text", ","), rules, field | typed)
 
 
 def parse_demand_lines(lines: DataFrame, labels: Iterable[str]) -> DataFrame:
@@ -86,4 +86,4 @@ def parse_demand_lines(lines: DataFrame, labels: Iterable[str]) -> DataFrame:
         "nb_packages": packages.try_cast("long"),
         "units": units.try_cast("long"),
     }
-    return _judge(lines, F.split(text, "\t"), rules, values)
+    return _classify(lines, F.split(text, "\t"), rules, values)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.sources.schemas import OK, conform
-from dockcast.stores.versions import VersionedFolder
+from dockcast.stores.versions import VersionedFolder, version_folder
 
 Notes = Mapping[str, Any]
 
@@ -75,7 +75,7 @@ class KeyedTable:
             if keys is None:
                 keys = self._scan(self._rows.root, schema, [version])
             replaced = conform(keys, self._key_schema(schema), self._keys_root).distinct()
-            replaced.write.parquet(f"{self._keys_root}/version={version}")
+            replaced.write.parquet(version_folder(self._keys_root, version))
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame that is returned."""
@@ -107,7 +107,7 @@ class KeyedTable:
 
     def _scan(self, root: str, schema: StructType, versions: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(StructType(list(schema)).add("version", "long")).option("basePath", root)
-        return reader.parquet(*(f"{root}/version={version}" for version in versions))
+        return reader.parquet(*(version_folder(root, version) for version in versions))
 
 
 class ScreenedTable(KeyedTable):

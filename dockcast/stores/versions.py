@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 MANIFEST = "_manifest.json"
 
 
+def version_folder(root: str, version: int) -> str:
+    """The number is padded so that folders sort by name in the order in which they were written."""
+    return f"{root}/version={version:08d}"
+
+
 class VersionedFolder:
     """A folder in which each write is a new ``version=N`` that supersedes the ones before it.
 
@@ -26,7 +31,7 @@ class VersionedFolder:
 
     def path(self, version: int) -> str:
         """The folder of one version."""
-        return f"{self.root}/version={version}"
+        return version_folder(self.root, version)
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -50,7 +55,7 @@ class VersionedFolder:
     @contextmanager
     def publish(self, manifest: Mapping[str, Any] | None = None) -> Iterator[int]:
         """Reserve the next version for the ``with`` block to fill, and publish it if the block succeeds."""
-        version = max(self._started(), default=0) + 1
+        version = next(self._started(), 0) + 1
         pending = self._manifest_path(version).suffix(".pending")
         # Creating without overwrite fails when another writer has just taken the same number.
         stream = self._files.create(pending, False)
@@ -65,13 +70,13 @@ class VersionedFolder:
     def _manifest_path(self, version: int) -> JavaObject:
         return self._hadoop_path(f"{self.path(version)}/{MANIFEST}")
 
-    def _started(self) -> list[int]:
+    def _started(self) -> Iterator[int]:
+        """All versions, published or not, newest first. Hadoop lists them sorted by name."""
         folders = self._files.globStatus(self._hadoop_path(f"{self.root}/version=*")) or []
-        return [int(folder.getPath().getName().removeprefix("version=")) for folder in folders]
+        return (int(folder.getPath().getName().removeprefix("version=")) for folder in reversed(folders))
 
     def _newest_published(self) -> int | None:
-        newest_first = sorted(self._started(), reverse=True)
-        return next((version for version in newest_first if self._files.exists(self._manifest_path(version))), None)
+        return next((version for version in self._started() if self._files.exists(self._manifest_path(version))), None)
 
 
 def latest_output(spark: SparkSession, root: str) -> str:

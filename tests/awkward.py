@@ -13,7 +13,7 @@ WAREHOUSES = ["WH0"] * 8 + ["WH0  ", "WH01", "WH1", "WH1", "WH1 ", " WH0", "wh0"
 OPTIONS = ["std"] * 4 + ["eco", "next", "same", "two", "odd", "STD", "rel\u00e9", "rele\u0301", "", None]
 METHODS = ["ground"] * 3 + ["air", "air ", "bike", None]
 CARRIERS = ["C1"] * 3 + ["C2", "c1", "", None]
-SORT_CODES = ["S1"] * 5 + ["S1 ", " S1", "", None, "a,b", 'say "x"', "a\n1,b", "cr\r", "\\", "～", "\U0001f600"]
+SORT_CODES = ["S1"] * 5 + ["S1 ", " S1", "", None, "a,b", 'say "x"', "a\n1,b", "cr\r", "\\", "\uff5e", "\U0001f600"]
 SCOPES = [1] * 12 + [2, None]
 VALUES = [0.0, -0.0, 0.5, 1.0, 2.5, 3.5, 7.0, 10.0, 45.0, 123.456] * 3
 ODD_VALUES = [None, -2.5, 1e12, 1e12 + 1, 1e300, float("nan"), float("inf"), float("-inf")]
@@ -103,7 +103,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def feed_line() -> str | None:
         def date_text() -> str:
             spelled = pick(["{0}", "{0}", "{0} 00:00:00", "{0}T", "{0.year}-{0.month}-{0.day}"]).format(day(-1, 1))
-            odd = ["2024-1-8 00:00:00", "1/8/24", "2023-02-29", "0000-01-01", "2024-1-8\n", "٢024-01-08", "2024"]
+            odd = ["2024-1-8 00:00:00", "1/8/24", "2023-02-29", "0000-01-01", "2024-1-8\n", "\u0662024-01-08", "2024"]
             return mostly(spelled, *odd, "0001-01-01", "1582-10-10", " 2024-1-8")
 
         fields = [mostly("R1", "region", ""), "O1", date_text(), date_text(), pick(WAREHOUSES[:-1]), "out", "shipments"]
@@ -117,7 +117,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             mostly(str(rng.randint(17, 24)), "32", "0", "", "019", "9", "19 "),
             mostly(pick(["1", "01"]), "13", "1-1", "001"),
             mostly("2024", "24", "0000", "20245", "2024-1"),
-            mostly(str(rng.randint(0, 50)), "-1", "1.0", "", "007", "9" * 13, "１"),
+            mostly(str(rng.randint(0, 50)), "-1", "1.0", "", "007", "9" * 13, "\uff11"),
             mostly("5", "5\n", "9" * 12),
         ]
         return mostly("\t".join(fields) + mostly("", "\r", "\r", "\r\r", "\t"), None, "", "\r", " ".join(fields))

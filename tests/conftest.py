@@ -7,19 +7,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from dockcast import build_session
-from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.session import session_settings
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import DAYLIGHT_SAVING, NO_BROADCASTS
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
+    """A session tuned for very many tiny jobs."""
     settings = {
         "spark.driver.memory": "2g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -30,15 +31,13 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def no_broadcasts(spark) -> Iterator[None]:
-    """Plan as if every lookup were too large to broadcast."""
-    with session_settings(spark, {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, NO_BROADCASTS):
         yield
 
 
 @pytest.fixture
 def daylight_saving(spark) -> Iterator[None]:
-    """A session time zone in which 2024-03-31 02:30 does not exist."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+    with session_settings(spark, DAYLIGHT_SAVING):
         yield
 
 

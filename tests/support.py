@@ -9,8 +9,14 @@ from io import StringIO
 import duckdb
 from pyspark.sql import DataFrame
 
+from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.sources.schemas import SCHEMAS
 
+# Plan as if every lookup were too large to broadcast.
+NO_BROADCASTS = {BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# A time zone in which 2024-03-31 02:30 does not exist.
+DAYLIGHT_SAVING = {"spark.sql.session.timeZone": "Europe/Berlin"}
+
 
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the folder's tables as views."""
@@ -70,5 +76,6 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """The frame has the statement's column names, types and rows."""
     actual, expected = frame.toArrow(), database(folder).sql(sql).to_arrow_table()
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    found, wanted = ([f"{field.name} {field.type}" for field in table.schema] for table in (actual, expected))
+    assert found == wanted, f"{found} != {wanted}"
     assert_same_rows(_tuples(actual), _tuples(expected))

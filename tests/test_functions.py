@@ -86,7 +86,7 @@ def test_package_keys_collide_unless_separated(evaluate):
 
 
 def test_only_trailing_blanks_are_padding(evaluate):
-    codes = ["WH0  ", " WH0", "WH0\t", "WH0 "]
+    codes = ["WH0  ", " WH0", "WH0\t", "WH0\u00a0"]
     assert evaluate(keys.warehouse_code("code"), "code string", codes) == ["WH0", *codes[1:]]
 
 

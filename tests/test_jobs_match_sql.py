@@ -1,12 +1,19 @@
-"""Every job whose result SQL can state returns exactly that statement's columns and rows."""
+"""Every job whose result SQL can state returns exactly that statement's columns and rows.
+
+Each job runs on realistic tables, on tables of odd rows and on empty tables. On the odd rows it must
+also do without broadcasts and in another time zone.
+"""
 
 import importlib
 import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from dockcast.plans.catalog import JOBS
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import DAYLIGHT_SAVING, NO_BROADCASTS, assert_matches_sql, assert_same_rows
 
 
 def _statement(name: str) -> str | None:
@@ -16,24 +23,38 @@ def _statement(name: str) -> str | None:
 
 STATEMENTS = {name: _statement(name) for name in JOBS if _statement(name)}
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_realistic_tables(spark, small, name):
-    assert_matches_sql(JOBS[name](spark, small), small, STATEMENTS[name])
-
-
-@pytest.mark.usefixtures("no_broadcasts", "daylight_saving")
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_salted_joins_in_another_time_zone(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+CASES = [(name, tables) for name in JOBS for tables in ("small", "awkward", "empty") if name in STATEMENTS]
+CASES += [(name, "empty") for name in JOBS if name not in STATEMENTS]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty, name):
+def check(session: SparkSession, name: str, folder: str) -> None:
+    rows = JOBS[name](session, folder)
     if name in STATEMENTS:
-        assert_matches_sql(JOBS[name](spark, empty), empty, STATEMENTS[name])
+        assert_matches_sql(rows, folder, STATEMENTS[name])
     else:
-        assert JOBS[name](spark, empty).collect() == []
+        assert rows.collect() == []
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time, since a small job spends most of its time waiting."""
+    strained = spark.newSession()
+    for key, value in (NO_BROADCASTS | DAYLIGHT_SAVING).items():
+        strained.conf.set(key, value)
+    selected = [test.callspec.params["case"] for test in request.session.items if test.function is test_job]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(
+            check, strained if tables == "awkward" else spark, name, request.getfixturevalue(tables)
+        )
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job(checks, case):
+    checks[case].result()
 
 
 @pytest.mark.parametrize("other", [[], [(1, 0.5)] * 2, [(1, 0.500001)], [(1, None)], [(2, 0.5)], [(1, float("nan"))]])

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from tests.support import assert_same_rows, rows_of, sql_rows
 RUN_DATE, DEMAND_DAYS, SAMPLE_WEEK = DEFAULT_RUN.run_date, DEFAULT_RUN.demand_days, DEFAULT_RUN.sample_week
 
 
+@pytest.fixture(scope="module")
+def rows_from(spark):
+    """A job's rows on a folder, fitted once for all tests."""
+    return cache(lambda job, folder: job(spark, folder).collect())
+
+
 def shipped(folder: str) -> dict:
     return {(warehouse, day): count for warehouse, day, _, count in sql_rows(folder, shipments_sql.DAILY_PACKAGES)}
 
@@ -38,16 +45,16 @@ def mixes(folder: str) -> dict:
         forecasts.forecast_upper_bounds,
     ],
 )
-def test_later_shipments_and_the_order_of_rows_change_no_prediction(spark, awkward, job):
+def test_later_shipments_and_the_order_of_rows_change_no_prediction(spark, rows_from, awkward, job):
     source = {name: read_table(spark, awkward, name).repartition(3) for name in ("forecast", "option_groups")}
     past = read_table(spark, awkward, "shipment_items").where(F.col("ship_day") < RUN_DATE).repartition(5)
-    assert_same_rows(job(spark, source | {"shipment_items": past}), job(spark, awkward))
+    assert_same_rows(job(spark, source | {"shipment_items": past}), rows_from(job, awkward))
 
 
-def test_every_warehouse_with_history_gets_a_volume_prediction(spark, folder):
+def test_every_warehouse_with_history_gets_a_volume_prediction(rows_from, folder):
     actual = shipped(folder)
     history_days = Counter(warehouse for warehouse, day in actual if day < RUN_DATE)
-    rows = rows_of(learning.learned_volume_forecast(spark, folder))
+    rows = rows_from(learning.learned_volume_forecast, folder)
     expected = [
         (warehouse, day, days, actual.get((warehouse, SAMPLE_WEEK[day.weekday()]), 0))
         for warehouse, days in history_days.items()
@@ -57,16 +64,16 @@ def test_every_warehouse_with_history_gets_a_volume_prediction(spark, folder):
     assert all(0 <= row[4] < math.inf for row in rows)
 
 
-def test_predicted_volume_beats_copying_the_sample_day(spark, medium):
+def test_predicted_volume_beats_copying_the_sample_day(rows_from, medium):
     actual = shipped(medium)
-    scored = [row for row in rows_of(learning.learned_volume_forecast(spark, medium)) if row[:2] in actual]
+    scored = [row for row in rows_from(learning.learned_volume_forecast, medium) if row[:2] in actual]
     naive, learned = (sum(abs(row[column] - actual[row[:2]]) for row in scored) for column in (3, 4))
     assert len(scored) >= 50 and learned < 0.85 * naive
 
 
-def test_every_warehouse_with_packages_gets_a_whole_mix(spark, folder):
+def test_every_warehouse_with_packages_gets_a_whole_mix(rows_from, folder):
     actual = mixes(folder)
-    rows = rows_of(learning.learned_option_mix(spark, folder))
+    rows = rows_from(learning.learned_option_mix, folder)
     expected, totals = [], Counter()
     for warehouse in {warehouse for warehouse, day in actual if day < RUN_DATE}:
         for day in DEMAND_DAYS:
@@ -79,9 +86,9 @@ def test_every_warehouse_with_packages_gets_a_whole_mix(spark, folder):
     assert list(totals.values()) == pytest.approx([1] * len(totals), rel=1e-12)
 
 
-def test_the_predicted_mix_beats_copying_the_sample_day(spark, medium):
+def test_the_predicted_mix_beats_copying_the_sample_day(rows_from, medium):
     actual, naive, learned = mixes(medium), 0, 0
-    for warehouse, day, group, sampled, predicted in rows_of(learning.learned_option_mix(spark, medium)):
+    for warehouse, day, group, sampled, predicted in rows_from(learning.learned_option_mix, medium):
         if sampled is not None and (counts := actual.get((warehouse, day))):
             share = counts[group] / counts.total()
             naive += counts.total() * (sampled - share) ** 2
@@ -89,16 +96,16 @@ def test_the_predicted_mix_beats_copying_the_sample_day(spark, medium):
     assert 0 < learned < 0.8 * naive
 
 
-def test_every_coming_forecast_gets_a_bound(spark, folder):
-    rows = rows_of(forecasts.forecast_upper_bounds(spark, folder))
+def test_every_coming_forecast_gets_a_bound(rows_from, folder):
+    rows = rows_from(forecasts.forecast_upper_bounds, folder)
     coming = [row for row in sql_rows(folder, forecasts_sql.WAREHOUSE_FORECASTS) if row[1] >= RUN_DATE]
     assert_same_rows([row[:3] for row in rows], coming)
     assert all(0 <= row[3] < math.inf for row in rows)
 
 
-def test_bounds_cover_about_nine_days_in_ten_and_cost_less_than_the_forecast(spark, medium):
+def test_bounds_cover_about_nine_days_in_ten_and_cost_less_than_the_forecast(rows_from, medium):
     actual = shipped(medium)
-    scored = [row for row in rows_of(forecasts.forecast_upper_bounds(spark, medium)) if row[:2] in actual]
+    scored = [row for row in rows_from(forecasts.forecast_upper_bounds, medium) if row[:2] in actual]
     plain, bounded = ([actual[row[:2]] - row[column] for row in scored] for column in (2, 3))
     assert len(scored) >= 100 and 0.82 <= sum(excess <= 0 for excess in bounded) / len(scored) <= 0.96
     assert sum(max(9 * excess, -excess) for excess in bounded) < sum(max(9 * excess, -excess) for excess in plain)
@@ -110,9 +117,9 @@ def test_a_network_without_history_still_gets_a_margin(spark):
     assert expected == 100 and 110 < upper < 150
 
 
-def test_every_reconciled_node_is_the_sum_of_its_children(spark, awkward):
+def test_every_reconciled_node_is_the_sum_of_its_children(rows_from, awkward):
     nodes, sums = {}, Counter()
-    for tier, *path, day, _, _, packages in rows_of(learning.hierarchical_forecast_reconciliation(spark, awkward)):
+    for tier, *path, day, _, _, packages in rows_from(learning.hierarchical_forecast_reconciliation, awkward):
         path = tuple(path[: TIERS.index(tier)])
         assert (path, day) not in nodes and 0 <= packages < math.inf
         nodes[path, day] = packages
@@ -122,11 +129,12 @@ def test_every_reconciled_node_is_the_sum_of_its_children(spark, awkward):
     assert {day for _, day in nodes} == set(DEMAND_DAYS)
 
 
-def test_reconciled_groups_beat_their_base_forecasts_and_the_sample_day(spark, medium):
+def test_reconciled_groups_beat_their_base_forecasts_and_the_sample_day(rows_from, medium):
     actual, base, reconciled = mixes(medium), Counter(), Counter()
-    for row in learning.hierarchical_forecast_reconciliation(spark, medium).where("tier = 'group'").collect():
-        base[row.warehouse, row.target_date, row.sog] += row.base_packages
-        reconciled[row.warehouse, row.target_date, row.sog] += row.reconciled_packages
+    for row in rows_from(learning.hierarchical_forecast_reconciliation, medium):
+        if row.tier == "group":
+            base[row.warehouse, row.target_date, row.sog] += row.base_packages
+            reconciled[row.warehouse, row.target_date, row.sog] += row.reconciled_packages
 
     def count(warehouse, day, group):
         return actual.get((warehouse, day), {}).get(group, 0)
@@ -136,20 +144,20 @@ def test_reconciled_groups_beat_their_base_forecasts_and_the_sample_day(spark, m
     assert errors == sorted(errors)
 
 
-def test_suggestions_recover_the_known_groups(spark, medium):
-    rows = rows_of(learning.option_group_suggestions(spark, medium))
+def test_suggestions_recover_the_known_groups(rows_from, medium):
+    rows = rows_from(learning.option_group_suggestions, medium)
     hits = [known == suggested for _, items, known, suggested, _ in rows if known and items >= 30]
     assert len(hits) >= 30 and sum(hits) >= 0.9 * len(hits)
 
 
-def test_every_shipped_option_gets_a_suggestion(spark, folder):
+def test_every_shipped_option_gets_a_suggestion(rows_from, folder):
     votes = defaultdict(Counter)
     for name, _, _, group_type, group in set(sql_rows(folder, "FROM option_groups")):
         if group_type == "outbound" and group is not None:
             votes[name][group] += 1
     items = Counter(name for (name,) in sql_rows(folder, "SELECT ship_option FROM shipment_items") if name is not None)
     known = {name: min(votes[name], key=lambda group: (-votes[name][group], group), default=None) for name in items}
-    rows = rows_of(learning.option_group_suggestions(spark, folder))
+    rows = rows_from(learning.option_group_suggestions, folder)
     assert_same_rows([row[:3] for row in rows], [(name, items[name], known[name]) for name in items])
     assert all(group in set(known.values()) - {None} and 0 <= confidence <= 1 for *_, group, confidence in rows)
 

@@ -127,6 +127,15 @@ def test_rows_are_numbered_in_order_across_uneven_partitions(spark):
     assert sorted(rows_of(numbered)) == list(enumerate(kept))
 
 
+def test_row_numbers_outlive_the_executors_shuffle_files(spark, hot_rows, lookup):
+    numbered = with_row_index(lookup_join(hot_rows, lookup, ["key"]).repartition(5, "id"))
+    before = rows_of(numbered)
+    runtime = spark.sparkContext._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert not steps(physical_plan(numbered), "Exchange")
+    assert_same_rows(numbered, before)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)

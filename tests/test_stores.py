@@ -19,6 +19,7 @@ from dockcast.stores.keyed import KeyedTable, ScreenedTable
 from dockcast.stores.mix import MixTable
 from dockcast.stores.outlook import OutlookTable
 from dockcast.stores.runs import RunTable
+from dockcast.stores.versions import VersionedFolder
 from tests.builders import (
     OPTIONS,
     at,
@@ -85,6 +86,14 @@ def test_writing_leaves_other_files_in_the_folder_alone(table, pairs, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_the_newest_of_many_versions_is_found(spark, tmp_path):
+    folder = VersionedFolder(spark, f"file://{tmp_path}/with a blank/")
+    for number in range(1, 13):
+        with folder.publish({"number": number}):
+            pass
+    assert folder.manifest(folder.latest()) == {"number": 12}
+
+
 def test_a_table_that_was_never_written_cannot_be_read(table):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         table.read()
