@@ -20,6 +20,10 @@ _ESTIMATE_HEADROOM = 64
 _ROW_OVERHEAD_BYTES = 64
 
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, from file sizes. It is huge wherever the size is unknown."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -30,6 +34,11 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
+def is_evidently_small(lookup: DataFrame) -> bool:
+    """Whether the sizes of its files alone show that the lookup may be broadcast."""
+    return _estimated_bytes(lookup) * _ESTIMATE_HEADROOM <= _broadcast_limit(lookup)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
     """Copy the lookup once per salt bucket, and let each row pick a bucket by a hash of ``spread_by``.
 
@@ -40,7 +49,8 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, sp
     buckets = int(rows.sparkSession.conf.get(SALT_BUCKETS, str(_DEFAULT_SALT_BUCKETS)))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(buckets)).cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Copies compress so well that, without the hint, Spark would take them for small and broadcast them.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
@@ -63,11 +73,10 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, got {how!r}")
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    fits = _estimated_bytes(lookup) * _ESTIMATE_HEADROOM <= limit
+    fits = is_evidently_small(lookup)
     if measure and not fits:
         lookup = materialize(lookup)
-        fits = _measured_bytes(lookup) <= limit
+        fits = _measured_bytes(lookup) <= _broadcast_limit(lookup)
     if fits:
         return rows.join(F.broadcast(lookup), list(on), how)
     return _salted_join(rows, lookup, list(on), how, spread_by)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dockcast.operators.joins import is_evidently_small
 from dockcast.sources.schemas import OK, conform
 from dockcast.stores.versions import VersionedFolder, version_folder
 
@@ -83,6 +84,7 @@ class KeyedTable:
         rows = self._scan(self._rows.root, schema, versions)
         if len(versions) > 1:
             keys = self._scan(self._keys_root, self._key_schema(schema), versions[1:])
+            keys = keys.hint("broadcast" if is_evidently_small(keys) else "merge")
             same_key = [rows[name].eqNullSafe(keys[name]) for name in self._key]
             rows = rows.join(keys, [*same_key, keys["version"] > rows["version"]], "left_anti")
         return rows.select(*schema.names)
