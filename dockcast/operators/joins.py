@@ -2,16 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.session import materialize
 
 BROADCAST_LIMIT = "spark.dockcast.broadcastLimitBytes"
-SALT_BUCKETS = "spark.dockcast.saltBuckets"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-_DEFAULT_SALT_BUCKETS = 16
 _FAN_OUT_BYTES_PER_TASK = 1024 * 1024
 
 # Estimates come from compressed files, so one counts as small only with this much room to spare.
@@ -19,6 +17,11 @@ _ESTIMATE_HEADROOM = 64
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
 
+# Any key beyond the heaviest 256 holds under 0.4% of the rows, and is left to adaptive execution.
+_SALTED_KEYS = 256
+# A stream cannot be counted beforehand, so each of its keys gets this many buckets.
+_STREAM_BUCKETS = 16
+
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
@@ -39,17 +42,40 @@ def is_evidently_small(lookup: DataFrame) -> bool:
     return _estimated_bytes(lookup) * _ESTIMATE_HEADROOM <= _broadcast_limit(lookup)
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _buckets_per_key(rows: DataFrame, on: list[str]) -> Column:
+    """How many buckets a row's key is cut into: the heaviest keys by their weight, all others one.
+
+    Together the heavy keys get about two buckets per shuffle partition, however large the lookup is.
+    """
+    if rows.isStreaming:
+        return F.lit(_STREAM_BUCKETS)
+    # Equal values hash alike only in equal types, and the lookup's may be wider or narrower.
+    types = dict(rows.dtypes)
+    key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
+    heaviest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key").limit(_SALTED_KEYS)
+    listed = heaviest.agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "count"))).alias("counts"),
+        (F.sum("count") / (2 * _shuffle_partitions(rows))).alias("bucket_size"),
+    )
+    buckets = listed.select(F.transform_values("counts", lambda _, count: F.ceil(count / F.col("bucket_size"))))
+    return F.coalesce(F.try_element_at(buckets.scalar(), key), F.lit(1))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
-    """Copy the lookup once per salt bucket, and let each row pick a bucket by a hash of ``spread_by``.
+    """Copy each lookup row once per bucket of its key, and let each row pick one by a hash of ``spread_by``.
 
     The hash is repeatable, so a task that is run again sends its rows the same way. The salt also
     makes both sides shuffle afresh, which is what lets adaptive execution split a bucket that is
     still large, as one full of identical rows will be.
     """
-    buckets = int(rows.sparkSession.conf.get(SALT_BUCKETS, str(_DEFAULT_SALT_BUCKETS)))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), F.lit(buckets)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    # Copies compress so well that, without the hint, Spark would take them for small and broadcast them.
+    buckets = _buckets_per_key(rows, on).cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), buckets))
+    copies = lookup.withColumn("_salt", buckets - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+    # The lookup is known not to fit, however small its compressed shuffle may look to Spark.
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
@@ -93,7 +119,6 @@ def fan_out_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, looku
     Adaptive execution sizes tasks by their input, and would give a few tasks all the output to make.
     Both sides are therefore dealt out first; ``lookup_key`` tells the lookup's rows apart.
     """
-    spark = rows.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK)
-    tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK)
+    tasks = min(wanted, _shuffle_partitions(rows))
     return lookup_join(rows.repartition(tasks, *rows.columns), lookup.repartition(tasks, *lookup_key), on)

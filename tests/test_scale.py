@@ -78,6 +78,14 @@ def test_salting_changes_no_row(hot_rows, lookup, how):
     assert_same_rows(lookup_join(hot_rows, lookup, ["key"], how), hot_rows.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_salting_matches_keys_of_different_widths(hot_rows, lookup):
+    narrow_rows, narrow_lookup = (side.withColumn("key", F.col("key").cast("int")) for side in (hot_rows, lookup))
+    expected = rows_of(hot_rows.join(lookup, "key"))
+    assert_same_rows(lookup_join(narrow_rows, lookup, ["key"]), expected)
+    assert_same_rows(lookup_join(hot_rows, narrow_lookup, ["key"]), expected)
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_salting_spreads_a_hot_key(spark, hot_rows, lookup):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
