@@ -46,7 +46,12 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _buckets_per_key(rows: DataFrame, on: list[str]) -> Column:
+def key_weights(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each key with its number of rows as ``weight``."""
+    return rows.groupBy(*on).agg(F.count("*").alias("weight"))
+
+
+def _buckets_per_key(rows: DataFrame, on: Sequence[str], weights: DataFrame | None) -> Column:
     """How many buckets a row's key is cut into: the heaviest keys by their weight, all others one.
 
     Together the heavy keys get about two buckets per shuffle partition, however large the lookup is.
@@ -56,23 +61,35 @@ def _buckets_per_key(rows: DataFrame, on: list[str]) -> Column:
     # Equal values hash alike only in equal types, and the lookup's may be wider or narrower.
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
-    heaviest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count"), "key").limit(_SALTED_KEYS)
+    if weights is None:
+        weights = key_weights(rows, on)
+    heaviest = weights.select(key.alias("key"), "weight").orderBy(F.desc("weight"), "key").limit(_SALTED_KEYS)
+    heaviest = heaviest.groupBy("key").agg(F.sum("weight").alias("count"))
     listed = heaviest.agg(
         F.map_from_entries(F.collect_list(F.struct("key", "count"))).alias("counts"),
         (F.sum("count") / (2 * _shuffle_partitions(rows))).alias("bucket_size"),
     )
-    buckets = listed.select(F.transform_values("counts", lambda _, count: F.ceil(count / F.col("bucket_size"))))
-    return F.coalesce(F.try_element_at(buckets.scalar(), key), F.lit(1))
+    buckets = F.transform_values("counts", lambda _, count: F.ceil(count / F.col("bucket_size")))
+    cut = listed.select(F.map_filter(buckets, lambda _, count: count > 1))
+    return F.coalesce(F.try_element_at(cut.scalar(), key), F.lit(1))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, spread_by: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = (),
+    weights: DataFrame | None = None,
+) -> DataFrame:
     """Copy each lookup row once per bucket of its key, and let each row pick one by a hash of ``spread_by``.
 
     The hash is repeatable, so a task that is run again sends its rows the same way. The salt also
     makes both sides shuffle afresh, which is what lets adaptive execution split a bucket that is
     still large, as one full of identical rows will be.
     """
-    buckets = _buckets_per_key(rows, on).cast("long")
+    buckets = _buckets_per_key(rows, on, weights).cast("long")
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), buckets))
     copies = lookup.withColumn("_salt", buckets - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
     # The lookup is known not to fit, however small its compressed shuffle may look to Spark.
@@ -105,7 +122,7 @@ def lookup_join(
         fits = _measured_bytes(lookup) <= _broadcast_limit(lookup)
     if fits:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how, spread_by)
+    return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:

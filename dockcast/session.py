@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockcast.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 SESSION_DEFAULTS = {
@@ -73,6 +75,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint().toDF(*rows.columns)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: for wide or large results that are read back column by column.
+
+    The shuffle files behind the rows are released at once, and the table goes when the application ends.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    with session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path, compression="zstd")
+    Files(spark, path).discard_at_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block, then put the caller's back."""
