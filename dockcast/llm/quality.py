@@ -74,8 +74,8 @@ class Training:
     max_documents: int = 20_000
     max_features: int = 12_000_000
     epochs: int = 8
-    learning_rate: float = 0.3
-    l1: float = 4.0
+    learning_rate: float = 1.0
+    l1: float = 12.0
 
 
 def fit_ordinal(features: Sequence[np.ndarray], ratings: np.ndarray, training: Training = Training()) -> QualityModel:
