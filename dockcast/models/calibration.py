@@ -17,8 +17,8 @@ from dockcast.session import materialize
 # A warehouse's bias starts out as if this many packages had been forecast exactly right.
 _UNBIASED_PACKAGES = 20.0
 
-# Errors are kept as whole hundredths of a spread within this range, which bounds an exact quantile's memory.
-_ERROR_STEPS, _MAX_ERROR = 100, 100.0
+# Errors are rounded up to steps that grow by half a percent, so a few thousand steps span every possible size.
+_STEPS_PER_LOG_UNIT = 200
 
 
 def bias_corrected(forecast: DataFrame, daily: DataFrame, *, run_date: date, horizon_days: int) -> DataFrame:
@@ -42,24 +42,24 @@ def bias_corrected(forecast: DataFrame, daily: DataFrame, *, run_date: date, hor
     return coming.withColumn("corrected_packages", F.col("factor") * F.col("forecast_packages"))
 
 
-def _as_seen_weekly(forecast: DataFrame, run_date: date, lead_weeks: int) -> DataFrame:
+def _as_seen_weekly(forecast: DataFrame, run_date: date) -> DataFrame:
     """Warehouse totals as known on the run date, and for past days as known on earlier such weekdays.
 
     A past day appears once per ``lead_week``, so its errors are those of an equally old forecast.
     """
     today = F.lit(run_date)
     last_origin = F.date_sub("target_date", F.pmod(F.datediff("target_date", today), F.lit(7)))
-    past_origins = F.array(*(F.date_sub(last_origin, 7 * week) for week in range(lead_weeks)))
+    weeks_back = F.sequence(F.lit(0), F.greatest((F.datediff(last_origin, "forecast_date") / 7).cast("int"), F.lit(0)))
+    past_origins = F.transform(weeks_back, lambda weeks: F.date_sub(last_origin, 7 * weeks))
     origins = F.when(F.col("target_date") < today, past_origins).otherwise(F.array(today))
     totals = warehouse_totals(newest_known(forecast.withColumn("run_date", F.explode(origins))), also_by=["run_date"])
-    lead_week = F.least(F.floor(F.datediff("target_date", "run_date") / 7), F.lit(lead_weeks - 1))
-    return totals.withColumn("lead_week", lead_week.cast("int"))
+    return totals.withColumn("lead_week", F.floor(F.datediff("target_date", "run_date") / 7).cast("int"))
 
 
 def _error_quantile(expected: str, coverage: float) -> Column:
     """Aggregate: how many spreads above ``expected`` cover that share of the actuals."""
-    error = F.least((F.col("actual") - F.col(expected)) / count_spread(expected), F.lit(_MAX_ERROR))
-    return F.percentile(F.ceil(error * _ERROR_STEPS), coverage) / _ERROR_STEPS
+    error = (F.col("actual") - F.col(expected)) / count_spread(expected)
+    return F.sinh(F.percentile(F.ceil(F.asinh(error) * _STEPS_PER_LOG_UNIT), coverage) / _STEPS_PER_LOG_UNIT)
 
 
 def _without_bias(days: DataFrame) -> DataFrame:
@@ -73,26 +73,27 @@ def _without_bias(days: DataFrame) -> DataFrame:
     return days.withColumns({"is_known": shipped.isNotNull(), "expected": bias * F.col("forecast_packages")})
 
 
-def _margin(days: DataFrame, coverage: float, lead_weeks: int) -> Column:
+def _margin(days: DataFrame, coverage: float) -> Column:
     """The spreads to add to a row's ``expected``, as learned per lead week from the days with an actual."""
     unknown_and_known = F.array(_error_quantile("forecast_packages", coverage), _error_quantile("expected", coverage))
     learned = dict(days.dropna(subset="actual").groupBy("lead_week").agg(unknown_and_known).collect())
-    fallback = learned[max(learned)] if learned else [NormalDist().inv_cdf(coverage)] * 2
-    margins = array_literal([learned.get(week, fallback) for week in range(lead_weeks)], "array<double>")
-    return margins[F.col("lead_week")][F.col("is_known").cast("int")]
+    margins = [learned[min(learned)] if learned else [NormalDist().inv_cdf(coverage)] * 2]
+    for week in range(1, max(learned, default=0) + 1):
+        margins.append(learned.get(week, margins[-1]))
+    week = F.least("lead_week", F.lit(len(margins) - 1))
+    return array_literal(margins, "array<double>")[week][F.col("is_known").cast("int")]
 
 
-def upper_bounds(
-    forecast: DataFrame, daily: DataFrame, *, run_date: date, coverage: float = 0.9, lead_weeks: int = 2
-) -> DataFrame:
+def upper_bounds(forecast: DataFrame, daily: DataFrame, *, run_date: date, coverage: float = 0.9) -> DataFrame:
     """The capacity per warehouse and coming day that should suffice on ``coverage`` of all days.
 
     Each warehouse's forecast is freed of its bias and given a margin: the quantile of the whole
-    network's past errors at that lead. A warehouse without history gets the margin of uncorrected
-    forecasts, and a network without any gets that of a normal distribution.
+    network's past errors at that lead, or at the next shorter lead that has any. A warehouse without
+    history gets the margin of uncorrected forecasts, and a network without any gets that of a normal
+    distribution.
     """
     past = daily.where(F.col("ship_day") < run_date)
-    days = materialize(_without_bias(with_actuals(_as_seen_weekly(forecast, run_date, lead_weeks), past, "left")))
-    upper = F.greatest(F.col("expected") + _margin(days, coverage, lead_weeks) * count_spread("expected"), F.lit(0.0))
+    days = materialize(_without_bias(with_actuals(_as_seen_weekly(forecast, run_date), past, "left")))
+    upper = F.greatest(F.col("expected") + _margin(days, coverage) * count_spread("expected"), F.lit(0.0))
     coming = days.where(F.col("target_date") >= run_date)
     return coming.select("warehouse", "target_date", "forecast_packages", upper.alias("upper_packages"))

@@ -3,42 +3,76 @@
 A node is named by its ``path``: as many of region, org, warehouse and group as apply to it. Each node
 learns a forecast of its own, from its shipments and, above the groups, from the supplied forecast.
 ``reconciliation`` then makes them agree, which hands each level's knowledge to the others.
+
+A warehouse that is forecast but new or long idle has no errors to learn from. It gets its supplied
+forecast, which is added to every level above it.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions import vectors
 from dockcast.functions.columns import array_literal
-from dockcast.functions.quantities import or_zero, ratio, repeatable_sum
+from dockcast.functions.quantities import or_zero, ratio, repeatable_sum, sum_where
 from dockcast.horizon import demand_days, report_days
 from dockcast.models.reconciliation import reconcile
 from dockcast.operators.joins import lookup_join
+from dockcast.operators.mix import share_within
 from dockcast.session import materialize
 
 LEVELS = ["region", "org", "warehouse", "sog"]
 TIERS = ["network", "region", "org", "warehouse", "group"]
 
-# Models are fitted and scored on this many days before the run date.
-_SCORED_DAYS = 21
-# Shipments are extrapolated by the median of the last few same weekdays and of a longer stretch.
-_SHORT_WEEKS, _LONG_WEEKS = 3, 7
-_HISTORY_DAYS = _SCORED_DAYS + 7 * _LONG_WEEKS
-
 _SLICE = LEVELS[:3]
 
 
-def _daily_vectors(rows: DataFrame, keys: Sequence[str], day: str, name: str, days: Sequence[date]) -> DataFrame:
-    """Per key, the column ``name`` as one array over the consecutive ``days``, with 0 for a day without a row."""
-    entry = F.struct(F.datediff(day, F.lit(days[0])), name)
-    within = rows.where(F.col(day).between(days[0], days[-1]))
-    by_day = within.groupBy(*keys).agg(F.map_from_entries(F.collect_list(entry)).alias("by_day"))
-    offsets = F.sequence(F.lit(0), F.lit(len(days) - 1))
-    vector = F.transform(offsets, lambda offset: or_zero(F.try_element_at("by_day", offset)))
-    return by_day.select(*keys, vector.alias(name))
+@dataclass(frozen=True)
+class Lookback:
+    """How a node's three guesses from shipments are made and weighed.
+
+    They are the medians of the last ``short_weeks`` and ``long_weeks`` same weekdays, and that weekday's
+    mean over all history. They are weighed by their errors on the last ``scored_days``. When the errors'
+    covariance is estimated, each node's ``freak_days`` worst errors are cut down to the next size; one
+    holiday would otherwise make the upper tiers, which are the steadiest, look the least reliable.
+    """
+
+    scored_days: int = 21
+    short_weeks: int = 3
+    long_weeks: int = 7
+    freak_days: int = 2
+
+    @property
+    def single_days(self) -> int:
+        """How many of the latest days are needed one by one."""
+        return self.scored_days + 7 * self.long_weeks
+
+
+def _daily_vector(day: str, name: str, days: Sequence[date]) -> Column:
+    """Aggregate: the column ``name`` as one array over the consecutive ``days``, with 0 for a day without a row."""
+    entry = F.when(F.col(day).between(days[0], days[-1]), F.struct(F.datediff(day, F.lit(days[0])), name))
+    by_day = F.array_repeat(F.map_from_entries(F.collect_list(entry)), len(days))
+    return F.transform(by_day, lambda values, offset: or_zero(F.try_element_at(values, offset)).cast("double"))
+
+
+def _shipped_series(counts: DataFrame, past: list[date], scored_from: date) -> DataFrame:
+    """Per warehouse and group, ``actuals``: the ``past`` days, then seven weekday means from Monday on.
+
+    The means cover every day from the warehouse's first up to the scored days.
+    """
+    unscored = F.col("ship_day") < scored_from
+    sums = (or_zero(sum_where(unscored & (F.weekday("ship_day") == day), "packages")) for day in range(7))
+    series = counts.groupBy("warehouse", "sog").agg(
+        _daily_vector("ship_day", "packages", past).alias("days"),
+        F.array(*sums).alias("weekdays"),
+        F.min("ship_day").alias("first_day"),
+    )
+    weeks = F.datediff(F.lit(scored_from), F.min("first_day").over(Window.partitionBy("warehouse"))) / 7
+    means = vectors.divided("weekdays", F.greatest("weeks", F.lit(1.0)))
+    return series.withColumn("weeks", weeks).select("warehouse", "sog", F.concat("days", means).alias("actuals"))
 
 
 def _leaves(shipped: DataFrame, slices: DataFrame) -> DataFrame:
@@ -62,102 +96,119 @@ def _summed_up(nodes: DataFrame, name: str, length: int) -> DataFrame:
     return ancestors.agg(vectors.sum_vectors(name, length).alias(name))
 
 
-def _tree(history: DataFrame, forecasts: DataFrame, targets: list[date]) -> DataFrame:
-    """Every node with its past ``actuals``, and its ``supplied`` forecast for the scored and the target days."""
-    past = report_days(targets[0] - timedelta(days=_HISTORY_DAYS), _HISTORY_DAYS)
-    counts = history.withColumnsRenamed({"option_group": "sog", "sub_total": "actuals"})
-    shipped = materialize(_daily_vectors(counts, ["warehouse", "sog"], "ship_day", "actuals", past))
-
-    days = past[-_SCORED_DAYS:] + targets
-    sums = forecasts.groupBy(*_SLICE, "target_date").agg(repeatable_sum("metric_value").alias("supplied"))
-    slices = _daily_vectors(sums, _SLICE, "target_date", "supplied", days)
-    slices = materialize(slices.withColumn("volume", vectors.total("supplied"))).where(F.col("volume") > 0)
-
-    shipping = lookup_join(slices, shipped.select("warehouse"), ["warehouse"], "left_semi", spread_by=["region", "org"])
-    supplied = _summed_up(shipping.withColumn("path", F.array(*_SLICE)), "supplied", len(days))
-    return _summed_up(_leaves(shipped, slices), "actuals", _HISTORY_DAYS).join(supplied, "path", "left")
-
-
-def _scored(vector: Column | str) -> Column:
-    return F.slice(vector, 1, _SCORED_DAYS)
+def _tree(shipped: DataFrame, slices: DataFrame, lookback: Lookback, targets: int) -> DataFrame:
+    """Every node with its ``actuals``, and its ``supplied`` forecast for the scored and the target days."""
+    supplied = _summed_up(slices.withColumn("path", F.array(*_SLICE)), "supplied", lookback.scored_days + targets)
+    return _summed_up(_leaves(shipped, slices), "actuals", lookback.single_days + 7).join(supplied, "path", "left")
 
 
-def _positive(value: Column) -> Column:
-    return F.when(value > 0, value)
-
-
-def _weekday_medians(weeks: int, targets: int) -> Column:
+def _weekday_medians(weeks: int, lookback: Lookback, targets: int) -> Column:
     """For each scored and target day, the median actual of its last ``weeks`` known same weekdays."""
 
     def median(latest: Column) -> Column:
         return F.sort_array(F.array(*(F.col("actuals")[latest - 7 * week] for week in range(weeks))))[weeks // 2]
 
-    last_week = _HISTORY_DAYS - 7
-    latest_days = [*range(last_week - _SCORED_DAYS, last_week), *(last_week + day % 7 for day in range(targets))]
-    return F.transform(array_literal(latest_days, "int"), median)
+    last_week = lookback.single_days - 7
+    scored = range(last_week - lookback.scored_days, last_week)
+    return F.transform(array_literal([*scored, *(last_week + day % 7 for day in range(targets))], "int"), median)
 
 
-def _blended_with(nodes: DataFrame, rival: Column) -> DataFrame:
+def _blended_with(nodes: DataFrame, rival: Column, scored_days: int) -> DataFrame:
     """Move each node's ``guess`` as far towards ``rival`` as least squares on the scored days supports."""
-    shift, missed = _scored("shift"), vectors.difference("observed", _scored("guess"))
+    shift, missed = F.slice("shift", 1, scored_days), vectors.difference("observed", F.slice("guess", 1, scored_days))
     fitted = or_zero(ratio(vectors.dot(shift, missed), vectors.dot(shift, shift)))
     weight = F.least(F.greatest(fitted, F.lit(0.0)), F.lit(1.0))
     shifted = nodes.withColumn("shift", vectors.difference(rival, "guess"))
     return shifted.withColumn("guess", vectors.plus_scaled("guess", weight, "shift"))
 
 
-def _base_forecasts(tree: DataFrame, targets: int) -> DataFrame:
-    """Each node's ``base`` forecast for the target days, and its ``errors`` on the scored days.
+def _base_forecasts(tree: DataFrame, days: list[date], lookback: Lookback) -> DataFrame:
+    """Each node's ``errors`` on the scored ``days``, and its ``base`` forecast for the target days after them.
 
-    Steady series keep the long median, and those that have just opened, closed or shifted move to
-    the short one. The supplied forecast, freed of its bias, then counts as far as it has helped.
+    Steady series keep the long median or move to the mean of all history, and those that have just opened,
+    closed or shifted move to the short median. The supplied forecast, freed of its bias, then counts as
+    far as it has helped.
     """
-    observed = F.slice("actuals", -_SCORED_DAYS, _SCORED_DAYS)
-    nodes = tree.withColumns({"observed": observed, "guess": _weekday_medians(_LONG_WEEKS, targets)})
-    nodes = _blended_with(nodes, _weekday_medians(_SHORT_WEEKS, targets))
-
-    was_forecast = F.transform(_scored("supplied"), lambda value: F.signum(value))
-    bias = ratio(vectors.dot("observed", was_forecast), vectors.total(_scored("supplied")))
-    unbiased = F.transform(
-        "guess", lambda guess, day: F.coalesce(_positive(F.get("supplied", day)) * F.col("bias"), guess)
-    )
-    nodes = _blended_with(nodes.withColumn("bias", bias), unbiased)
-    errors = vectors.difference(_scored("guess"), "observed")
+    scored, targets = lookback.scored_days, len(days) - lookback.scored_days
+    observed = F.slice("actuals", lookback.single_days - scored + 1, scored)
+    nodes = tree.withColumns({"observed": observed, "guess": _weekday_medians(lookback.long_weeks, lookback, targets)})
+    weekday_slots = array_literal([lookback.single_days + day.weekday() for day in days], "int")
+    nodes = _blended_with(nodes, F.transform(weekday_slots, lambda slot: F.col("actuals")[slot]), scored)
+    nodes = _blended_with(nodes, _weekday_medians(lookback.short_weeks, lookback, targets), scored)
+
+    def unbiased(guess: Column, day: Column) -> Column:
+        return F.coalesce(F.when(F.get("supplied", day) > 0, F.get("supplied", day) * F.col("bias")), guess)
+
+    promised = F.slice("supplied", 1, scored)
+    bias = ratio(vectors.dot("observed", F.transform(promised, lambda value: F.signum(value))), vectors.total(promised))
+    nodes = _blended_with(nodes.withColumn("bias", bias), F.transform("guess", unbiased), scored)
+    errors = vectors.difference(F.slice("guess", 1, scored), "observed")
     return nodes.select("path", F.slice("guess", -targets, targets).alias("base"), errors.alias("errors"))
 
 
-def _without_freak_errors(nodes: DataFrame) -> DataFrame:
-    """Cut each node's worst tenth of ``errors`` down to the next size.
-
-    One holiday would otherwise make the upper tiers, which are the steadiest, look the least reliable.
-    """
+def _without_freak_errors(nodes: DataFrame, freak_days: int) -> DataFrame:
     sizes = F.sort_array(F.transform("errors", lambda error: F.abs(error)), asc=False)
     clipped = F.transform("errors", lambda error: F.greatest(F.least(error, "limit"), -F.col("limit")))
-    return nodes.withColumn("limit", sizes[_SCORED_DAYS // 10]).withColumn("errors", clipped)
+    return nodes.withColumn("limit", sizes[freak_days]).withColumn("errors", clipped)
 
 
-def coherent_forecasts(history: DataFrame, forecasts: DataFrame, *, run_date: date, horizon_days: int) -> DataFrame:
-    """``base_packages`` and ``reconciled_packages`` per demand day for every node that has shipped lately.
-
-    No shipment from the run date on is read. ``base_rmse`` is the node's error on the scored days. A
-    group that reconciles to less than nothing is raised to 0 before the tiers are summed, so every
-    node is the sum of its children.
+def _untried_leaves(slices: DataFrame, counts: DataFrame, targets: int) -> DataFrame:
+    """The supplied forecast of ``slices`` as ``untried``, split by the warehouse's old mix or else the network's."""
+    totals = counts.groupBy("warehouse", "sog").agg(F.sum("packages").alias("packages")).where("packages > 0")
+    by_group = totals.groupBy("sog").sum("packages").collect() or [(None, 1)]
+    overall = sum(packages for _, packages in by_group)
+    network_mix = F.array(
+        *(F.struct(F.lit(sog).cast("string").alias("sog"), F.lit(n / overall).alias("share")) for sog, n in by_group)
+    )
+    shares = totals.withColumn("share", share_within("packages", ["warehouse"]))
+    own_mixes = shares.groupBy("warehouse").agg(F.collect_list(F.struct("sog", "share")).alias("mix"))
+    mixed = lookup_join(slices, own_mixes, ["warehouse"], "left", spread_by=["region", "org"])
+    groups = mixed.select("*", F.inline(F.coalesce("mix", network_mix)))
+    untried = F.transform(F.slice("supplied", -targets, targets), lambda value: value * F.col("share"))
+    return groups.select(F.array(*LEVELS).alias("path"), untried.alias("untried"))
+
+
+def coherent_forecasts(
+    history: DataFrame, forecasts: DataFrame, *, run_date: date, horizon_days: int, lookback: Lookback = Lookback()
+) -> DataFrame:
+    """``base_packages`` and ``reconciled_packages`` per demand day for every node that has shipped or is forecast.
+
+    No shipment from the run date on is read. ``base_rmse`` is the node's error on the scored days, and
+    null for a node made up of new or idle warehouses. A group that reconciles to less than nothing is
+    raised to 0 before the tiers are summed, so every node is the sum of its children.
     """
-    targets = demand_days(run_date, horizon_days)
-    nodes = materialize(_base_forecasts(_tree(history, forecasts, targets), len(targets)))
-    reconciled = reconcile(_without_freak_errors(nodes), depth=len(LEVELS), errors=_SCORED_DAYS, targets=len(targets))
+    past = report_days(run_date - timedelta(days=lookback.single_days), lookback.single_days)
+    days, targets = past[-lookback.scored_days :] + demand_days(run_date, horizon_days), horizon_days + 1
+    earlier = history.where(F.col("ship_day") < run_date).select("warehouse", "ship_day", "option_group", "sub_total")
+    counts = materialize(earlier.toDF("warehouse", "ship_day", "sog", "packages"))
+
+    sums = forecasts.groupBy(*_SLICE, "target_date").agg(repeatable_sum("metric_value").alias("supplied"))
+    supplied = sums.groupBy(*_SLICE).agg(
+        _daily_vector("target_date", "supplied", days).alias("supplied"), repeatable_sum("supplied").alias("volume")
+    )
+    lately = counts.where((F.col("ship_day") >= days[0]) & (F.col("packages") > 0))
+    active = lately.select("warehouse", F.lit(True).alias("is_active")).distinct()
+    slices = materialize(lookup_join(supplied, active, ["warehouse"], "left", spread_by=["region", "org"]))
+    idle = slices.where(F.col("is_active").isNull())
+
+    shipped = _shipped_series(counts, past, days[0]).join(idle.select("warehouse").distinct(), "warehouse", "left_anti")
+    tree = _tree(materialize(shipped), slices.where("is_active AND volume > 0"), lookback, targets)
+    nodes = materialize(_base_forecasts(tree, days, lookback))
+    tamed = _without_freak_errors(nodes, lookback.freak_days)
+    reconciled = reconcile(tamed, depth=len(LEVELS), errors=lookback.scored_days, targets=targets)
     not_negative = F.transform("reconciled", lambda value: F.greatest(value, F.lit(0.0)))
     leaves = reconciled.where(F.size("path") == len(LEVELS)).withColumn("reconciled", not_negative)
     per_day = (
-        nodes.join(_summed_up(leaves, "reconciled", len(targets)), "path")
-        .withColumn("base_rmse", F.sqrt(vectors.dot("errors", "errors") / _SCORED_DAYS))
-        .select("*", F.posexplode("base").alias("offset", "base_packages"))
+        nodes.join(_summed_up(leaves, "reconciled", targets), "path")
+        .join(_summed_up(_untried_leaves(idle, counts, targets), "untried", targets), "path", "full")
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon_days))))
     )
+    untried = or_zero(F.get("untried", "offset"))
     return per_day.select(
         F.get(F.lit(TIERS), F.size("path")).alias("tier"),
         *(F.get("path", depth).alias(name) for depth, name in enumerate(LEVELS)),
         F.date_add(F.lit(run_date), F.col("offset")).alias("target_date"),
-        "base_packages",
-        "base_rmse",
-        F.get("reconciled", "offset").alias("reconciled_packages"),
+        (or_zero(F.get("base", "offset")) + untried).alias("base_packages"),
+        F.sqrt(vectors.dot("errors", "errors") / lookback.scored_days).alias("base_rmse"),
+        (or_zero(F.get("reconciled", "offset")) + untried).alias("reconciled_packages"),
     )

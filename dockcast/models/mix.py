@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dockcast.functions import vectors
 from dockcast.functions.columns import array_literal
 from dockcast.functions.dates import day_spine, sample_day
-from dockcast.functions.quantities import decay, repeatable_sum, whole
+from dockcast.functions.quantities import decay, repeatable_sum
 from dockcast.horizon import check_horizon, sample_week
 from dockcast.operators.mix import mix_vectors
 from dockcast.operators.shipments import WAREHOUSE_DAY
@@ -25,7 +25,6 @@ from dockcast.settings import Groups
 
 # How many packages' worth of the network's overall mix a warehouse and a weekday start out with.
 _WAREHOUSE_PRIOR, _WEEKDAY_PRIOR = 20.0, 200.0
-_FULL_WEIGHT = 100_000
 
 
 class _Network(NamedTuple):
@@ -51,13 +50,14 @@ def _network(days: DataFrame, width: int) -> _Network:
 
 
 def _faded(days: DataFrame, today: date, half_life: Column) -> DataFrame:
-    """Add each day's ``weight`` as a whole number, so that sums do not depend on the order of rows."""
-    return days.withColumn("weight", whole(_FULL_WEIGHT * decay("ship_day", F.lit(today), half_life)))
+    """Add each day's ``weight``, which halves with every ``half_life`` of age."""
+    return days.withColumn("weight", decay("ship_day", F.lit(today), half_life))
 
 
 def _evidence(width: int) -> Column:
     """Aggregate: the packages per group, each day counting by its ``weight``."""
-    return vectors.divided(vectors.sum_vectors("counts", width, weight="weight"), F.lit(_FULL_WEIGHT)).alias("evidence")
+    faded = (repeatable_sum(F.col("counts")[slot] * F.col("weight"), decimals=20) for slot in range(width))
+    return F.array(*faded).alias("evidence")
 
 
 def _best_half_life(days: DataFrame, network: _Network, run_date: date, half_lives: Sequence[int]) -> int:

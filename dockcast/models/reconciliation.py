@@ -59,7 +59,7 @@ def _pass_down(levels: list[DataFrame]) -> DataFrame:
         pulls = settled[-1].select(F.col("path").alias("parent"), pull.alias("pull"))
         children = level.withColumn("parent", F.slice("path", 1, size))
         pulled = lookup_join(children, pulls, ["parent"], spread_by=["path"])
-        settled.append(materialize(pulled.withColumn("coherent", coherent).drop("belief", "pull")))
+        settled.append(pulled.withColumn("coherent", coherent).drop("belief", "pull"))
     return reduce(DataFrame.unionByName, (level.select("path", "variance", "values", "coherent") for level in settled))
 
 

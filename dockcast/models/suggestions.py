@@ -15,8 +15,6 @@ from dockcast.operators.joins import lookup_join
 from dockcast.operators.lookups import of_group_types
 from dockcast.session import materialize
 
-# However popular, an option weighs at most this many items, so none drowns out the rest of its group.
-_MAX_EVIDENCE = 30
 # Weights are whole thousandths of an item, which keeps the subtraction exact.
 _WEIGHT_PER_ITEM = 1000
 # The weight that every method starts with in every group.
@@ -85,13 +83,17 @@ def _commonest_other_group(options: DataFrame) -> Column:
     return F.when(best["lack"] < 0, _suggestion(-best["lack"] / others, best["group"]))
 
 
-def suggest_groups(items: DataFrame, known: DataFrame) -> DataFrame:
-    """Per ship option: its items, its ``known_group``, and a suggestion made without seeing that label."""
+def suggest_groups(items: DataFrame, known: DataFrame, *, max_evidence: int = 30) -> DataFrame:
+    """Per ship option: its items, its ``known_group``, and a suggestion made without seeing that label.
+
+    All of an option's items count, but together they weigh less than ``max_evidence`` items, so that no
+    popular option drowns out the rest of its group.
+    """
     pairs = materialize(items.dropna(subset="ship_option").groupBy("ship_option", "ship_method").count())
     options = materialize(
         pairs.groupBy("ship_option").agg(F.sum("count").alias("item_rows")).join(known, "ship_option", "left")
     )
-    weight = F.ceil(F.col("count") * _MAX_EVIDENCE * _WEIGHT_PER_ITEM / (F.col("item_rows") + _MAX_EVIDENCE))
+    weight = F.ceil(F.col("count") * max_evidence * _WEIGHT_PER_ITEM / (F.col("item_rows") + max_evidence))
     usage = lookup_join(pairs.dropna(subset="ship_method"), options, ["ship_option"], spread_by=["ship_method"])
     likeliest = _likeliest_groups(_group_scores(materialize(usage.withColumn("weight", weight))))
     suggested = options.join(likeliest, "ship_option", "left").withColumn(

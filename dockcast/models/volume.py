@@ -17,8 +17,6 @@ from dockcast.models.noise import count_spread
 from dockcast.operators.joins import lookup_join
 from dockcast.session import materialize
 
-_OUTLIER_SPREADS = 2.5
-
 
 def _weekday_outlook(index: DataFrame, recent_from: date) -> list[float]:
     """The index to expect from Monday to Sunday: each weekday's median, scaled to the recent days."""
@@ -30,10 +28,10 @@ def _weekday_outlook(index: DataFrame, recent_from: date) -> list[float]:
     return [dict(weekdays).get(weekday, 1.0) * (drift or 1.0) for weekday in range(7)]
 
 
-def _without_spikes(days: DataFrame) -> DataFrame:
+def _without_spikes(days: DataFrame, outlier_spreads: float) -> DataFrame:
     """Add ``steady``: the packages, pulled in to what the warehouse's size and the day's index make plausible."""
     expected = F.median(F.col("packages") / F.col("index")).over(Window.partitionBy("warehouse")) * F.col("index")
-    leeway = _OUTLIER_SPREADS * count_spread("expected")
+    leeway = outlier_spreads * count_spread("expected")
     steady = F.greatest(F.least("packages", F.col("expected") + leeway), F.col("expected") - leeway)
     return days.withColumn("expected", expected).withColumn("steady", steady)
 
@@ -64,13 +62,20 @@ def _warehouse_levels(days: DataFrame, run_date: date, half_life_days: int) -> D
 
 
 def predict_volume(
-    daily: DataFrame, *, run_date: date, horizon_days: int, half_life_days: int = 14, prior_weeks: float = 3.0
+    daily: DataFrame,
+    *,
+    run_date: date,
+    horizon_days: int,
+    half_life_days: int = 14,
+    prior_weeks: float = 3.0,
+    outlier_spreads: float = 2.5,
 ) -> DataFrame:
     """``predicted_packages`` per warehouse and demand day, beside the sample day's ``naive_packages``.
 
     Only days before the run date are read. The level forgets with ``half_life_days``, and a weekday
     tilt is pulled towards none as if ``prior_weeks`` ordinary weeks had been seen as well. Days with
-    no countable package are taken for gaps in the data, not for days without demand.
+    no countable package are taken for gaps in the data, not for days without demand. A day more than
+    ``outlier_spreads`` from what is plausible counts as lying at that distance; infinity turns this off.
     """
     check_horizon(horizon_days)
     is_counted = F.col("packages") > 0
@@ -80,7 +85,7 @@ def predict_volume(
     outlook = array_literal(_weekday_outlook(index, run_date - timedelta(days=half_life_days)), "double")
 
     indexed = lookup_join(past, index, ["ship_day"], "left", spread_by=["warehouse"])
-    days = _without_spikes(indexed.withColumn("index", F.when(is_counted, F.col("index"))))
+    days = _without_spikes(indexed.withColumn("index", F.when(is_counted, F.col("index"))), outlier_spreads)
     warehouses = _warehouse_levels(days, run_date, half_life_days)
 
     targets = warehouses.withColumn("target_date", F.explode(day_spine(F.lit(run_date), F.lit(horizon_days + 1))))

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import cache
 
 import pytest
@@ -11,7 +12,7 @@ from dockcast import DEFAULT_RUN
 from dockcast.models.hierarchy import TIERS
 from dockcast.plans import forecasts, forecasts_sql, learning, mixes_sql, shipments_sql
 from dockcast.sources.tables import read_table
-from tests.builders import forecast_row, item, jan, option, tables
+from tests.builders import forecast_row, item, jan, option, packages, tables
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 RUN_DATE, DEMAND_DAYS, SAMPLE_WEEK = DEFAULT_RUN.run_date, DEFAULT_RUN.demand_days, DEFAULT_RUN.sample_week
@@ -117,14 +118,59 @@ def test_a_network_without_history_still_gets_a_margin(spark):
     assert expected == 100 and 110 < upper < 150
 
 
+def days_ago(first: int, last: int) -> list:
+    return [RUN_DATE - timedelta(days=age) for age in range(first, last + 1)]
+
+
+def test_a_bound_follows_errors_of_any_size(spark):
+    rows = [forecast_row(day, 0.0, forecast_date=day) for day in days_ago(0, 10)]
+    items = [row for day in days_ago(1, 10) for row in packages(day, std=500)]
+    [(*_, upper)] = rows_of(forecasts.forecast_upper_bounds(spark, tables(spark, forecast=rows, shipment_items=items)))
+    assert upper == pytest.approx(500, rel=0.01)
+
+
+def test_each_lead_week_gets_its_own_margin(spark):
+    def vintages(day):
+        return [forecast_row(day, 50.0 - 10 * week, forecast_date=day - timedelta(weeks=week)) for week in range(4)]
+
+    fridays = days_ago(-21, 28)[::7]
+    items = [row for day in fridays for row in packages(day, std=50)]
+    source = tables(spark, forecast=[row for day in fridays for row in vintages(day)], shipment_items=items)
+    bounds = sorted(row[2:] for row in rows_of(forecasts.forecast_upper_bounds(spark, source)))
+    assert bounds == [(forecast, pytest.approx(50, rel=0.01)) for forecast in (20, 30, 40, 50)]
+
+
+def reconciled_today(spark, **rows) -> dict:
+    found = learning.hierarchical_forecast_reconciliation(spark, tables(spark, **rows)).collect()
+    return {(row.tier, row.warehouse, row.sog): row.reconciled_packages for row in found if row.target_date == RUN_DATE}
+
+
+def test_new_and_long_idle_warehouses_keep_their_forecast(spark):
+    sizes = {"WH0": 1.0, "IDLE": 500.0, "NEW": 1000.0}
+    rows = [forecast_row(RUN_DATE, size, warehouse_id=code) for code, size in sizes.items()]
+    items = [item(1, day) for day in days_ago(1, 300)]
+    items += [item(1, day, "eco", warehouse_id="IDLE") for day in days_ago(71, 170)]
+    found = reconciled_today(spark, forecast=rows, shipment_items=items)
+    groups = {("WH0", "STANDARD"): 1, ("IDLE", "ECONOMY"): 500, ("NEW", "STANDARD"): 750, ("NEW", "ECONOMY"): 250}
+    assert {key[1:]: value for key, value in found.items() if key[0] == "group"} == pytest.approx(groups)
+    assert found["network", None, None] == pytest.approx(1501)
+
+
+def test_a_warehouse_that_has_just_reopened_is_forecast_from_its_old_history(spark):
+    items = [row for day in days_ago(1, 6) + days_ago(100, 400) for row in packages(day, std=10)]
+    recent = [row for row in items if row["ship_day"] in days_ago(1, 6)]
+    with_old, without = (reconciled_today(spark, forecast=[], shipment_items=rows) for rows in (items, recent))
+    assert with_old["network", None, None] > 2 > without["network", None, None]
+
+
 def test_every_reconciled_node_is_the_sum_of_its_children(rows_from, awkward):
     nodes, sums = {}, Counter()
-    for tier, *path, day, _, _, packages in rows_from(learning.hierarchical_forecast_reconciliation, awkward):
+    for tier, *path, day, _, _, reconciled in rows_from(learning.hierarchical_forecast_reconciliation, awkward):
         path = tuple(path[: TIERS.index(tier)])
-        assert (path, day) not in nodes and 0 <= packages < math.inf
-        nodes[path, day] = packages
+        assert (path, day) not in nodes and 0 <= reconciled < math.inf
+        nodes[path, day] = reconciled
         if path:
-            sums[path[:-1], day] += packages
+            sums[path[:-1], day] += reconciled
     assert {key: value for key, value in nodes.items() if len(key[0]) < 4} == pytest.approx(dict(sums))
     assert {day for _, day in nodes} == set(DEMAND_DAYS)
 
