@@ -2,19 +2,31 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
+from pathlib import Path
 
-from dockcast.plans.catalog import JOBS, STREAM_JOBS
+from dockcast.plans.catalog import DATABASE_JOBS, JOBS, STREAM_JOBS
 from dockcast.session import build_session
 from dockcast.settings import RunSettings
+from dockcast.sources.tables import with_tables
+from dockcast.stores.mix import MixTable
+
+_COMMANDS = JOBS | DATABASE_JOBS | STREAM_JOBS
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
 
-_COMMANDS = JOBS | STREAM_JOBS
 
 # How each job parameter other than the session and the run settings is given.
 _OPTIONS = {
     "source": {"required": True, "help": "folder that holds NAME.parquet for each input table"},
+    "connection": {"required": True, "type": _json_file, "help": "JSON file of Spark's JDBC options, such as url"},
+    "table_names": {"type": json.loads, "help": "JSON object of the database's names for the input tables"},
+    "slices": {"type": int, "default": argparse.SUPPRESS, "help": "connections that read each table (default: 4)"},
     "inbox": {"required": True, "help": "folder that the stream's Parquet files arrive in"},
     "output_dir": {"required": True, "help": "folder for the tables and files that the job keeps"},
     "handover_dir": {"help": "folder that the routing system reads (default: OUTPUT_DIR/handover)"},
@@ -51,6 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
                 _add_run_settings(command)
             elif parameter != "spark":
                 command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+            if parameter == "source":
+                command.add_argument("--mix-table", help="table written by option_mix_history, to save recounting it")
         command.add_argument("--save-to", help="new folder for the returned rows as Parquet (default: print the first)")
     return parser
 
@@ -65,7 +79,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             options["run"] = RunSettings(**settings)
         except ValueError as error:
             parser.error(str(error))
-    rows = job(build_session(), **options)
+    spark = build_session()
+    if mix_table := options.pop("mix_table", None):
+        options["source"] = with_tables(spark, options["source"], mix_history=MixTable(spark, mix_table).read())
+    rows = job(spark, **options)
     if save_to:
         rows.write.parquet(save_to)
     else:

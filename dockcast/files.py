@@ -27,3 +27,24 @@ class Files:
     def discard_at_exit(self, scratch: str) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path(scratch))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Nothing at ``target`` is ever overwritten."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small UTF-8 file; fails if it exists."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()

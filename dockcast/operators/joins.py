@@ -10,25 +10,27 @@ from dockcast.session import materialize
 BROADCAST_LIMIT = "spark.dockcast.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# How much of a lookup's copies one shuffle partition may receive, and how many copies are worth making.
+_COPIED_BYTES_PER_TASK = 64 * 1024 * 1024
+_FEWEST_COPIES = 16
 _FAN_OUT_BYTES_PER_TASK = 1024 * 1024
-
-# Estimates come from compressed files, so one counts as small only with this much room to spare.
-_ESTIMATE_HEADROOM = 64
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
 
 # Any key beyond the heaviest 256 holds under 0.4% of the rows, and is left to adaptive execution.
 _SALTED_KEYS = 256
-# A stream cannot be counted beforehand, so each of its keys gets this many buckets.
-_STREAM_BUCKETS = 16
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, from file sizes. It is huge wherever the size is unknown."""
+    """Spark's own guess, from compressed file sizes. It is good for dividing up work, but proves no bound."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -37,43 +39,46 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
-def is_evidently_small(lookup: DataFrame) -> bool:
-    """Whether the sizes of its files alone show that the lookup may be broadcast."""
-    return _estimated_bytes(lookup) * _ESTIMATE_HEADROOM <= _broadcast_limit(lookup)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def key_weights(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Each key with its number of rows as ``weight``."""
     return rows.groupBy(*on).agg(F.count("*").alias("weight"))
 
 
-def _buckets_per_key(rows: DataFrame, on: Sequence[str], weights: DataFrame | None) -> Column:
+def _buckets_by_weight(rows: DataFrame, on: Sequence[str], weights: DataFrame) -> Column:
     """How many buckets a row's key is cut into: the heaviest keys by their weight, all others one.
 
     Together the heavy keys get about two buckets per shuffle partition, however large the lookup is.
     """
-    if rows.isStreaming:
-        return F.lit(_STREAM_BUCKETS)
     # Equal values hash alike only in equal types, and the lookup's may be wider or narrower.
     types = dict(rows.dtypes)
     key = F.xxhash64(*(F.col(name).try_cast(types[name]) for name in on))
-    if weights is None:
-        weights = key_weights(rows, on)
     heaviest = weights.select(key.alias("key"), "weight").orderBy(F.desc("weight"), "key").limit(_SALTED_KEYS)
-    heaviest = heaviest.groupBy("key").agg(F.sum("weight").alias("count"))
-    listed = heaviest.agg(
-        F.map_from_entries(F.collect_list(F.struct("key", "count"))).alias("counts"),
-        (F.sum("count") / (2 * _shuffle_partitions(rows))).alias("bucket_size"),
+    per_hash = heaviest.groupBy("key").agg(F.sum("weight").alias("weight"))
+    listed = per_hash.agg(
+        F.map_from_entries(F.collect_list(F.struct("key", "weight"))).alias("weights"),
+        (F.sum("weight") / (2 * _shuffle_partitions(rows))).alias("bucket_size"),
     )
-    buckets = F.transform_values("counts", lambda _, count: F.ceil(count / F.col("bucket_size")))
+    buckets = F.transform_values("weights", lambda _, weight: F.ceil(weight / F.col("bucket_size")))
     cut = listed.select(F.map_filter(buckets, lambda _, count: count > 1))
     return F.coalesce(F.try_element_at(cut.scalar(), key), F.lit(1))
 
 
+def _join_in_buckets(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], buckets: Column
+) -> DataFrame:
+    """Copy each lookup row once per bucket of its key, and let each row pick one by a hash of ``spread_by``.
+
+    The hash is repeatable, so a task that is run again sends its rows the same way. The salt also
+    makes both sides shuffle afresh, which is what lets adaptive execution split a bucket that is
+    still large, as one full of identical rows will be.
+    """
+    buckets = buckets.cast("long")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), buckets))
+    copies = lookup.withColumn("_salt", buckets - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
+    # The lookup is not known to fit, however small its compressed shuffle may look to Spark.
+    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -83,17 +88,13 @@ def salted_join(
     spread_by: Sequence[str] = (),
     weights: DataFrame | None = None,
 ) -> DataFrame:
-    """Copy each lookup row once per bucket of its key, and let each row pick one by a hash of ``spread_by``.
+    """Join two large tables, cutting only the heaviest keys of ``rows`` into buckets.
 
-    The hash is repeatable, so a task that is run again sends its rows the same way. The salt also
-    makes both sides shuffle afresh, which is what lets adaptive execution split a bucket that is
-    still large, as one full of identical rows will be.
+    ``weights`` is a summary with a ``weight`` per key. Without one, ``rows`` are read a second time to
+    count them, so they should be stored.
     """
-    buckets = _buckets_per_key(rows, on, weights).cast("long")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*(spread_by or rows.columns)), buckets))
-    copies = lookup.withColumn("_salt", buckets - 1).withColumn("_salt", F.explode(F.sequence(F.lit(0), "_salt")))
-    # The lookup is known not to fit, however small its compressed shuffle may look to Spark.
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    weights = key_weights(rows, on) if weights is None else weights
+    return _join_in_buckets(rows, lookup, on, how, spread_by, _buckets_by_weight(rows, on, weights))
 
 
 def lookup_join(
@@ -103,39 +104,38 @@ def lookup_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str] = (),
-    measure: bool = False,
+    fans_out: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a whole key of ``rows`` to one task.
 
-    A lookup within the size limit is broadcast, and ``rows`` stay where they are. Any other is joined
-    with a salt from the columns ``spread_by`` (default: all). They should vary within a hot key, and
-    must come out the same when a task is run again, which rules out summed floats and collected lists.
+    The lookup is stored and measured. Within the size limit it is broadcast, and ``rows`` stay where they
+    are. A larger one is copied into a fixed number of buckets per key, if that costs no more than shuffling
+    ``rows``. Only for a lookup too large even for that are the keys of ``rows`` read a second time, to
+    find the heavy ones.
+
+    A row picks its bucket by the columns ``spread_by`` (default: all). They should vary within a hot key,
+    and must come out the same when a task is run again, which rules out summed floats and collected lists.
 
-    With ``measure``, a lookup that is not evidently small is stored and measured before deciding.
-    That costs little next to shuffling raw items for nothing.
+    ``fans_out`` says that the result is far larger than either side. Adaptive execution sizes tasks by
+    their input, so rows that would stay in a few tasks are then dealt out first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, got {how!r}")
-    fits = is_evidently_small(lookup)
-    if measure and not fits:
-        lookup = materialize(lookup)
-        fits = _measured_bytes(lookup) <= _broadcast_limit(lookup)
-    if fits:
+    lookup = materialize(lookup)
+    size, partitions = _measured_bytes(lookup), _shuffle_partitions(rows)
+    if size <= _broadcast_limit(rows):
+        if fans_out:
+            cores = rows.sparkSession.sparkContext.defaultParallelism
+            tasks = min(max(cores, _estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK), partitions)
+            rows = rows.repartition(tasks, *(spread_by or rows.columns))
         return rows.join(F.broadcast(lookup), list(on), how)
+    tasks = partitions if rows.isStreaming else max(_estimated_bytes(rows) // _COPIED_BYTES_PER_TASK, _FEWEST_COPIES)
+    copies = min(min(tasks, partitions) * _COPIED_BYTES_PER_TASK // max(size, 1), partitions)
+    if rows.isStreaming or copies >= min(_FEWEST_COPIES, partitions):
+        return _join_in_buckets(rows, lookup, on, how, spread_by, F.lit(max(copies, 2)))
     return salted_join(rows, lookup, on, how, spread_by=spread_by)
 
 
 def keep_keys(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """Those of very many ``rows`` that match one of ``keys`` in all of its columns."""
-    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi", spread_by=spread_by, measure=True)
-
-
-def fan_out_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, lookup_key: Sequence[str]) -> DataFrame:
-    """An inner ``lookup_join`` of distinct ``rows`` whose result is far larger than either side.
-
-    Adaptive execution sizes tasks by their input, and would give a few tasks all the output to make.
-    Both sides are therefore dealt out first; ``lookup_key`` tells the lookup's rows apart.
-    """
-    wanted = max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK)
-    tasks = min(wanted, _shuffle_partitions(rows))
-    return lookup_join(rows.repartition(tasks, *rows.columns), lookup.repartition(tasks, *lookup_key), on)
+    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi", spread_by=spread_by)

@@ -15,13 +15,13 @@ PACKAGE_IDS = ["shipment_id", "package_id"]
 
 def attach_options(items: DataFrame, options: DataFrame, how: str = "left") -> DataFrame:
     """Pair each item with every row that ``options`` holds for its option, region and entity."""
-    return lookup_join(items, options, OPTION_KEY, how, spread_by=PACKAGE_IDS, measure=True)
+    return lookup_join(items, options, OPTION_KEY, how, spread_by=PACKAGE_IDS)
 
 
 def attach_methods(items: DataFrame, methods: DataFrame) -> DataFrame:
     """Pair each item with every row for its method, region and entity; ``matched`` is false without one."""
     marked = methods.withColumn("matched", F.lit(True))
-    paired = lookup_join(items, marked, METHOD_KEY, "left", spread_by=PACKAGE_IDS, measure=True)
+    paired = lookup_join(items, marked, METHOD_KEY, "left", spread_by=PACKAGE_IDS)
     return paired.withColumn("matched", F.col("matched").isNotNull())
 
 

@@ -19,8 +19,11 @@ def sample_completeness(runs: DataFrame, grouped: DataFrame) -> DataFrame:
     repeated now. It is null when nothing had been loaded in time.
     """
     samples = with_mix_scope(per_demand_day(runs)).select("run_title", "run_date", *ENTITY_DAY).distinct()
+    # As literals, the outermost days let the scan skip the files that no run sampled.
+    first_day, last_day = samples.agg(F.min("ship_day"), F.max("ship_day")).first()
+    items = countable(grouped).where(F.col("ship_day").between(first_day, last_day))
     arrivals = (
-        keep_keys(countable(grouped), samples.select(*ENTITY_DAY), spread_by=PACKAGE_IDS)
+        keep_keys(items, samples.select(*ENTITY_DAY), spread_by=PACKAGE_IDS)
         .groupBy(*ENTITY_DAY, "option_group", "package_key")
         .agg(F.min("loaded_at").cast("date").alias("loaded_on"))
         .groupBy(*ENTITY_DAY, "option_group", "loaded_on")

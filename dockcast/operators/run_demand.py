@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.quantities import allocate_packages, is_plausible, packages_to_units, ratio, sum_where, whole
 from dockcast.operators.forecast import distinct_rows
-from dockcast.operators.joins import fan_out_join, keep_keys, lookup_join
+from dockcast.operators.joins import keep_keys, lookup_join
 from dockcast.operators.lookups import PACKAGE_IDS
 from dockcast.operators.mix import ENTITY_DAY, count_packages, packed_mixes
 from dockcast.operators.network_demand import split_by_mix
@@ -36,7 +36,7 @@ def run_forecasts(runs: DataFrame, forecast: DataFrame, grouped: DataFrame) -> D
     ).first()
     with_mix = _with_sampled_mix(run_days, grouped.where(F.col("ship_day").between(first_sample, last_sample)))
     forecasts = distinct_rows(forecast.where(F.col("target_date").between(first_target, last_target)))
-    paired = fan_out_join(forecasts, with_mix, ["org", "target_date"], lookup_key=["run_title", "target_date"])
+    paired = lookup_join(forecasts, with_mix, ["org", "target_date"], fans_out=True)
     return paired.where(F.col("forecast_date") <= F.col("run_date"))
 
 

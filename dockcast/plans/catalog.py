@@ -33,5 +33,10 @@ def _public_functions(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS = _public_functions(daily, runs, network, mixes, shipments, forecasts, carriers, loads, audits, learning, steps)
+_BATCH_JOBS = _public_functions(
+    daily, runs, network, mixes, shipments, forecasts, carriers, loads, audits, learning, steps
+)
+
+DATABASE_JOBS = {name: job for name, job in _BATCH_JOBS.items() if "connection" in inspect.signature(job).parameters}
+JOBS = {name: job for name, job in _BATCH_JOBS.items() if name not in DATABASE_JOBS}
 STREAM_JOBS = _public_functions(streams)

@@ -65,3 +65,11 @@ UNION ALL
 SELECT 'report', count(*), coalesce(sum(list_sum([date_2024_01_19, date_2024_01_20, date_2024_01_21])), 0)::BIGINT
 FROM ({CARRIER_REPORT})
 """
+
+DEMAND_HANDOVER = f"SELECT 'run-a' AS run_title, * FROM ({DEMAND_FILE_EXPORT})"
+
+DATABASE_PLANNING_RUN = f"""
+SELECT 'demand' AS output_name, line_text AS record_text, copies FROM ({DEMAND_FILE_EXPORT})
+UNION ALL
+SELECT 'report', record_text, count(*) FROM ({CARRIER_REPORT_RECORDS}) GROUP BY record_text
+"""

@@ -1,6 +1,6 @@
 """The input tables of one job, and the views of them that many jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,12 @@ class Inputs:
         return mix.daily_mix(self.at_mix_warehouse(self.grouped(), days))
 
     def mix_history(self) -> DataFrame:
-        """The mix of every warehouse-day. Filters on its days reach the scan of the items."""
+        """The mix of every warehouse-day: the source's ``mix_history`` if it has one, else counted from the items.
+
+        Either way, filters on its days reach the scan.
+        """
+        if isinstance(self._source, Mapping) and "mix_history" in self._source:
+            return self._source["mix_history"]
         return mix.mix_history(self.grouped())
 
     def sampled_history(self) -> DataFrame:

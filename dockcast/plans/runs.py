@@ -6,13 +6,15 @@ A job that reads the log more than once first stores it, so that a run logged me
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.operators import run_checks, run_demand, run_reports, runs
+from dockcast.functions.quantities import or_zero
+from dockcast.operators import run_checks, run_demand, run_reports, runs, timetables
 from dockcast.plans.inputs import Inputs
 from dockcast.session import materialize, output_folder
 from dockcast.settings import DEFAULT_RUN, RunSettings
 from dockcast.sources.tables import Source
 from dockcast.stores.keyed import KeyedTable
 from dockcast.stores.outlook import OutlookTable
+from dockcast.stores.routing import RoutingResults
 from dockcast.stores.runs import RunTable
 
 
@@ -68,7 +70,7 @@ def run_report_coverage(spark: SparkSession, source: Source, run: RunSettings =
 def run_sample_completeness(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Which runs sampled a day whose items were still arriving, and how far that bent their mix."""
     inputs = Inputs(spark, source, run)
-    return run_checks.sample_completeness(inputs.runs(), inputs.grouped())
+    return run_checks.sample_completeness(materialize(inputs.runs()), inputs.grouped())
 
 
 def routed_vs_planned(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -90,15 +92,37 @@ def carrier_outlook_merge(
 ) -> DataFrame:
     """Keep the table ``carrier_outlook``, in which each newer run replaces what older ones said about its days.
 
-    Runs from before the run date are caught up first, so the outlook as of that morning is published
-    even if merging the newer runs fails.
+    A new table starts from the runs before the run date, so the outlook as of that morning is published
+    even if merging the newer runs fails. After that, each call is one change.
     """
     inputs = Inputs(spark, source, run)
-    lanes = materialize(run_reports.reported_lanes(inputs.runs(), inputs.routed_scenarios()))
+    logged = materialize(inputs.runs())
+    lanes = materialize(run_reports.reported_lanes(logged, inputs.routed_scenarios()))
     outlook = OutlookTable(spark, output_folder(spark, output_dir, "carrier_outlook"))
-    if outlook.exists():
-        outlook.withdraw_superseded(inputs.runs())
-    is_earlier = F.col("run_date") < run.run_date
-    outlook.merge(lanes.where(is_earlier))
-    outlook.merge(lanes.where(~is_earlier))
+    if not outlook.exists():
+        is_earlier = F.col("run_date") < run.run_date
+        outlook.merge(lanes.where(is_earlier), logged)
+        lanes = lanes.where(~is_earlier)
+    outlook.merge(lanes, logged)
     return outlook.read().drop(*run_reports.RUN_ORDER)
+
+
+def routing_results_load(
+    spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Load what routing returned into ``routing_results``; returns the stored rows per attempt and scenario.
+
+    Reports read only each title's newest attempt that has both scenarios, so reruns never add up. All
+    other rows are set aside with the reason.
+    """
+    inputs = Inputs(spark, source, run)
+    table = RoutingResults(spark, output_folder(spark, output_dir, "routing_results"))
+    table.load(inputs.table("routing_results"), inputs.table("plan_runs"), baseline=run.baseline, scenario=run.scenario)
+    stored = table.read().groupBy("run_id", "scenario_id", "run_title", "status")
+    return stored.agg(F.count("*").alias("row_count"), or_zero(F.sum("nb_packages")).alias("packages"))
+
+
+def cutoff_timetable_history(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The dated history of each carrier and sort code's cut-off times: when a pickup moved, appeared or vanished."""
+    inputs = Inputs(spark, source, run)
+    return timetables.timetable_history(inputs.runs(), inputs.table("routed_volume"))

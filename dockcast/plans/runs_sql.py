@@ -139,3 +139,33 @@ FROM (
     QUALIFY rank() OVER (PARTITION BY org, cutoff_day ORDER BY run_date DESC, run_id DESC) = 1
 ) GROUP BY ALL
 """
+
+ROUTING_RESULTS_LOAD = """
+WITH complete AS (
+    SELECT run_id, run_id = max(run_id) OVER (PARTITION BY run_title) AS is_newest FROM plan_runs
+    WHERE run_id IN (SELECT run_id FROM routing_results WHERE scenario_id = 'baseline')
+      AND run_id IN (SELECT run_id FROM routing_results WHERE scenario_id = 'scenario')
+)
+SELECT run_id, scenario_id, run_title,
+       CASE WHEN run_title IS NULL THEN 'unlogged' WHEN is_newest IS NULL THEN 'incomplete'
+            WHEN is_newest THEN 'current' ELSE 'superseded' END AS status,
+       count(*) AS row_count, coalesce(sum(nb_packages), 0)::BIGINT AS packages
+FROM routing_results LEFT JOIN plan_runs USING (run_id) LEFT JOIN complete USING (run_id) GROUP BY ALL
+"""
+
+CUTOFF_TIMETABLE_HISTORY = f"""
+WITH timetables AS (
+    SELECT org, carrier, sort_code, run_date, list_sort(list(DISTINCT strftime(cutoff_ts, '%H:%M'))) AS cutoff_times
+    FROM ({LATEST_RUNS}) JOIN routed_volume USING (run_title)
+    WHERE carrier IS NOT NULL AND sort_code <> '' AND cutoff_ts::DATE BETWEEN run_date AND run_date + horizon_days
+    GROUP BY ALL
+), numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY org, carrier, sort_code ORDER BY run_date)
+              - row_number() OVER (PARTITION BY org, carrier, sort_code, cutoff_times ORDER BY run_date) AS stretch
+    FROM timetables
+)
+SELECT org, carrier, sort_code, min(run_date) AS valid_from,
+       lead(min(run_date)) OVER (PARTITION BY org, carrier, sort_code ORDER BY min(run_date)) AS replaced_on,
+       cutoff_times, count(*) AS run_dates
+FROM numbered GROUP BY org, carrier, sort_code, cutoff_times, stretch
+"""

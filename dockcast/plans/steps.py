@@ -189,4 +189,4 @@ def report_csv_sink(
     root = output_folder(spark, output_dir, "plain_report")
     report = carriers.daily_pivot(run_scenario_filter(spark, source, run), run.report_days)
     delimited.write_report_file(report, root, row_index=False)
-    return delimited.read_report_file(spark, root)
+    return delimited.read_report_file(spark, root, report.schema, row_index=False)

@@ -1,7 +1,8 @@
 """Settings of a planning run. No job reads a clock: "today" is always ``run_date``."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from dockcast.horizon import check_horizon, demand_days, report_days, sample_days, sample_week
@@ -86,6 +87,14 @@ class RunSettings:
         """Every delivery-speed group: the labels, then the null group."""
         return (*dict.fromkeys(self.labels.values()), None)
 
+    def as_text(self) -> dict[str, str]:
+        """Every setting as text, the title first, for the routing system. Lists and mappings are JSON."""
+        settings = {"title": self.title} | asdict(self) | {"start_date": self.start_date or self.run_date}
+        return {
+            name: json.dumps(value) if isinstance(value, dict | list | tuple) else str(value)
+            for name, value in settings.items()
+        }
+
 
 # The worked example of the README, used by jobs that are called without settings.
 DEFAULT_RUN = RunSettings(run_date=date(2024, 1, 19), title="run-a", warehouse="WH0", entity=1)

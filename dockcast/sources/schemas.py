@@ -63,6 +63,16 @@ SCHEMAS = {
         horizon_days=_INT,
         units_per_package=_DOUBLE,
     ),
+    "routing_results": _schema(
+        run_id=_LONG,
+        scenario_id=_TEXT,
+        warehouse_id=_TEXT,
+        demand_day=_DATE,
+        carrier=_TEXT,
+        sort_code=_TEXT,
+        cutoff_ts=_TIME,
+        nb_packages=_LONG,
+    ),
     "forecast_feed": _schema(file_name=_TEXT, line_no=_INT, received_at=_TIME, line_text=_TEXT),
     "manual_demand": _schema(file_name=_TEXT, line_no=_INT, line_text=_TEXT),
 }

@@ -1,6 +1,7 @@
 """Reading the input tables, as batches or as streams."""
 
-from collections.abc import Mapping
+from collections import ChainMap
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,29 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return conform(rows, SCHEMAS[name], name)
 
 
+class _Tables(Mapping[str, DataFrame]):
+    """A source's tables by name, each opened when it is asked for."""
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        self._spark, self._source = spark, source
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        return read_table(self._spark, self._source, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(SCHEMAS)
+
+    def __len__(self) -> int:
+        return len(SCHEMAS)
+
+
+def with_tables(spark: SparkSession, source: Source, **tables: DataFrame) -> Source:
+    """A source in which the given tables are added to those of ``source``, or take their place."""
+    return ChainMap(tables, _Tables(spark, source))
+
+
 def read_table_stream(spark: SparkSession, inbox: Inbox, name: str, *, files_per_batch: int = 1000) -> DataFrame:
     """What arrives in the inbox, as a stream with the named table's schema."""
     if isinstance(inbox, DataFrame):

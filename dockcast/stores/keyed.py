@@ -1,19 +1,20 @@
 """Parquet tables that jobs keep up to date from one run to the next."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.operators.joins import is_evidently_small
+from dockcast.operators.joins import lookup_join
 from dockcast.sources.schemas import OK, conform
 from dockcast.stores.versions import VersionedFolder, version_folder
 
 Notes = Mapping[str, Any]
 
+_MOST_VERSIONS = 50
+
 
 class TableState(NamedTuple):
     """``versions`` are those that a read needs; all lower-numbered ones may be expired."""
@@ -23,6 +24,11 @@ class TableState(NamedTuple):
     versions: list[int]
 
 
+def _manifest(schema: StructType, notes: Notes) -> dict[str, Any]:
+    """``slack`` is how many rows may still be written before the table is reviewed."""
+    return {"schema": schema.jsonValue(), "notes": notes, "builds_on": [], "slack": 0}
+
+
 class KeyedTable:
     """A table whose rows are replaced a key at a time: a run, a ship day, a warehouse-day.
 
@@ -30,15 +36,26 @@ class KeyedTable:
     ``VersionedFolder``. It takes effect whole or not at all, and repeating it changes nothing.
     Unlike a partition overwrite, it can leave a key without rows and needs no folder per key.
     One job at a time may write a table.
+
+    Replaced rows stay on disk, so the table reviews itself whenever changes could have doubled the
+    rows that a read scans. It then stops reading versions that are wholly replaced, or compacts itself.
     """
 
     # Columns with so few values that they get their own folders without a shuffle.
     _areas: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: Sequence[str],
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ) -> None:
         self._spark = spark
         self._key = list(key)
         self._partition_by = list(partition_by)
+        self._sort_by = list(sort_by)
         self._rows = VersionedFolder(spark, f"{root}/rows")
         self._keys_root = f"{root}/replaced_keys"
 
@@ -54,12 +71,12 @@ class KeyedTable:
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, and empty, before its first rows arrive."""
-        with self._publish(schema, {}, builds_on=[]):
+        with self._rows.publish(_manifest(schema, {})):
             pass
 
     def write(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
-        with self._publish(rows.schema, notes or {}, builds_on=[]) as version:
+        with self._rows.publish(_manifest(rows.schema, notes or {})) as version:
             self._write_rows(rows, version)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, notes: Notes | None = None) -> None:
@@ -71,23 +88,26 @@ class KeyedTable:
             self.write(rows, notes)
             return
         schema, earlier_notes, versions = self.state()
-        with self._publish(schema, notes or earlier_notes, builds_on=versions) as version:
+        slack = self._rows.manifest(versions[-1]).get("slack", 0)
+        manifest = _manifest(schema, notes or earlier_notes)
+        with self._rows.publish(manifest) as version:
             self._write_rows(conform(rows, schema, self._rows.root), version)
-            if keys is None:
-                keys = self._scan(self._rows.root, schema, [version])
-            replaced = conform(keys, self._key_schema(schema), self._keys_root).distinct()
-            replaced.write.parquet(version_folder(self._keys_root, version))
+            written = self._scan(self._rows.root, schema, [version])
+            replaced = conform(written if keys is None else keys, self._key_schema(schema), self._keys_root)
+            replaced.distinct().write.parquet(version_folder(self._keys_root, version))
+            versions, slack, is_wasteful = [*versions, version], slack - written.count(), False
+            # Keys that are left without rows may take any number of rows away.
+            if slack <= 0 or keys is not None:
+                versions, scanned, live = self._review(schema, versions)
+                slack, is_wasteful = 2 * live - scanned, 2 * scanned > 3 * live
+            manifest.update(builds_on=versions[:-1], slack=slack)
+        if is_wasteful or len(versions) > _MOST_VERSIONS:
+            self.compact()
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame that is returned."""
         schema, _, versions = self.state()
-        rows = self._scan(self._rows.root, schema, versions)
-        if len(versions) > 1:
-            keys = self._scan(self._keys_root, self._key_schema(schema), versions[1:])
-            keys = keys.hint("broadcast" if is_evidently_small(keys) else "merge")
-            same_key = [rows[name].eqNullSafe(keys[name]) for name in self._key]
-            rows = rows.join(keys, [*same_key, keys["version"] > rows["version"]], "left_anti")
-        return rows.select(*schema.names)
+        return self._stored(schema, versions).where("_is_live").select(*schema.names)
 
     def compact(self) -> None:
         """Fold all changes into one version, so that reading is a plain scan again."""
@@ -96,14 +116,30 @@ class KeyedTable:
     def _key_schema(self, schema: StructType) -> StructType:
         return StructType([schema[name] for name in self._key])
 
-    def _publish(self, schema: StructType, notes: Notes, builds_on: list[int]) -> AbstractContextManager[int]:
-        return self._rows.publish({"schema": schema.jsonValue(), "notes": notes, "builds_on": builds_on})
+    def _stored(self, schema: StructType, versions: list[int]) -> DataFrame:
+        """All rows of these versions, with whether each ``_is_live`` or a later version replaced its key."""
+        rows = self._scan(self._rows.root, schema, versions)
+        if len(versions) == 1:
+            return rows.withColumn("_is_live", F.lit(True))
+        # Within a struct, null is a value that matches itself.
+        key = F.struct(*self._key).alias("_key")
+        keys = self._scan(self._keys_root, self._key_schema(schema), versions[1:])
+        replaced = keys.groupBy(key).agg(F.max("version").alias("_replaced_in"))
+        paired = lookup_join(rows.select("*", key), replaced, ["_key"], "left")
+        return paired.withColumn("_is_live", F.coalesce(F.col("_replaced_in") <= F.col("version"), F.lit(True)))
+
+    def _review(self, schema: StructType, versions: list[int]) -> tuple[list[int], int, int]:
+        """The versions from the oldest with a live row on, how many rows they hold, and how many are live."""
+        counts = self._stored(schema, versions).groupBy("version").agg(F.count("*"), F.count_if("_is_live")).collect()
+        oldest = min((version for version, _, live in counts if live), default=versions[-1])
+        scanned = sum(rows for version, rows, _ in counts if version >= oldest)
+        return versions[versions.index(oldest) :], scanned, sum(live for _, _, live in counts)
 
     def _write_rows(self, rows: DataFrame, version: int) -> None:
         folders = [*self._areas, *self._partition_by]
         if self._partition_by:
             # Rebalancing gives a small partition one file and splits a hot one over many tasks.
-            order = dict.fromkeys([*folders, *self._key])
+            order = dict.fromkeys([*folders, *self._sort_by, *self._key])
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
         rows.write.partitionBy(*folders).mode("append").parquet(self._rows.path(version))
 

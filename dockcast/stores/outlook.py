@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.operators.carriers import with_run_settings
+from dockcast.operators.joins import lookup_join
 from dockcast.operators.run_reports import ORG_DAY, newest_outlook
 from dockcast.stores.keyed import KeyedTable
 
@@ -14,12 +14,17 @@ class OutlookTable(KeyedTable):
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, ORG_DAY)
 
-    def merge(self, lanes: DataFrame) -> None:
-        """Let the runs in ``lanes``, rows of ``reported_lanes``, replace the org-days that no newer run speaks for."""
-        self.replace(newest_outlook(lanes, self.read() if self.exists() else None))
+    def merge(self, lanes: DataFrame, runs: DataFrame) -> None:
+        """Let the runs in ``lanes``, rows of ``reported_lanes``, replace the org-days that no newer run speaks for.
 
-    def withdraw_superseded(self, runs: DataFrame) -> None:
-        """Clear the org-days held by an earlier attempt of one of ``runs``, for the next merges to fill."""
+        Org-days held by an earlier attempt of one of ``runs`` are given up in the same change, so a stop
+        leaves each org-day with its old or its new rows.
+        """
+        if not self.exists():
+            self.write(newest_outlook(lanes))
+            return
         latest = runs.select("run_title", F.col("run_id").alias("latest_id"))
-        stale = with_run_settings(self.read(), latest).where(F.col("run_id") < F.col("latest_id"))
-        self.replace(stale.where(F.lit(False)), keys=stale)
+        standing = lookup_join(self.read(), latest, ["run_title"], "left")
+        is_stale = (F.col("run_id") < F.col("latest_id")).eqNullSafe(True)
+        won = newest_outlook(lanes, standing.where(~is_stale).drop("latest_id"))
+        self.replace(won, keys=won.select(*ORG_DAY).union(standing.where(is_stale).select(*ORG_DAY)))

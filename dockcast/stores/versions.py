@@ -1,33 +1,37 @@
-"""Publishing an output all at once, on any file system that Spark can write to."""
+"""Publishing an output all at once, on any file system that Spark can write to.
+
+Nothing here deletes anything, so a mistyped path destroys nothing and every earlier output can be restored.
+"""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from dockcast.files import Files
+
 MANIFEST = "_manifest.json"
 
+_PREFIX = "version="
+
 
 def version_folder(root: str, version: int) -> str:
     """The number is padded so that folders sort by name in the order in which they were written."""
-    return f"{root}/version={version:08d}"
+    return f"{root}/{_PREFIX}{version:08d}"
 
 
 class VersionedFolder:
     """A folder in which each write is a new ``version=N`` that supersedes the ones before it.
 
     A version counts only once its manifest exists, and the manifest is written last. A job that
-    stops halfway therefore leaves readers on the previous version. Nothing is ever deleted, so a
-    reader is never cut off and a mistyped path destroys nothing.
+    stops halfway therefore leaves readers on the previous version.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = Files(spark, self.root)
 
     def path(self, version: int) -> str:
         """The folder of one version."""
@@ -46,40 +50,52 @@ class VersionedFolder:
 
     def manifest(self, version: int) -> dict[str, Any]:
         """What the writer recorded with a version."""
-        stream = self._files.open(self._manifest_path(version))
-        try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        return json.loads(self._files.read_text(self._manifest_path(version)))
 
     @contextmanager
-    def publish(self, manifest: Mapping[str, Any] | None = None) -> Iterator[int]:
-        """Reserve the next version for the ``with`` block to fill, and publish it if the block succeeds."""
+    def publish(self, manifest: Mapping[str, Any]) -> Iterator[int]:
+        """Reserve the next version for the ``with`` block to fill, and publish it if the block succeeds.
+
+        The block may still add to ``manifest``.
+        """
         version = next(self._started(), 0) + 1
-        pending = self._manifest_path(version).suffix(".pending")
-        # Creating without overwrite fails when another writer has just taken the same number.
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(json.dumps(manifest or {}, indent=2, default=str).encode())
-        finally:
-            stream.close()
+        # This fails when another writer has just taken the same number.
+        self._files.write_text(f"{self.path(version)}/_reserved", "")
         yield version
-        if not self._files.rename(pending, self._manifest_path(version)):
-            raise OSError(f"could not publish {self.path(version)}")
+        pending = f"{self._manifest_path(version)}.pending"
+        self._files.write_text(pending, json.dumps(manifest, indent=2, default=str))
+        self._files.move(pending, self._manifest_path(version))
 
-    def _manifest_path(self, version: int) -> JavaObject:
-        return self._hadoop_path(f"{self.path(version)}/{MANIFEST}")
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path(version)}/{MANIFEST}"
 
     def _started(self) -> Iterator[int]:
-        """All versions, published or not, newest first. Hadoop lists them sorted by name."""
-        folders = self._files.globStatus(self._hadoop_path(f"{self.root}/version=*")) or []
-        return (int(folder.getPath().getName().removeprefix("version=")) for folder in reversed(folders))
+        """All versions, published or not, newest first."""
+        names = reversed(self._files.names(self.root))
+        return (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def _newest_published(self) -> int | None:
         return next((version for version in self._started() if self._files.exists(self._manifest_path(version))), None)
 
 
-def latest_output(spark: SparkSession, root: str) -> str:
-    """The folder that holds the newest complete output below ``root``."""
-    folder = VersionedFolder(spark, root)
-    return folder.path(folder.latest())
+@contextmanager
+def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
+    """Put new files at the fixed paths ``folder/name``, for readers that know nothing of versions.
+
+    The ``with`` block writes them into a draft folder under ``folder.archive``, beside ``folder``. If it
+    succeeds, the previous files move to that archive, where they are kept, and the drafts are renamed
+    into place. The last name leaves first and arrives last, so while it is there all the files belong
+    together. Other files in the folder stay untouched.
+    """
+    folder = folder.rstrip("/")
+    files, archive = Files(spark, folder), VersionedFolder(spark, f"{folder}.archive")
+    with archive.publish({"names": names}) as version:
+        draft, previous = (f"{archive.path(version)}/{part}" for part in ("draft", "previous"))
+        yield draft
+        files.make_folder(folder)
+        for name in reversed(names):
+            if files.exists(f"{folder}/{name}"):
+                files.make_folder(previous)
+                files.move(f"{folder}/{name}", f"{previous}/{name}")
+        for name in names:
+            files.move(f"{draft}/{name}", f"{folder}/{name}")

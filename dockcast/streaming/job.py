@@ -30,7 +30,6 @@ class StreamJob:
             has arrived and stops.
         state_partitions: How many tasks share the state. The first start fixes this for good, so size
             it for the state to come. The session's shuffle partitions if not given.
-        compact_after: How many batches' changes a table gathers before they are folded together.
     """
 
     def __init__(
@@ -40,11 +39,9 @@ class StreamJob:
         *,
         interval: str | None = None,
         state_partitions: int | None = None,
-        compact_after: int = 50,
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._compact_after = compact_after
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._settings = dict(_STATE_ON_DISK)
         if state_partitions:
@@ -95,8 +92,6 @@ class StreamJob:
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
             table.replace(finish(batch, batch_id))
-            if len(table.state().versions) > self._compact_after:
-                table.compact()
 
         return self._start(name, updates.writeStream.outputMode("update").foreachBatch(write_batch))
 

@@ -126,7 +126,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     for number in range(12):
         delivery = dict(file_name=f"export-{number}.csv", received_at=at(f"{day(-1, 1)} 08:00"))
         feed += [delivery | dict(line_no=line_no, line_text=feed_line()) for line_no in range(1, 50)]
-    return {
+    tables = {
         "shipment_items": repeated([item() for _ in range(4000)]),
         "forecast": repeated([forecast() for _ in range(2500)]),
         "option_groups": repeated([option_group() for _ in range(32)]),
@@ -140,3 +140,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for line_no in range(1, 60)
         ],
     }
+    attempts = [None, -1, *(logged["run_id"] for logged in tables["plan_runs"])]
+    returned = [
+        routed() | dict(run_id=pick(attempts), warehouse_id=pick(WAREHOUSES), demand_day=mostly(day(0, 3)))
+        for _ in range(120)
+    ]
+    return tables | {"routing_results": repeated(returned)}

@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from dockcast import DEFAULT_RUN, cli
-from dockcast.plans import daily
-from dockcast.plans.catalog import JOBS, STREAM_JOBS
+from dockcast.plans import daily, network
+from dockcast.plans.catalog import DATABASE_JOBS, JOBS, STREAM_JOBS
 from tests.builders import arrow_table, routed
 from tests.support import assert_same_rows
 
@@ -24,7 +24,16 @@ def test_settings_reach_the_job(spark, small, tmp_path):
 def test_the_daily_run_prints_what_it_wrote(spark, small, tmp_path, capsys):
     cli.main(["daily_planning_run", "--source", small, *RUN, "--output-dir", str(tmp_path), "--single-file"])
     assert "staged_demand" in capsys.readouterr().out
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["demand", "handover", "report"]
+    for file in ("demand/demand.txt", "handover/demand.txt", "report/report.csv"):
+        assert (tmp_path / file).is_file()
+
+
+def test_a_stored_mix_stands_in_for_the_items(spark, small, tmp_path):
+    cli.main(["option_mix_history", "--source", small, *RUN, "--output-dir", str(tmp_path)])
+    spark.read.parquet(f"{small}/forecast.parquet").write.parquet(f"{tmp_path}/no_items/forecast.parquet")
+    options = ["--mix-table", f"{tmp_path}/mix_history", "--save-to", f"{tmp_path}/plan"]
+    cli.main(["demand_plan_own_mix", "--source", f"{tmp_path}/no_items", *RUN, *options])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/plan"), network.demand_plan_own_mix(spark, small))
 
 
 def test_a_stream_takes_in_only_what_is_new_on_each_call(spark, tmp_path):
@@ -48,4 +57,4 @@ def test_bad_arguments_are_refused(capsys, arguments, complaint):
 
 
 def test_the_help_lists_every_job():
-    assert set(JOBS | STREAM_JOBS) <= set(cli.build_parser().format_help().split())
+    assert set(JOBS | DATABASE_JOBS | STREAM_JOBS) <= set(cli.build_parser().format_help().split())

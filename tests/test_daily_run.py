@@ -1,6 +1,5 @@
 """The daily run on hand-sized tables whose results were worked out by hand."""
 
-import json
 from dataclasses import replace
 from pathlib import Path
 
@@ -8,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast import DEFAULT_RUN
+from dockcast.files import Files
 from dockcast.operators import forecast, lookups, mix
 from dockcast.plans import daily
 from dockcast.plans.inputs import Inputs
 from dockcast.sources import delimited
 from dockcast.sources.schemas import SchemaError
-from dockcast.stores.versions import VersionedFolder, latest_output
 from tests.builders import OPTIONS, forecast_row, item, jan, option, routed, tables
 from tests.support import assert_same_rows, rows_of
 
@@ -179,15 +178,52 @@ def test_a_bad_input_stops_the_run_before_anything_is_written(spark, source, tmp
     assert list(tmp_path.iterdir()) == []
 
 
-def test_the_hand_over_holds_the_demand_file_and_the_settings(spark, source, tmp_path):
-    handover = str(tmp_path / "not" / "there" / "yet")
-    summary = daily.daily_planning_run(spark, source, output_dir=str(tmp_path), single_file=True, handover_dir=handover)
-    assert_same_rows(summary, SUMMARY)
-    written, staged = (Path(latest_output(spark, root)) for root in (f"{tmp_path}/demand", handover))
-    [original], [copy] = (list(folder.glob("demand.tsv/part-*")) for folder in (written, staged))
-    assert sorted(copy.read_text().splitlines()) == sorted(original.read_text().splitlines())
-    settings = json.loads((staged / "_manifest.json").read_text())
-    assert (settings["title"], settings["run_date"], settings["horizon_days"]) == ("run-a", "2024-01-19", 3)
+def records_in(folder: Path) -> list[str]:
+    """Every data line anywhere in a folder, as an outside system would find them."""
+    names = ("demand.txt", "report.csv", "part-*.csv")
+    files = [path for name in names for path in folder.rglob(name) if path.is_file()]
+    return sorted(line for file in files for line in file.read_text().splitlines()[1:])
+
+
+def parameters_in(folder: Path) -> dict[str, str]:
+    return dict(line.split("\t") for line in (folder / "parameters.txt").read_text().splitlines())
+
+
+def test_a_hand_over_needs_no_routed_volume_and_replaces_the_previous_one(spark, source, tmp_path):
+    unrouted = {name: rows for name, rows in source.items() if name != "routed_volume"}
+    handover, earlier = tmp_path / "not" / "there" / "yet", replace(DEFAULT_RUN, title="earlier", horizon_days=0)
+    daily.demand_handover(spark, unrouted, earlier, str(tmp_path), handover_dir=str(handover))
+    replaced = records_in(handover)
+    (handover / "notes.txt").write_text("keep me")
+    lines = daily.demand_handover(spark, unrouted, DEFAULT_RUN, str(tmp_path), True, str(handover)).collect()
+
+    assert sorted(path.name for path in handover.glob("[!.]*")) == ["demand.txt", "notes.txt", "parameters.txt"]
+    assert (handover / "demand.txt").is_file() and (handover / "notes.txt").read_text() == "keep me"
+    assert records_in(handover) == sorted(row.line_text for row in lines for _ in range(row.copies)) != replaced
+    assert records_in(handover.with_suffix(".archive")) == replaced
+    settings = parameters_in(handover)
+    assert (settings["title"], settings["run_date"], settings["horizon_days"]) == ("run-a", "2024-01-19", "3")
+    assert {row.run_title for row in lines} == {"run-a"}
+
+
+def test_a_stop_between_any_two_renames_never_pairs_demand_with_other_settings(spark, source, tmp_path, monkeypatch):
+    plan, move, handover = daily.demand_plan(spark, source), Files.move, tmp_path / "handover"
+    for title, rows in {"old": plan.limit(1), "new": plan}.items():
+        delimited.write_demand_file(rows, f"{tmp_path}/{title}")
+
+    def hand_over(title: str) -> None:
+        delimited.hand_over(spark, f"{tmp_path}/{title}", str(handover), {"title": title})
+
+    for renames in range(4):
+        hand_over("old")
+        assert records_in(handover) == records_in(tmp_path / "old")
+        allowed = [move] * renames
+        with monkeypatch.context() as patch, pytest.raises(IndexError):
+            patch.setattr(Files, "move", lambda *arguments: allowed.pop()(*arguments))
+            hand_over("new")
+        assert records_in(handover) in ([], records_in(tmp_path / "old"), records_in(tmp_path / "new"))
+        if (handover / "parameters.txt").exists():
+            assert records_in(handover) == records_in(tmp_path / parameters_in(handover)["title"])
 
 
 @pytest.mark.parametrize("output", ["demand", "handover", "report"])
@@ -195,7 +231,7 @@ def test_a_run_that_stops_at_any_step_can_be_started_again(spark, source, tmp_pa
     write_parts = delimited._write_parts
 
     def stop_halfway(rows, path, *options):
-        if path.startswith(f"{tmp_path}/{output}/"):
+        if path.startswith(f"{tmp_path}/{output}"):
             write_parts(rows.limit(1), path, *options)
             raise InterruptedError
         write_parts(rows, path, *options)
@@ -203,5 +239,7 @@ def test_a_run_that_stops_at_any_step_can_be_started_again(spark, source, tmp_pa
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(delimited, "_write_parts", stop_halfway)
         daily.daily_planning_run(spark, source, output_dir=str(tmp_path))
-    assert not VersionedFolder(spark, f"{tmp_path}/{output}").exists()
+    assert records_in(tmp_path / output) == []
     assert_same_rows(daily.daily_planning_run(spark, source, output_dir=str(tmp_path)), SUMMARY)
+    found = [len(records_in(tmp_path / name)) for name in ("demand", "handover", "report")]
+    assert found == [records for _, records, _ in SUMMARY]

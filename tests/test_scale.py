@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast import DEFAULT_RUN
-from dockcast.operators.joins import BROADCAST_LIMIT, keep_keys, lookup_join
+from dockcast.operators.joins import BROADCAST_LIMIT, keep_keys, lookup_join, salted_join
 from dockcast.operators.numbering import with_row_index
 from dockcast.operators.shipments import WAREHOUSE_DAY, located, with_keys
-from dockcast.plans import carriers, daily, network
+from dockcast.plans import carriers, daily, network, runs
 from dockcast.session import materialize, session_settings, shared_folder
 from dockcast.sources.tables import read_table
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -26,6 +26,20 @@ def item_scans(plan: str) -> list[str]:
     return [scan for scan in steps(plan, "Scan parquet") if "shipment_id" in scan]
 
 
+@pytest.fixture
+def whole_plan(spark, monkeypatch):
+    """Like ``physical_plan``, but with the plans of all steps that were stored on the way."""
+    kind, stored = type(spark.range(0)), []
+    checkpoint = kind.checkpoint
+
+    def record(rows):
+        stored.append(physical_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(kind, "checkpoint", record)
+    return lambda rows: "\n\n".join([*stored, physical_plan(rows)])
+
+
 @pytest.mark.parametrize("horizon_days", [3, 60])
 def test_the_plan_scans_history_once_and_only_what_it_needs(spark, small, horizon_days):
     [scan] = item_scans(physical_plan(daily.demand_plan(spark, small, replace(DEFAULT_RUN, horizon_days=horizon_days))))
@@ -35,14 +49,28 @@ def test_the_plan_scans_history_once_and_only_what_it_needs(spark, small, horizo
 
 
 @pytest.mark.parametrize("job", [daily.demand_plan, network.demand_plan_own_mix, network.demand_plan_changes])
-def test_sample_days_prune_a_history_that_is_stored_by_day(spark, small, tmp_path, job):
+def test_sample_days_prune_a_history_that_is_stored_by_day(spark, small, tmp_path, whole_plan, job):
     source = {name: read_table(spark, small, name) for name in ("forecast", "shipment_items", "option_groups")}
     source["shipment_items"].limit(50).write.partitionBy("ship_day").parquet(f"{tmp_path}/by_day")
     source["shipment_items"] = spark.read.parquet(f"{tmp_path}/by_day")
-    [scan] = item_scans(physical_plan(job(spark, source)))
+    [scan] = item_scans(whole_plan(job(spark, source)))
     assert re.search(r"PartitionFilters: .*ship_day#\d+ IN \(2024-01-08,", scan)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+@pytest.mark.parametrize("job", [runs.demand_plan_all_runs, runs.run_demand_losses, runs.run_sample_completeness])
+def test_all_runs_share_one_bounded_scan_of_the_history_even_without_broadcasts(spark, small, whole_plan, job):
+    plan = whole_plan(job(spark, small))
+    [scan] = item_scans(plan)
+    assert "GreaterThanOrEqual(ship_day" in scan and "LessThanOrEqual(ship_day" in scan
+    assert "REPARTITION" not in plan
+
+
+def test_a_mix_that_is_measured_to_be_small_is_broadcast(spark, small):
+    plan = physical_plan(network.demand_plan_own_mix(spark, small))
+    assert steps(plan, "BroadcastHashJoin") and len(steps(plan, "Scan parquet")) == 1
+
+
 def test_the_carrier_report_shuffles_once(spark, small):
     plan = physical_plan(daily.carrier_report(spark, small))
     assert len(steps(plan, "Exchange")) == 1
@@ -66,30 +94,33 @@ def lookup(spark):
     return spark.range(8000).select(F.col("id").alias("key"), F.explode(F.lit([1, 2])).alias("copy"))
 
 
-def test_a_lookup_is_broadcast_only_when_its_size_is_known_to_be_small(spark, hot_rows, lookup):
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, hot_rows, lookup, tmp_path):
     assert steps(physical_plan(lookup_join(hot_rows, lookup, ["key"])), "BroadcastHashJoin")
-    huge, unknown = spark.range(10**12).toDF("key"), spark.createDataFrame([(1,)], "key long")
-    assert all("_salt" in physical_plan(lookup_join(hot_rows, other, ["key"])) for other in (huge, unknown))
+    spark.range(70_000).select(F.lit(1).alias("key"), F.lit("x" * 1000).alias("name")).write.parquet(f"{tmp_path}/d")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 100_000
+    assert not steps(physical_plan(lookup_join(hot_rows, spark.read.parquet(f"{tmp_path}/d"), ["key"])), "Broadcast.*")
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_changes_no_row(hot_rows, lookup, how):
-    assert_same_rows(lookup_join(hot_rows, lookup, ["key"], how), hot_rows.join(lookup, "key", how))
+@pytest.mark.parametrize("join", [lookup_join, salted_join])
+def test_salting_changes_no_row(hot_rows, lookup, join, how):
+    assert_same_rows(join(hot_rows, lookup, ["key"], how), hot_rows.join(lookup, "key", how))
 
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_salting_matches_keys_of_different_widths(hot_rows, lookup):
     narrow_rows, narrow_lookup = (side.withColumn("key", F.col("key").cast("int")) for side in (hot_rows, lookup))
     expected = rows_of(hot_rows.join(lookup, "key"))
-    assert_same_rows(lookup_join(narrow_rows, lookup, ["key"]), expected)
-    assert_same_rows(lookup_join(hot_rows, narrow_lookup, ["key"]), expected)
+    assert_same_rows(salted_join(narrow_rows, lookup, ["key"]), expected)
+    assert_same_rows(salted_join(hot_rows, narrow_lookup, ["key"]), expected)
 
 
 @pytest.mark.usefixtures("no_broadcasts")
-def test_salting_spreads_a_hot_key(spark, hot_rows, lookup):
+@pytest.mark.parametrize("join", [lookup_join, salted_join])
+def test_salting_spreads_a_hot_key(spark, hot_rows, lookup, join):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
-        tasks = rows_of(lookup_join(hot_rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count())
+        tasks = rows_of(join(hot_rows, lookup, ["key"]).groupBy(F.spark_partition_id()).count())
     assert max(rows for _, rows in tasks) < 0.15 * sum(rows for _, rows in tasks)
 
 

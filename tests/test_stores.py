@@ -4,7 +4,9 @@ The malformed lines are made up for the tests.
 """
 
 from itertools import permutations
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from dockcast.sources.lines import LINE_KEY
 from dockcast.stores.keyed import KeyedTable, ScreenedTable
 from dockcast.stores.mix import MixTable
 from dockcast.stores.outlook import OutlookTable
+from dockcast.stores.routing import RoutingResults
 from dockcast.stores.runs import RunTable
-from dockcast.stores.versions import VersionedFolder
+from dockcast.stores.versions import VersionedFolder, version_folder
 from tests.builders import (
     OPTIONS,
     at,
@@ -56,7 +59,7 @@ def test_a_change_replaces_all_rows_of_its_keys_and_no_others(table, pairs):
     assert_same_rows(table.read(), expected)
     assert ("a", 1) in rows_of(before)
     table.compact()
-    assert table.state().versions == [4]
+    assert len(table.state().versions) == 1
     assert_same_rows(table.read(), expected)
 
 
@@ -220,17 +223,20 @@ def test_the_outlook_does_not_depend_on_the_order_of_merges(spark, tmp_path):
         outlook = OutlookTable(spark, f"{tmp_path}/{first['run_title']}")
         for run in (first, second, first):
             logged = latest_runs(frame(spark, "plan_runs", [run]))
-            outlook.merge(reported_lanes(logged, frame(spark, "routed_volume", volume)))
+            outlook.merge(reported_lanes(logged, frame(spark, "routed_volume", volume)), logged)
         assert_same_rows(outlook.read().drop("run_date", "run_id"), expected)
 
 
 def test_a_rerun_gives_back_the_outlook_days_that_it_no_longer_covers(spark, tmp_path):
     log = [logged_run(1, "older", run_date=jan(18)), logged_run(2, "newer"), logged_run(3, "newer", horizon_days=1)]
     volume = [routed(f"{jan(day)} 10:00", 1, run_title=title) for day in (19, 20, 21) for title in ("older", "newer")]
+    published = []
     for known in (log[:2], log):
         source = tables(spark, plan_runs=known, routed_volume=volume)
         outlook = runs.carrier_outlook_merge(spark, source, output_dir=str(tmp_path))
+        published.append(VersionedFolder(spark, f"{tmp_path}/carrier_outlook/rows").latest())
     assert_same_rows(outlook.select("cutoff_day", "run_title"), [(jan(19), "newer"), (jan(20), "older")])
+    assert published[1] == published[0] + 1, "the withdrawal and its replacement must be one change"
 
 
 def test_a_rerun_replaces_only_its_own_plan_even_by_nothing(spark, tmp_path):
@@ -260,3 +266,50 @@ def test_a_rerun_replaces_only_its_own_report(spark, tmp_path):
     rerun = report([logged_run(3, "b", run_date=jan(20), horizon_days=1)], volume)
     expected = [("a", "date_2024_01_19", 1), ("b", "date_2024_01_20", None)]
     assert_same_rows(rerun.select("run_title", "day_label", "packages"), expected)
+
+
+def rows_scanned(spark, root: str) -> int:
+    folders = [version_folder(f"{root}/rows", version) for version in KeyedTable(spark, root, []).state().versions]
+    return sum(pq.read_metadata(file).num_rows for folder in folders for file in Path(folder).rglob("*.parquet"))
+
+
+def test_twenty_changes_never_make_a_read_scan_twice_the_live_rows(spark, pairs, tmp_path):
+    table, live = KeyedTable(spark, str(tmp_path), ["key"]), {str(key): -1 for key in range(9)}
+    table.write(pairs(*live.items()))
+    for change in range(20):
+        changed = {str((change + shift) % 8): change for shift in range(3)}
+        table.replace(pairs(*changed.items()))
+        live |= changed
+        assert rows_scanned(spark, str(tmp_path)) <= 2 * len(live)
+    assert_same_rows(table.read(), live.items())
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (runs.demand_plan_all_runs, "demand_plans"),
+        (runs.carrier_report_all_runs, "carrier_reports"),
+        (loads.shipment_history_load, "shipment_history"),
+    ],
+)
+def test_reruns_add_nothing_to_what_a_read_scans(spark, small, tmp_path, job, name):
+    scanned = set()
+    for _ in range(3):
+        job(spark, small, output_dir=str(tmp_path))
+        scanned.add(rows_scanned(spark, f"{tmp_path}/{name}"))
+    assert len(scanned) == 1 and 0 not in scanned
+
+
+@pytest.mark.parametrize("deliveries", [[(1, 4), (2, 3, None), (1,)], [(3, None, 2), (4, 1, None)]])
+def test_reports_read_the_newest_complete_attempt_whatever_the_order_of_loads(spark, tmp_path, deliveries):
+    log = [*map(logged_run, (1, 2, 3, 4), "aaab")]
+    scenarios = {run_id: ["baseline", "scenario", "scenario"] for run_id in (1, 2, 4, None)} | {3: ["baseline", None]}
+    for run_ids in deliveries:
+        results = [routed(None, 5, run_id=run_id, scenario_id=name) for run_id in run_ids for name in scenarios[run_id]]
+        source = tables(spark, plan_runs=log, routing_results=results)
+        runs.routing_results_load(spark, source, output_dir=str(tmp_path))
+    table = RoutingResults(spark, f"{tmp_path}/routing_results")
+    assert_same_rows(table.current().select("run_title", "run_id"), [("a", 2), ("b", 4)] * 3)
+    assert table.current("a").count() == 3
+    expected = [(1, "superseded"), (None, "unlogged")] * 3 + [(3, "incomplete")] * 2
+    assert_same_rows(table.set_aside().select("run_id", "status"), expected)

@@ -45,7 +45,7 @@ class Inbox:
 
 @pytest.fixture
 def new_job(spark, tmp_path):
-    return lambda kind: kind(spark, f"{tmp_path}/job", state_partitions=2, compact_after=2)
+    return lambda kind: kind(spark, f"{tmp_path}/job", state_partitions=2)
 
 
 @pytest.fixture
