@@ -42,7 +42,7 @@ def _shared_seats(nodes: DataFrame) -> DataFrame:
     """The seats in buckets of two or more nodes, each with its bucket's size as ``weight``."""
     seats = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = store(key_weights(seats, ["bucket"]).where(F.col("weight") > 1))
-    return salted_join(seats, shared, ["bucket"], spread_by=["node"], weights=shared)
+    return salted_join(seats, shared, ["bucket"], spread_by=["node"], weights=shared).distinct()
 
 
 def _sizes_allow(left: Column, right: Column, similarity: Similarity) -> Column:
@@ -101,15 +101,17 @@ def _stray_edges(spokes: DataFrame, nodes: DataFrame, components: DataFrame, sim
     comparisons = (F.col("strays").cast("double") * F.col("size")).alias("weight")
     divided = store(buckets.where(F.col("strays") > 0).select("bucket", "main", comparisons))
     seated = salted_join(seats, divided.drop("weight"), ["bucket"], spread_by=["node"], weights=divided)
-    member = F.struct("node", "component", "size", "sketch", (F.col("component") != F.col("main")).alias("stray"))
-    members = store(seated.join(nodes.hint("merge"), "node").select("bucket", "node", member.alias("member")))
-    strays = members.where("member.stray").select("bucket", F.col("member").alias("centre"))
+    sets = nodes.groupBy("node").agg(F.collect_set(F.struct("size", "sketch")).alias("sets"))
+    described = seated.join(sets.hint("merge"), "node").select("*", F.inline("sets"))
+    facts = F.struct("node", "component", "size", "sketch", (F.col("component") != F.col("main")).alias("stray"))
+    members = store(described.select("bucket", "node", facts.alias("member")))
+
     member, centre = F.col("member"), F.col("centre")
-    undecided = F.when(member["stray"], member["component"] > centre["component"]).otherwise(True)
-    alike = F.when(
-        undecided & _sizes_allow(member["size"], centre["size"], similarity), _sketches_allow(member, centre, similarity)
-    )
+    strays = members.where(member["stray"]).select("bucket", member.alias("centre"))
     stars = salted_join(members, strays, ["bucket"], spread_by=["node"], weights=divided)
+    is_open = ~member["stray"] | (member["component"] > centre["component"])
+    worth_comparing = is_open & _sizes_allow(member["size"], centre["size"], similarity)
+    alike = F.when(worth_comparing, _sketches_allow(member, centre, similarity))
     return stars.where(alike).select("node", centre["node"].alias("centre"))
 
 
@@ -138,11 +140,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("weight"))
     repeated = sets.where(F.col("weight") > 1)
     equals = salted_join(linkable.select("doc", "doc_id", "digest"), repeated, ["digest"], weights=repeated)
-    copies = store(equals.where(F.col("doc_id") != F.col("first_id")).select("doc", F.col("first_id").alias("node")))
-    nodes = linkable.join(copies, "doc", "left_anti").select(F.col("doc_id").alias("node"), "size", "buckets", "sketch")
+    later = equals.where(F.col("doc_id") != F.col("first_id"))
+    copies = store(later.select("doc", F.col("first_id").alias("node")).distinct())
+    nodes = linkable.join(copies, "doc", "left_anti").withColumnRenamed("doc_id", "node")
     components = _link_nodes(docs, nodes, similarity)
 
-    rows = summaries.join(copies, "doc", "left").select("doc", "doc_id", "size", F.coalesce("node", "doc_id").alias("node"))
+    rows = summaries.join(copies, "doc", "left").withColumn("node", F.coalesce("node", "doc_id"))
     grouped = salted_join(rows, components, ["node"], "left", spread_by=["doc"], weights=key_weights(copies, ["node"]))
     component = F.coalesce("component", "node")
     return grouped.select(
