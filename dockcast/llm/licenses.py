@@ -123,7 +123,7 @@ def _findings(passages: Column, templates: Column, threshold: float) -> Column:
 
     def first_of_each(ranked: Column) -> Column:
         firsts = F.filter(ranked, lambda best, at: F.array_position(ranked["license"], best["license"]) == at + 1)
-        return F.transform(firsts, lambda best: F.struct(best["license"].alias("license"), (-best["order"]).alias("dice")))
+        return F.transform(firsts, lambda best: best.withField("dice", -best["order"]).dropFields("order"))
 
     matches = F.filter(F.transform(passages, match), lambda found: -found["best"]["order"] >= threshold - _ROUNDING)
     return let(let(F.array_distinct(matches), unbeaten), first_of_each)

@@ -153,7 +153,9 @@ def grade_documents(docs: DataFrame, model: QualityModel, *, min_grade: int, min
     return map_rows(docs.select(doc_key(), valid_text()), grade, schema)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, *, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, *, min_grade: int, min_probability: float = 0.5
+) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with all columns."""
     graded = grade_documents(docs, model, min_grade=min_grade, min_probability=min_probability)
     return without(docs, graded.where(~F.col("kept")).select("doc"))
