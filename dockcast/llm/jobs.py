@@ -130,4 +130,4 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's expected grade, its chance of being clean, and whether that keeps it."""
     docs = read(spark, folder)
-    return quality.grade_documents(docs, quality_model(spark, docs, folder), min_grade=CLEAN).drop("doc")
+    return quality.grade_documents(docs, quality_model(spark, docs, folder), min_grade=CLEAN)

@@ -15,9 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockcast.llm.corpus import KEY_TYPE, doc_id, doc_key, valid_text, without
+from dockcast.llm.corpus import doc_id, doc_key, valid_text
 from dockcast.llm.hashing import hash_each, sorted_distinct
-from dockcast.llm.tasks import map_rows
+from dockcast.llm.tasks import filter_rows, map_rows
 from dockcast.session import store
 
 FEATURE_BITS = 20
@@ -62,6 +62,14 @@ class QualityModel:
         at_most = _sigmoid(self.thresholds - self.weights[features].sum(dtype=np.float64))
         return np.diff(at_most, prepend=0.0, append=1.0)
 
+    def judge(self, text: str, min_grade: int, min_probability: float) -> tuple[float | None, float | None, bool]:
+        """The expected grade, the chance of ``min_grade`` or better, and whether that reaches ``min_probability``."""
+        if not len(self.grades):
+            return None, None, True
+        chances = self.probabilities(text_features(text))
+        tail = float(chances[self.grades >= min_grade].sum())
+        return float(chances @ self.grades), tail, tail >= min_probability
+
 
 @dataclass(frozen=True)
 class Training:
@@ -133,7 +141,7 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training
 
 
 def grade_documents(docs: DataFrame, model: QualityModel, *, min_grade: int, min_probability: float = 0.5) -> DataFrame:
-    """One row per input row: ``doc`` (its key), ``doc_id``, ``expected_grade``, ``keep_probability`` and ``kept``.
+    """One row per input row: ``doc_id``, ``expected_grade``, ``keep_probability`` and ``kept``.
 
     ``keep_probability`` is the chance of ``min_grade`` or better, and a document is kept if that is at
     least ``min_probability``. Null and empty texts have no features and are graded by the thresholds
@@ -141,21 +149,15 @@ def grade_documents(docs: DataFrame, model: QualityModel, *, min_grade: int, min
     repeated ids are passed through.
     """
 
-    def grade(doc: dict, text: str) -> Iterator[tuple]:
-        if len(model.grades):
-            chances = model.probabilities(text_features(text))
-            tail = float(chances[model.grades >= min_grade].sum())
-            yield doc, doc["doc_id"], float(chances @ model.grades), tail, tail >= min_probability
-        else:
-            yield doc, doc["doc_id"], None, None, True
+    def grade(identifier: int | None, text: str) -> Iterator[tuple]:
+        yield identifier, *model.judge(text, min_grade, min_probability)
 
-    schema = f"doc {KEY_TYPE}, doc_id long, expected_grade double, keep_probability double, kept boolean"
-    return map_rows(docs.select(doc_key(), valid_text()), grade, schema)
+    schema = "doc_id long, expected_grade double, keep_probability double, kept boolean"
+    return map_rows(docs.select(doc_id(), valid_text()), grade, schema)
 
 
 def drop_low_quality(
     docs: DataFrame, model: QualityModel, *, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows that ``grade_documents`` keeps, with all columns."""
-    graded = grade_documents(docs, model, min_grade=min_grade, min_probability=min_probability)
-    return without(docs, graded.where(~F.col("kept")).select("doc"))
+    """The rows that ``grade_documents`` keeps, with all columns and without a shuffle."""
+    return filter_rows(docs, valid_text(), lambda text: model.judge(text, min_grade, min_probability)[-1])

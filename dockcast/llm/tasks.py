@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,6 +13,13 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_OUTPUT_BATCH = 512
 
 
+def _use_small_batches(rows: DataFrame) -> None:
+    """Both the JVM and Python hold several copies of a batch, so Spark's default is too much for small executors."""
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, "4m")
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -19,10 +27,7 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through ``function`` as tuples; it yields tuples of ``schema``."""
-    settings = rows.sparkSession.conf
-    # Both the JVM and Python hold several copies of a batch, so Spark's 64 MB are too much for small executors.
-    if settings.get(_BATCH_BYTES, None) is None:
-        settings.set(_BATCH_BYTES, "4m")
+    _use_small_batches(rows)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -37,3 +42,14 @@ def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterab
 def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``function`` with each row's values; it yields any number of tuples of ``schema``."""
     return map_partitions(rows, lambda tuples: (result for values in tuples for result in function(*values)), schema)
+
+
+def filter_rows(rows: DataFrame, column: Column, predicate: Callable[..., bool]) -> DataFrame:
+    """The rows whose ``column`` satisfies ``predicate``. No other column leaves the JVM."""
+
+    @F.arrow_udf("boolean")
+    def satisfied(values: pa.Array) -> pa.Array:
+        return pa.array(map(predicate, values.to_pylist()), pa.bool_())
+
+    _use_small_batches(rows)
+    return rows.where(satisfied(column))

@@ -59,4 +59,4 @@ def test_odd_rows(spark, odd_docs):
 def test_without_ratings_everything_stays(spark, no_docs):
     model = train_quality_model(no_docs, ratings(spark, [(1, 1)]))
     assert rows_of(grade_documents(no_docs, model, min_grade=1)) == []
-    assert rows_of(grade_documents(numbered(spark, ["a"]), model, min_grade=1).drop("doc")) == [(0, None, None, True)]
+    assert rows_of(grade_documents(numbered(spark, ["a"]), model, min_grade=1)) == [(0, None, None, True)]
