@@ -50,6 +50,12 @@ class DigestIndex:
         owners = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
         self.merge_join(owners, "left_anti").write.insertInto(self._table)
 
+    def compacted(self, path: str, *, buckets: int | None = None) -> "DigestIndex":
+        """A copy at a new ``path`` with one sorted file per bucket, for an index that has grown by many appends."""
+        copy = DigestIndex(self._spark, path, buckets=buckets or self.buckets)
+        copy.append(self.entries().withColumnRenamed("keep_id", "doc_id"))
+        return copy
+
 
 def _newest_first(digests: DataFrame, steps: int) -> Iterator[DataFrame]:
     """All rows, in ``steps`` ranges of falling ids. Rows without an id come last."""
