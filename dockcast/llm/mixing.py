@@ -29,6 +29,8 @@ MAX_SOURCES = 100_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_WITH_SPACING = rf"[\x20\x09-\x0D]*+{_WORD}[\x20\x09-\x0D]*"
+# Repeated rows share a key, but not their place in the source.
+_PLACED_DOCUMENT = ["doc", "source_number", "offset"]
 
 # A weight per source, in which missing sources weigh 0; or a function from all sources, in order, to such weights.
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Mapping[str | None, float]]
@@ -94,10 +96,9 @@ class Mixture:
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (with repeats) and ``source``."""
-        columns = ["doc.doc_id", "size", "source_size", "target"]
-        uses = self.pieces.groupBy("source_number", "offset", "size").agg(F.sum("n_words").alias("taken"))
-        rows = self.documents.join(uses, ["source_number", "offset", "size"], "left")
-        return rows.select(*columns, F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+        uses = self.pieces.groupBy(*_PLACED_DOCUMENT).agg(F.sum("n_words").alias("taken"))
+        rows = self.documents.join(uses, _PLACED_DOCUMENT, "left").fillna({"taken": 0})
+        return rows.select("doc.doc_id", "size", "source_size", "target", "taken", "source")
 
     def texts(self, docs: DataFrame) -> DataFrame:
         """The pieces with their ``text``, spacing intact. Each shard lies in one partition, in reading order."""
@@ -110,9 +111,7 @@ class Mixture:
 
             return F.transform("pieces", lambda piece: piece.withField("text", text(piece)))
 
-        wanted = self.pieces.groupBy("doc", "source_number", "offset").agg(
-            F.collect_list(F.struct(*fields)).alias("pieces")
-        )
+        wanted = self.pieces.groupBy(*_PLACED_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias("pieces"))
         texts = docs.select(doc_key(), valid_text().alias("whole")).dropDuplicates(["doc"])
         words = F.regexp_extract_all("whole", F.lit(_WORD_WITH_SPACING), 0)
         pieces = texts.join(wanted.hint("merge"), "doc").select("doc.doc_id", F.inline(let(words, cut)))
