@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dockcast.operators.joins import BROADCAST_LIMIT
@@ -73,9 +74,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
 
 
+def _described(field: pa.Field) -> str:
+    return f"{field.name} {field.type.value_type}[]" if pa.types.is_list(field.type) else f"{field.name} {field.type}"
+
+
 def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     """The frame has the statement's column names, types and rows."""
     actual, expected = frame.toArrow(), database(folder).sql(sql).to_arrow_table()
-    found, wanted = ([f"{field.name} {field.type}" for field in table.schema] for table in (actual, expected))
+    found, wanted = (list(map(_described, table.schema)) for table in (actual, expected))
     assert found == wanted, f"{found} != {wanted}"
     assert_same_rows(_tuples(actual), _tuples(expected))
