@@ -26,6 +26,8 @@ _SHORTEST_ASSIGNED_VALUE = 12
 _ACCESS_KEY = "AKIA[A-Z0-9]{14,}"
 _HEX = "[0-9a-f]{16,}"
 _TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# Cuts a token into chunks that overlap by one symbol, so that a huge one is never held symbol by symbol.
+_OVERLAPPING_CHUNKS = "(?=(.{2,4097})).{1,4096}"
 # Words and identifiers lie at least this far from random, in z-scores per square root of their length.
 _ORDINARY_DISTANCE = 1.0
 
@@ -69,9 +71,17 @@ def _total(values: Column, term: Callable[[Column], Column]) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + term(value))
 
 
-def _total_of_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
-    count = F.size(values) - 1
-    return _total(F.zip_with(F.slice(values, 1, count), F.slice(values, 2, count), term), lambda value: value)
+def _total_of_neighbours(token: Column, encoding: Column, term: Callable[[Column, Column], Column]) -> Column:
+    """The sum of ``term`` over all adjacent symbols, each given as its place in the alphabet, from 1."""
+
+    def of_places(places: Column) -> Column:
+        count = F.size(places) - 1
+        return _total(F.zip_with(F.slice(places, 1, count), F.slice(places, 2, count), term), lambda value: value)
+
+    def of_chunk(chunk: Column) -> Column:
+        return let(F.transform(F.split(chunk, ""), lambda symbol: F.instr(encoding["alphabet"], symbol)), of_places)
+
+    return _total(F.regexp_extract_all(token, F.lit(_OVERLAPPING_CHUNKS), 1), of_chunk)
 
 
 def _encoding_of(token: Column) -> Column:
@@ -98,34 +108,31 @@ def _uniformity(token: Column, encoding: Column) -> Column:
     return (size * squares / length - length - (size - 1)) / F.sqrt(2 * (size - 1) * (1 - 1 / length))
 
 
-def _runs(places: Column, encoding: Column) -> Column:
+def _runs(token: Column, encoding: Column) -> Column:
     """The number of runs of digits, capitals and small letters, standardised."""
-    pairs, two, three = F.size(places) - 1, encoding["two_alike"], encoding["three_alike"]
-    classes = F.transform(places, lambda place: F.substring(encoding["classes"], place, 1))
-    changes = let(classes, lambda found: _total_of_neighbours(found, lambda a, b: (a != b).cast("int")))
+
+    def class_of(place: Column) -> Column:
+        return F.substring(encoding["classes"], place, 1)
+
+    pairs, two, three = F.length(token) - 1, encoding["two_alike"], encoding["three_alike"]
+    changes = _total_of_neighbours(token, encoding, lambda a, b: (class_of(a) != class_of(b)).cast("int"))
     return (changes - pairs * (1 - two)) / F.sqrt(pairs * two * (1 - two) + 2 * (pairs - 1) * (three - two * two))
 
 
-def _serial_correlation(places: Column, encoding: Column) -> Column:
+def _serial_correlation(token: Column, encoding: Column) -> Column:
     """The correlation of neighbouring symbols about the middle of the alphabet, standardised."""
     size = F.length(encoding["alphabet"])
     middle, variance = (size + 1) / 2, (size * size - 1) / 12
-    products = _total_of_neighbours(places, lambda a, b: (a - middle) * (b - middle))
-    return products / variance / F.sqrt(F.size(places) - 1)
+    products = _total_of_neighbours(token, encoding, lambda a, b: (a - middle) * (b - middle))
+    return products / variance / F.sqrt(F.length(token) - 1)
 
 
 def randomness_scores(token: Column) -> Column:
     """The z-scores ``uniformity``, ``runs`` and ``serial`` of a token of two or more Base64 characters."""
+    tests = {"uniformity": _uniformity, "runs": _runs, "serial": _serial_correlation}
 
     def scores(plain: Column, encoding: Column) -> Column:
-        return let(
-            F.transform(F.split(plain, ""), lambda symbol: F.instr(encoding["alphabet"], symbol)),
-            lambda places: F.struct(
-                _uniformity(plain, encoding).alias("uniformity"),
-                _runs(places, encoding).alias("runs"),
-                _serial_correlation(places, encoding).alias("serial"),
-            ),
-        )
+        return F.struct(*(test(plain, encoding).alias(name) for name, test in tests.items()))
 
     standard_base64 = F.translate(token, "-_", "+/")
     return let(standard_base64, lambda plain: let(_encoding_of(plain), lambda encoding: scores(plain, encoding)))

@@ -76,6 +76,11 @@ def test_random_tokens_are_flagged_and_ordinary_ones_are_not(spark):
     assert np.mean([("random", 2, 42) in found for found in spans[len(ORDINARY) :]]) > 0.97
 
 
+def test_huge_tokens_are_judged_as_a_whole(spark):
+    [blob] = random_tokens(BASE62, 300_000, 1)
+    assert scanned(spark, [blob, blob[:100_000] + "z" * 200_000]) == [[("random", 0, 300_000)], []]
+
+
 def test_short_tokens_need_more_evidence_among_many_candidates(spark):
     crowd, short, long = " ".join(ORDINARY * 5), random_tokens(BASE62, 20, 40), random_tokens(BASE62, 64, 40)
     spans = scanned(spark, [*short, *(f"{crowd} {token}" for token in short + long)])
