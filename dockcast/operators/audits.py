@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.columns import first_that_applies
-from dockcast.functions.keys import group_label
+from dockcast.functions.keys import group_label, warehouse_code
 from dockcast.operators.joins import keep_keys, lookup_join
 from dockcast.operators.lookups import OPTION_KEY, PACKAGE_IDS, attach_options, has_group_type, of_group_types
 from dockcast.operators.shipments import WAREHOUSE_DAY, countable, located
@@ -100,3 +100,26 @@ def multi_group_days(grouped: DataFrame, groups: Groups) -> DataFrame:
         F.sum("groups").alias("mix_total"),
     )
     return days.where(F.col("multi_group_packages") > 0)
+
+
+def register_mismatches(register: DataFrame, forecasts: DataFrame, items: DataFrame) -> DataFrame:
+    """The warehouses and orgs on which the register, the usable ``forecasts`` and the shipments disagree.
+
+    The ``finding`` is the first that applies: ``unplanned`` (ships, but no org registers or forecasts it),
+    ``unregistered`` (the org forecasts it), ``not_forecast`` (the org is registered for it), ``never_shipped``.
+    """
+
+    def claims(rows: DataFrame, *, registered: bool) -> DataFrame:
+        return rows.select(warehouse_code("warehouse_id").alias("warehouse"), "org", F.lit(registered).alias("listed"))
+
+    orgs = claims(register, registered=True).union(claims(forecasts, registered=False)).groupBy("warehouse", "org")
+    planned = orgs.agg(F.bool_or("listed").alias("registered"), F.bool_or(~F.col("listed")).alias("forecast"))
+    shipped = located(items).groupBy("warehouse").agg(F.max("ship_day").alias("last_ship_day"))
+    findings = {
+        "unplanned": F.col("registered").isNull(),
+        "unregistered": ~F.col("registered"),
+        "not_forecast": ~F.col("forecast"),
+        "never_shipped": F.col("last_ship_day").isNull(),
+    }
+    judged = planned.join(shipped, "warehouse", "full").withColumn("finding", first_that_applies(findings, None))
+    return judged.dropna(subset="finding").select("warehouse", "org", "finding", "last_ship_day")

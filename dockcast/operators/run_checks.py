@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.dates import cutoff_day
+from dockcast.functions.keys import warehouse_code
 from dockcast.functions.quantities import or_zero, sum_where
 from dockcast.operators.joins import keep_keys, lookup_join
 from dockcast.operators.lookups import PACKAGE_IDS
@@ -54,3 +55,21 @@ def routed_against_planned(runs: DataFrame, plans: DataFrame, routed: DataFrame)
     returned = dated.groupBy(*day).agg(F.sum("nb_packages").alias("routed_packages"))
     days = per_demand_day(runs).select(*day).join(planned, day, "left").join(returned, day, "left").fillna(0)
     return days.withColumn("difference", F.col("routed_packages") - F.col("planned_packages"))
+
+
+def routing_shortfalls(runs: DataFrame, plans: DataFrame, results: DataFrame) -> DataFrame:
+    """The warehouse-days for which a run's own attempt got back fewer packages than it asked routing for.
+
+    Demand without a warehouse or below zero cannot be routed, and is not missed. ``ungrouped_packages``
+    is the planned part without a delivery-speed group, which routing is the most likely to drop.
+    """
+    key, warehouse = ["run_title", "warehouse", "demand_day"], warehouse_code("warehouse_id").alias("warehouse")
+    routable = plans.where("warehouse IS NOT NULL AND nb_packages > 0").withColumnRenamed("warehouse", "warehouse_id")
+    planned = routable.groupBy("run_title", warehouse, F.col("target_date").alias("demand_day")).agg(
+        F.sum("nb_packages").alias("planned_packages"),
+        sum_where(F.col("sog").isNull(), "nb_packages").alias("ungrouped_packages"),
+    )
+    returned = results.groupBy("run_id", warehouse, "demand_day").agg(F.sum("nb_packages").alias("routed_packages"))
+    titled = lookup_join(returned, runs.select("run_id", "run_title"), ["run_id"]).drop("run_id")
+    shortfall = F.col("planned_packages") - F.col("routed_packages")
+    return planned.join(titled, key, "left").fillna(0).withColumn("shortfall", shortfall).where(shortfall > 0)

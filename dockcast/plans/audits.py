@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.operators import audits
 from dockcast.operators.deliveries import delivery_report
+from dockcast.operators.forecast import usable_rows
 from dockcast.operators.profile import column_profile
 from dockcast.plans.inputs import Inputs
 from dockcast.settings import DEFAULT_RUN, RunSettings
@@ -48,3 +49,10 @@ def multi_group_packages(spark: SparkSession, source: Source, run: RunSettings =
 def forecast_feed_deliveries(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Which export files came twice, late, damaged or again under a new name, for taking up with their sender."""
     return delivery_report(Inputs(spark, source, run).table("forecast_feed"))
+
+
+def warehouse_register_audit(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Where the register of who plans which warehouse disagrees with the forecasts and the shipments."""
+    inputs = Inputs(spark, source, run)
+    forecasts = usable_rows(inputs.package_forecast())
+    return audits.register_mismatches(inputs.table("warehouse_orgs"), forecasts, inputs.items())

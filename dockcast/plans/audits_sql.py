@@ -3,7 +3,7 @@
 from pyspark.sql.types import StringType, StructField
 
 from dockcast.plans.audits import SOURCE_TABLES
-from dockcast.plans.inputs_sql import GROUPED_ITEMS, ITEMS, LABEL_OF_GROUP
+from dockcast.plans.inputs_sql import GROUPED_ITEMS, ITEMS, LABEL_OF_GROUP, LOCATED_ITEMS, USABLE_FORECAST
 from dockcast.plans.loads_sql import PARSED_FORECAST_LINES
 from dockcast.sources.schemas import SCHEMAS
 
@@ -95,3 +95,17 @@ FROM (
     GROUP BY file_name
 )
 """
+
+WAREHOUSE_REGISTER_AUDIT = f"""
+WITH registered AS (SELECT DISTINCT rtrim(warehouse_id, ' ') AS warehouse, org FROM warehouse_orgs),
+forecasting AS (SELECT DISTINCT warehouse, org FROM ({USABLE_FORECAST}) WHERE metric_name = 'shipments'),
+shipped AS (SELECT warehouse, max(ship_day) AS last_ship_day FROM ({LOCATED_ITEMS}) GROUP BY ALL)
+SELECT * FROM (
+    SELECT *, 'unregistered' AS finding FROM (FROM forecasting EXCEPT FROM registered)
+    UNION ALL SELECT *, 'not_forecast' FROM (FROM registered EXCEPT FROM forecasting)
+    UNION ALL SELECT *, 'never_shipped' FROM (FROM registered INTERSECT FROM forecasting)
+        WHERE warehouse NOT IN (SELECT warehouse FROM shipped)
+    UNION ALL SELECT warehouse, NULL, 'unplanned' FROM shipped
+        WHERE warehouse NOT IN (SELECT warehouse FROM registered UNION SELECT warehouse FROM forecasting)
+) LEFT JOIN shipped USING (warehouse)
+"""

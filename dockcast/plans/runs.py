@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.functions.quantities import or_zero
-from dockcast.operators import run_checks, run_demand, run_reports, runs, timetables
+from dockcast.operators import carriers, run_checks, run_demand, run_reports, runs, timetables
 from dockcast.plans.inputs import Inputs
 from dockcast.session import materialize, output_folder
 from dockcast.settings import DEFAULT_RUN, RunSettings
@@ -81,6 +81,15 @@ def routed_vs_planned(spark: SparkSession, source: Source, run: RunSettings = DE
     return run_checks.routed_against_planned(logged, plans, inputs.routed_scenarios())
 
 
+def routing_shortfalls(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """Each run's warehouses and demand days that routing returned only in part, or not at all."""
+    inputs = Inputs(spark, source, run)
+    logged = materialize(inputs.runs())
+    plans = run_demand.run_plans(run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped()))
+    results = carriers.of_scenario(inputs.table("routing_results"), run.scenario)
+    return run_checks.routing_shortfalls(logged, plans, results)
+
+
 def carrier_run_changes(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """What carriers must be told has changed since an org's previous run, on the days both reports cover."""
     inputs = Inputs(spark, source, run)

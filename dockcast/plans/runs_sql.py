@@ -115,6 +115,20 @@ FROM (SELECT run_title, target_date FROM ({LATEST_RUNS}) JOIN ({PLANNING_CALENDA
 
 ROUTED_VS_PLANNED = f"SELECT *, routed_packages - planned_packages AS difference FROM ({PLANNED_AND_ROUTED})"
 
+ROUTING_SHORTFALLS = f"""
+WITH planned AS (
+    SELECT run_title, rtrim(warehouse, ' ') AS warehouse, target_date AS demand_day,
+           sum(nb_packages)::BIGINT AS planned_packages,
+           coalesce(sum(nb_packages) FILTER (sog IS NULL), 0)::BIGINT AS ungrouped_packages
+    FROM ({DEMAND_PLAN_ALL_RUNS}) WHERE warehouse IS NOT NULL AND nb_packages > 0 GROUP BY 1, 2, 3
+), returned AS (
+    SELECT run_title, rtrim(r.warehouse_id, ' ') AS warehouse, demand_day, sum(nb_packages)::BIGINT AS packages
+    FROM routing_results r JOIN ({LATEST_RUNS}) USING (run_id) WHERE scenario_id = 'scenario' GROUP BY ALL
+)
+SELECT planned.*, coalesce(packages, 0) AS routed_packages, planned_packages - routed_packages AS shortfall
+FROM planned LEFT JOIN returned USING (run_title, warehouse, demand_day) WHERE shortfall > 0
+"""
+
 CARRIER_RUN_CHANGES = f"""
 WITH pairs AS (
     SELECT run_title, lag(run_title) OVER org_runs AS previous_title,

@@ -73,6 +73,7 @@ SCHEMAS = {
         cutoff_ts=_TIME,
         nb_packages=_LONG,
     ),
+    "warehouse_orgs": _schema(warehouse_id=_TEXT, org=_TEXT, region=_TEXT),
     "forecast_feed": _schema(file_name=_TEXT, line_no=_INT, received_at=_TIME, line_text=_TEXT),
     "manual_demand": _schema(file_name=_TEXT, line_no=_INT, line_text=_TEXT),
 }

@@ -145,4 +145,6 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         routed() | dict(run_id=pick(attempts), warehouse_id=pick(WAREHOUSES), demand_day=mostly(day(0, 3)))
         for _ in range(120)
     ]
-    return tables | {"routing_results": repeated(returned)}
+    codes = [*WAREHOUSES[:-1], "NEW", "CLOSED"]
+    register = [dict(warehouse_id=code, org=pick(["O1", "O2", "O9"]), region="R1") for code in codes]
+    return tables | {"routing_results": repeated(returned), "warehouse_orgs": register}

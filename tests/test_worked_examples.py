@@ -195,6 +195,32 @@ def test_routed_vs_planned(result):
     assert_same_rows(found, [("run-a", jan(19), 8, 7, -1), ("run-a", jan(20), 0, 2, 2)])
 
 
+def test_routing_shortfalls(result):
+    sizes = {"WH0": 8.0, "WH1 ": 4.0, "WH2": 4.0, "WH3": -4.0, None: 4.0}
+    returned = [(2, "WH0 ", 5), (2, "WH0", 1), (2, "WH1", 4), (1, "WH2", 4)]
+    found = result(
+        plan_runs=[logged_run(1, "a"), logged_run(2, "a")],
+        forecast=[forecast_row(jan(19), size, warehouse_id=code) for code, size in sizes.items()],
+        shipment_items=packages(jan(12), std=3, odd=1),
+        routing_results=[routed(None, n, run_id=i, warehouse_id=code, demand_day=jan(19)) for i, code, n in returned],
+    )
+    assert_same_rows(found, [("a", "WH0", jan(19), 8, 2, 6, 2), ("a", "WH2", jan(19), 4, 1, 0, 4)])
+
+
+def test_warehouse_register_audit(result):
+    register = [dict(warehouse_id=code, org="O1", region="R1") for code in ("WH0", "WH0 ", "NEW", "QUIET")]
+    rows = [vintage(18, 1.0), vintage(18, 1.0, org="O2"), vintage(18, 1.0, warehouse_id="NEW")]
+    rows.append(vintage(18, NAN, warehouse_id="QUIET"))
+    items = [item(1, jan(8)), item(1, jan(9)), item(1, jan(8), warehouse_id="WILD")]
+    expected = [
+        ("WILD", None, "unplanned", jan(8)),
+        ("WH0", "O2", "unregistered", jan(9)),
+        ("QUIET", "O1", "not_forecast", None),
+        ("NEW", "O1", "never_shipped", None),
+    ]
+    assert_same_rows(result(warehouse_orgs=register, forecast=rows, shipment_items=items), expected)
+
+
 def test_carrier_run_changes(result):
     log = [logged_run(9, "old", run_date=jan(18)), logged_run(1, "unrouted"), logged_run(2, "new")]
     counts = {"old": {18: 1, 19: 5, 20: 3}, "new": {19: 5, 20: None, 21: 1}}
