@@ -14,6 +14,8 @@ _DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _COPIED_BYTES_PER_TASK = 64 * 1024 * 1024
 _FEWEST_COPIES = 16
 _FAN_OUT_BYTES_PER_TASK = 1024 * 1024
+# A lookup from files this small is cheaper to compute twice than to store.
+_CHEAP_LOOKUP_BYTES = 1024 * 1024
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -34,9 +36,14 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _measured_bytes(rows: DataFrame) -> int:
-    as_text = F.struct(*rows.columns).cast("string")
-    return rows.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """The lookup, stored if it is costly to compute, and the bytes that it would take up in memory."""
+    if _estimated_bytes(lookup) <= _CHEAP_LOOKUP_BYTES:
+        weighed = lookup.coalesce(1)
+    else:
+        weighed = lookup = materialize(lookup)
+    as_text = F.struct(*lookup.columns).cast("string")
+    return lookup, weighed.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
 
 
 def key_weights(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -108,7 +115,7 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a whole key of ``rows`` to one task.
 
-    The lookup is stored and measured. Within the size limit it is broadcast, and ``rows`` stay where they
+    The lookup is always measured. Within the size limit it is broadcast, and ``rows`` stay where they
     are. A larger one is copied into a fixed number of buckets per key, if that costs no more than shuffling
     ``rows``. Only for a lookup too large even for that are the keys of ``rows`` read a second time, to
     find the heavy ones.
@@ -121,8 +128,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, got {how!r}")
-    lookup = materialize(lookup)
-    size, partitions = _measured_bytes(lookup), _shuffle_partitions(rows)
+    lookup, size = _measured(lookup)
+    partitions = _shuffle_partitions(rows)
     if size <= _broadcast_limit(rows):
         if fans_out:
             cores = rows.sparkSession.sparkContext.defaultParallelism
