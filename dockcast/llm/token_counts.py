@@ -5,17 +5,18 @@ vocabulary string is merged once, ahead of the job. Pre-tokens among the proven
 and only the rest are merged.
 """
 
-import heapq
 import json
 import sys
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import lru_cache
 from itertools import accumulate, filterfalse, pairwise
 
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dockcast.llm.corpus import doc_id, text_bytes, valid_text
@@ -28,39 +29,19 @@ _CLASS_MEMBERS = "a0!\t"
 _REMEMBERED_PRE_TOKENS = 1 << 18
 
 
-def merged_length(piece: bytes, ranks: Mapping[tuple[bytes, bytes], int]) -> int:
-    """How many tokens are left when the best-ranked, leftmost pair is merged again and again."""
-    size = tokens = len(piece)
-    end_of = list(range(1, size + 1))
-    start_before = list(range(-1, size))
-    pairs: list[tuple[int, int, int, int]] = []
-
-    def offer(start: int, middle: int) -> None:
-        if start >= 0 and middle < size:
-            rank = ranks.get((piece[start:middle], piece[middle : end_of[middle]]))
-            if rank is not None:
-                heapq.heappush(pairs, (rank, start, middle, end_of[middle]))
-
-    for position in range(size - 1):
-        offer(position, position + 1)
-    while pairs:
-        _, start, middle, end = heapq.heappop(pairs)
-        if end_of[start] == middle and end_of[middle] == end:
-            end_of[start], end_of[middle], start_before[end] = end, 0, start
-            tokens -= 1
-            offer(start_before[start], start)
-            offer(start, end)
-    return tokens
-
-
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's merge ranks, its proven whole tokens, and its special strings."""
+    """A tokenizer's merges, how it spells bytes, its special strings, and its proven whole tokens."""
 
-    ranks: dict[tuple[bytes, bytes], int]
-    whole_tokens: frozenset[str]
+    merges: BPE
+    spelling: str
     special_pattern: str
     stand_ins: dict[str, str]
+    whole_tokens: frozenset[str] = frozenset()
+
+    def merged_length(self, pre_token: str) -> int:
+        """How many tokens the merges make of one pre-token."""
+        return len(self.merges.tokenize(pre_token.encode().decode("latin-1").translate(self.spelling)))
 
     def pre_tokens(self, text: str) -> list[str]:
         """The pre-tokens of a text without special strings."""
@@ -70,11 +51,11 @@ class Vocabulary:
         return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Vocabulary files spell printable bytes as themselves, and the others in order from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(printable))
-    return {chr(byte): byte for byte in printable} | {chr(0x100 + at): byte for at, byte in enumerate(others)}
+def _byte_spelling() -> str:
+    """The character for each byte: printable ones stand for themselves, the others go in order from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return "".join(chr(byte if byte in printable else next(spare)) for byte in range(256))
 
 
 @lru_cache(maxsize=1)
@@ -101,8 +82,8 @@ def _stand_ins() -> dict[str, str]:
 
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a ``tokenizers`` JSON file and prove its whole tokens. Any but plain byte-level BPE is refused."""
-    with open(path, encoding="utf-8") as file:
-        description = json.load(file)
+    tokenizer = Tokenizer.from_file(path)
+    description = json.loads(tokenizer.to_str())
     model, splitter, added = description["model"], description["pre_tokenizer"] or {}, description["added_tokens"]
     extras = [
         description["normalizer"],
@@ -112,17 +93,10 @@ def load_vocabulary(path: str) -> Vocabulary:
     ]
     if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
-    alphabet = _byte_alphabet()
-
-    def as_bytes(token: str) -> bytes:
-        return bytes(alphabet[character] for character in token)
-
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    ranks = {(as_bytes(left), as_bytes(right)): rank for rank, (left, right) in enumerate(pairs)}
-    specials = sorted((token["content"] for token in added), key=len, reverse=True)
-    strings = {as_bytes(token).decode(errors="replace") for token in model["vocab"].keys() - specials}
-    whole_tokens = frozenset(string for string in strings if merged_length(string.encode(), ranks) == 1)
-    return Vocabulary(ranks, whole_tokens, "|".join(map(regex.escape, specials)) or "(?!)", _stand_ins())
+    specials, spelling = sorted((token["content"] for token in added), key=len, reverse=True), _byte_spelling()
+    unproven = Vocabulary(tokenizer.model, spelling, "|".join(map(regex.escape, specials)) or "(?!)", _stand_ins())
+    strings = {bytes(map(spelling.index, token)).decode(errors="replace") for token in model["vocab"].keys() - specials}
+    return replace(unproven, whole_tokens=frozenset(text for text in strings if unproven.merged_length(text) == 1))
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -133,7 +107,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
-        merge = lru_cache(_REMEMBERED_PRE_TOKENS)(lambda piece: merged_length(piece.encode(), vocabulary.ranks))
+        merge = lru_cache(_REMEMBERED_PRE_TOKENS)(vocabulary.merged_length)
         special = regex.compile(vocabulary.special_pattern)
         for identifier, size, text in rows:
             stretches = special.split(text)
