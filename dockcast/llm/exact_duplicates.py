@@ -47,7 +47,8 @@ class DigestIndex:
 
     def append(self, digests: DataFrame) -> None:
         """Add the digests that the index lacks, each with its largest ``doc_id``. Doing so again adds nothing."""
-        owners = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Unless stored, the aggregate ends up after the anti-join, which then sees all copies of a text in one task.
+        owners = store(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         self.merge_join(owners, "left_anti").write.insertInto(self._table)
 
     def compacted(self, path: str, *, buckets: int | None = None) -> "DigestIndex":
