@@ -125,6 +125,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     Returns ``doc`` (the document's key), ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, in
     word positions from 0. Null and empty texts, and texts shorter than a seed, match nothing on either
     side. Null ids are carried along. Rows that repeat both id and text count once.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def tile(doc: dict, item_id: int | None, words: list, excerpt: list, positions: list) -> Iterator[tuple]:

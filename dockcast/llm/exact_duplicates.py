@@ -79,6 +79,7 @@ def find_copies(docs: DataFrame, index: DigestIndex, *, steps: int = 1) -> DataF
 
     Texts are compared byte by byte, with null as empty. A null id ranks below all others. Rows that
     repeat both id and text get the same verdict.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     hashed = docs.select(doc_key(), F.unhex(F.sha2(text_bytes(), 256)).alias("digest"))
     digests = store(hashed).withColumn("doc_id", F.col("doc.doc_id"))

@@ -110,6 +110,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, *, document_
 
     A null text, a text without a letter, and any text if nothing was learned give ``und`` and 0. Of
     equally near languages the first by code point wins. Null and repeated ids are passed through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def classify(identifier: int | None, text: str) -> Iterator[tuple]:

@@ -180,6 +180,7 @@ def mix_sources(
     Words are split at ASCII white space. Null is a source like any other. Null and empty texts have size
     0 and are never taken. Repeated rows are separate documents, and null ids are carried along. The same
     rows and settings give the same mix, however the rows are partitioned.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
     size = F.regexp_count(valid_text(), F.lit(_WORD)).cast("long")

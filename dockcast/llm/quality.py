@@ -147,6 +147,7 @@ def grade_documents(docs: DataFrame, model: QualityModel, *, min_grade: int, min
     least ``min_probability``. Null and empty texts have no features and are graded by the thresholds
     alone. A model that saw no ratings keeps everything and gives null for both numbers. Null and
     repeated ids are passed through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def grade(identifier: int | None, text: str) -> Iterator[tuple]:

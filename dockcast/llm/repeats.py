@@ -209,6 +209,7 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 400, bucket_size: int =
     and the ``remaining`` bytes, which may begin or end inside a character. All occurrences go, those
     within one text and overlapping ones too. Matches never cross texts. A null text counts as empty,
     a repeated row is a copy like any other, and null ids are carried along.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     spans = repeated_spans(docs, min_length=min_length, bucket_size=bucket_size)
     per_text = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

@@ -169,6 +169,7 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, min_tok
     or API key with its value of 12 or more characters), ``access`` (a cloud access key), ``hex`` (16 or
     more hex digits) and ``random``. Spans of different kinds may overlap; they are ordered by start, then
     by kind as listed. Null and empty texts have no spans. Null and repeated ids are passed through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < false_discovery_rate < 1 or min_token_length < 2:
         raise ValueError("give a false discovery rate between 0 and 1, and a token length of at least 2")

@@ -104,6 +104,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Nothing is added, padded or cut off. A special string inside a text is one token. Null and empty
     texts count 0. Null and repeated ids are passed through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
