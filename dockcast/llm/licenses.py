@@ -26,6 +26,8 @@ _REWRITES = (
 _SENTENCE_BREAK = r"[.!?]\s+|\n"
 # A line without a word, such as a bare comment marker, also parts paragraphs.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+# Words that nearly every text has, and that would therefore rule nothing out.
+_POOR_CUES = {"a", "and", "by", "in", "is", "of", "or", "the", "this", "to", "under"}
 # Keeps a product that is whole on paper from being lost to rounding.
 _ROUNDING = 1e-9
 
@@ -49,7 +51,7 @@ def _cue_words(templates: Sequence[set[str]], threshold: float) -> set[str]:
     for bigrams in templates:
         left = [pair for pair in map(str.split, bigrams) if cues.isdisjoint(pair)]
         while len(left) >= _least_overlap(len(bigrams), threshold):
-            cues.add(max(sorted({word for pair in left for word in pair}), key=len))
+            cues.add(max((word not in _POOR_CUES, len(word), word) for pair in left for word in pair)[-1])
             left = [pair for pair in left if cues.isdisjoint(pair)]
     return cues
 
@@ -111,7 +113,13 @@ def _findings(passages: Column, templates: Column, threshold: float) -> Column:
 
     def match(passage: Column) -> Column:
         best = let(let(_words(passage), _bigrams), lambda bigrams: _best_match(bigrams, templates, threshold))
-        return F.struct(best.alias("best"), F.array_join(_words(passage), " ").alias("words"))
+        return let(
+            best,
+            lambda found: F.when(
+                -found["order"] >= threshold - _ROUNDING,
+                F.struct(found.alias("best"), F.array_join(_words(passage), " ").alias("words")),
+            ),
+        )
 
     def unbeaten(matches: Column) -> Column:
         def beats(rival: Column, found: Column) -> Column:
@@ -125,7 +133,7 @@ def _findings(passages: Column, templates: Column, threshold: float) -> Column:
         firsts = F.filter(ranked, lambda best, at: F.array_position(ranked["license"], best["license"]) == at + 1)
         return F.transform(firsts, lambda best: best.withField("dice", -best["order"]).dropFields("order"))
 
-    matches = F.filter(F.transform(passages, match), lambda found: -found["best"]["order"] >= threshold - _ROUNDING)
+    matches = F.filter(F.transform(passages, match), lambda found: found.isNotNull())
     return let(let(F.array_distinct(matches), unbeaten), first_of_each)
 
 
