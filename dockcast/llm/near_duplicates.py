@@ -3,13 +3,17 @@
 1. Documents with equal shingle sets become one *node*, named by their smallest id.
 2. Each node takes a *seat* in one bucket per band. A bucket's nodes are paired with its centre only.
 3. Pairs are confirmed on their full sets and joined into components.
-4. A star misses a link between two nodes that are not both linked to its centre. So every node that is
-   left outside its bucket's main component gets a star of its own, with edges only to nodes of other
-   components that neither size nor sketch rules out. No link within a bucket is lost.
+4. A star misses a link between two nodes that are not both linked to its centre. So a *stray*, a node
+   left outside its bucket's main component, gets a star of its own. No link within a bucket is lost.
+
+Three exact bounds keep the strays' stars few and small. A stray that shares too few shingles with all
+other components together gets none, which settles documents that merely share boilerplate in linear
+time. Of the remaining edges, only those that set sizes and parity sketches allow are ever emitted.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -88,27 +92,59 @@ def _confirmed(edges: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return map_rows(pairs.select("node", "centre", "text", "centre_text"), confirm, "node long, centre long")
 
 
-def _stray_edges(spokes: DataFrame, nodes: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs within buckets that could still join two components."""
+def _divided_seats(spokes: DataFrame, components: DataFrame) -> DataFrame:
+    """The seats of buckets that still span components, each with whether it is a ``stray`` and the ``least_size``."""
     component = F.coalesce("component", "node").alias("component")
-    seats = spokes.join(components, "node", "left").select("bucket", "node", component)
-    shares = key_weights(seats, ["bucket", "component"]).groupBy("bucket")
-    buckets = shares.agg(
+    seats = spokes.join(components, "node", "left").select("bucket", "node", "size", component)
+    shares = seats.groupBy("bucket", "component").agg(F.count("*").alias("weight"), F.min("size").alias("size"))
+    buckets = shares.groupBy("bucket").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.sum("weight").alias("size"),
-        (F.sum("weight") - F.max("weight")).alias("strays"),
+        F.min("size").alias("least_size"),
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("components"),
+    )
+    divided = store(buckets.where(F.col("components") > 1))
+    seated = salted_join(seats, divided, ["bucket"], spread_by=["node"], weights=divided)
+    return seated.select(*seats.columns, "least_size", "weight", (F.col("component") != F.col("main")).alias("stray"))
+
+
+def _foreign_counts(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many of each stray's shingles are ``foreign``, that is, also held by a node of another component."""
+
+    def split(node: int, component: int, stray: bool, text: bytes) -> Iterator[tuple]:
+        yield node, component, stray, similarity.shingle_hashes(text).view(np.int64)
+
+    nodes = seats.groupBy("node").agg(F.min("component"), F.bool_or("stray")).join(texts.hint("merge"), "node")
+    sets = store(map_rows(nodes, split, "node long, component long, stray boolean, shingles array<long>"))
+    shingles = sets.select("node", "component", "stray", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        (F.min("component") < F.max("component")).alias("is_foreign"), F.count_if("stray").alias("weight")
+    )
+    foreign = store(holders.where("is_foreign AND weight > 0"))
+    held = salted_join(shingles.where("stray"), foreign, ["shingle"], "left_semi", spread_by=["node"], weights=foreign)
+    return held.groupBy("node").agg(F.count("*").alias("foreign"))
+
+
+def _stray_edges(seats: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs within the buckets of ``seats`` that could still join two components."""
+    numerator, denominator = similarity.ratio
+    partner_size = F.greatest("least_size", "foreign")
+    shares_enough = (denominator + numerator) * F.col("foreign") >= numerator * (F.col("size") + partner_size)
+    sketches = nodes.groupBy("node").agg(F.collect_set(F.struct("size", "sketch")).alias("sketches"))
+    hopeful = (
+        seats.join(_foreign_counts(seats, texts, similarity).hint("merge"), "node", "left")
+        .where(~F.col("stray") | shares_enough)
+        .join(sketches.hint("merge"), "node")
+        .select("bucket", "weight", "node", "component", "stray", F.inline("sketches"))
     )
-    comparisons = (F.col("strays").cast("double") * F.col("size")).alias("weight")
-    divided = store(buckets.where(F.col("strays") > 0).select("bucket", "main", comparisons))
-    seated = salted_join(seats, divided.drop("weight"), ["bucket"], spread_by=["node"], weights=divided)
-    sets = nodes.groupBy("node").agg(F.collect_set(F.struct("size", "sketch")).alias("sets"))
-    described = seated.join(sets.hint("merge"), "node").select("*", F.inline("sets"))
-    facts = F.struct("node", "component", "size", "sketch", (F.col("component") != F.col("main")).alias("stray"))
-    members = store(described.select("bucket", "node", facts.alias("member")))
+    facts = F.struct("node", "component", "stray", "size", "sketch").alias("member")
+    members = store(hopeful.select("bucket", "weight", "node", facts))
 
     member, centre = F.col("member"), F.col("centre")
-    strays = members.where(member["stray"]).select("bucket", member.alias("centre"))
-    stars = salted_join(members, strays, ["bucket"], spread_by=["node"], weights=divided)
+    strays = members.where(member["stray"])
+    comparisons = strays.groupBy("bucket").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    centres = strays.select("bucket", member.alias("centre"))
+    stars = salted_join(members, centres, ["bucket"], spread_by=["node"], weights=comparisons)
     is_open = ~member["stray"] | (member["component"] > centre["component"])
     worth_comparing = is_open & _sizes_allow(member["size"], centre["size"], similarity)
     alike = F.when(worth_comparing, _sketches_allow(member, centre, similarity))
@@ -123,7 +159,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     edges = spokes.where(_sizes_allow(F.col("size"), F.col("centre.size"), similarity))
     links = _confirmed(edges.select("node", F.col("centre.node").alias("centre")), texts, similarity)
     components = connected_components(links)
-    missed = _confirmed(_stray_edges(spokes.where("weight > 2"), nodes, components, similarity), texts, similarity)
+    divided = store(_divided_seats(spokes.where("weight > 2"), components))
+    missed = _confirmed(_stray_edges(divided, nodes, texts, similarity), texts, similarity)
     return connected_components(components.union(missed))
 
 
