@@ -12,6 +12,7 @@ from dockcast.llm import decontamination, language, mixing, quality
 from dockcast.llm.exact_duplicates import DigestIndex, find_copies
 from dockcast.llm.licenses import scan_licenses
 from dockcast.llm.near_duplicates import find_near_duplicates
+from dockcast.llm.ordinal import OrdinalModel
 from dockcast.llm.repeats import remove_repeats
 from dockcast.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from dockcast.llm.token_counts import count_tokens, load_vocabulary
@@ -25,7 +26,7 @@ def read(spark: SparkSession, folder: str, table: str = "documents") -> DataFram
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> quality.QualityModel:
+def quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> OrdinalModel:
     """A model of three grades from the folder's labels: junk, well-formed but toxic, and clean.
 
     A label whose nulls leave the grade open is not used.

@@ -4,7 +4,6 @@ One weight vector gives each text a score s, and ordered thresholds cut the scal
 P(grade >= g) = sigmoid(s - threshold[g]). That yields an expected grade and a tail probability to select by.
 """
 
-import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -16,106 +15,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.llm.corpus import doc_id, doc_key, valid_text
-from dockcast.llm.hashing import hash_each, sorted_distinct
+from dockcast.llm.hashing import hash_each, mix, sorted_distinct
+from dockcast.llm.ordinal import OrdinalModel, Training, fit_ordinal
 from dockcast.llm.tasks import filter_rows, map_rows
 from dockcast.session import store
 
-FEATURE_BITS = 20
-
+_FEATURE_BITS = 31
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
-_STEM_LENGTH = 4
+_SHORTEST_STEM, _LONGEST_STEM = 3, 8
+_LETTER_KEYS = mix(np.arange(1, _LONGEST_STEM + 1, dtype=np.uint64))
 _SHARE_STEPS = 20
-_LEAST_THRESHOLD_GAP = 0.05
 
 
-def text_features(text: str) -> np.ndarray:
-    """The distinct hashed features of a whole text: its tokens, their stems, and shares that describe its form.
+def _stems(tokens: Sequence[str]) -> np.ndarray:
+    """The hashes of every token's first 3, 4, ... 8 characters, in ascending order and with repeats."""
+    letters = np.array(tokens, f"U{_LONGEST_STEM}").view(np.uint32).reshape(-1, _LONGEST_STEM)
+    is_stem = letters > 0
+    is_stem[:, : _SHORTEST_STEM - 1] = False
+    return np.sort(mix(np.cumsum(letters * _LETTER_KEYS, axis=1)[is_stem]))
 
-    A share sets one feature per step that it reaches, so its effect can follow any curve.
-    """
-    words = text.split()
-    tokens = set(_TOKEN.findall(text.lower()))
-    counts = {
+
+def _form(words: Sequence[str]) -> list[str]:
+    """A text's length and its shares of odd words. Each sets one feature per step, so its effect can be any curve."""
+    odd_words = {
         "repeated": sum(map(eq, words, words[1:])),
         "capitals": sum(map(str.isupper, words)),
         "not plain": len(words) - sum(map(str.isalpha, words)),
     }
-    stems = {f"{token[:_STEM_LENGTH]} stem" for token in tokens if len(token) >= _STEM_LENGTH}
-    steps = [f"{name} {at}" for name, n in counts.items() for at in range(_SHARE_STEPS * n // (len(words) + 2))]
-    return sorted_distinct((hash_each([*tokens, *stems, *steps]) >> 64 - FEATURE_BITS).astype(np.int32))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
+    steps = {name: _SHARE_STEPS * count // (len(words) + 2) for name, count in odd_words.items()}
+    steps["length"] = len(words).bit_length()
+    return [f"{name} {step}" for name, reached in steps.items() for step in range(reached)]
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """The grades seen in training in ascending order, the thresholds between them, and the shared weights."""
-
-    grades: np.ndarray
-    thresholds: np.ndarray
-    weights: np.ndarray
-
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The chance of each grade."""
-        at_most = _sigmoid(self.thresholds - self.weights[features].sum(dtype=np.float64))
-        return np.diff(at_most, prepend=0.0, append=1.0)
+def text_features(text: str) -> np.ndarray:
+    """The distinct hashed features of a whole text: its tokens, their stems, and its form.
 
-    def judge(self, text: str, min_grade: int, min_probability: float) -> tuple[float | None, float | None, bool]:
-        """The expected grade, the chance of ``min_grade`` or better, and whether that reaches ``min_probability``."""
-        if not len(self.grades):
-            return None, None, True
-        chances = self.probabilities(text_features(text))
-        tail = float(chances[self.grades >= min_grade].sum())
-        return float(chances @ self.grades), tail, tail >= min_probability
+    A stem that several tokens share is a feature of its own. It tells a text that dwells on a family
+    of words from one in which a single word happens to begin the same way.
+    """
+    tokens = list(set(_TOKEN.findall(text.lower())))
+    stems = _stems(tokens)
+    shared_stems = mix(stems[1:][stems[1:] == stems[:-1]])
+    hashes = np.concatenate([hash_each(tokens + _form(text.split())), stems, shared_stems])
+    return sorted_distinct((hashes >> 64 - _FEATURE_BITS).astype(np.int32))
 
 
-@dataclass(frozen=True)
-class Training:
-    """How a model is fitted: by FTRL-Proximal (McMahan et al., 2013) on a bounded sample of rated documents.
+def _judge(model: OrdinalModel, text: str, min_grade: int, min_probability: float) -> tuple:
+    """The expected grade, the chance of ``min_grade`` or better, and whether that reaches ``min_probability``."""
+    if not len(model.grades):
+        return None, None, True
+    chances = model.probabilities(text_features(text))
+    tail = float(chances[model.grades >= min_grade].sum())
+    return float(chances @ model.grades), tail, tail >= min_probability
 
-    The sample is drawn by hash. It has at most ``max_documents`` documents and ``max_features`` features
-    in all, at four bytes each. ``l1`` keeps the weights of chance words at zero.
-    """
 
-    max_documents: int = 20_000
-    max_features: int = 12_000_000
-    epochs: int = 8
-    learning_rate: float = 1.0
-    l1: float = 12.0
-
-
-def fit_ordinal(features: Sequence[np.ndarray], ratings: np.ndarray, training: Training = Training()) -> QualityModel:
-    """Fit weights and ordered thresholds to documents' features and their grades."""
-    grades, levels = np.unique(ratings, return_inverse=True)
-    below = np.cumsum(np.bincount(levels))[:-1]
-    edges = np.concatenate([[-np.inf], np.log(below / (len(levels) - below)), [np.inf]])
-    spacing = _LEAST_THRESHOLD_GAP * np.arange(len(edges))
-    edge_squares = np.ones(len(edges))
-    pull, squares = np.zeros(1 << FEATURE_BITS), np.ones(1 << FEATURE_BITS)
-
-    def weights(active: np.ndarray | slice) -> np.ndarray:
-        shrunk = np.clip(pull[active], -training.l1, training.l1) - pull[active]
-        return shrunk * training.learning_rate / np.sqrt(squares[active])
-
-    for epoch in range(training.epochs if len(grades) > 1 else 0):
-        for index in np.random.default_rng(epoch).permutation(len(levels)):
-            active, around = features[index].astype(np.intp), slice(levels[index], levels[index] + 2)
-            current, (low, high) = weights(active), edges[around]
-            under_low, under_high = _sigmoid(edges[around] - current.sum())
-            slope, before = 1 - under_low - under_high, squares[active]
-            pull[active] += slope - current * (np.sqrt(before + slope**2) - np.sqrt(before)) / training.learning_rate
-            squares[active] = before + slope**2
-            repulsion = math.exp(low - high) / -math.expm1(low - high)
-            edge_slopes = np.array([under_low + repulsion, under_high - 1 - repulsion])
-            edge_squares[around] += edge_slopes**2
-            edges[around] -= training.learning_rate * edge_slopes / np.sqrt(edge_squares[around])
-            edges = np.maximum.accumulate(edges - spacing) + spacing
-    return QualityModel(grades, edges[1:-1], weights(slice(None)).astype(np.float32))
-
-
-def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training = Training()) -> QualityModel:
+def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training = Training()) -> OrdinalModel:
     """Learn from the documents that ``ratings`` (``doc_id``, integer ``grade``, higher is better) covers.
 
     Ratings with a null or without a document are ignored, and a document rated twice takes its lower
@@ -140,7 +94,7 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training
     return fit_ordinal([features[at] for at in order], sample["grade"].to_numpy()[order], training)
 
 
-def grade_documents(docs: DataFrame, model: QualityModel, *, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: OrdinalModel, *, min_grade: int, min_probability: float = 0.5) -> DataFrame:
     """One row per input row: ``doc_id``, ``expected_grade``, ``keep_probability`` and ``kept``.
 
     ``keep_probability`` is the chance of ``min_grade`` or better, and a document is kept if that is at
@@ -151,14 +105,14 @@ def grade_documents(docs: DataFrame, model: QualityModel, *, min_grade: int, min
     """
 
     def grade(identifier: int | None, text: str) -> Iterator[tuple]:
-        yield identifier, *model.judge(text, min_grade, min_probability)
+        yield identifier, *_judge(model, text, min_grade, min_probability)
 
     schema = "doc_id long, expected_grade double, keep_probability double, kept boolean"
     return map_rows(docs.select(doc_id(), valid_text()), grade, schema)
 
 
 def drop_low_quality(
-    docs: DataFrame, model: QualityModel, *, min_grade: int, min_probability: float = 0.5
+    docs: DataFrame, model: OrdinalModel, *, min_grade: int, min_probability: float = 0.5
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with all columns and without a shuffle."""
-    return filter_rows(docs, valid_text(), lambda text: model.judge(text, min_grade, min_probability)[-1])
+    return filter_rows(docs, valid_text(), lambda text: _judge(model, text, min_grade, min_probability)[-1])

@@ -1,12 +1,15 @@
 """Ordinal quality grading: recovery of a known model, and accuracy on held-out ratings."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast.llm import jobs
-from dockcast.llm.quality import Training, fit_ordinal, grade_documents, train_quality_model
-from tests.llm.corpora import numbered, prose, stored_rows
+from dockcast.llm.ordinal import Training, fit_ordinal
+from dockcast.llm.quality import grade_documents, text_features, train_quality_model
+from tests.llm.corpora import numbered, prose, stored_rows, words
 from tests.support import rows_of
 
 
@@ -18,25 +21,57 @@ def test_a_known_cumulative_link_model_is_recovered():
     random, weights, thresholds = np.random.default_rng(0), np.array([2.0, -1.5, 0.7, 0.0]), np.array([-1.0, 0.5, 2.0])
     present = random.random((4000, 4)) < 0.5
     grades = 10 * np.searchsorted(thresholds, present @ weights + random.logistic(size=4000))
-    model = fit_ordinal(list(map(np.flatnonzero, present)), grades, Training(epochs=4))
+    model = fit_ordinal(list(map(np.flatnonzero, present)), grades)
     assert list(model.grades) == [0, 10, 20, 30]
     assert model.thresholds == pytest.approx(thresholds, abs=0.3)
-    assert model.weights[:4] == pytest.approx(weights, abs=0.3)
+    assert [model.score(np.array([at])) for at in range(4)] == pytest.approx(weights, abs=0.3)
     assert model.probabilities(np.array([0, 2])).sum() == pytest.approx(1)
 
 
+def test_features_that_say_nothing_get_no_weight():
+    random = np.random.default_rng(1)
+    grades = np.repeat([0, 1], [100, 300])
+    model = fit_ordinal(list(map(np.flatnonzero, random.random((400, 200)) < 0.1)), grades)
+    assert len(model.features) == 0
+    assert model.probabilities(np.arange(200)) == pytest.approx([0.25, 0.75], abs=0.01)
+
+
+def test_unseen_forms_of_a_word_are_caught_but_not_one_word_that_begins_alike():
+    # Words that begin with "grumph" stand in for insults. Half of the good texts have one by chance.
+    def text(at: int, forms: int) -> str:
+        return " ".join([prose(30, at), *(f"grumph{ending}" for ending in words(forms, -at - 1))])
+
+    counts = [3, 0, 1] * 60
+    features = [text_features(text(at, forms)) for at, forms in enumerate(counts)]
+    model = fit_ordinal(features[:120], np.array(counts[:120]) < 2)
+    assert [model.probabilities(found)[1] > 0.5 for found in features[120:]] == [False, True, True] * 20
+
+
+def held_out_verdicts(spark, folder: str, scratch: Path) -> tuple[list, list, list]:
+    """What a model from two thirds of the labels says of the other junk, toxic and clean documents."""
+    jobs.read(spark, folder).write.parquet(f"{scratch}/documents.parquet")
+    jobs.read(spark, folder, "labels").where(F.col("doc_id") % 3 != 0).write.parquet(f"{scratch}/labels.parquet")
+    graded = {row.doc_id: row for row in jobs.quality_grades(spark, str(scratch)).collect()}
+    assert len(graded) == len(stored_rows(folder))
+    junk, toxic, clean = [], [], []
+    for row in stored_rows(folder, "labels"):
+        if row["doc_id"] % 3 == 0:
+            (junk if not row["quality"] else toxic if row["toxic"] else clean).append(graded[row["doc_id"]])
+    return junk, toxic, clean
+
+
 def test_held_out_junk_goes_and_clean_documents_stay(spark, medium, tmp_path):
-    jobs.read(spark, medium).write.parquet(f"{tmp_path}/documents.parquet")
-    jobs.read(spark, medium, "labels").where(F.col("doc_id") % 3 != 0).write.parquet(f"{tmp_path}/labels.parquet")
-    graded = {row.doc_id: row for row in jobs.quality_grades(spark, str(tmp_path)).collect()}
-    held_out = [row for row in stored_rows(medium, "labels") if row["doc_id"] % 3 == 0]
-    junk = [graded[row["doc_id"]] for row in held_out if not row["quality"]]
-    clean = [graded[row["doc_id"]] for row in held_out if row["quality"] and not row["toxic"]]
-    assert len(graded) == len(stored_rows(medium))
-    assert np.mean([row.kept for row in clean]) > 0.95 and np.mean([row.kept for row in junk]) < 0.1
+    junk, _, clean = held_out_verdicts(spark, medium, tmp_path)
+    assert np.mean([row.kept for row in clean]) > 0.99 and np.mean([row.kept for row in junk]) < 0.02
     assert np.mean([row.expected_grade for row in junk]) < 0.5 < 1.5 < np.mean([row.expected_grade for row in clean])
 
 
+def test_with_some_thousand_ratings_held_out_toxic_documents_go_too(spark, medium, tmp_path):
+    verdicts = held_out_verdicts(spark, str(Path(medium).with_name("sf0.1")), tmp_path)
+    junk, toxic, clean = (np.mean([row.kept for row in rows]) for rows in verdicts)
+    assert junk < 0.02 and toxic < 0.08 and clean > 0.99
+
+
 def test_the_last_word_of_a_long_text_counts_and_the_sample_is_repeatable(spark):
     # "grumph" stands in for an insult.
     texts = [prose(30, at) + " grumph" * (at % 2) for at in range(300)] + [prose(50_000, 999) + " grumph"]
