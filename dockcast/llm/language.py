@@ -7,7 +7,6 @@ whose profile has its own frequent n-grams least out of place.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import regex
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockcast.llm.corpus import doc_id, valid_text
 from dockcast.llm.hashing import run_starts
-from dockcast.llm.tasks import map_partitions, map_rows
+from dockcast.llm.tasks import map_partitions, map_rows, small_batches
 
 UNDETERMINED = "und"
 
@@ -25,7 +24,6 @@ _BETWEEN_WORDS = regex.compile(r"[^\p{L}\p{M}]+")
 # Three code points of 21 bits fit one integer, so n-grams are counted exactly.
 _CODE_POINT_BITS = 21
 _CHARACTERS_AT_ONCE = 1 << 19
-_TEXTS_AT_ONCE = 500
 
 # Distinct n-grams in ascending order, and how often each occurs.
 _Tally = tuple[np.ndarray, np.ndarray]
@@ -76,7 +74,7 @@ class LanguageProfiles:
 
 
 def _tally_by_language(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for batch in batched(rows, _TEXTS_AT_ONCE):
+    for batch in small_batches(rows):
         tallies = defaultdict(list)
         for language, text in batch:
             if _LETTER.search(text):

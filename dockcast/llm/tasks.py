@@ -1,7 +1,7 @@
 """Running per-row Python inside Spark tasks, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from operator import length_hint
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,25 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ROWS_PER_OUTPUT_BATCH = 512
+_ROWS_PER_BATCH = 512
+# Characters, bytes and array elements, over all values of a batch.
+_ELEMENTS_PER_BATCH = 1 << 21
 
 
-def _use_small_batches(rows: DataFrame) -> None:
+def small_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """All rows in order, a few hundred at a time. Long values end a batch early, so that they never pile up."""
+    batch, elements = [], 0
+    for row in rows:
+        batch.append(row)
+        elements += sum(map(length_hint, row))
+        if len(batch) >= _ROWS_PER_BATCH or elements >= _ELEMENTS_PER_BATCH:
+            yield batch
+            batch, elements = [], 0
+    if batch:
+        yield batch
+
+
+def _limit_input_batches(rows: DataFrame) -> None:
     """Both the JVM and Python hold several copies of a batch, so Spark's default is too much for small executors."""
     settings = rows.sparkSession.conf
     if settings.get(_BATCH_BYTES, None) is None:
@@ -27,12 +42,12 @@ def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def map_partitions(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through ``function`` as tuples; it yields tuples of ``schema``."""
-    _use_small_batches(rows)
+    _limit_input_batches(rows)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in batched(function(_tuples(batches)), _ROWS_PER_OUTPUT_BATCH):
+        for results in small_batches(function(_tuples(batches))):
             columns = [pa.array(values, field.type) for values, field in zip(zip(*results), arrow_schema)]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
@@ -51,5 +66,5 @@ def filter_rows(rows: DataFrame, column: Column, predicate: Callable[..., bool])
     def satisfied(values: pa.Array) -> pa.Array:
         return pa.array(map(predicate, values.to_pylist()), pa.bool_())
 
-    _use_small_batches(rows)
+    _limit_input_batches(rows)
     return rows.where(satisfied(column))
