@@ -31,6 +31,7 @@ _OPTIONS = {
     "output_dir": {"required": True, "help": "folder for the tables and files that the job keeps"},
     "handover_dir": {"help": "folder that the routing system reads (default: OUTPUT_DIR/handover)"},
     "single_file": {"action": "store_true", "help": "write each delimited output as one part"},
+    "new_only": {"action": "store_true", "help": "plan only the attempts that OUTPUT_DIR has no record of"},
     "state_partitions": {"type": int, "help": "tasks that share the stream's state; fixed by the first start"},
 }
 

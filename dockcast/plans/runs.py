@@ -15,7 +15,7 @@ from dockcast.sources.tables import Source
 from dockcast.stores.keyed import KeyedTable
 from dockcast.stores.outlook import OutlookTable
 from dockcast.stores.routing import RoutingResults
-from dockcast.stores.runs import RunTable
+from dockcast.stores.runs import PlannedAttempts, RunTable
 
 
 def planning_calendar(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
@@ -24,20 +24,32 @@ def planning_calendar(spark: SparkSession, source: Source, run: RunSettings = DE
 
 
 def demand_plan_all_runs(
-    spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    run: RunSettings = DEFAULT_RUN,
+    output_dir: str | None = None,
+    new_only: bool = False,
 ) -> DataFrame:
     """Produce or backfill the demand plan of every logged run, each with its own settings.
 
     The plans go to the table ``demand_plans``, and runs with a negative horizon are listed in
     ``refused_runs``. A rerun replaces its own rows, even by none; runs that this log does not name stay.
+
+    With ``new_only``, an attempt that an earlier such call has planned is left as it is, unless its settings
+    have changed. A daily call then reads and writes only what the day's runs need, however long the log grows.
+    Corrections to the forecast or the history reach old plans on the next call without it.
     """
     inputs = Inputs(spark, source, run)
-    logged = materialize(inputs.runs())
+    planned = PlannedAttempts(spark, output_folder(spark, output_dir, "planned_attempts"))
+    logged = materialize(planned.lacking(inputs.runs()) if new_only else inputs.runs())
     plans = run_demand.run_plans(run_demand.run_forecasts(logged, inputs.package_forecast(), inputs.grouped()))
     refused = KeyedTable(spark, output_folder(spark, output_dir, "refused_runs"), ["run_title"])
     refused.replace(runs.refused_runs(logged), keys=logged)
     table = RunTable(spark, output_folder(spark, output_dir, "demand_plans"))
     table.replace(plans, keys=logged)
+    # Recorded last, so that a call that stops earlier plans the same runs again.
+    if new_only or planned.exists():
+        planned.record(logged)
     return table.read().drop("run_date")
 
 

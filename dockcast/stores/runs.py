@@ -18,3 +18,23 @@ class RunTable(KeyedTable):
     def read_run(self, title: str) -> DataFrame:
         """One run's rows. A further filter on ``run_date`` skips all other days' files."""
         return self.read().where(F.col("run_title") == title)
+
+
+class PlannedAttempts(KeyedTable):
+    """Per title, the attempt and settings that its stored plan was made from."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, ["run_title"])
+
+    def record(self, runs: DataFrame) -> None:
+        """Note that these runs' plans are stored."""
+        self.replace(runs.drop("attempts"))
+
+    def lacking(self, runs: DataFrame) -> DataFrame:
+        """The runs that are not recorded with just these settings."""
+        if not self.exists():
+            return runs
+        recorded = self.read()
+        # Within a struct, null is a value that matches itself.
+        settings = F.struct(*recorded.columns).alias("_settings")
+        return runs.select("*", settings).join(recorded.select(settings), "_settings", "left_anti").drop("_settings")

@@ -256,6 +256,37 @@ def test_a_rerun_replaces_only_its_own_plan_even_by_nothing(spark, tmp_path):
     assert rows_of(RunTable(spark, f"{tmp_path}/demand_plans").read_run("c").select("units")) == [(8,)]
 
 
+@pytest.fixture
+def plan_log(spark, tmp_path):
+    def plan(forecast: float, *log: dict, new_only: bool = True):
+        history = packages(jan(12), std=1)
+        source = tables(spark, plan_runs=list(log), forecast=[forecast_row(jan(19), forecast)], shipment_items=history)
+        plans = runs.demand_plan_all_runs(spark, source, output_dir=str(tmp_path), new_only=new_only)
+        return plans.select("run_title", "units")
+
+    return plan
+
+
+def test_only_new_and_changed_attempts_are_planned_on_request(plan_log):
+    old = [logged_run(1, "a"), logged_run(2, "b")]
+    plan_log(4.0, *old, logged_run(3, "c"))
+    log = [*old, logged_run(3, "c", units_per_package=2.0), logged_run(4, "b"), logged_run(5, "d")]
+    expected = [("a", 4), ("b", 5), ("c", 10), ("d", 5)]
+    assert_same_rows(plan_log(5.0, *log), expected)
+    assert_same_rows(plan_log(6.0, *log), expected)
+    assert_same_rows(plan_log(6.0, *log, new_only=False), [("a", 6), ("b", 6), ("c", 12), ("d", 6)])
+
+
+def test_an_attempt_whose_plan_was_never_stored_is_planned_again(plan_log, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(RunTable, "replace", stop)
+        plan_log(4.0, logged_run(1, "a"))
+    assert_same_rows(plan_log(4.0, logged_run(1, "a")), [("a", 4)])
+
+
 def test_a_rerun_replaces_only_its_own_report(spark, tmp_path):
     def report(log, volume):
         source = tables(spark, plan_runs=log, routed_volume=volume)
