@@ -8,12 +8,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import decontamination, language, mixing, quality
+from dockcast.llm import decontamination, mixing, quality
 from dockcast.llm.exact_duplicates import DigestIndex, find_copies
+from dockcast.llm.language import LanguageProfiles, identify_languages, learn_profiles
 from dockcast.llm.licenses import scan_licenses
 from dockcast.llm.near_duplicates import find_near_duplicates
 from dockcast.llm.ordinal import OrdinalModel
 from dockcast.llm.repeats import remove_repeats
+from dockcast.llm.saved_models import load_or_fit
 from dockcast.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from dockcast.llm.token_counts import count_tokens, load_vocabulary
 from dockcast.session import output_folder
@@ -46,12 +48,15 @@ def training_mix(docs: DataFrame) -> mixing.Mixture:
     return mixing.mix_sources(docs, mixing.repeating_weights(5, 2, 1), volume=1.5, max_epochs=2)
 
 
-def language_id(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's predicted language. The third that is ``held_out`` from learning shows the accuracy."""
+def language_id(spark: SparkSession, folder: str, *, model_dir: str | None = None) -> DataFrame:
+    """Each document's predicted language. The third that is ``held_out`` from learning shows the accuracy.
+
+    Profiles are kept in ``model_dir``, if given. Once they are there, the documents need no ``lang``.
+    """
     docs = read(spark, folder)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-    predicted = language.identify_languages(docs, language.learn_profiles(docs.where(~held_out)))
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    profiles = load_or_fit(spark, LanguageProfiles, model_dir, lambda: learn_profiles(docs.where(~held_out)))
+    return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def exact_dedup(spark: SparkSession, folder: str, *, output_dir: str | None = None) -> DataFrame:
@@ -128,7 +133,11 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's expected grade, its chance of being clean, and whether that keeps it."""
+def quality_grades(spark: SparkSession, folder: str, *, model_dir: str | None = None) -> DataFrame:
+    """Each document's expected grade, its chance of being clean, and whether that keeps it.
+
+    The model is kept in ``model_dir``, if given. Once it is there, the folder needs no labels.
+    """
     docs = read(spark, folder)
-    return quality.grade_documents(docs, quality_model(spark, docs, folder), min_grade=CLEAN)
+    model = load_or_fit(spark, OrdinalModel, model_dir, lambda: quality_model(spark, docs, folder))
+    return quality.grade_documents(docs, model, min_grade=CLEAN)

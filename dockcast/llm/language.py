@@ -59,9 +59,14 @@ class LanguageProfiles:
     ranks: np.ndarray
     size: int
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether no language was learned."""
+        return not self.languages
+
     def classify(self, text: str, document_grams: int) -> tuple[str, float]:
         """The nearest language, and 1 less its distance as a share of the greatest possible distance."""
-        if not self.languages or not _LETTER.search(text):
+        if self.is_blank or not _LETTER.search(text):
             return UNDETERMINED, 0.0
         grams, counts = _tally(text)
         frequent = grams[np.argsort(-counts, kind="stable")[: min(document_grams, self.size)]]

@@ -56,6 +56,11 @@ class OrdinalModel:
     features: np.ndarray
     weights: np.ndarray
 
+    @property
+    def is_blank(self) -> bool:
+        """Whether the model saw no rating."""
+        return not len(self.grades)
+
     def score(self, features: np.ndarray) -> float:
         """The sum of the features' weights."""
         return self.weights[_places(self.features, features)].sum()

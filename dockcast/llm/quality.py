@@ -62,7 +62,7 @@ def text_features(text: str) -> np.ndarray:
 
 def _judge(model: OrdinalModel, text: str, min_grade: int, min_probability: float) -> tuple:
     """The expected grade, the chance of ``min_grade`` or better, and whether that reaches ``min_probability``."""
-    if not len(model.grades):
+    if model.is_blank:
         return None, None, True
     chances = model.probabilities(text_features(text))
     tail = float(chances[model.grades >= min_grade].sum())
