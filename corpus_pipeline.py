@@ -5,6 +5,10 @@ All but the last return whole rows of their input, whatever other columns those
 gives an empty result. Each operator's docstring says how it treats nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.llm import jobs
@@ -12,7 +16,10 @@ from dockcast.llm.decontamination import drop_contaminated
 from dockcast.llm.exact_duplicates import drop_copies
 from dockcast.llm.near_duplicates import drop_near_duplicates
 from dockcast.llm.quality import drop_low_quality
-from dockcast.session import store
+from dockcast.llm.stages import StageResults, fingerprint
+from dockcast.session import build_session, store
+
+_INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +62,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_restartable(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """Like ``run``, but every stage's result stays in ``output_dir``.
+
+    While the input tables are unchanged, another call skips the stages that an earlier one finished.
+    """
+    origin = fingerprint(spark, [f"{sf_dir}/{table}.parquet" for table in _INPUT_TABLES])
+    results, docs = StageResults(spark, output_dir, origin), jobs.read(spark, sf_dir)
+    for name, stage in STAGES:
+        docs = results.advance(name, partial(stage, spark, docs, sf_dir))
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, then print the words that the mix takes from its largest sources."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="folder that holds NAME.parquet for each input table")
+    parser.add_argument("--output-dir", required=True, help="folder for each stage's result; the mix is in mixing")
+    options = parser.parse_args(argv)
+    pieces = run_restartable(build_session(), options.source, options.output_dir)
+    pieces.groupBy("source").sum("n_words").toDF("source", "words").sort("words", ascending=False).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
