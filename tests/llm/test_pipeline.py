@@ -1,10 +1,12 @@
 """The corpus pipeline, stage by stage."""
 
+import pytest
+
 import corpus_pipeline
 from dockcast.llm import corpus
 from dockcast.session import store
 from tests.llm.corpora import ODD_ROWS, benchmark, documents, prose, stored_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def test_each_stage_drops_its_own_cases_and_odd_rows_pass(spark, tmp_path, monkeypatch):
@@ -29,14 +31,28 @@ def test_each_stage_drops_its_own_cases_and_odd_rows_pass(spark, tmp_path, monke
     assert {row.doc_id for row in mix(spark, docs, str(tmp_path)).collect()} == set(left) - {2, 3}
 
 
-def test_the_mix_has_one_and_a_half_times_the_words_of_its_documents(spark, small):
+@pytest.fixture(scope="module")
+def pieces(spark, small) -> list:
+    return corpus_pipeline.run(spark, small).collect()
+
+
+def test_the_mix_has_one_and_a_half_times_the_words_of_its_documents(small, pieces):
     texts = {row["doc_id"]: row["text"] for row in stored_rows(small)}
-    pieces = corpus_pipeline.run(spark, small).collect()
     used = {piece.doc_id for piece in pieces}
     assert len({texts[doc_id] for doc_id in used}) == len(used) > len(texts) / 2
     assert 1.49 < sum(piece.n_words for piece in pieces) / sum(len(texts[doc_id].split()) for doc_id in used) < 2
 
 
+def test_a_stopped_run_is_resumed_from_the_command_line(spark, small, pieces, tmp_path, monkeypatch):
+    arguments = ["--source", small, "--output-dir", str(tmp_path)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(corpus_pipeline, "drop_near_duplicates", lambda docs: 1 / 0)
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert [len(list((tmp_path / name).iterdir())) for name, _ in corpus_pipeline.STAGES] == [1, 1, 2, 1, 1]
+    assert_same_rows(corpus_pipeline.run_restartable(spark, small, str(tmp_path)), map(tuple, pieces))
+
+
 def test_empty_input(spark, no_docs, small):
     for _, stage in corpus_pipeline.STAGES:
         assert rows_of(stage(spark, no_docs, small)) == []
