@@ -36,9 +36,18 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def _is_cheap(lookup: DataFrame) -> bool:
+    return _estimated_bytes(lookup) <= _CHEAP_LOOKUP_BYTES
+
+
+def distinct_lookup(lookup: DataFrame) -> DataFrame:
+    """A lookup's distinct rows. One from very small files gets them in a single task, which spares a shuffle."""
+    return (lookup.coalesce(1) if _is_cheap(lookup) else lookup).distinct()
+
+
 def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
     """The lookup, stored if it is costly to compute, and the bytes that it would take up in memory."""
-    if _estimated_bytes(lookup) <= _CHEAP_LOOKUP_BYTES:
+    if _is_cheap(lookup):
         weighed = lookup.coalesce(1)
     else:
         weighed = lookup = materialize(lookup)
@@ -145,4 +154,4 @@ def lookup_join(
 
 def keep_keys(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str] = ()) -> DataFrame:
     """Those of very many ``rows`` that match one of ``keys`` in all of its columns."""
-    return lookup_join(rows, keys.distinct(), keys.columns, "left_semi", spread_by=spread_by)
+    return lookup_join(rows, distinct_lookup(keys), keys.columns, "left_semi", spread_by=spread_by)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.keys import group_label
-from dockcast.operators.joins import lookup_join
+from dockcast.operators.joins import distinct_lookup, lookup_join
 
 OPTION_KEY = ["ship_option", "region_id", "entity_id"]
 METHOD_KEY = ["ship_method", "region_id", "entity_id"]
@@ -43,7 +43,7 @@ def option_scheme(
     Group names are recoded by ``labels``, or kept as stored when that is None.
     """
     group = F.col("group_name") if labels is None else group_label("group_name", labels)
-    return of_group_types(option_groups, group_types).select(*OPTION_KEY, group.alias("option_group")).distinct()
+    return distinct_lookup(of_group_types(option_groups, group_types).select(*OPTION_KEY, group.alias("option_group")))
 
 
 def with_option_group(items: DataFrame, scheme: DataFrame) -> DataFrame:
@@ -53,4 +53,4 @@ def with_option_group(items: DataFrame, scheme: DataFrame) -> DataFrame:
 
 def with_carrier(items: DataFrame, method_groups: DataFrame) -> DataFrame:
     """Each item once per ``carrier`` of its method; an unknown method has the null carrier."""
-    return attach_methods(items, method_groups.select(*METHOD_KEY, "carrier").distinct()).drop("matched")
+    return attach_methods(items, distinct_lookup(method_groups.select(*METHOD_KEY, "carrier"))).drop("matched")

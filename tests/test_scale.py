@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockcast import DEFAULT_RUN
-from dockcast.operators.joins import BROADCAST_LIMIT, keep_keys, lookup_join, salted_join
+from dockcast.operators.joins import BROADCAST_LIMIT, distinct_lookup, keep_keys, lookup_join, salted_join
 from dockcast.operators.numbering import with_row_index
 from dockcast.operators.shipments import WAREHOUSE_DAY, located, with_keys
 from dockcast.plans import carriers, daily, network, runs
@@ -71,6 +71,13 @@ def test_a_mix_that_is_measured_to_be_small_is_broadcast(spark, small):
     assert steps(plan, "BroadcastHashJoin") and len(steps(plan, "Scan parquet")) == 1
 
 
+@pytest.mark.parametrize(("rows", "shuffles"), [(100, 0), (1_000_000, 1)])
+def test_only_a_tiny_lookup_drops_its_repeats_in_one_task(spark, rows, shuffles):
+    keys = distinct_lookup(spark.range(0, rows, numPartitions=4).select((F.col("id") % 3).alias("key")))
+    assert len(steps(physical_plan(keys), "Exchange")) == shuffles
+    assert_same_rows(keys, [(0,), (1,), (2,)])
+
+
 def test_the_carrier_report_shuffles_once(spark, small):
     plan = physical_plan(daily.carrier_report(spark, small))
     assert len(steps(plan, "Exchange")) == 1
