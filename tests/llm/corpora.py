@@ -13,7 +13,8 @@ DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.str
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = (
     "doc key row size weight count kept digest node component bucket spans start end data target taken score "
-    "name turn grade offset licenses pieces whole item_id keep_id n_tokens _salt a.b"
+    "name turn grade offset licenses pieces whole item_id keep_id n_tokens _salt a.b shard slot position place "
+    "origin tree index parent rank query"
 ).split()
 
 
