@@ -18,14 +18,19 @@ _REPORTS = (
     jobs.license_scan,
     jobs.secret_scan,
     jobs.source_mix,
+    jobs.benchmark_search,
+    jobs.balanced_shards,
+    jobs.manifest_check,
 )
 
 # How each keyword-only parameter of a report is given.
 _OPTIONS = {
     "model_dir": {"help": "folder whose model is used; without one there, a model is fitted and saved"},
-    "output_dir": {"help": "folder for the digest index that later loads are checked against"},
+    "output_dir": {"help": "folder for what the report keeps: its digest index, shards or manifest"},
     "tokenizer_file": {"help": "byte-level BPE tokenizer (default: byte_bpe_50k.json in TOKENIZER_DIR)"},
     "context_length": {"type": int, "help": "most tokens that fit the context (default: 512)"},
+    "top": {"type": int, "help": "documents to return per item (default: 50)"},
+    "shards": {"type": int, "help": "number of shards (default: 8)"},
 }
 
 

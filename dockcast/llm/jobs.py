@@ -1,6 +1,6 @@
 """Ready-made reports over a folder with ``documents``, ``labels`` and ``benchmark`` tables.
 
-A report applies one operator to every document and returns one row for each.
+A report applies one operator to every document. All but the search return one row for each.
 """
 
 import os
@@ -8,10 +8,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockcast.llm import decontamination, mixing, quality
+from dockcast.llm import decontamination, lexical_search, mixing, quality, sharding
+from dockcast.llm.corpus import doc_id, text_bytes
 from dockcast.llm.exact_duplicates import DigestIndex, find_copies
 from dockcast.llm.language import LanguageProfiles, identify_languages, learn_profiles
 from dockcast.llm.licenses import scan_licenses
+from dockcast.llm.merkle import Manifest
 from dockcast.llm.near_duplicates import find_near_duplicates
 from dockcast.llm.ordinal import OrdinalModel
 from dockcast.llm.repeats import remove_repeats
@@ -19,6 +21,7 @@ from dockcast.llm.saved_models import load_or_fit
 from dockcast.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from dockcast.llm.token_counts import count_tokens, load_vocabulary
 from dockcast.session import output_folder
+from dockcast.stores.versions import VersionedFolder
 
 JUNK, TOXIC, CLEAN = range(3)
 
@@ -141,3 +144,40 @@ def quality_grades(spark: SparkSession, folder: str, *, model_dir: str | None =
     docs = read(spark, folder)
     model = load_or_fit(spark, OrdinalModel, model_dir, lambda: quality_model(spark, docs, folder))
     return quality.grade_documents(docs, model, min_grade=CLEAN)
+
+
+def benchmark_search(spark: SparkSession, folder: str, *, top: int = 50) -> DataFrame:
+    """Each benchmark item's best-matching documents by BM25, to see where the corpus comes closest to it."""
+    return lexical_search.search(read(spark, folder), read(spark, folder, "benchmark"), top)
+
+
+def balanced_shards(spark: SparkSession, folder: str, *, shards: int = 8, output_dir: str | None = None) -> DataFrame:
+    """Write the corpus as shards of near-equal bytes; returns each document's place and checksum as read back.
+
+    Equal texts lie side by side. A new number of shards moves every cut, so no ``grown_shard`` is promised.
+    """
+    target = output_folder(spark, output_dir, "shards")
+    sharding.write_shards(sharding.assign_shards(read(spark, folder), shards, group_copies=True), target)
+    return sharding.read_shards(spark, target).select(
+        doc_id(),
+        sharding.record_size(),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def verification_report(manifest: Manifest, docs: DataFrame) -> DataFrame:
+    """Each recorded row's digests, a digest of its proof, and whether ``docs`` still holds it unchanged."""
+    proof = F.sha2(F.array_join("proof.siblings", ""), 256).alias("proof_sha256")
+    return manifest.verify(docs).select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def manifest_check(spark: SparkSession, folder: str, *, output_dir: str | None = None) -> DataFrame:
+    """Verify every document against the Merkle manifest below ``output_dir``, which the first call records."""
+    docs, target = read(spark, folder), output_folder(spark, output_dir, "manifest")
+    if not VersionedFolder(spark, target).exists():
+        Manifest.build(docs).save(target)
+    return verification_report(Manifest.load(spark, target), docs)

@@ -16,7 +16,17 @@ def lose_executor(spark) -> None:
 
 
 @pytest.mark.parametrize(
-    "report", [jobs.exact_dedup, jobs.near_dedup, jobs.suffix_dedup, jobs.benchmark_contamination, jobs.source_mix]
+    "report",
+    [
+        jobs.exact_dedup,
+        jobs.near_dedup,
+        jobs.suffix_dedup,
+        jobs.benchmark_contamination,
+        jobs.source_mix,
+        jobs.benchmark_search,
+        jobs.balanced_shards,
+        jobs.manifest_check,
+    ],
 )
 def test_a_report_is_recomputed_alike_after_its_executor_is_lost(spark, small, report):
     rows = report(spark, small)
