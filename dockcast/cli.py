@@ -27,6 +27,15 @@ _OPTIONS = {
     "connection": {"required": True, "type": _json_file, "help": "JSON file of Spark's JDBC options, such as url"},
     "table_names": {"type": json.loads, "help": "JSON object of the database's names for the input tables"},
     "slices": {"type": int, "default": argparse.SUPPRESS, "help": "connections that read each table (default: 4)"},
+    "freeze": {"action": "store_true", "help": "have the database copy each input aside before it is fetched"},
+    "query": {"required": True, "help": "the SELECT statement to fetch"},
+    "slice_by": {"required": True, "nargs": "+", "help": "columns to cut slices by; later ones divide ties"},
+    "scratch_schema": {"help": "schema in which the database may keep a copy meanwhile (default: the user's)"},
+    "table": {"default": argparse.SUPPRESS, "help": "the database's table of items (default: shipment_items)"},
+    "outbox_dir": {"help": "folder that planners take reports from (default: OUTPUT_DIR/outbox)"},
+    "tolerance": {"type": float, "default": argparse.SUPPRESS, "help": "allowed share off the plan (default: 0.05)"},
+    "archive_dir": {"help": "folder for the days that leave the live history (default: OUTPUT_DIR/archived_history)"},
+    "file_bytes": {"type": int, "default": argparse.SUPPRESS, "help": "size to merge files to (default: 128 MiB)"},
     "inbox": {"required": True, "help": "folder that the stream's Parquet files arrive in"},
     "output_dir": {"required": True, "help": "folder for the tables and files that the job keeps"},
     "handover_dir": {"help": "folder that the routing system reads (default: OUTPUT_DIR/handover)"},

@@ -7,7 +7,7 @@ all tasks. Windows run only after that, over at most one row per calendar day of
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.columns import first_that_applies
@@ -38,6 +38,11 @@ def with_status(shipment_items: DataFrame) -> DataFrame:
     return checked.withColumn("warehouse_id", F.when(F.col("status") == OK, warehouse).otherwise(F.col("warehouse_id")))
 
 
+def accepted(shipment_items: DataFrame) -> DataFrame:
+    """The rows whose status is ``ok``."""
+    return with_status(shipment_items).where(F.col("status") == OK).drop("status")
+
+
 def located(items: DataFrame) -> DataFrame:
     """The items that belong to a warehouse-day."""
     return items.where(F.col("warehouse_id").isNotNull() & F.col("ship_day").isNotNull())
@@ -62,6 +67,17 @@ def daily_packages(items: DataFrame) -> DataFrame:
     return located(items).groupBy(*WAREHOUSE_DAY).agg(*counts)
 
 
+def stored_totals(shipment_items: DataFrame, by: Sequence[str], *further: Column) -> DataFrame:
+    """Item rows and distinct packages per stored warehouse code and ship day, to hold a copy against its source."""
+    counts = [F.count("*").alias("item_rows"), F.count_distinct("package_key").alias("packages")]
+    return with_keys(shipment_items).groupBy(*by, "warehouse_id", "ship_day").agg(*counts, *further)
+
+
+def sync_totals(copied_items: DataFrame) -> DataFrame:
+    """The ``stored_totals`` of each sync, with the time of the last load."""
+    return stored_totals(copied_items, ["sync_no"], F.max("loaded_at").alias("last_loaded_at"))
+
+
 def with_weekly_context(daily: DataFrame) -> DataFrame:
     """Add the packages of exactly a week earlier and the total of the last seven calendar days."""
     calendar = Window.partitionBy("warehouse").orderBy(F.unix_date("ship_day"))

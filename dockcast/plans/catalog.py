@@ -10,6 +10,7 @@ from dockcast.plans import (
     audits,
     carriers,
     daily,
+    extracts,
     forecasts,
     learning,
     loads,
@@ -34,7 +35,7 @@ def _public_functions(*modules: ModuleType) -> dict[str, Job]:
 
 
 _BATCH_JOBS = _public_functions(
-    daily, runs, network, mixes, shipments, forecasts, carriers, loads, audits, learning, steps
+    daily, runs, network, mixes, shipments, forecasts, carriers, loads, extracts, audits, learning, steps
 )
 
 DATABASE_JOBS = {name: job for name, job in _BATCH_JOBS.items() if "connection" in inspect.signature(job).parameters}

@@ -2,9 +2,10 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +49,18 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Fill the files with made-up garbage for the length of a ``with`` block, so that any read of them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"?" * len(content))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def _comparable(row: tuple) -> tuple:
     return tuple("NaN" if value != value else tuple(value) if isinstance(value, list) else value for value in row)
 
