@@ -7,7 +7,8 @@ class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -19,11 +20,20 @@ class Files:
         found = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(status.getPath().getName() for status in found)
 
+    def stamp(self, uri: str) -> tuple[int, int]:
+        """The length and modification time of a file, named as ``DataFrame.inputFiles`` names it."""
+        status = self._system.getFileStatus(self._path(self._jvm.java.net.URI(uri)))
+        return status.getLen(), status.getModificationTime()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""
         if not self._system.mkdirs(self._path(folder)):
             raise OSError(f"could not create {folder}")
 
+    def discard(self, own_folder: str) -> None:
+        """Remove a folder that this application made."""
+        self._system.delete(self._path(own_folder), True)
+
     def discard_at_exit(self, scratch: str) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path(scratch))

@@ -1,10 +1,12 @@
 """Joining a large table to a lookup when one key may hold a large part of the rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.operators.bloom import might_match
 from dockcast.session import materialize
 
 BROADCAST_LIMIT = "spark.dockcast.broadcastLimitBytes"
@@ -23,6 +25,17 @@ _ROW_OVERHEAD_BYTES = 64
 _SALTED_KEYS = 256
 
 
+class Size(NamedTuple):
+    """A table's rows, and the bytes that it would take up in memory."""
+
+    rows: int
+    memory: int
+
+    def widened(self, bytes_per_row: int) -> "Size":
+        """The most that the table can take up once so many bytes are added to each row."""
+        return Size(self.rows, self.memory + self.rows * bytes_per_row)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
@@ -45,14 +58,18 @@ def distinct_lookup(lookup: DataFrame) -> DataFrame:
     return (lookup.coalesce(1) if _is_cheap(lookup) else lookup).distinct()
 
 
-def _measured(lookup: DataFrame) -> tuple[DataFrame, int]:
-    """The lookup, stored if it is costly to compute, and the bytes that it would take up in memory."""
-    if _is_cheap(lookup):
-        weighed = lookup.coalesce(1)
-    else:
-        weighed = lookup = materialize(lookup)
-    as_text = F.struct(*lookup.columns).cast("string")
-    return lookup, weighed.agg(F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+def measure(table: DataFrame) -> Size:
+    """Count a table's rows and bytes, in one job."""
+    as_text = F.struct(*table.columns).cast("string")
+    weighed = table.coalesce(1) if _is_cheap(table) else table
+    rows, memory = weighed.agg(F.count("*"), F.sum(F.octet_length(as_text) + _ROW_OVERHEAD_BYTES)).first()
+    return Size(rows, memory or 0)
+
+
+def _measured(lookup: DataFrame) -> tuple[DataFrame, Size]:
+    """The lookup, stored if it is costly to compute, and its size."""
+    lookup = lookup if _is_cheap(lookup) else materialize(lookup)
+    return lookup, measure(lookup)
 
 
 def key_weights(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -121,13 +138,15 @@ def lookup_join(
     *,
     spread_by: Sequence[str] = (),
     fans_out: bool = False,
+    at_most: Size | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a whole key of ``rows`` to one task.
 
-    The lookup is always measured. Within the size limit it is broadcast, and ``rows`` stay where they
-    are. A larger one is copied into a fixed number of buckets per key, if that costs no more than shuffling
-    ``rows``. Only for a lookup too large even for that are the keys of ``rows`` read a second time, to
-    find the heavy ones.
+    The lookup is measured, unless an earlier measurement proves it to be ``at_most`` a size within the limit.
+    Within the limit it is broadcast, and ``rows`` stay where they are. A larger one is copied into a fixed
+    number of buckets per key, if that costs no more than shuffling ``rows``. Only for a lookup too large even
+    for that are the keys of ``rows`` read a second time, to find the heavy ones. A semi join that must
+    shuffle first sheds most unmatched rows by a Bloom filter.
 
     A row picks its bucket by the columns ``spread_by`` (default: all). They should vary within a hot key,
     and must come out the same when a task is run again, which rules out summed floats and collected lists.
@@ -137,7 +156,8 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot keep unmatched lookup rows, got {how!r}")
-    lookup, size = _measured(lookup)
+    is_known = at_most is not None and at_most.memory <= _broadcast_limit(rows)
+    lookup, (count, size) = (lookup, at_most) if is_known else _measured(lookup)
     partitions = _shuffle_partitions(rows)
     if size <= _broadcast_limit(rows):
         if fans_out:
@@ -145,6 +165,8 @@ def lookup_join(
             tasks = min(max(cores, _estimated_bytes(rows) // _FAN_OUT_BYTES_PER_TASK), partitions)
             rows = rows.repartition(tasks, *(spread_by or rows.columns))
         return rows.join(F.broadcast(lookup), list(on), how)
+    if how == "left_semi" and not rows.isStreaming:
+        rows = rows.where(might_match(rows, lookup.select(*on), count))
     tasks = partitions if rows.isStreaming else max(_estimated_bytes(rows) // _COPIED_BYTES_PER_TASK, _FEWEST_COPIES)
     copies = min(min(tasks, partitions) * _COPIED_BYTES_PER_TASK // max(size, 1), partitions)
     if rows.isStreaming or copies >= min(_FEWEST_COPIES, partitions):

@@ -1,4 +1,7 @@
-"""Attaching the ship-option and ship-method dimensions to shipped items."""
+"""Attaching the ship-option and ship-method dimensions to shipped items.
+
+A ``size`` is what the dimension is already known not to exceed. Without one, it is measured first.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,22 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockcast.functions.keys import group_label
-from dockcast.operators.joins import distinct_lookup, lookup_join
+from dockcast.operators.joins import Size, distinct_lookup, lookup_join
 
 OPTION_KEY = ["ship_option", "region_id", "entity_id"]
 METHOD_KEY = ["ship_method", "region_id", "entity_id"]
 PACKAGE_IDS = ["shipment_id", "package_id"]
 
 
-def attach_options(items: DataFrame, options: DataFrame, how: str = "left") -> DataFrame:
+def attach_options(items: DataFrame, options: DataFrame, how: str = "left", size: Size | None = None) -> DataFrame:
     """Pair each item with every row that ``options`` holds for its option, region and entity."""
-    return lookup_join(items, options, OPTION_KEY, how, spread_by=PACKAGE_IDS)
+    return lookup_join(items, options, OPTION_KEY, how, spread_by=PACKAGE_IDS, at_most=size)
 
 
-def attach_methods(items: DataFrame, methods: DataFrame) -> DataFrame:
+def attach_methods(items: DataFrame, methods: DataFrame, size: Size | None = None) -> DataFrame:
     """Pair each item with every row for its method, region and entity; ``matched`` is false without one."""
     marked = methods.withColumn("matched", F.lit(True))
-    paired = lookup_join(items, marked, METHOD_KEY, "left", spread_by=PACKAGE_IDS)
+    at_most = size and size.widened(len(", true"))
+    paired = lookup_join(items, marked, METHOD_KEY, "left", spread_by=PACKAGE_IDS, at_most=at_most)
     return paired.withColumn("matched", F.col("matched").isNotNull())
 
 
@@ -46,9 +50,9 @@ def option_scheme(
     return distinct_lookup(of_group_types(option_groups, group_types).select(*OPTION_KEY, group.alias("option_group")))
 
 
-def with_option_group(items: DataFrame, scheme: DataFrame) -> DataFrame:
+def with_option_group(items: DataFrame, scheme: DataFrame, size: Size | None = None) -> DataFrame:
     """Each item once per ``option_group`` that the scheme puts it in; items in no group drop out."""
-    return attach_options(items, scheme, "inner")
+    return attach_options(items, scheme, "inner", size)
 
 
 def with_carrier(items: DataFrame, method_groups: DataFrame) -> DataFrame:

@@ -14,6 +14,14 @@ from dockcast.operators.lookups import PACKAGE_IDS
 from dockcast.operators.mix import ENTITY_DAY, count_packages, packed_mixes
 from dockcast.operators.network_demand import split_by_mix
 from dockcast.operators.runs import per_demand_day, with_mix_scope
+from dockcast.session import materialize
+
+
+def sampled_items(runs: DataFrame, items: DataFrame) -> DataFrame:
+    """Each item that at least one of the runs samples, once."""
+    scopes = materialize(with_mix_scope(per_demand_day(runs)).select(*ENTITY_DAY).distinct())
+    first_day, last_day = scopes.agg(F.min("ship_day"), F.max("ship_day")).first()
+    return keep_keys(items.where(F.col("ship_day").between(first_day, last_day)), scopes, spread_by=PACKAGE_IDS)
 
 
 def _with_sampled_mix(run_days: DataFrame, grouped: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators import carriers, forecast, lookups, mix, runs, shipments
+from dockcast.operators.joins import Size
 from dockcast.settings import RunSettings
+from dockcast.sources.statistics import stored_size
 from dockcast.sources.tables import Source, read_table
 
 
@@ -26,6 +28,10 @@ class Inputs:
             self._tables[name] = read_table(self._spark, self._source, name)
         return self._tables[name]
 
+    def size_of(self, dimension: str) -> Size | None:
+        """The recorded size of a table in a source folder. Nothing is known of a caller's own DataFrames."""
+        return None if isinstance(self._source, Mapping) else stored_size(self.table(dimension))
+
     def package_forecast(self) -> DataFrame:
         """The forecast rows of the metric that counts packages."""
         return self.table("forecast").where(F.col("metric_name") == self._run.metric)
@@ -50,7 +56,9 @@ class Inputs:
         """The items with their ``option_group``: its label, or without ``recode`` its stored name."""
         labels = self._run.labels if recode else None
         scheme = lookups.option_scheme(self.table("option_groups"), group_types=self._run.group_types, labels=labels)
-        return lookups.with_option_group(self.items(), scheme)
+        # The scheme is some of the dimension's rows and columns, and a label.
+        size, longest_label = self.size_of("option_groups"), max(len(str(group).encode()) for group in self._run.groups)
+        return lookups.with_option_group(self.items(), scheme, size and size.widened(longest_label))
 
     def at_mix_warehouse(self, items: DataFrame, days: Sequence[date]) -> DataFrame:
         """Those of ``items`` that the run's warehouse and entity shipped on the given days."""

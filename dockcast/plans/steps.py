@@ -72,14 +72,16 @@ def package_key(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_
 def method_lookup(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Every item with each ship-method row that it matches; items with an unknown method stay."""
     inputs = Inputs(spark, source, run)
-    paired = lookups.attach_methods(inputs.table("shipment_items"), inputs.table("method_groups"))
+    methods, size = inputs.table("method_groups"), inputs.size_of("method_groups")
+    paired = lookups.attach_methods(inputs.table("shipment_items"), methods, size)
     return paired.select(*lookups.PACKAGE_IDS, *lookups.METHOD_KEY, "matched", "carrier")
 
 
 def option_lookup(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Every item with each ship-option row that it matches, of any scheme; unknown options stay."""
     inputs = Inputs(spark, source, run)
-    paired = lookups.attach_options(inputs.table("shipment_items"), inputs.table("option_groups"))
+    options, size = inputs.table("option_groups"), inputs.size_of("option_groups")
+    paired = lookups.attach_options(inputs.table("shipment_items"), options, size=size)
     return paired.select(*_ITEM_OPTION, "group_type", "group_name")
 
 
