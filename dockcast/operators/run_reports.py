@@ -111,7 +111,7 @@ def newest_outlook(lanes: DataFrame, standing: DataFrame | None = None) -> DataF
 
     Days for which the ``standing`` outlook already holds a newer run give no rows.
     """
-    claims = lanes if standing is None else lanes.unionByName(standing)
+    claims = lanes if standing is None else lanes.unionByName(standing, allowMissingColumns=True)
     winners = claims.groupBy(*ORG_DAY).agg(F.max(F.struct(*RUN_ORDER))["run_id"].alias("run_id"))
     won = lookup_join(lanes, winners, [*ORG_DAY, "run_id"], "left_semi", spread_by=["carrier", "sort_code"])
     return won.select(*lanes.columns)

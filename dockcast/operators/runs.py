@@ -26,6 +26,13 @@ def latest_runs(plan_runs: DataFrame) -> DataFrame:
     return latest.select("run_title", "settings.*", "attempts")
 
 
+def returned_attempts(routing_results: DataFrame, *, baseline: str, scenario: str) -> DataFrame:
+    """Each ``run_id`` that came back from routing, and whether it ``is_complete`` with both scenarios."""
+    returned = F.col("scenario_id").eqNullSafe
+    is_complete = F.bool_or(returned(baseline)) & F.bool_or(returned(scenario))
+    return routing_results.groupBy("run_id").agg(is_complete.alias("is_complete"))
+
+
 def refused_runs(runs: DataFrame) -> DataFrame:
     """The runs that cannot be planned because their horizon is negative."""
     return runs.where(F.col("horizon_days") < 0)

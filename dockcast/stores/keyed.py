@@ -3,46 +3,68 @@
 from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockcast.operators.joins import lookup_join
+from dockcast.controls import write_with_totals
+from dockcast.operators.joins import keep_keys, lookup_join
+from dockcast.session import materialize
 from dockcast.sources.schemas import OK, conform
 from dockcast.stores.versions import VersionedFolder, version_folder
 
 Notes = Mapping[str, Any]
 
 _MOST_VERSIONS = 50
+# An index is reviewed at every change up to this many entries, and beyond that once a sixteenth of it is new.
+_SMALL_INDEX = 1_000_000
+_REVIEWS_PER_INDEX = 16
+
+
+class VersionSize(NamedTuple):
+    """A version's index entries, its stored rows, and how many of those were live at the last review."""
+
+    version: int
+    entries: int
+    stored: int
+    live: int
 
 
 class TableState(NamedTuple):
-    """``versions`` are those that a read needs; all lower-numbered ones may be expired."""
+    """What a manifest records. ``unreviewed`` counts the index entries written since the last review."""
 
     schema: StructType
     notes: Notes
-    versions: list[int]
+    sizes: Sequence[VersionSize] = ()
+    unreviewed: int = 0
 
+    @property
+    def versions(self) -> list[int]:
+        """The versions that a read needs; all others may be expired."""
+        return [size.version for size in self.sizes]
 
-def _manifest(schema: StructType, notes: Notes) -> dict[str, Any]:
-    """``slack`` is how many rows may still be written before the table is reviewed."""
-    return {"schema": schema.jsonValue(), "notes": notes, "builds_on": [], "slack": 0}
+    def as_manifest(self) -> dict[str, Any]:
+        """The state in a form that JSON can hold."""
+        return self._asdict() | {"schema": self.schema.jsonValue(), "sizes": [size._asdict() for size in self.sizes]}
 
 
 class KeyedTable:
     """A table whose rows are replaced a key at a time: a run, a ship day, a warehouse-day.
 
-    A change writes only the new rows and the list of keys that they replace, as one version of a
+    A change writes only the new rows and an index of the keys that they replace, as one version of a
     ``VersionedFolder``. It takes effect whole or not at all, and repeating it changes nothing.
     Unlike a partition overwrite, it can leave a key without rows and needs no folder per key.
     One job at a time may write a table.
 
-    Replaced rows stay on disk, so the table reviews itself whenever changes could have doubled the
-    rows that a read scans. It then stops reading versions that are wholly replaced, or compacts itself.
+    The index holds each key's number of rows, so the table knows how much of every version is still live
+    without opening a data file. It stops reading versions that are wholly replaced. Old rows are read
+    again only to compact: when a third of them are dead, or to fold the newest of too many versions.
     """
 
     # Columns with so few values that they get their own folders without a shuffle.
     _areas: Sequence[str] = ()
+    # Columns that are the same in all rows of a key, and that the index repeats.
+    _indexed: Sequence[str] = ()
 
     def __init__(
         self,
@@ -57,7 +79,7 @@ class KeyedTable:
         self._partition_by = list(partition_by)
         self._sort_by = list(sort_by)
         self._rows = VersionedFolder(spark, f"{root}/rows")
-        self._keys_root = f"{root}/replaced_keys"
+        self._index_root = f"{root}/index"
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -65,75 +87,74 @@ class KeyedTable:
 
     def state(self) -> TableState:
         """The table's schema, notes and live versions, as of the latest write."""
-        version = self._rows.latest()
-        manifest = self._rows.manifest(version)
-        return TableState(StructType.fromJson(manifest["schema"]), manifest["notes"], [*manifest["builds_on"], version])
+        manifest = self._rows.manifest(self._rows.latest())
+        sizes = [VersionSize(**size) for size in manifest["sizes"]]
+        return TableState(StructType.fromJson(manifest["schema"]), manifest["notes"], sizes, manifest["unreviewed"])
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, and empty, before its first rows arrive."""
-        with self._rows.publish(_manifest(schema, {})):
+        with self._rows.publish(TableState(schema, {}).as_manifest()):
             pass
 
     def write(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make ``rows`` the whole table."""
-        with self._rows.publish(_manifest(rows.schema, notes or {})) as version:
-            self._write_rows(rows, version)
+        self._publish(TableState(rows.schema, notes or {}), rows)
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, notes: Notes | None = None) -> None:
         """Put ``rows`` in place of all stored rows with the same keys; the first change creates the table.
 
-        ``keys`` lists all replaced keys when some of them have no row any more.
+        ``keys`` lists further replaced keys, which may have no row any more.
         """
         if not self.exists():
             self.write(rows, notes)
             return
-        schema, earlier_notes, versions = self.state()
-        slack = self._rows.manifest(versions[-1]).get("slack", 0)
-        manifest = _manifest(schema, notes or earlier_notes)
-        with self._rows.publish(manifest) as version:
-            self._write_rows(conform(rows, schema, self._rows.root), version)
-            written = self._scan(self._rows.root, schema, [version])
-            replaced = conform(written if keys is None else keys, self._key_schema(schema), self._keys_root)
-            replaced.distinct().write.parquet(version_folder(self._keys_root, version))
-            versions, slack, is_wasteful = [*versions, version], slack - written.count(), False
-            # Keys that are left without rows may take any number of rows away.
-            if slack <= 0 or keys is not None:
-                versions, scanned, live = self._review(schema, versions)
-                slack, is_wasteful = 2 * live - scanned, 2 * scanned > 3 * live
-            manifest.update(builds_on=versions[:-1], slack=slack)
-        if is_wasteful or len(versions) > _MOST_VERSIONS:
+        before = self.state()
+        rows = conform(rows, before.schema, self._rows.root)
+        state = self._publish(before._replace(notes=notes or before.notes), rows, keys)
+        if 2 * sum(size.stored for size in state.sizes) > 3 * sum(size.live for size in state.sizes):
             self.compact()
+        elif len(state.sizes) > _MOST_VERSIONS:
+            self._fold_newest(state)
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the frame that is returned."""
-        schema, _, versions = self.state()
-        return self._stored(schema, versions).where("_is_live").select(*schema.names)
+        return self._live_rows(self.state())
+
+    def index(self) -> DataFrame:
+        """One row per key that has rows: the indexed columns, its ``row_count``, and the ``version`` that holds it."""
+        return self._newest_entries(self.state()).where(F.col("row_count") > 0)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys, from only the versions that hold them."""
+        schema = self.state().schema
+        wanted = self._conform_keys(keys, schema).select(self._whole_key())
+        homes = materialize(keep_keys(self.index().select(self._whole_key(), "version"), wanted))
+        versions = [row.version for row in homes.select("version").distinct().collect()]
+        rows = self._scan(self._rows.root, schema, versions)
+        return keep_keys(rows.select("*", self._whole_key()), homes).select(*schema.names)
 
     def compact(self) -> None:
         """Fold all changes into one version, so that reading is a plain scan again."""
         self.write(self.read(), self.state().notes)
 
-    def _key_schema(self, schema: StructType) -> StructType:
-        return StructType([schema[name] for name in self._key])
+    def _whole_key(self) -> Column:
+        """Within a struct, null is a value that matches itself."""
+        return F.struct(*self._key).alias("_key")
 
-    def _stored(self, schema: StructType, versions: list[int]) -> DataFrame:
-        """All rows of these versions, with whether each ``_is_live`` or a later version replaced its key."""
-        rows = self._scan(self._rows.root, schema, versions)
-        if len(versions) == 1:
-            return rows.withColumn("_is_live", F.lit(True))
-        # Within a struct, null is a value that matches itself.
-        key = F.struct(*self._key).alias("_key")
-        keys = self._scan(self._keys_root, self._key_schema(schema), versions[1:])
-        replaced = keys.groupBy(key).agg(F.max("version").alias("_replaced_in"))
-        paired = lookup_join(rows.select("*", key), replaced, ["_key"], "left")
-        return paired.withColumn("_is_live", F.coalesce(F.col("_replaced_in") <= F.col("version"), F.lit(True)))
-
-    def _review(self, schema: StructType, versions: list[int]) -> tuple[list[int], int, int]:
-        """The versions from the oldest with a live row on, how many rows they hold, and how many are live."""
-        counts = self._stored(schema, versions).groupBy("version").agg(F.count("*"), F.count_if("_is_live")).collect()
-        oldest = min((version for version, _, live in counts if live), default=versions[-1])
-        scanned = sum(rows for version, rows, _ in counts if version >= oldest)
-        return versions[versions.index(oldest) :], scanned, sum(live for _, _, live in counts)
+    def _conform_keys(self, keys: DataFrame, schema: StructType) -> DataFrame:
+        return conform(keys, StructType([schema[name] for name in self._key]), self._index_root)
+
+    def _publish(self, base: TableState, rows: DataFrame, keys: DataFrame | None = None) -> TableState:
+        """Add a version on top of those in ``base``."""
+        manifest = {}
+        with self._rows.publish(manifest) as version:
+            self._write_rows(rows, version)
+            added = self._write_index(base.schema, version, keys)
+            state = base._replace(sizes=[*base.sizes, added])
+            if base.sizes:
+                state = self._reviewed_if_due(state._replace(unreviewed=base.unreviewed + added.entries))
+            manifest.update(state.as_manifest())
+        return state
 
     def _write_rows(self, rows: DataFrame, version: int) -> None:
         folders = [*self._areas, *self._partition_by]
@@ -143,8 +164,66 @@ class KeyedTable:
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
         rows.write.partitionBy(*folders).mode("append").parquet(self._rows.path(version))
 
+    def _write_index(self, schema: StructType, version: int, keys: DataFrame | None) -> VersionSize:
+        written = self._scan(self._rows.root, schema, [version])
+        entries = written.select(*self._key, *self._indexed, F.lit(True).alias("_is_row"))
+        if keys is not None:
+            entries = entries.unionByName(self._conform_keys(keys, schema), allowMissingColumns=True)
+        indexed = (F.max(name).alias(name) for name in self._indexed)
+        totals = write_with_totals(
+            entries.groupBy(*self._key).agg(*indexed, F.count("_is_row").alias("row_count")),
+            lambda index: index.write.parquet(version_folder(self._index_root, version)),
+            entries=F.count("*"),
+            stored=F.sum("row_count"),
+        )
+        return VersionSize(version, live=totals["stored"], **totals)
+
+    def _newest_entries(self, state: TableState) -> DataFrame:
+        """Each key's last entry in the indexes of these versions, also where that left it without rows."""
+        schema = StructType([state.schema[name] for name in (*self._key, *self._indexed)]).add("row_count", "long")
+        entries = self._scan(self._index_root, schema, [size.version for size in state.sizes if size.entries])
+        newest = (F.max_by(name, "version").alias(name) for name in (*self._indexed, "row_count", "version"))
+        return entries.groupBy(*self._key).agg(*newest)
+
+    def _reviewed_if_due(self, state: TableState) -> TableState:
+        """Count each version's live rows from the index, and let go of the versions that a read does not need."""
+        entries = sum(size.entries for size in state.sizes)
+        if entries > max(_SMALL_INDEX, _REVIEWS_PER_INDEX * state.unreviewed):
+            return state
+        live = dict(self._newest_entries(state).groupBy("version").sum("row_count").collect())
+        needed: list[VersionSize] = []
+        for size in state.sizes:
+            # Even without live rows, a version's index may be what hides the dead rows of an older one.
+            if live.get(size.version) or (size.entries and any(older.live < older.stored for older in needed)):
+                needed.append(size._replace(live=live.get(size.version, 0)))
+        return state._replace(sizes=needed, unreviewed=0)
+
+    def _live_rows(self, state: TableState) -> DataFrame:
+        holding = [size for size in state.sizes if size.live]
+        rows = self._scan(self._rows.root, state.schema, [size.version for size in holding])
+        if state.unreviewed or any(size.live < size.stored for size in holding):
+            later = self._newest_entries(state._replace(sizes=state.sizes[1:]))
+            replaced = later.select(self._whole_key(), F.col("version").alias("_replaced_in"))
+            paired = lookup_join(rows.select("*", self._whole_key()), replaced, ["_key"], "left")
+            rows = paired.where(F.coalesce(F.col("_replaced_in") <= F.col("version"), F.lit(True)))
+        return rows.select(*state.schema.names)
+
+    def _fold_newest(self, state: TableState) -> None:
+        """Make one version of the newer half, and of each older one that is no larger than all those after it."""
+        kept = len(state.sizes) // 2
+        while kept and state.sizes[kept - 1].live <= sum(size.live for size in state.sizes[kept:]):
+            kept -= 1
+        if not kept:
+            self.compact()
+            return
+        older, newer = state._replace(sizes=state.sizes[:kept]), state._replace(sizes=state.sizes[kept:])
+        self._publish(older, self._live_rows(newer), self._newest_entries(newer))
+
     def _scan(self, root: str, schema: StructType, versions: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(StructType(list(schema)).add("version", "long")).option("basePath", root)
+        schema = StructType(list(schema)).add("version", "long")
+        if not versions:
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(version_folder(root, version) for version in versions))
 
 

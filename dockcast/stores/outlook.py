@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.operators.joins import lookup_join
-from dockcast.operators.run_reports import ORG_DAY, newest_outlook
+from dockcast.operators.run_reports import ORG_DAY, RUN_ORDER, newest_outlook
 from dockcast.stores.keyed import KeyedTable
 
 
 class OutlookTable(KeyedTable):
     """Each org-day remembers its run, so runs may be merged in any order and any number of times."""
 
+    _indexed = ("run_title", *RUN_ORDER)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, ORG_DAY)
 
@@ -18,13 +20,13 @@ class OutlookTable(KeyedTable):
         """Let the runs in ``lanes``, rows of ``reported_lanes``, replace the org-days that no newer run speaks for.
 
         Org-days held by an earlier attempt of one of ``runs`` are given up in the same change, so a stop
-        leaves each org-day with its old or its new rows.
+        leaves each org-day with its old or its new rows. The index says who holds what, so no stored row is read.
         """
         if not self.exists():
             self.write(newest_outlook(lanes))
             return
         latest = runs.select("run_title", F.col("run_id").alias("latest_id"))
-        standing = lookup_join(self.read(), latest, ["run_title"], "left")
+        standing = lookup_join(self.index(), latest, ["run_title"], "left")
         is_stale = (F.col("run_id") < F.col("latest_id")).eqNullSafe(True)
-        won = newest_outlook(lanes, standing.where(~is_stale).drop("latest_id"))
+        won = newest_outlook(lanes, standing.where(~is_stale))
         self.replace(won, keys=won.select(*ORG_DAY).union(standing.where(is_stale).select(*ORG_DAY)))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockcast.functions.columns import first_that_applies
 from dockcast.operators.joins import lookup_join
+from dockcast.operators.runs import returned_attempts
 from dockcast.session import materialize
 from dockcast.stores.keyed import KeyedTable
 
@@ -23,6 +24,8 @@ class RoutingResults(KeyedTable):
     leaves every title with its old or its new attempt whole.
     """
 
+    _indexed = ("run_title", "status", "is_complete")
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, ["run_id"], partition_by=["status"], sort_by=["run_title"])
 
@@ -30,35 +33,34 @@ class RoutingResults(KeyedTable):
         """Store whole attempts, in any order and any number of times.
 
         An attempt is ``unlogged`` if the log lacks it, ``incomplete`` without both scenarios,
-        ``superseded`` by a later complete attempt of its title, and otherwise ``current``. Of the stored
-        attempts, only those whose status changes are written again.
+        ``superseded`` by a later complete attempt of its title, and otherwise ``current``. Stored attempts
+        are judged from the index, and only those whose status changes are read and written again.
         """
-        rows = _keyed(results).withColumn("is_new", F.lit(True))
+        nothing = F.lit(None).cast("struct<run_title: string, status: string>")
+        arrived = returned_attempts(results, baseline=baseline, scenario=scenario)
+        deliveries = arrived.withColumns({"is_new": F.lit(True), "stored": nothing})
         if self.exists():
-            rows = rows.unionByName(_keyed(self.read()).withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-        else:
-            rows = rows.withColumns(dict.fromkeys(["run_title", "status"], F.lit(None).cast("string")))
-        returned = F.col("scenario_id").eqNullSafe
-        deliveries = rows.groupBy("run_id", "is_new", F.struct("run_title", "status").alias("stored")).agg(
-            (F.bool_or(returned(baseline)) & F.bool_or(returned(scenario))).alias("is_complete")
-        )
+            stored = self.index().select("run_id", "is_complete", F.lit(False), F.struct("run_title", "status"))
+            deliveries = deliveries.union(stored)
         attempts = deliveries.groupBy("run_id").agg(
             F.max("is_new").alias("is_new"),
             F.max_by("is_complete", "is_new").alias("is_complete"),
             F.max("stored").alias("stored"),
         )
         verdicts = materialize(_changed(attempts, plan_runs))
-        changed = lookup_join(rows.drop("run_title", "status"), verdicts.drop("run_id"), ["attempt", "is_new"])
-        self.replace(changed.select(*results.columns, "run_title", "status"), keys=verdicts)
+        if self.exists():
+            results = results.union(self.read_keys(verdicts.where(~F.col("is_new"))).select(*results.columns))
+        changed = lookup_join(_keyed(results), verdicts.drop("run_id"), ["attempt"])
+        self.replace(changed.select(*results.columns, *self._indexed))
 
     def current(self, title: str | None = None) -> DataFrame:
         """The rows that reports read: those of one title, or of all."""
-        rows = self.read().where(F.col("status") == CURRENT).drop("status")
+        rows = self.read().where(F.col("status") == CURRENT).drop("status", "is_complete")
         return rows if title is None else rows.where(F.col("run_title") == title)
 
     def set_aside(self) -> DataFrame:
         """All other rows, each with its ``status``."""
-        return self.read().where(F.col("status") != CURRENT)
+        return self.read().where(F.col("status") != CURRENT).drop("is_complete")
 
 
 def _changed(attempts: DataFrame, plan_runs: DataFrame) -> DataFrame:
@@ -72,4 +74,4 @@ def _changed(attempts: DataFrame, plan_runs: DataFrame) -> DataFrame:
     reasons = {"unlogged": unlogged, "incomplete": ~F.col("is_complete"), "superseded": F.col("run_id") < newest}
     judged = titled.withColumn("status", first_that_applies(reasons, CURRENT))
     differs = F.col("is_new") | (F.struct("run_title", "status") != F.col("stored"))
-    return _keyed(judged.where(differs).select("run_id", "is_new", "run_title", "status"))
+    return _keyed(judged.where(differs).select("run_id", "is_new", "run_title", "status", "is_complete"))

@@ -9,15 +9,20 @@ from dockcast.stores.keyed import KeyedTable
 class RunTable(KeyedTable):
     """Rows replaced by ``run_title``, divided by ``run_date`` and sorted by title.
 
-    A folder per title would mean millions of tiny files; this way a run is found from file statistics.
+    A folder per title would mean millions of tiny files; this way a run is found from the index.
     """
 
+    _indexed = ("run_date",)
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root, ["run_title"], partition_by=["run_date"])
 
     def read_run(self, title: str) -> DataFrame:
-        """One run's rows. A further filter on ``run_date`` skips all other days' files."""
-        return self.read().where(F.col("run_title") == title)
+        """One run's rows, from the files of its own version and run date alone."""
+        schema, is_run = self.state().schema, F.col("run_title") == title
+        entry = self.index().where(is_run).first()
+        rows = self._scan(self._rows.root, schema, [entry.version] if entry else [])
+        return rows.where(is_run & (F.col("run_date") == (entry and entry.run_date))).select(*schema.names)
 
 
 class PlannedAttempts(KeyedTable):
