@@ -38,7 +38,11 @@ def share_within(amount: str, scope: Sequence[str]) -> Column:
 
 def daily_mix(grouped: DataFrame, scope: Sequence[str] = ("ship_day",)) -> DataFrame:
     """``sub_total``, ``day_total`` and ``share`` for each group present in each scope."""
-    counts = count_packages(grouped, [*scope, "option_group"])
+    return with_shares(count_packages(grouped, [*scope, "option_group"]), scope)
+
+
+def with_shares(counts: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add each scope's ``day_total``, and the ``share`` that each ``sub_total`` has of it."""
     totalled = counts.withColumn("day_total", F.sum("sub_total").over(Window.partitionBy(*scope)))
     return totalled.withColumn("share", ratio("sub_total", "day_total"))
 

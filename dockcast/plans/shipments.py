@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.operators import shipments, sketches
+from dockcast.operators import bitmaps, shipments, sketches
 from dockcast.plans.inputs import Inputs
 from dockcast.session import output_folder
 from dockcast.settings import DEFAULT_RUN, RunSettings
 from dockcast.sources.tables import Source
+from dockcast.stores.bitmaps import BitmapTable
 from dockcast.stores.keyed import KeyedTable
 
 
@@ -37,3 +38,15 @@ def package_count_summaries(
     table = KeyedTable(spark, output_folder(spark, output_dir, "package_sketches"), shipments.WAREHOUSE_DAY)
     table.replace(sketches.daily_sketches(Inputs(spark, source, run).items()))
     return sketches.counts_from_sketches(table.read())
+
+
+def exact_package_counts(
+    spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN, output_dir: str | None = None
+) -> DataFrame:
+    """Keep each warehouse-day's set of packages in ``package_bitmaps``, and count them exactly by week and warehouse.
+
+    A package that spans days or warehouses counts once in each total. Later calls read only newly loaded items.
+    """
+    table = BitmapTable(spark, output_folder(spark, output_dir, "package_bitmaps"))
+    table.add(*table.arrivals(shipments.countable(Inputs(spark, source, run).items())))
+    return bitmaps.counts_from_bitmaps(table.read())

@@ -62,3 +62,10 @@ SELECT CASE WHEN warehouse IS NULL THEN if(week_start IS NULL, 'all', 'week')
 FROM (SELECT *, date_trunc('week', ship_day)::DATE AS week_start FROM ({LOCATED_ITEMS}) WHERE package_key IS NOT NULL)
 GROUP BY CUBE (warehouse, week_start) HAVING count(*) > 0
 """
+
+EXACT_PACKAGE_COUNTS = f"""
+SELECT ['warehouse_week', 'warehouse', 'week', 'all'][1 + grouping(warehouse, week_start)] AS tier,
+       warehouse, week_start, count(DISTINCT package_key) AS packages
+FROM (SELECT *, date_trunc('week', ship_day)::DATE AS week_start FROM ({LOCATED_ITEMS}))
+GROUP BY CUBE (warehouse, week_start) HAVING packages > 0
+"""

@@ -2,19 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockcast.operators.joins import keep_keys
-from dockcast.operators.lookups import PACKAGE_IDS
-from dockcast.operators.mix import mix_history
+from dockcast.operators.bitmaps import count_members
+from dockcast.operators.mix import with_shares
 from dockcast.operators.shipments import WAREHOUSE_DAY
 from dockcast.session import materialize
-from dockcast.stores.keyed import KeyedTable
-
-
-def _wall_clock(moment: datetime) -> Column:
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+from dockcast.stores import bitmaps
 
 
 def _changed_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -30,36 +25,33 @@ def _changed_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return marked.where("changed").drop("changed")
 
 
-class MixTable(KeyedTable):
-    """The rows of ``mix_history``, divided by ship day, with a record of how far they are complete."""
+class MixTable(bitmaps.DailyTable):
+    """The rows of ``mix_history``. Distinct counts cannot be added up, so the sets behind them are kept as well."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        super().__init__(spark, root, WAREHOUSE_DAY, partition_by=["ship_day"])
-
-    def complete_before(self) -> datetime:
-        """Every item with an earlier ``loaded_at`` is known to be counted."""
-        return datetime.fromisoformat(self.state().notes.get("complete_before", datetime.min.isoformat()))
+        super().__init__(spark, root)
+        self._packages = bitmaps.BitmapTable(spark, f"{root}/packages", by=["option_group"])
 
     def build(self, grouped: DataFrame, *, loaded_before: datetime) -> None:
         """Fill the table from the items that were loaded before the given moment."""
-        loaded = grouped.where(F.col("loaded_at") < _wall_clock(loaded_before))
-        self.write(mix_history(loaded), {"complete_before": loaded_before.isoformat()})
+        mix = self._recounted(grouped.where(bitmaps.loaded_before(loaded_before)), afresh=True)
+        self.write(mix, self.notes_for(loaded_before))
 
     def refresh(self, grouped: DataFrame) -> DataFrame:
         """Take in the items loaded since the last time, and return the warehouse-days that changed.
 
-        ``grouped`` is the whole history. Distinct counts cannot be added up, so the warehouse-days
-        that new items touch are counted afresh, and only those that then differ are written. The
-        new rows and the new mark are published together. Items loaded exactly at the mark are
-        looked at again next time, in case more of them were still on their way.
+        Only those items are read, so ``grouped`` need not hold older ones. A table that was written whole has
+        no sets yet, and its first refresh makes them from the whole history. The sets are published first,
+        and the changed rows then together with the new mark. Adding a key twice changes no set, so a refresh
+        that stopped in between is simply repeated.
         """
-        mark = self.complete_before()
-        arrivals = grouped.where(F.col("loaded_at") >= _wall_clock(mark))
-        touched = materialize(arrivals.groupBy(*WAREHOUSE_DAY).agg(F.max("loaded_at").alias("loaded_at")))
-        newest, first_day = touched.agg(F.max("loaded_at"), F.min("ship_day")).first()
-
-        is_recent = F.col("ship_day") >= first_day
-        recounted = keep_keys(grouped.where(is_recent), touched.select(*WAREHOUSE_DAY), spread_by=PACKAGE_IDS)
-        changes = materialize(_changed_days(mix_history(recounted), self.read().where(is_recent)))
-        self.replace(changes, keys=changes, notes={"complete_before": (newest or mark).isoformat()})
+        arrivals, notes = self.arrivals(grouped)
+        fresh = materialize(self._recounted(arrivals, afresh=self.complete_before() is None))
+        first_day = fresh.agg(F.min("ship_day")).first()[0]
+        changes = materialize(_changed_days(fresh, self.read().where(F.col("ship_day") >= first_day)))
+        self.replace(changes, notes=notes)
         return changes
+
+    def _recounted(self, grouped: DataFrame, *, afresh: bool) -> DataFrame:
+        counts = count_members(self._packages.add(grouped, afresh=afresh), [*WAREHOUSE_DAY, "option_group"])
+        return with_shares(counts, WAREHOUSE_DAY)
