@@ -6,13 +6,15 @@ Nothing here deletes anything, so a mistyped path destroys nothing and every ear
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from dockcast.files import Files
 
 MANIFEST = "_manifest.json"
+# Set to false where renaming a folder copies it, as on object stores.
+FIXED_PATHS = "spark.dockcast.fixedPaths"
 
 _PREFIX = "version="
 
@@ -78,24 +80,54 @@ class VersionedFolder:
         return next((version for version in self._started() if self._files.exists(self._manifest_path(version))), None)
 
 
+class Publication(NamedTuple):
+    """The folder that holds a set of files for other systems, and the control totals that its manifest records."""
+
+    path: str
+    totals: dict[str, int]
+
+
+def published(spark: SparkSession, folder: str) -> Publication:
+    """The whole set of files that ``replacing`` last left in a folder. While there is none, this is an error."""
+    files, folder = Files(spark, folder), folder.rstrip("/")
+    if not files.exists(f"{folder}/{MANIFEST}"):
+        versions = VersionedFolder(spark, folder)
+        folder = versions.path(versions.latest())
+    return Publication(folder, json.loads(files.read_text(f"{folder}/{MANIFEST}"))["totals"])
+
+
+def _withdraw(files: Files, folder: str, names: Sequence[str], previous: str) -> None:
+    for name in (MANIFEST, *reversed(names)):
+        if files.exists(f"{folder}/{name}"):
+            files.make_folder(previous)
+            files.move(f"{folder}/{name}", f"{previous}/{name}")
+
+
 @contextmanager
-def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[str]:
-    """Put new files at the fixed paths ``folder/name``, for readers that know nothing of versions.
+def replacing(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[Publication]:
+    """Publish new files in place of the last ones. The ``with`` block writes them into a draft and fills in its totals.
+
+    Files are whole, and belong together, only while ``_manifest.json`` lies beside them: that one small file leaves
+    first and arrives last. Replaced files are kept, and other files in the folder stay untouched.
 
-    The ``with`` block writes them into a draft folder under ``folder.archive``, beside ``folder``. If it
-    succeeds, the previous files move to that archive, where they are kept, and the drafts are renamed
-    into place. The last name leaves first and arrives last, so while it is there all the files belong
-    together. Other files in the folder stay untouched.
+    By default the draft lies under ``folder.archive`` and is renamed to the fixed paths ``folder/name``. With
+    ``FIXED_PATHS`` off, no data is renamed at all. The draft is ``folder/version=N``, its manifest alone commits
+    it, and readers take the highest version that has one.
     """
-    folder = folder.rstrip("/")
-    files, archive = Files(spark, folder), VersionedFolder(spark, f"{folder}.archive")
-    with archive.publish({"names": names}) as version:
-        draft, previous = (f"{archive.path(version)}/{part}" for part in ("draft", "previous"))
-        yield draft
-        files.make_folder(folder)
-        for name in reversed(names):
-            if files.exists(f"{folder}/{name}"):
-                files.make_folder(previous)
-                files.move(f"{folder}/{name}", f"{previous}/{name}")
-        for name in names:
-            files.move(f"{draft}/{name}", f"{folder}/{name}")
+    files, folder, totals = Files(spark, folder), folder.rstrip("/"), {}
+    is_fixed = spark.conf.get(FIXED_PATHS, "true").lower() != "false"
+    versions = VersionedFolder(spark, f"{folder}.archive" if is_fixed else folder)
+    manifest = {"names": names, "totals": totals}
+    with versions.publish(manifest) as version:
+        draft, previous = (f"{versions.path(version)}/{part}" for part in ("draft", "previous"))
+        manifest["version"] = version
+        yield Publication(draft if is_fixed else versions.path(version), totals)
+        if is_fixed:
+            files.write_text(f"{draft}/{MANIFEST}", json.dumps(manifest, indent=2))
+            _withdraw(files, folder, names, previous)
+            files.make_folder(folder)
+            for name in (*names, MANIFEST):
+                files.move(f"{draft}/{name}", f"{folder}/{name}")
+    if not is_fixed:
+        # Files that were published at the fixed paths earlier would hide every version.
+        _withdraw(files, folder, names, previous)

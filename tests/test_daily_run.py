@@ -197,7 +197,8 @@ def test_a_hand_over_needs_no_routed_volume_and_replaces_the_previous_one(spark,
     (handover / "notes.txt").write_text("keep me")
     lines = daily.demand_handover(spark, unrouted, DEFAULT_RUN, str(tmp_path), True, str(handover)).collect()
 
-    assert sorted(path.name for path in handover.glob("[!.]*")) == ["demand.txt", "notes.txt", "parameters.txt"]
+    names = ["_manifest.json", "demand.txt", "notes.txt", "parameters.txt"]
+    assert sorted(path.name for path in handover.glob("[!.]*")) == names
     assert (handover / "demand.txt").is_file() and (handover / "notes.txt").read_text() == "keep me"
     assert records_in(handover) == sorted(row.line_text for row in lines for _ in range(row.copies)) != replaced
     assert records_in(handover.with_suffix(".archive")) == replaced
@@ -214,7 +215,7 @@ def test_a_stop_between_any_two_renames_never_pairs_demand_with_other_settings(s
     def hand_over(title: str) -> None:
         delimited.hand_over(spark, f"{tmp_path}/{title}", str(handover), {"title": title})
 
-    for renames in range(4):
+    for renames in range(6):
         hand_over("old")
         assert records_in(handover) == records_in(tmp_path / "old")
         allowed = [move] * renames
