@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockcast.functions.quantities import or_zero
-from dockcast.operators import carriers, run_checks, run_demand, run_reports, runs, timetables
+from dockcast.operators import carriers, releases, run_checks, run_demand, run_reports, runs, timetables
+from dockcast.operators.joins import lookup_join
 from dockcast.plans.inputs import Inputs
 from dockcast.session import materialize, output_folder
 from dockcast.settings import DEFAULT_RUN, RunSettings
 from dockcast.sources.tables import Source
 from dockcast.stores.keyed import KeyedTable
+from dockcast.stores.outbox import Outbox
 from dockcast.stores.outlook import OutlookTable
 from dockcast.stores.routing import RoutingResults
 from dockcast.stores.runs import PlannedAttempts, RunTable
@@ -36,7 +38,8 @@ def demand_plan_all_runs(
     ``refused_runs``. A rerun replaces its own rows, even by none; runs that this log does not name stay.
 
     With ``new_only``, an attempt that an earlier such call has planned is left as it is, unless its settings
-    have changed. A daily call then reads and writes only what the day's runs need, however long the log grows.
+    have changed. A daily call then plans and writes only the day's runs. Of earlier runs it reads one
+    row each, from the log and the index, and none of their plans until the table next compacts itself.
     Corrections to the forecast or the history reach old plans on the next call without it.
     """
     inputs = Inputs(spark, source, run)
@@ -79,6 +82,12 @@ def run_report_coverage(spark: SparkSession, source: Source, run: RunSettings =
     return run_reports.report_coverage(inputs.runs(), routed, baseline=run.baseline, scenario=run.scenario)
 
 
+def run_shipment_scope(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The items that any logged run samples: all the history that is needed to plan those runs again."""
+    inputs = Inputs(spark, source, run)
+    return run_demand.sampled_items(inputs.runs(), inputs.items()).select(*inputs.table("shipment_items").columns)
+
+
 def run_sample_completeness(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Which runs sampled a day whose items were still arriving, and how far that bent their mix."""
     inputs = Inputs(spark, source, run)
@@ -143,6 +152,37 @@ def routing_results_load(
     return stored.agg(F.count("*").alias("row_count"), or_zero(F.sum("nb_packages")).alias("packages"))
 
 
+def carrier_report_release(
+    spark: SparkSession,
+    source: Source,
+    run: RunSettings = DEFAULT_RUN,
+    output_dir: str | None = None,
+    outbox_dir: str | None = None,
+    tolerance: float = 0.05,
+) -> DataFrame:
+    """Release the report of every run whose routed packages agree with its plan; returns each record as read back.
+
+    A title's newest complete attempt counts. Its report goes to the outbox with control totals, or is withdrawn
+    if routing returned more than ``tolerance`` too much or too little. Such held runs, and those still waiting
+    for routing, are listed in ``unreleased_runs`` and return one row without a record.
+    """
+    inputs = Inputs(spark, source, run)
+    log, results = materialize(inputs.table("plan_runs")), inputs.table("routing_results")
+    current = materialize(releases.current_attempts(log, results, baseline=run.baseline, scenario=run.scenario))
+    plans = run_demand.run_plans(run_demand.run_forecasts(current, inputs.package_forecast(), inputs.grouped()))
+    routed = carriers.of_scenario(results, run.scenario)
+    verdicts = materialize(releases.release_verdicts(log, current, plans, routed, tolerance=tolerance))
+    is_released = F.col("status") == releases.RELEASED
+    released, unreleased = verdicts.where(is_released), verdicts.where(~is_released)
+
+    output_dir = output_dir or output_folder(spark, None, "run")
+    outbox = Outbox(spark, outbox_dir or output_folder(spark, output_dir, "outbox"))
+    outbox.release(verdicts.dropna(subset="run_id"), releases.report_records(released, routed))
+    KeyedTable(spark, output_folder(spark, output_dir, "unreleased_runs"), ["run_title"]).replace(unreleased, verdicts)
+    rows = lookup_join(outbox.read(), released, ["run_title"]).unionByName(unreleased, allowMissingColumns=True)
+    return rows.select("run_title", "status", "planned_packages", "routed_packages", "record_text")
+
+
 def cutoff_timetable_history(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """The dated history of each carrier and sort code's cut-off times: when a pickup moved, appeared or vanished."""
     inputs = Inputs(spark, source, run)

@@ -183,3 +183,44 @@ SELECT org, carrier, sort_code, min(run_date) AS valid_from,
        cutoff_times, count(*) AS run_dates
 FROM numbered GROUP BY org, carrier, sort_code, cutoff_times, stretch
 """
+
+RUN_SHIPMENT_SCOPE = f"""
+FROM shipment_items WHERE (rtrim(warehouse_id, ' '), entity_id, ship_day) IN (
+    SELECT rtrim(warehouse_id, ' '), entity_id, sample_day
+    FROM ({LATEST_RUNS}) JOIN ({PLANNING_CALENDAR}) USING (run_id)
+)
+"""
+
+# Within the plan's statement, the log holds the current attempts alone.
+CARRIER_REPORT_RELEASE = rf"""
+WITH attempts AS (FROM plan_runs SEMI JOIN (FROM ({ROUTING_RESULTS_LOAD}) WHERE status = 'current') USING (run_id)),
+plans AS (WITH plan_runs AS (FROM attempts) FROM ({DEMAND_PLAN_ALL_RUNS}) WHERE nb_packages BETWEEN 0 AND 10 ** 12),
+routed AS (FROM routing_results WHERE scenario_id = 'scenario'),
+sums AS (
+    SELECT run_title, run_id, [coalesce(start_date, run_date) + step::INT FOR step IN range(horizon_days)] AS days,
+           (SELECT coalesce(sum(nb_packages), 0)::BIGINT FROM plans WHERE run_title = a.run_title) AS planned_packages,
+           (SELECT coalesce(sum(nb_packages), 0)::BIGINT FROM routed WHERE run_id = a.run_id) AS routed_packages
+    FROM attempts a
+), verdicts AS (
+    SELECT *, if(20 * abs(routed_packages - planned_packages) > planned_packages, 'held', 'released') AS status
+    FROM sums
+), reports AS (
+    SELECT run_title, [carrier, sort_code, cpt_time]
+           || [list_sum([cell.nb_packages FOR cell IN cells IF cell.day = day])::VARCHAR FOR day IN days] AS fields
+    FROM (
+        SELECT run_id, carrier, sort_code, {TIME_OF_CUTOFF} AS cpt_time,
+               list(struct_pack(day := cutoff_ts::DATE, nb_packages)) AS cells
+        FROM routed GROUP BY ALL
+    ) JOIN verdicts USING (run_id)
+    UNION ALL
+    SELECT run_title, ['carrier', 'sort_code', 'cpt_time'] || [strftime(day, 'date_%Y_%m_%d') FOR day IN days]
+    FROM verdicts
+)
+SELECT t.run_title, coalesce(status, 'waiting') AS status, planned_packages, routed_packages,
+       array_to_string([
+           if(regexp_matches(field, '[,"\r\n]'), '"' || replace(field, '"', '""') || '"', coalesce(field, ''))
+           FOR field IN fields
+       ], ',') AS record_text
+FROM (SELECT DISTINCT run_title FROM plan_runs) t LEFT JOIN verdicts USING (run_title)
+LEFT JOIN reports r ON r.run_title = t.run_title AND status = 'released'
+"""
