@@ -12,6 +12,7 @@ from dockcast.sources.schemas import OK
 from dockcast.sources.tables import Source
 from dockcast.stores.demand import DemandTable
 from dockcast.stores.forecast import ForecastTable
+from dockcast.stores.history import FILE_BYTES, ShipmentHistory
 from dockcast.stores.keyed import ScreenedTable
 
 
@@ -83,3 +84,24 @@ def shipment_history_load(
         F.count_distinct("warehouse_id").alias("warehouses"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+
+
+def shipment_history_retention(
+    spark: SparkSession,
+    source: Source,
+    run: RunSettings = DEFAULT_RUN,
+    output_dir: str | None = None,
+    archive_dir: str | None = None,
+    file_bytes: int = FILE_BYTES,
+) -> DataFrame:
+    """Keep ``live_history`` small: add new items, archive the days that runs no longer sample, merge small files.
+
+    Only countable items are taken. Returns the totals of both tables as read back. Running again, also after a
+    stop, changes nothing.
+    """
+    output_dir = output_dir or output_folder(spark, None, "run")
+    archive_dir = archive_dir or output_folder(spark, output_dir, "archived_history")
+    history = ShipmentHistory(spark, output_folder(spark, output_dir, "live_history"), archive_dir)
+    history.load(shipments.accepted(Inputs(spark, source, run).table("shipment_items")))
+    history.maintain(run.run_date, file_bytes=file_bytes)
+    return history.totals()
