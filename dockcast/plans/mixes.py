@@ -4,7 +4,7 @@ from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.operators import mix, mix_trends, sketches
+from dockcast.operators import mix, mix_choice, mix_trends, sketches
 from dockcast.plans.inputs import Inputs
 from dockcast.session import output_folder
 from dockcast.settings import DEFAULT_RUN, RunSettings
@@ -50,6 +50,12 @@ def mix_backtest(spark: SparkSession, source: Source, run: RunSettings = DEFAULT
     return mix_trends.lagged_mix_errors(Inputs(spark, source, run).mix_history(), run.groups)
 
 
+def mix_warehouse_choice(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
+    """The warehouse whose mix each org should plan with, by the past volume that each would have misplaced."""
+    inputs = Inputs(spark, source, run)
+    return mix_choice.candidate_errors(inputs.table("warehouse_orgs"), inputs.mix_history())
+
+
 def option_breakdown_weekly(spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN) -> DataFrame:
     """Ship options ranked within their stored group per warehouse and week, beside the previous week's count."""
     return mix.weekly_option_ranks(Inputs(spark, source, run).grouped(recode=False))

@@ -105,3 +105,27 @@ EXACT_REGION_PACKAGES = f"""
 SELECT region_id, ship_day, option_group, count(DISTINCT package_key) AS packages
 FROM ({OUTBOUND_ITEMS}) WHERE ship_day IS NOT NULL GROUP BY ALL
 """
+
+MIX_WAREHOUSE_CHOICE = f"""
+WITH members AS (SELECT DISTINCT org, rtrim(warehouse_id, ' ') AS warehouse FROM warehouse_orgs),
+mixes AS (
+    SELECT warehouse, ship_day, day_total, map(list(coalesce(option_group, '')), list(share)) AS shares
+    FROM ({OPTION_MIX_HISTORY}) WHERE day_total > 0 GROUP BY ALL
+), days AS (
+    SELECT *, day_total / (SELECT count(*) FROM members m WHERE m.warehouse = mixes.warehouse) AS weight
+    FROM mixes JOIN members USING (warehouse)
+), tests AS (FROM days WHERE (org, ship_day - 7) IN (SELECT org, ship_day FROM days)),
+pairs AS (
+    SELECT c.org, c.warehouse AS candidate, weight, s.shares IS NULL AS dropped,
+           list_sum([abs(coalesce(t.shares[name], 0) - coalesce(s.shares[name], 0))
+                     FOR name IN list_distinct(map_keys(t.shares) || map_keys(s.shares))]) / 2 AS distance
+    FROM members c LEFT JOIN tests t USING (org)
+    LEFT JOIN mixes s ON s.warehouse = c.warehouse AND s.ship_day = t.ship_day - 7
+), scored AS (
+    SELECT org, candidate, count(weight) AS test_days, count(weight) FILTER (dropped) AS dropped_days,
+           sum(weight * if(dropped, 1, distance)) / sum(weight) AS misplaced_share
+    FROM pairs GROUP BY ALL
+)
+SELECT * EXCLUDE (best), candidate IS NOT DISTINCT FROM min(candidate) FILTER (best) OVER (PARTITION BY org) AS chosen
+FROM (SELECT *, misplaced_share <= min(misplaced_share) OVER (PARTITION BY org) + 1e-9 AS best FROM scored)
+"""

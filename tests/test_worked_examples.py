@@ -257,3 +257,23 @@ def test_cutoff_timetable_history(result):
     usual = ["08:00", "09:30"]
     expected = [(jan(1), jan(5), usual, 3), (jan(5), jan(6), ["10:00"], 1), (jan(6), None, usual, 1)]
     assert_same_rows(result(plan_runs=log, routed_volume=volume), [("O1", "C1", "S1", *row) for row in expected])
+
+
+def test_the_mix_warehouse_is_the_one_that_would_have_misplaced_least(spark):
+    items = [
+        *packages(jan(1), "A", std=3, eco=1),
+        *packages(jan(1), "HUB", std=1, odd=1),
+        *packages(jan(8), "A", std=1, eco=1),
+        *packages(jan(8), "HUB", std=4),
+    ]
+    pairs = [("A", "O1"), ("A ", "O1"), ("HUB", "O1"), ("IDLE", "O1"), ("HUB", "O2"), ("IDLE", "O3")]
+    register = [dict(warehouse_id=warehouse, org=org, region="R1") for warehouse, org in pairs]
+    expected = [
+        ("O1", "A", 2, 0, 0.25, True),
+        ("O1", "HUB", 2, 0, 0.5, False),
+        ("O1", "IDLE", 2, 2, 1.0, False),
+        ("O2", "HUB", 1, 0, 0.5, True),
+        ("O3", "IDLE", 0, 0, None, False),
+    ]
+    choice = JOBS["mix_warehouse_choice"](spark, tables(spark, shipment_items=items, warehouse_orgs=register))
+    assert_same_rows(choice, expected)
