@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents by greedy string tiling.
 
-A seed is a run of ``min_match`` words. One pass cuts each document down to the words under seeds that
-the benchmark may hold. These excerpts are joined to the items on their seeds, and each pair that
-could reach the threshold is tiled. Tiles need not be in order, so reordered passages are caught.
+A seed is a run of ``min_match`` words, or the whole of a shorter item. One pass cuts each document down to
+the words under seeds that the benchmark may hold. These excerpts are joined to the items on their seeds, and
+each pair that could reach the threshold is tiled. Tiles need not be in order, so reordered passages are caught.
 """
 
 import math
@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ from dockcast.operators.joins import key_weights, salted_join
 from dockcast.session import store
 
 _WORD = re.compile(r"\w+")
+# The Unicode blocks of scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f"
+    r"\U00020000-\U0003ffff"
+)
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+# There a word is one letter with its marks, and with the Thai or Lao vowels that are written before or after it.
+_WORD_OR_LETTER = regex.compile(
+    rf"[เ-ไເ-ໄ]?(?=\w)[{_UNSPACED}][\p{{M}}ะาำະາຳ]*|(?:(?![{_UNSPACED}])[\p{{L}}\p{{N}}_])+"
+)
 # Stands in an excerpt for the words left out, so that no tile bridges them.
 _GAP = 0
 # A seed in more items than this is a stock phrase, and is kept out of the join where that loses nothing.
@@ -34,8 +45,10 @@ _TILES = "array<struct<item_start: int, doc_start: int, length: int>>"
 class Overlap:
     """A document holds an item if tiles of ``min_match`` or more words cover ``min_coverage`` of the item.
 
-    Words are runs of letters and digits, in either case. ``filter_bits`` is the size of the seed
-    filter that every task gets. It affects only speed; allow some 30 bits per benchmark word.
+    Words are runs of letters and digits, in either case; in a script without spaces, each letter is one. An
+    item of fewer than ``min_match`` words is held only where it stands whole, so leave bare answers such as
+    "yes" out of the benchmark. ``filter_bits`` is the size of the seed filter that every task gets. It affects
+    only speed; allow some 30 bits per benchmark word.
     """
 
     min_match: int = 4
@@ -50,15 +63,26 @@ class Overlap:
         """How many words of an item the tiles must cover."""
         return math.ceil(Fraction(str(self.min_coverage)) * item_words)
 
-    def words_and_seeds(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of a text's words, and of the seed that starts at each."""
-        words = hash_each(_WORD.findall(text.casefold()))
-        return words.view(np.int64), hash_windows(words, self.min_match).view(np.int64)
+    def seed_words(self, item_words: int) -> int:
+        """How many words an item's seeds, and its shortest tiles, have."""
+        return min(self.min_match, item_words)
+
+
+def _words(text: str) -> np.ndarray:
+    """The hashes of a text's words. Both patterns cut spaced text alike, and the plain one is faster."""
+    pattern = _WORD_OR_LETTER if _HAS_UNSPACED.search(text) else _WORD
+    return hash_each(pattern.findall(text.casefold())).view(np.int64)
+
+
+def _seeds(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the seed that starts at each word."""
+    return hash_windows(words.view(np.uint64), width).view(np.int64)
 
 
 def _items(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     def split(item: dict, text: str) -> Iterator[tuple]:
-        yield item, *overlap.words_and_seeds(text)
+        if len(words := _words(text)):
+            yield item, words, _seeds(words, overlap.seed_words(len(words)))
 
     texts = benchmark.select(F.col("item_id").alias("doc_id"), "text").select(doc_key(), valid_text()).distinct()
     return map_rows(texts, split, f"item {KEY_TYPE}, words array<long>, seeds array<long>")
@@ -77,16 +101,21 @@ def _seed_filter(items: DataFrame, bits: int) -> np.ndarray:
 def _excerpts(docs: DataFrame, items: DataFrame, overlap: Overlap) -> DataFrame:
     """Per document that may share a seed: those seeds, the words under them, and where the words stand."""
     bitmap = docs.sparkSession.sparkContext.broadcast(_seed_filter(items, overlap.filter_bits))
+    seed_words = F.least(F.size("words"), F.lit(overlap.min_match))
+    widths = [width for (width,) in items.select(seed_words).distinct().collect()]
 
     def cut(doc: dict, text: str) -> Iterator[tuple]:
-        words, seeds = overlap.words_and_seeds(text)
-        bits = seeds % overlap.filter_bits
-        hits = np.flatnonzero(bitmap.value[bits >> 6] >> (bits & 63) & 1)
-        if len(hits):
-            covered = np.zeros(len(words), bool)
-            covered[hits[:, None] + np.arange(overlap.min_match)] = True
+        words, shared = _words(text), []
+        covered = np.zeros(len(words), bool)
+        for width in widths:
+            seeds = _seeds(words, width)
+            bits = seeds % overlap.filter_bits
+            if len(hits := np.flatnonzero(bitmap.value[bits >> 6] >> (bits & 63) & 1)):
+                covered[hits[:, None] + np.arange(width)] = True
+                shared.append(seeds[hits])
+        if shared:
             positions = np.flatnonzero(covered | np.roll(covered, 1)).astype(np.int32)
-            yield doc, sorted_distinct(seeds[hits]), np.where(covered, words, _GAP)[positions], positions
+            yield doc, sorted_distinct(np.concatenate(shared)), np.where(covered, words, _GAP)[positions], positions
 
     schema = f"doc {KEY_TYPE}, seeds array<long>, excerpt array<long>, positions array<int>"
     return map_rows(docs.select(doc_key(), valid_text()), cut, schema).distinct()
@@ -102,7 +131,7 @@ def _probes(items: DataFrame, overlap: Overlap) -> DataFrame:
     def choose(item: dict, size: int, seeds: list[dict]) -> Iterator[tuple]:
         needed, granted, probes = overlap.words_needed(size), set(), []
         for seed in seeds:
-            words = {start + shift for start in seed["starts"] for shift in range(overlap.min_match)}
+            words = {start + shift for start in seed["starts"] for shift in range(overlap.seed_words(size))}
             if seed["weight"] > _STOCK_PHRASE_ITEMS and len(granted) + len(words - granted) < needed:
                 granted |= words
             else:
@@ -123,13 +152,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap
     """One row per document and benchmark item (``item_id``, ``text``) that it holds.
 
     Returns ``doc`` (the document's key), ``doc_id``, ``item_id``, ``coverage`` and the ``tiles``, in
-    word positions from 0. Null and empty texts, and texts shorter than a seed, match nothing on either
+    word positions from 0. Null and empty texts, and others without a word, match nothing on either
     side. Null ids are carried along. Rows that repeat both id and text count once.
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def tile(doc: dict, item_id: int | None, words: list, excerpt: list, positions: list) -> Iterator[tuple]:
-        tiles = greedy_tiles(words, excerpt, overlap.min_match)
+        tiles = greedy_tiles(words, excerpt, overlap.seed_words(len(words)))
         covered = sum(tile.length for tile in tiles)
         if covered >= overlap.words_needed(len(words)):
             placed = [(start, positions[at], length) for start, at, length in sorted(tiles)]
