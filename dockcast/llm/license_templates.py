@@ -1,32 +1,55 @@
 """The licence texts that documents are compared with, by SPDX identifier."""
 
+# The conditions that Creative Commons licences add to attribution, abbreviated and in full.
+_CONDITIONS = (
+    ("", ""),
+    ("-NC", "-NonCommercial"),
+    ("-NC-ND", "-NonCommercial-NoDerivatives"),
+    ("-NC-SA", "-NonCommercial-ShareAlike"),
+    ("-ND", "-NoDerivatives"),
+    ("-SA", "-ShareAlike"),
+)
+_EDITIONS = (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+# The GNU licences: abbreviation, name, version, and the date in the title of the full text.
+_GNU = (
+    ("AGPL", "GNU Affero General Public License", "3.0", "19 November 2007"),
+    ("GFDL", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL", "GNU Free Documentation License", "1.3", "3 November 2008"),
+    ("GPL", "GNU General Public License", "1.0", "February 1989"),
+    ("GPL", "GNU General Public License", "2.0", "June 1991"),
+    ("GPL", "GNU General Public License", "3.0", "29 June 2007"),
+    ("LGPL", "GNU Library General Public License", "2.0", "June 1991"),
+    ("LGPL", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL", "GNU Lesser General Public License", "3.0", "29 June 2007"),
+)
 # Each licence's name as one-line notices usually spell it.
 _NAMES = (
-    ("AGPL-3.0", "the GNU Affero General Public License, version 3"),
     ("Apache-2.0", "the Apache License, Version 2.0"),
     ("Apache-2.0", "the Apache 2.0 License"),
     ("BSD-2-Clause", "the BSD 2-Clause License"),
     ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("CC-BY-4.0", "CC BY 4.0"),
-    ("CC-BY-4.0", "a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-NC-ND-4.0", "CC BY-NC-ND 4.0"),
-    ("CC-BY-NC-SA-4.0", "CC BY-NC-SA 4.0"),
-    ("CC-BY-ND-4.0", "CC BY-ND 4.0"),
-    ("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    ("CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal"),
-    ("GPL-2.0", "the GNU General Public License, version 2"),
-    ("GPL-3.0", "the GNU General Public License, version 3"),
-    ("ISC", "the ISC License"),
-    ("LGPL-2.1", "the GNU Lesser General Public License, version 2.1"),
-    ("LGPL-3.0", "the GNU Lesser General Public License, version 3"),
-    ("MIT", "the MIT License"),
+    ("CC0-1.0", "CC0"),
+    ("ISC", "ISC"),
+    ("MIT", "MIT"),
+    ("MPL-1.1", "the Mozilla Public License, version 1.1"),
     ("MPL-2.0", "the Mozilla Public License, version 2.0"),
+    ("MPL-2.0", "MPL 2.0"),
+    *((f"{short}-{number}", f"{name} {number}") for short, full, number, _ in _GNU for name in (short, full)),
+    *(
+        (f"CC-BY{short}-{number}", name)
+        for short, full in _CONDITIONS
+        for number, edition in _EDITIONS
+        for name in (f"CC BY{short} {number}", f"a Creative Commons Attribution{full} {number} {edition} License")
+    ),
+)
+# Long licences are known by the titles of their full texts.
+_TITLES = (
+    ("Apache-2.0", "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/"),
+    ("CC0-1.0", "Creative Commons Legal Code\n\nCC0 1.0 Universal"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *((f"{short}-{number}", f"{name}\nVersion {number}, {day}") for short, name, number, day in _GNU),
 )
-# How such notices begin.
-_OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
 # The published texts and standard headers, without their copyright lines.
 _APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -105,6 +128,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", _MIT),
     ("MPL-2.0", _MPL_HEADER),
-    *((identifier, f"{opening} {name}.") for identifier, name in _NAMES for opening in _OPENINGS),
-    *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in dict(_NAMES)),
+    *_TITLES,
+    *((identifier, f"Licensed under {name}.") for identifier, name in _NAMES),
 )

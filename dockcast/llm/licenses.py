@@ -1,10 +1,14 @@
 """Licence detection by the Dice coefficient over word bigrams, in Spark's own functions and without a shuffle.
 
 A licence is rarely a whole document, so each sentence, line and short run of paragraphs is compared as
-well as the whole text. Two exact bounds spare nearly all comparisons: a passage must hold one of a few
-cue words, and its number of bigrams must be near the template's.
+well as the whole text, and so are the words that follow the opening of a notice. Two exact bounds spare nearly
+all comparisons: a passage must hold one of a few cue words, and its number of bigrams must be near the template's.
+
+Related licences differ in a word or two, too little for the coefficient to tell. So those words, the
+*markers*, must be the same in passage and template.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -12,16 +16,33 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockcast.functions.columns import array_literal
 from dockcast.llm.corpus import doc_id, valid_text
 from dockcast.llm.expressions import let
 from dockcast.llm.license_templates import TEMPLATES
 
-_WORD = r"[\p{L}\p{N}]+"
-# What is rewritten in lower-cased text: spelling variants, and copyright statements up to their sentence's end.
+_WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
+_GRANTED_UNDER = r"(?:licensed|released|distributed|published|available)\s+under\b"
+# What is rewritten in lower-cased text: spelling variants, copyright statements up to their sentence's end,
+# notices that are denied, the ways to open a notice, and the ways to write a version.
 _REWRITES = (
     ("licenc", "licens"),
     ("https:", "http:"),
-    (r"copyright +(?:\(c\) *|© *)?[0-9]{4}[^.\n]*", " "),
+    (r"\bnon[- ]commercial", "noncommercial"),
+    (r"\bno[- ]?deriv(?:ative)?s", "noderivatives"),
+    (r"\bshare[- ]alike", "sharealike"),
+    (r"copyright +(?:\(c\) *|© *)?[0-9]{4}[^.\n]*?(?=all rights|[.\n]|\Z)", " "),
+    (rf"(?:\bnot|\bnever|\bno longer|n['’]t)\s+(?:be\s+|been\s+)?{_GRANTED_UNDER}", "not under"),
+    (rf"\b(?:{_GRANTED_UNDER}|license(?:-identifier)? *:)(?:\s+(?:the|terms|of|an?)\b){{0,4}}", "licensed under "),
+    (r"\b(?:gnu )?([al]?gpl|gfdl|mpl|apache|license)[-, ]*(?:v\.? ?)?(?=[0-9]\b)", "$1 version "),
+    (r"(?<=\bversion [0-9])\.0\b", ""),
+)
+# A notice can stand in the middle of a sentence, so it is looked for in the words from any of these on.
+_NOTICE_OPENINGS = ("licensed under", "all rights")
+_NOTICE_WORDS = 12
+_MARKER = (
+    r"(?<!\S)(?:(?<=version )[0-9]\S*|[0-9]\.[0-9]|[0-9](?= clause)|not under|nc|nd|sa|noncommercial|noderivatives"
+    r"|sharealike|lesser|affero|(?<=gnu )library|endorse|advertising)(?!\S)"
 )
 _SENTENCE_BREAK = r"[.!?]\s+|\n"
 # A line without a word, such as a bare comment marker, also parts paragraphs.
@@ -32,12 +53,12 @@ _POOR_CUES = {"a", "and", "by", "in", "is", "of", "or", "the", "this", "to", "un
 _ROUNDING = 1e-9
 
 
-def template_bigrams(template: str) -> set[str]:
-    """The distinct bigrams of a template, normalised as documents are."""
+def _template_words(template: str) -> list[str]:
+    """The words of a template, normalised as documents are."""
     text = template.lower()
     for pattern, replacement in _REWRITES:
-        text = regex.sub(pattern, replacement, text)
-    return {" ".join(pair) for pair in pairwise(regex.findall(_WORD, text))}
+        text = regex.sub(pattern, replacement.replace("$", "\\"), text)
+    return regex.findall(_WORD, text)
 
 
 def _least_overlap(size: int | Column, threshold: float) -> float | Column:
@@ -56,10 +77,6 @@ def _cue_words(templates: Sequence[set[str]], threshold: float) -> set[str]:
     return cues
 
 
-def _strings(values: set[str]) -> Column:
-    return F.split(F.lit(",".join(sorted(values))), ",")
-
-
 def _normalised(text: Column) -> Column:
     text = F.lower(text)
     for pattern, replacement in _REWRITES:
@@ -86,55 +103,57 @@ def _passages(text: Column, most_paragraphs: int) -> Column:
 
     paragraph_runs = let(F.split(text, _PARAGRAPH_BREAK), runs)
     passages = F.concat(F.array(text), paragraph_runs, F.split(text, "\n"), F.split(text, _SENTENCE_BREAK))
-    return F.array_distinct(passages)
+    return F.array_distinct(F.concat(passages, _notices(text)))
 
 
-def _best_match(bigrams: Column, templates: Column, threshold: float) -> Column:
-    """The closest template of a fitting size, as a struct that sorts best first; null if none fits."""
+def _notices(text: Column) -> Column:
+    """Every run of up to a dozen words that begins with the opening of a notice."""
 
-    def fits(template: Column) -> Column:
-        sizes = F.size(bigrams), F.size(template["bigrams"])
-        return F.least(*sizes) >= _least_overlap(F.greatest(*sizes), threshold)
+    def beginnings(longest: Column) -> Column:
+        counts = F.sequence(F.lit(3), F.lit(_NOTICE_WORDS))
+        return F.transform(counts, lambda count: F.call_function("substring_index", longest, F.lit(" "), count))
 
-    def scored(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        return F.struct((-dice).alias("order"), template["license"].alias("license"))
+    opening = rf"(?<!\S)(?=((?:{'|'.join(_NOTICE_OPENINGS)})(?: \S+){{1,{_NOTICE_WORDS - 2}}}))"
+    return F.flatten(F.transform(F.regexp_extract_all(F.array_join(_words(text), " "), F.lit(opening), 1), beginnings))
 
-    return F.array_min(F.transform(F.filter(templates, fits), scored))
 
+def _best_match(words: Column, templates: Column, threshold: float) -> Column:
+    """The closest template with the same markers and a fitting size, as a struct that sorts best first, or null."""
 
-def _findings(passages: Column, templates: Column, threshold: float) -> Column:
-    """Each licence that a passage matches, with its best score, best first.
+    def among(rivals: Column, bigrams: Column) -> Column:
+        def fits(template: Column) -> Column:
+            sizes = F.size(bigrams), F.size(template["bigrams"])
+            return F.least(*sizes) >= _least_overlap(F.greatest(*sizes), threshold)
 
-    A match yields to a better one whose passage contains it or lies within it, so a licence's own
-    paragraphs do not also report its close relatives.
-    """
+        def scored(template: Column) -> Column:
+            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+            return F.struct((-dice).alias("order"), template["license"].alias("license"))
 
-    def match(passage: Column) -> Column:
-        best = let(let(_words(passage), _bigrams), lambda bigrams: _best_match(bigrams, templates, threshold))
-        return let(
-            best,
-            lambda found: F.when(
-                -found["order"] >= threshold - _ROUNDING,
-                F.struct(found.alias("best"), F.array_join(_words(passage), " ").alias("words")),
-            ),
-        )
-
-    def unbeaten(matches: Column) -> Column:
-        def beats(rival: Column, found: Column) -> Column:
-            nested = F.contains(rival["words"], found["words"]) | F.contains(found["words"], rival["words"])
-            return (rival["best"]["order"] < found["best"]["order"]) & nested
-
-        standing = F.filter(matches, lambda found: ~F.exists(matches, lambda rival: beats(rival, found)))
-        return F.array_sort(F.transform(standing, lambda found: found["best"]))
+        return F.array_min(F.transform(F.filter(rivals, fits), scored))
+
+    markers = F.sort_array(F.array_distinct(F.regexp_extract_all(F.array_join(words, " "), F.lit(_MARKER), 0)))
+    return let(
+        F.try_element_at(templates, F.array_join(markers, " ")),
+        lambda rivals: F.when(rivals.isNotNull(), let(_bigrams(words), lambda bigrams: among(rivals, bigrams))),
+    )
+
+
+def _findings(passages: Column, templates: Column, threshold: float) -> Column:
+    """Each licence that a passage matches, with its best score, best first."""
 
     def first_of_each(ranked: Column) -> Column:
-        firsts = F.filter(ranked, lambda best, at: F.array_position(ranked["license"], best["license"]) == at + 1)
-        return F.transform(firsts, lambda best: best.withField("dice", -best["order"]).dropFields("order"))
+        def entry(name: Column) -> Column:
+            best = F.element_at(ranked, F.array_position(ranked["license"], name).cast("int"))
+            return F.struct(name.alias("license"), (-best["order"]).alias("dice"))
 
-    matches = F.filter(F.transform(passages, match), lambda found: found.isNotNull())
-    return let(let(F.array_distinct(matches), unbeaten), first_of_each)
+        return F.transform(F.array_distinct(ranked["license"]), entry)
+
+    def match(passage: Column) -> Column:
+        return let(_words(passage), lambda words: _best_match(words, templates, threshold))
+
+    matches = F.filter(F.transform(passages, match), lambda found: -found["order"] >= threshold - _ROUNDING)
+    return let(F.sort_array(matches), first_of_each)
 
 
 def scan_licenses(
@@ -144,20 +163,20 @@ def scan_licenses(
 
     ``templates`` are pairs of identifier and text. A passage counts for its closest template if their Dice
     coefficient reaches ``threshold``; ties go to the first identifier by code point. Case, punctuation and
-    copyright statements are ignored. Null and empty texts have no licences. Null and repeated ids are
-    passed through.
+    copyright statements are ignored, and so is a notice that is denied. Null and empty texts have no licences.
+    Null and repeated ids are passed through. The work is linear in a text's length and its number of notices.
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
-    sets = [template_bigrams(text) for _, text in templates]
+    sets, by_markers = [], defaultdict(list)
+    for name, text in templates:
+        words = _template_words(text)
+        sets.append(set(map(" ".join, pairwise(words))))
+        markers = " ".join(sorted(set(regex.findall(_MARKER, " ".join(words)))))
+        by_markers[markers].append({"license": name, "bigrams": sorted(sets[-1])})
     if not 0 < threshold <= 1 or not sets or not all(sets):
         raise ValueError("give a threshold above 0 and up to 1, and templates of at least two words")
-    known = F.array(
-        *(
-            F.struct(F.lit(name).alias("license"), _strings(bigrams).alias("bigrams"))
-            for (name, _), bigrams in zip(templates, sets)
-        )
-    )
-    cues = _strings(_cue_words(sets, threshold))
+    known = array_literal([by_markers], "map<string, array<struct<license: string, bigrams: array<string>>>>")[0]
+    cues = array_literal(sorted(_cue_words(sets, threshold)), "string")
     most_paragraphs = max(len(regex.split(_PARAGRAPH_BREAK, text)) for _, text in templates)
 
     def has_cue(text: Column) -> Column:

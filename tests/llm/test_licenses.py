@@ -1,12 +1,15 @@
 """Licence scans: known texts, and that the pruning bounds lose no match."""
 
 import random
+import re
+import time
+from itertools import pairwise
 
 import pytest
 
 from dockcast.llm import jobs
 from dockcast.llm.license_templates import TEMPLATES
-from dockcast.llm.licenses import scan_licenses, template_bigrams
+from dockcast.llm.licenses import scan_licenses
 from tests.llm.corpora import LONG, ODD_ROWS, numbered, prose, stored_rows
 from tests.support import assert_same_rows, physical_plan, rows_of
 
@@ -32,18 +35,72 @@ def test_notices_are_normalised_and_found_inside_lines(spark):
     assert scanned(spark, texts) == [[("MIT", 1.0)], [("LicenseRef-All-Rights-Reserved", 1.0), ("MIT", 1.0)], []]
 
 
+def test_notices_as_people_write_them(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "License: MIT": ["MIT"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "The code is available under the terms of the\n * GNU GPLv3, and always will be.": ["GPL-3.0"],
+        "Text is available under the Creative Commons Attribution-Share Alike 3.0 License;": ["CC-BY-SA-3.0"],
+        "Distributed under the Apache License 2.0": ["Apache-2.0"],
+        "Copyright 2020 Made Up, all rights reserved worldwide": ["LicenseRef-All-Rights-Reserved"],
+        commons.format("NoDerivatives"): ["CC-BY-ND-4.0"],
+        commons.format("NonCommercial-NoDerivatives"): ["CC-BY-NC-ND-4.0"],
+        "Not licensed under the MIT License.": [],
+        "It isn't released under the Mozilla Public License, version 2.0, but released under ISC.": ["ISC"],
+        "Not licensed under the GNU Affero General Public License, version 3.": [],
+        "Licensed under the GNU General Public License, version 7.": [],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT": ["CC0-1.0"],
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\nPreamble": ["LGPL-3.0"],
+        "   GNU LIBRARY GENERAL PUBLIC LICENSE\n      Version 2, June 1991\n\nPreamble": ["LGPL-2.0"],
+        "   GNU GENERAL PUBLIC LICENSE\n      Version 1, February 1989\n\nPreamble": ["GPL-1.0"],
+    }
+    assert dict(zip(notices, ([name for name, _ in found] for found in scanned(spark, list(notices))))) == notices
+
+
+def test_twenty_thousand_notices_in_one_text_take_seconds(spark):
+    lines = [f"Package p{number} is released under {('MIT', 'CC BY-NC 4.0')[number % 2]}." for number in range(20_000)]
+    started = time.monotonic()
+    assert scanned(spark, ["\n".join(lines)]) == [[("CC-BY-NC-4.0", 1.0), ("MIT", 1.0)]]
+    assert time.monotonic() - started < 90
+
+
+def plain_scan(text: str, templates: list[tuple], threshold: float) -> list[tuple]:
+    """Every passage against every template, for texts that need no respelling and whose one marker is "lesser"."""
+
+    def bigrams(passage: str) -> set[tuple]:
+        return set(pairwise(re.findall(r"\w+", passage.lower())))
+
+    paragraphs, tokens, best = text.split("\n\n"), re.findall(r"\w+", text.lower()), {}
+    passages = [text, *text.split("\n"), *re.split(r"\.\s+|\n", text)]
+    passages += [" ".join(paragraphs[at : at + count]) for at in range(len(paragraphs)) for count in (1, 2)]
+    for at in (at for at, pair in enumerate(pairwise(tokens)) if pair == ("licensed", "under")):
+        passages += [" ".join(tokens[at : at + count]) for count in range(3, 13) if at + 2 < len(tokens)]
+    for passage in passages:
+        found, marked = bigrams(passage), "lesser" in passage.lower()
+        rivals = [(name, bigrams(template)) for name, template in templates if ("lesser" in template) == marked]
+        order, name = min((-2 * len(found & known) / (len(found) + len(known)), name) for name, known in rivals)
+        if -order >= threshold:
+            best[name] = max(best.get(name, 0), -order)
+    return sorted(best.items(), key=lambda finding: (-finding[1], finding[0]))
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_pruning_agrees_with_comparing_every_template(spark, threshold):
-    chance, texts = random.Random(0), []
-    for _, template in TEMPLATES[:12] * 8 + TEMPLATES[12::2]:
-        kept = [word for word in template.replace(".", " ").split() if chance.random() > 0.05]
-        texts.append(" ".join(kept[: chance.randint(len(kept) // 3, len(kept))]))
-    sets, expected = [(name, template_bigrams(text)) for name, text in TEMPLATES], []
-    for bigrams in map(template_bigrams, texts):
-        order, name = min((-2 * len(bigrams & known) / (len(bigrams) + len(known)), name) for name, known in sets)
-        expected.append([(name, -order)] if -order >= threshold else [])
-    assert any(expected) and not all(expected)
-    assert scanned(spark, texts, threshold=threshold) == expected
+def test_pruning_agrees_with_comparing_every_passage_to_every_template(spark, threshold):
+    """The licences are made up. Two of them are the same text, and so always tie."""
+    chance, shared, texts = random.Random(0), prose(25, 1), []
+    templates = [("twin b", prose(12, 2)), ("twin a", prose(12, 2)), ("short", f"licensed under {prose(3, 3)}")]
+    templates += [("long", f"{shared}\n\n{prose(20, 4)}"), ("kin", f"{shared} {prose(6, 5)}")]
+    templates += [("less", f"lesser {shared}")]
+    for at in range(200):
+        parts = [text.split(" ") for _, text in chance.choices(templates, k=2)] + [prose(5, -at).split()]
+        kept = [[word for word in part[: chance.randint(3, 50)] if chance.random() > 0.05] or ["x"] for part in parts]
+        breaks = chance.choices([" ", ". ", "\n", "\n\n", "\n\n"], k=len(kept))
+        texts.append("".join(" ".join(part).title() + end for part, end in zip(kept, breaks)))
+    expected = [plain_scan(text, templates, threshold) for text in texts]
+    assert {name for found in expected for name, _ in found} == dict(templates).keys() - {"twin b"}
+    assert scanned(spark, texts, templates=templates, threshold=threshold) == expected
 
 
 def test_report_finds_the_notices_natively(spark, medium):
