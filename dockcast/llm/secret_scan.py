@@ -5,7 +5,8 @@ a z-score: chi-squared uniformity over the alphabet, runs of character classes,
 For a random token the scores stay near 0. For words and identifiers they grow with the square root of
 the length. "This token is ordinary text" is therefore the hypothesis to reject, long tokens can reject
 it more firmly than short ones, and a length-weighted Benjamini-Hochberg step limits false discoveries
-among each document's tokens.
+among each document's tokens. A prefix such as "key-" would hide a token's real encoding, so its long parts
+between hyphens and underscores are tested as well.
 """
 
 import string
@@ -145,12 +146,19 @@ def _chance_if_ordinary(token: Column) -> Column:
     return let(margin, lambda gap: F.when(gap > 0, F.exp(-gap * gap / 2) / 2).otherwise(1.0))
 
 
-def _discoveries(tokens: Column, rate: float) -> Column:
+def _least_chance(token: Column, min_length: int) -> Column:
+    """The smallest p-value of a token and its long parts, times their number (Bonferroni)."""
+    parts = F.filter(F.split(token, "[-_]"), lambda part: F.length(part) >= min_length)
+    readings = F.array_distinct(F.array_append(parts, token))
+    return let(readings, lambda each: F.array_min(F.transform(each, _chance_if_ordinary)) * F.size(each))
+
+
+def _discoveries(tokens: Column, rate: float, min_length: int) -> Column:
     """The tokens that the Benjamini-Hochberg step-up rule flags, each p-value weighted by its token's length."""
 
     def ranked(total_length: Column) -> Column:
         def weighed(token: Column) -> Column:
-            level = _chance_if_ordinary(token["value"]) * total_length / F.length(token["value"])
+            level = _least_chance(token["value"], min_length) * total_length / F.length(token["value"])
             return F.struct(level.alias("level"), token["start"].alias("start"), token["end"].alias("end"))
 
         return F.sort_array(F.transform(tokens, weighed))
@@ -169,6 +177,7 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, min_tok
     or API key with its value of 12 or more characters), ``access`` (a cloud access key), ``hex`` (16 or
     more hex digits) and ``random``. Spans of different kinds may overlap; they are ordered by start, then
     by kind as listed. Null and empty texts have no spans. Null and repeated ids are passed through.
+    Tokens whose weighted p-values tie are flagged together or not at all.
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < false_discovery_rate < 1 or min_token_length < 2:
@@ -192,7 +201,7 @@ def scan_secrets(docs: DataFrame, *, false_discovery_rate: float = 0.05, min_tok
             F.filter(_matches(text, _ASSIGNMENT), long_value),
             _matches(text, _ACCESS_KEY),
             _matches(text, _HEX),
-            let(tokens, lambda found: _discoveries(found, false_discovery_rate)),
+            let(tokens, lambda found: _discoveries(found, false_discovery_rate, min_token_length)),
         )
         return F.transform(F.sort_array(F.concat(*(sortable(*pair) for pair in enumerate(by_kind)))), named)
 

@@ -1,9 +1,12 @@
 """Secret scans against Python's regular expressions, and the randomness tests. All credentials are made up."""
 
 import hashlib
+import math
 import random
 import re
 import string
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -76,6 +79,57 @@ def test_random_tokens_are_flagged_and_ordinary_ones_are_not(spark):
     assert np.mean([("random", 2, 42) in found for found in spans[len(ORDINARY) :]]) > 0.97
 
 
+@pytest.mark.parametrize("prefix", ["key-", "sk_live_"])
+def test_a_prefix_does_not_hide_a_key(spark, prefix):
+    keys = [prefix + token for alphabet in ALPHABETS[:4] for token in random_tokens(alphabet, 32, 50)]
+    assert flagged_share(scanned(spark, keys)) > 0.95
+
+
+def plain_p_value(token: str) -> float:
+    token, digits, capitals, small = token.replace("-", "+").replace("_", "/"), BASE62[:10], BASE62[36:], BASE62[10:36]
+    encodings = [
+        ("", [digits, small[:6]]),
+        ("", [digits, capitals[:6]]),
+        ("[2-7][A-Z]", ["234567", capitals]),
+        ("[0-9][A-Z]", [digits, capitals]),
+        ("[0-9][a-z]", [digits, small]),
+        ("", [digits, capitals, small]),
+        ("", ["+/" + digits, capitals, small]),
+    ]
+    classes = next(sets for sign, sets in encodings if set(token) <= set("".join(sets)) and re.search(sign, token))
+    alphabet, n, counts = "".join(classes), len(token), Counter(token)
+    size, kinds = len(alphabet), [next(each for each in classes if symbol in each) for symbol in token]
+    chi_squared = sum((counts[symbol] - n / size) ** 2 / (n / size) for symbol in alphabet)
+    two, three = (sum((len(each) / size) ** power for each in classes) for power in (2, 3))
+    changes = sum(left != right for left, right in pairwise(kinds))
+    places = (np.array([*map(alphabet.index, token)]) - np.mean(range(size))) / np.std(range(size))
+    distance = math.hypot(
+        (chi_squared - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n),
+        (changes - (n - 1) * (1 - two)) / math.sqrt((n - 1) * two * (1 - two) + 2 * (n - 2) * (three - two**2)),
+        places[1:] @ places[:-1] / math.sqrt(n - 1),
+    )
+    return math.exp(-((math.sqrt(n) - distance) ** 2) / 2) / 2 if distance < math.sqrt(n) else 1.0
+
+
+def plain_discoveries(text: str) -> list[tuple]:
+    tokens, levels = list(re.finditer("[A-Za-z0-9+/_-]{20,}", text)), []
+    for token in tokens:
+        readings = {token[0], *(part for part in re.split("[-_]", token[0]) if len(part) >= 20)}
+        share = len(token[0]) / sum(len(other[0]) for other in tokens)
+        levels.append(min(map(plain_p_value, readings)) * len(readings) / share)
+    bar = max((level for rank, level in enumerate(sorted(levels), start=1) if level <= 0.05 * rank), default=-1)
+    return [("random", *token.span()) for token, level in zip(tokens, levels) if level <= bar]
+
+
+def test_discoveries_match_plain_python_also_among_tied_tokens(spark):
+    chance = random.Random(3)
+    keys = [token for alphabet in ALPHABETS for length in (20, 22, 30) for token in random_tokens(alphabet, length, 4)]
+    pool = [*ORDINARY * 9, *keys, *(f"key-{key}" for key in keys[::2])]
+    texts = [" ".join(chance.choices(pool, k=chance.randint(1, 12)) * (1 + at % 2)) for at in range(200)]
+    found = [[span for span in spans if span[0] == "random"] for spans in scanned(spark, texts)]
+    assert found == list(map(plain_discoveries, texts)) and 0.5 < flagged_share(found) < 1
+
+
 def test_huge_tokens_are_judged_as_a_whole(spark):
     [blob] = random_tokens(BASE62, 300_000, 1)
     assert scanned(spark, [blob, blob[:100_000] + "z" * 200_000]) == [[("random", 0, 300_000)], []]
