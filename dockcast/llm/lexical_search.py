@@ -4,9 +4,9 @@ The index is divided by document, so a word that every text holds is no hot key
 Queries are taken in batches of bounded size. For each batch:
 
 1. One pass cuts the corpus into segments and counts the batch's terms in them. Spark sums the corpus statistics.
-2. Each segment's posting lists are clustered into blocks and stored with their summaries.
-3. A first look at each segment's most promising blocks finds a score that k documents are known to reach.
-4. The search proper opens every block whose bound reaches that floor, and Spark merges the segments' results.
+2. Each segment's posting lists are clustered into blocks and stored with their summaries. A first look at its
+   most promising blocks gives a few scores, and all segments' together a floor that k documents are known to reach.
+3. The search proper opens every block whose bound reaches that floor, and Spark merges the segments' results.
 """
 
 import math
@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dockcast.llm.corpus import doc_id, text_bytes
@@ -33,6 +33,7 @@ _SEGMENT_CELLS = 1 << 24
 _SEGMENT_POSTINGS = 1 << 19
 _COUNTED = "doc_ids array<long>, lengths array<long>, holders array<int>, cells binary, counts binary"
 _INDEXED = "doc_ids array<long>, " + ", ".join(f"{name} binary" for name in ("cells", "impacts", *Blocks._fields))
+_FIRST_LOOK = "queries array<int>, scores array<long>"
 _HITS = "query int, item_id long, doc_id long, score long"
 
 
@@ -88,10 +89,18 @@ def _integers(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.int32)
 
 
-def _matrix(cells: np.ndarray, values: np.ndarray, terms: int, documents: int) -> np.ndarray:
-    matrix = np.zeros(terms * documents, np.int32)
-    matrix[cells] = values
-    return matrix.reshape(terms, documents)
+class _Workspace:
+    """The one matrix that a task fills for segment after segment. Fresh memory would cost more than the search."""
+
+    def __init__(self) -> None:
+        self._values, self._filled = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def matrix(self, cells: np.ndarray, values: np.ndarray, terms: int, documents: int) -> np.ndarray:
+        self._values[self._filled] = 0
+        if len(self._values) < terms * documents:
+            self._values = np.zeros(max(terms * documents, _SEGMENT_CELLS), np.int32)
+        self._values[cells], self._filled = values, cells
+        return self._values[: terms * documents].reshape(terms, documents)
 
 
 def _query_batches(queries: DataFrame, batch_bytes: int) -> Iterator[list[Row]]:
@@ -159,44 +168,57 @@ def _weighed(queries: list[Row], vocabulary: dict[bytes, int], counted: DataFram
     return _Batch(item_ids, rarest_first, weights, summary_terms(rarest_first, len(vocabulary)))
 
 
-def _build_index(docs: DataFrame, queries: list[Row], bm25: Bm25, blocking: Blocking) -> tuple[DataFrame, Broadcast]:
-    """The stored segments with their impacts and blocks, and the batch that they were built for."""
+def _build_index(
+    docs: DataFrame, queries: list[Row], k: int, bm25: Bm25, blocking: Blocking
+) -> tuple[DataFrame, Broadcast]:
+    """The stored segments with their blocks and the ``scores`` of a first look, and the batch they were built for."""
     terms = sorted({term for query in queries for term in query.terms.split()})
     vocabulary = {term: number for number, term in enumerate(terms)}
     counted = _counted_segments(docs, vocabulary, blocking)
     documents, total_length = counted.select(F.explode("lengths")).agg(F.count("*"), F.sum("col")).first()
     shared = docs.sparkSession.sparkContext.broadcast(_weighed(queries, vocabulary, counted, documents))
 
-    def cluster(ids: list, lengths: list[int], cells: bytes, counts: bytes) -> Iterator[tuple]:
-        batch, places = shared.value, _integers(cells)
-        dampings = np.array([bm25.damping(length, documents, total_length) for length in lengths], np.int64)
-        impacts = bm25.impacts(_integers(counts), dampings[places % len(ids)])
-        matrix = _matrix(places, impacts, len(batch.weights), len(ids))
-        blocks = Blocks.cluster(matrix, batch.weights, batch.coordinates, blocking.block_size)
-        yield ids, cells, *(array.tobytes() for array in (impacts, *blocks))
+    def cluster(segments: Iterable[tuple]) -> Iterator[tuple]:
+        batch, workspace = shared.value, _Workspace()
+        for ids, lengths, cells, counts in segments:
+            dampings = np.array([bm25.damping(length, documents, total_length) for length in lengths], np.int64)
+            impacts = bm25.impacts(_integers(counts), dampings[_integers(cells) % len(ids)])
+            matrix = workspace.matrix(_integers(cells), impacts, len(batch.weights), len(ids))
+            blocks = Blocks.cluster(matrix, batch.weights, batch.coordinates, blocking.block_size)
+            segment = Segment(matrix, batch.weights, batch.coordinates, blocks)
+            seen = [segment.search(query, k, 1, first_look=True)[1] for query in batch.queries]
+            numbers = np.repeat(np.arange(len(seen), dtype=np.int32), list(map(len, seen)))
+            yield ids, cells, *(array.tobytes() for array in (impacts, *blocks)), numbers, np.concatenate(seen)
+
+    return store(map_partitions(counted.drop("holders"), cluster, f"{_INDEXED}, {_FIRST_LOOK}")), shared
+
+
+def _hits(index: DataFrame, shared: Broadcast, k: int, floors: dict[int, int]) -> DataFrame:
+    """Per segment and query, the best ``k`` documents that reach the query's floor."""
+
+    def search_segments(segments: Iterable[tuple]) -> Iterator[tuple]:
+        batch, workspace = shared.value, _Workspace()
+        for ids, *arrays in segments:
+            cells, impacts, *blocks = map(_integers, arrays)
+            matrix = workspace.matrix(cells, impacts, len(batch.weights), len(ids))
+            segment = Segment(matrix, batch.weights, batch.coordinates, Blocks(*blocks))
+            for query, (item_id, terms) in enumerate(zip(batch.item_ids, batch.queries)):
+                for place, score in zip(*segment.search(terms, k, floors.get(query, 1))):
+                    yield query, item_id, ids[place], int(score)
 
-    return store(map_rows(counted.drop("holders"), cluster, _INDEXED)), shared
+    return map_partitions(index.drop("queries", "scores"), search_segments, _HITS)
 
 
-def _top(index: DataFrame, shared: Broadcast, k: int, floors: dict[int, int] | None) -> DataFrame:
-    """Each query's best ``k`` documents from its floor up, by ``rank``. Without ``floors``, those of a first look."""
+def _best(hits: DataFrame, k: int, *tie_breaks: Column) -> DataFrame:
+    """Spark applies the limit before the shuffle as well, so each task sends on at most ``k`` rows a query."""
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), *tie_breaks)
+    return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
 
-    def search_segment(ids: list, *arrays: bytes) -> Iterator[tuple]:
-        batch, (cells, impacts, *blocks) = shared.value, map(_integers, arrays)
-        matrix = _matrix(cells, impacts, len(batch.weights), len(ids))
-        segment = Segment(matrix, batch.weights, batch.coordinates, Blocks(*blocks))
-        for query, (item_id, terms) in enumerate(zip(batch.item_ids, batch.queries)):
-            floor = (floors or {}).get(query, 1)
-            scores = segment.search(terms, k, floor, first_look=floors is None)
-            found = np.flatnonzero(scores >= floor)
-            found = found[np.argsort(-scores[found], kind="stable")[:k]]
-            for place, score in zip(found.tolist(), scores[found].tolist()):
-                yield query, item_id, ids[place], score
 
-    # Spark applies the limit before the shuffle as well, so each task sends on at most k rows a query.
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    ranked = map_rows(index, search_segment, _HITS).withColumn("rank", F.row_number().over(best_first))
-    return ranked.where(F.col("rank") <= k)
+def _floors(index: DataFrame, k: int) -> dict[int, int]:
+    """Per query, the k-th best score of the first look, if it found so many."""
+    seen = index.select(F.inline(F.arrays_zip("queries", "scores"))).toDF("query", "score")
+    return dict(_best(seen, k).where(F.col("rank") == k).select("query", "score").collect())
 
 
 def search(
@@ -214,8 +236,7 @@ def search(
         raise ValueError(f"k must be positive, got {k}")
     results = [docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long").limit(0)]
     for batch in _query_batches(queries, blocking.batch_bytes):
-        index, shared = _build_index(docs, batch, bm25, blocking)
-        reached = _top(index, shared, k, None).where(F.col("rank") == k)
-        floors = dict(reached.select("query", "score").collect())
-        results.append(store(_top(index, shared, k, floors).select(*results[0].columns)))
+        index, shared = _build_index(docs, batch, k, bm25, blocking)
+        ranked = _best(_hits(index, shared, k, _floors(index, k)), k, F.asc_nulls_last("doc_id"))
+        results.append(store(ranked.select(*results[0].columns)))
     return reduce(DataFrame.union, results)

@@ -112,6 +112,6 @@ def test_a_block_holds_similar_documents_under_their_coordinatewise_maximum(two_
 
 def test_most_documents_are_skipped_but_none_of_the_best(two_topics):
     exact = two_topics[0][:3].sum(axis=0)
-    scores = Segment(*two_topics).search(np.array([0, 1, 2]), k=5, floor=1)
+    scores = Segment(*two_topics).scores(np.array([0, 1, 2]), k=5, floor=1)
     assert np.count_nonzero(scores) < 100
     assert all(scores[exact >= np.sort(exact)[-5]]) and all((scores == 0) | (scores == exact))
