@@ -3,10 +3,10 @@
 The index is divided by document, so a word that every text holds is no hot key and no posting is ever shuffled.
 Queries are taken in batches of bounded size. For each batch:
 
-1. One pass cuts the corpus into segments and counts the batch's terms in them. Spark sums the corpus statistics.
-2. Each segment's posting lists are clustered into blocks and stored with their summaries. A first look at its
-   most promising blocks gives a few scores, and all segments' together a floor that k documents are known to reach.
-3. The search proper opens every block whose bound reaches that floor, and Spark merges the segments' results.
+1. One pass counts the batch's terms in every text, and Spark sums the corpus statistics.
+2. Each task cuts its documents into segments. It clusters a segment's posting lists into blocks, stores their
+   summaries, and opens only the blocks whose bounds reach a query's *floor*, a score that k documents have.
+3. A sixteenth of the partitions go first. Their merged results are the floors that all others start from.
 """
 
 import math
@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -30,10 +29,9 @@ from dockcast.session import store
 _TERM_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 # A task holds a segment's impacts as a matrix of terms by documents, at four bytes a cell.
 _SEGMENT_CELLS = 1 << 24
-_SEGMENT_POSTINGS = 1 << 19
-_COUNTED = "doc_ids array<long>, lengths array<long>, holders array<int>, cells binary, counts binary"
-_INDEXED = "doc_ids array<long>, " + ", ".join(f"{name} binary" for name in ("cells", "impacts", *Blocks._fields))
-_FIRST_LOOK = "queries array<int>, scores array<long>"
+_SEGMENT_BYTES = 1 << 21
+_FIRST_WAVE = 16
+_COUNTED = "doc_id long, length long, terms binary, counts binary, holders array<long>"
 _HITS = "query int, item_id long, doc_id long, score long"
 
 
@@ -85,24 +83,6 @@ def _terms(text: bytes) -> list[bytes]:
     return text.translate(_TERM_BYTES).split()
 
 
-def _integers(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, np.int32)
-
-
-class _Workspace:
-    """The one matrix that a task fills for segment after segment. Fresh memory would cost more than the search."""
-
-    def __init__(self) -> None:
-        self._values, self._filled = np.zeros(0, np.int32), np.zeros(0, np.int32)
-
-    def matrix(self, cells: np.ndarray, values: np.ndarray, terms: int, documents: int) -> np.ndarray:
-        self._values[self._filled] = 0
-        if len(self._values) < terms * documents:
-            self._values = np.zeros(max(terms * documents, _SEGMENT_CELLS), np.int32)
-        self._values[cells], self._filled = values, cells
-        return self._values[: terms * documents].reshape(terms, documents)
-
-
 def _query_batches(queries: DataFrame, batch_bytes: int) -> Iterator[list[Row]]:
     """The ``item_id`` and distinct ``terms`` of the queries that have any, fetched one batch at a time."""
 
@@ -118,107 +98,106 @@ def _query_batches(queries: DataFrame, batch_bytes: int) -> Iterator[list[Row]]:
             yield batch
 
 
-def _counted_segments(docs: DataFrame, vocabulary: dict[bytes, int], blocking: Blocking) -> DataFrame:
-    """One row per segment: its documents by id, each term's number of ``holders``, and the ``counts`` by cell."""
+def _count_terms(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
+    """Per document with any term, its ``length`` and term counts. Per partition, one row of each term's ``holders``."""
     numbers = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    most_documents = min(blocking.segment_documents, _SEGMENT_CELLS // len(vocabulary))
-
-    def pack(documents: list[tuple]) -> tuple:
-        documents.sort(key=lambda document: math.inf if document[0] is None else document[0])
-        ids, lengths, terms, counts = zip(*documents)
-        places = np.repeat(np.arange(len(ids), dtype=np.int32), list(map(len, terms)))
-        terms = np.concatenate(terms)
-        holders = np.bincount(terms, minlength=len(numbers.value)).astype(np.int32)
-        return ids, lengths, holders, (terms * len(ids) + places).tobytes(), np.concatenate(counts).tobytes()
 
     def count(rows: Iterable[tuple]) -> Iterator[tuple]:
-        documents, postings = [], 0
+        holders = np.zeros(len(numbers.value), np.int64)
         for identifier, text in rows:
-            if terms := _terms(text):
-                found = Counter(map(numbers.value.get, terms))
+            if words := _terms(text):
+                found = Counter(map(numbers.value.get, words))
                 del found[None]
-                vector = (np.fromiter(part, np.int32, len(found)) for part in (found, found.values()))
-                documents.append((identifier, len(terms), *vector))
-                postings += len(found)
-                if len(documents) >= most_documents or postings >= _SEGMENT_POSTINGS:
-                    yield pack(documents)
-                    documents, postings = [], 0
-        if documents:
-            yield pack(documents)
+                terms, counts = (np.fromiter(part, np.int32, len(found)) for part in (found, found.values()))
+                holders[terms] += 1
+                yield identifier, len(words), terms.tobytes(), counts.tobytes(), None
+        yield None, None, None, None, holders
 
-    return store(map_partitions(docs.select(doc_id(), text_bytes()), count, _COUNTED))
+    counted = map_partitions(docs.select(doc_id(), text_bytes()), count, _COUNTED)
+    return store(counted.withColumn("goes_first", F.spark_partition_id() % _FIRST_WAVE == 0))
 
 
 @dataclass(frozen=True)
 class _Batch:
-    """What every task knows of the queries: their ids and numbered terms, and each term's weight and coordinates."""
+    """What every task knows: the queries' ids and numbered terms, each term's weight and coordinates, and totals."""
 
     item_ids: list[int | None]
     queries: list[np.ndarray]
     weights: np.ndarray
     coordinates: list[np.ndarray]
+    documents: int
+    total_length: int
 
 
-def _weighed(queries: list[Row], vocabulary: dict[bytes, int], counted: DataFrame, documents: int) -> _Batch:
+def _weighed(queries: list[Row], vocabulary: dict[bytes, int], counted: DataFrame) -> _Batch:
+    documents, total_length = counted.agg(F.count("length"), F.sum("length")).first()
     holders = dict(counted.select(F.posexplode("holders")).groupBy("pos").sum("col").collect())
     weights = np.array([Bm25.weight(holders.get(term, 0), documents) for term in range(len(vocabulary))], np.int64)
     numbered = (np.array(sorted(map(vocabulary.get, query.terms.split())), np.int32) for query in queries)
     rarest_first = [terms[np.argsort(-weights[terms], kind="stable")] for terms in numbered]
-    item_ids = [query.item_id for query in queries]
-    return _Batch(item_ids, rarest_first, weights, summary_terms(rarest_first, len(vocabulary)))
-
-
-def _build_index(
-    docs: DataFrame, queries: list[Row], k: int, bm25: Bm25, blocking: Blocking
-) -> tuple[DataFrame, Broadcast]:
-    """The stored segments with their blocks and the ``scores`` of a first look, and the batch they were built for."""
+    coordinates = summary_terms(rarest_first, len(vocabulary))
+    return _Batch([query.item_id for query in queries], rarest_first, weights, coordinates, documents, total_length)
+
+
+def _in_segments(rows: Iterable[tuple], most_documents: int) -> Iterator[list[tuple]]:
+    segment, size = [], 0
+    for row in rows:
+        segment.append(row)
+        size += len(row[-1])
+        if len(segment) >= most_documents or size >= _SEGMENT_BYTES:
+            yield segment
+            segment, size = [], 0
+    if segment:
+        yield segment
+
+
+def _indexed(rows: Iterable[tuple], batch: _Batch, bm25: Bm25, blocking: Blocking) -> Iterator[tuple[tuple, Segment]]:
+    """One segment after another, with its ids in the order that breaks ties. All share one matrix's memory."""
+    vocabulary = len(batch.weights)
+    most_documents = max(min(blocking.segment_documents, _SEGMENT_CELLS // vocabulary), 1)
+    memory = np.zeros(vocabulary * most_documents, np.int32)
+    for documents in _in_segments(rows, most_documents):
+        ids, lengths, *packed = zip(*sorted(documents, key=lambda row: math.inf if row[0] is None else row[0]))
+        terms, counts = (np.frombuffer(b"".join(arrays), np.int32) for arrays in packed)
+        places = np.repeat(np.arange(len(ids)), [len(array) // terms.itemsize for array in packed[0]])
+        dampings = np.array([bm25.damping(length, batch.documents, batch.total_length) for length in lengths], np.int64)
+        impacts = memory[: vocabulary * len(ids)].reshape(vocabulary, len(ids))
+        impacts[terms, places] = bm25.impacts(counts, dampings[places])
+        blocks = Blocks.cluster(impacts, batch.weights, batch.coordinates, blocking.block_size)
+        yield ids, Segment(impacts, batch.weights, batch.coordinates, blocks)
+        impacts[terms, places] = 0
+
+
+def _search_batch(docs: DataFrame, queries: list[Row], k: int, bm25: Bm25, blocking: Blocking) -> DataFrame:
     terms = sorted({term for query in queries for term in query.terms.split()})
     vocabulary = {term: number for number, term in enumerate(terms)}
-    counted = _counted_segments(docs, vocabulary, blocking)
-    documents, total_length = counted.select(F.explode("lengths")).agg(F.count("*"), F.sum("col")).first()
-    shared = docs.sparkSession.sparkContext.broadcast(_weighed(queries, vocabulary, counted, documents))
-
-    def cluster(segments: Iterable[tuple]) -> Iterator[tuple]:
-        batch, workspace = shared.value, _Workspace()
-        for ids, lengths, cells, counts in segments:
-            dampings = np.array([bm25.damping(length, documents, total_length) for length in lengths], np.int64)
-            impacts = bm25.impacts(_integers(counts), dampings[_integers(cells) % len(ids)])
-            matrix = workspace.matrix(_integers(cells), impacts, len(batch.weights), len(ids))
-            blocks = Blocks.cluster(matrix, batch.weights, batch.coordinates, blocking.block_size)
-            segment = Segment(matrix, batch.weights, batch.coordinates, blocks)
-            seen = [segment.search(query, k, 1, first_look=True)[1] for query in batch.queries]
-            numbers = np.repeat(np.arange(len(seen), dtype=np.int32), list(map(len, seen)))
-            yield ids, cells, *(array.tobytes() for array in (impacts, *blocks)), numbers, np.concatenate(seen)
-
-    return store(map_partitions(counted.drop("holders"), cluster, f"{_INDEXED}, {_FIRST_LOOK}")), shared
-
-
-def _hits(index: DataFrame, shared: Broadcast, k: int, floors: dict[int, int]) -> DataFrame:
-    """Per segment and query, the best ``k`` documents that reach the query's floor."""
-
-    def search_segments(segments: Iterable[tuple]) -> Iterator[tuple]:
-        batch, workspace = shared.value, _Workspace()
-        for ids, *arrays in segments:
-            cells, impacts, *blocks = map(_integers, arrays)
-            matrix = workspace.matrix(cells, impacts, len(batch.weights), len(ids))
-            segment = Segment(matrix, batch.weights, batch.coordinates, Blocks(*blocks))
-            for query, (item_id, terms) in enumerate(zip(batch.item_ids, batch.queries)):
-                for place, score in zip(*segment.search(terms, k, floors.get(query, 1))):
-                    yield query, item_id, ids[place], int(score)
-
-    return map_partitions(index.drop("queries", "scores"), search_segments, _HITS)
-
-
-def _best(hits: DataFrame, k: int, *tie_breaks: Column) -> DataFrame:
+    counted = _count_terms(docs, vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(_weighed(queries, vocabulary, counted))
+
+    def hits(wave: Column, floors: dict[int, int]) -> DataFrame:
+        def search_partition(rows: Iterable[tuple]) -> Iterator[tuple]:
+            batch = shared.value
+            best = [np.empty(0, np.int64)] * len(batch.queries)
+            for ids, segment in _indexed(rows, batch, bm25, blocking):
+                for query, item_id in enumerate(batch.item_ids):
+                    floor = best[query][0] if len(best[query]) == k else floors.get(query, 1)
+                    places, scores = segment.search(batch.queries[query], k, floor)
+                    best[query] = np.sort(np.append(best[query], scores))[-k:]
+                    for place, score in zip(places.tolist(), scores.tolist()):
+                        yield query, item_id, ids[place], score
+
+        documents = counted.where(wave & F.col("length").isNotNull()).select("doc_id", "length", "terms", "counts")
+        return map_partitions(documents, search_partition, _HITS)
+
+    leaders = _top(hits(F.col("goes_first"), {}), k)
+    reached = dict(leaders.where(F.col("rank") == k).select("query", "score").collect())
+    return _top(leaders.drop("rank").union(hits(~F.col("goes_first"), reached)), k)
+
+
+def _top(hits: DataFrame, k: int) -> DataFrame:
     """Spark applies the limit before the shuffle as well, so each task sends on at most ``k`` rows a query."""
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), *tie_breaks)
-    return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-
-
-def _floors(index: DataFrame, k: int) -> dict[int, int]:
-    """Per query, the k-th best score of the first look, if it found so many."""
-    seen = index.select(F.inline(F.arrays_zip("queries", "scores"))).toDF("query", "score")
-    return dict(_best(seen, k).where(F.col("rank") == k).select("query", "score").collect())
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
+    return store(hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k))
 
 
 def search(
@@ -234,9 +213,6 @@ def search(
     """
     if k < 1:
         raise ValueError(f"k must be positive, got {k}")
-    results = [docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long").limit(0)]
-    for batch in _query_batches(queries, blocking.batch_bytes):
-        index, shared = _build_index(docs, batch, k, bm25, blocking)
-        ranked = _best(_hits(index, shared, k, _floors(index, k)), k, F.asc_nulls_last("doc_id"))
-        results.append(store(ranked.select(*results[0].columns)))
-    return reduce(DataFrame.union, results)
+    nothing = docs.sparkSession.createDataFrame([], "item_id long, rank int, doc_id long, score long").limit(0)
+    ranked = (_search_batch(docs, batch, k, bm25, blocking) for batch in _query_batches(queries, blocking.batch_bytes))
+    return reduce(DataFrame.union, (rows.select(*nothing.columns) for rows in ranked), nothing)

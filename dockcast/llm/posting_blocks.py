@@ -71,17 +71,17 @@ class Segment:
         self._first_summary = np.cumsum([0, *(blocks.per_term * list(map(len, coordinates)))], dtype=np.int64)
         self._member_end = np.cumsum(blocks.sizes)
 
-    def search(self, terms: np.ndarray, k: int, floor: int, *, first_look: bool = False) -> tuple[np.ndarray, ...]:
+    def search(self, terms: np.ndarray, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
         """The places and scores of the best ``k`` documents that reach ``floor``. Ties go to the earlier place."""
-        scores = self.scores(terms, k, floor, first_look=first_look)
+        scores = self.scores(terms, k, floor)
         found = np.flatnonzero(scores >= floor)
         found = found[np.argsort(-scores[found], kind="stable")[:k]]
         return found, scores[found]
 
-    def scores(self, terms: np.ndarray, k: int, floor: int, *, first_look: bool = False) -> np.ndarray:
+    def scores(self, terms: np.ndarray, k: int, floor: int) -> np.ndarray:
         """Each document's score, or 0 if it was skipped as unable to reach both ``floor`` and the segment's top ``k``.
 
-        Blocks are opened in the order of their bounds. A ``first_look`` stops as soon as it has ``k`` scores.
+        Blocks are opened in the order of their bounds. The more are opened, the more at a time.
         """
         scores = np.zeros(self._impacts.shape[1], np.int64)
         listed = [np.empty((2, 0), np.int64), *self._bounds(terms, floor)]
@@ -92,8 +92,6 @@ class Segment:
             documents = documents[scores[documents] == 0]
             scores[documents] = self._weights[terms] @ self._impacts[terms[:, None], documents]
             if len(best := scores[scores >= floor]) >= k:
-                if first_look:
-                    break
                 floor = np.partition(best, -k)[-k]
             waiting, at_once = waiting[at_once:], 2 * at_once
         return scores
