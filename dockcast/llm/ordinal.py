@@ -8,6 +8,7 @@ marks a bad text may thus weigh heavily, while one that is merely a little more
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,6 +16,7 @@ from dockcast.llm.hashing import sorted_distinct
 
 _LEAST_THRESHOLD_GAP = 0.05
 _DOCUMENTS_AT_ONCE = 256
+_SIEVE_MASK = 2**18 - 1
 # How much Adam (Kingma and Ba, 2015) keeps of its mean slope and mean square, and the floor under its divisor.
 _SLOPE_DECAY, _SQUARE_DECAY, _LEAST_SCALE = 0.9, 0.95, 0.05
 
@@ -61,13 +63,29 @@ class OrdinalModel:
         """Whether the model saw no rating."""
         return not len(self.grades)
 
+    @cached_property
+    def _may_know(self) -> np.ndarray:
+        """Which low bits some known feature has. Few features are known, so this spares most the search."""
+        return np.bincount(self.features & _SIEVE_MASK, minlength=_SIEVE_MASK + 1) > 0
+
+    def weights_of(self, features: np.ndarray) -> np.ndarray:
+        """Each feature's weight; 0 for an unknown one."""
+        weights, likely = np.zeros(len(features)), np.flatnonzero(self._may_know[features & _SIEVE_MASK])
+        places = np.minimum(self.features.searchsorted(features[likely]), len(self.features) - 1)
+        weights[likely] = self.weights[places] * (self.features[places] == features[likely])
+        return weights
+
     def score(self, features: np.ndarray) -> float:
         """The sum of the features' weights."""
-        return self.weights[_places(self.features, features)].sum()
+        return self.weights_of(features).sum()
+
+    def chances(self, score: float) -> np.ndarray:
+        """The chance of each grade at a score."""
+        return np.diff(_sigmoid(self.thresholds - score), prepend=0.0, append=1.0)
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The chance of each grade."""
-        return np.diff(_sigmoid(self.thresholds - self.score(features)), prepend=0.0, append=1.0)
+        """The chance of each grade for a text with these features."""
+        return self.chances(self.score(features))
 
 
 def _log_likelihood(hits: np.ndarray, total: int) -> np.ndarray:

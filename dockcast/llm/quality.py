@@ -2,12 +2,14 @@
 
 One weight vector gives each text a score s, and ordered thresholds cut the scale into grades:
 P(grade >= g) = sigmoid(s - threshold[g]). That yields an expected grade and a tail probability to select by.
+
+Scores are sums, so enough clean text would outweigh a bad stretch. A text is therefore also scored passage by
+passage, and is as good as the worst of its passages and its whole.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 from operator import eq
 
 import numpy as np
@@ -25,14 +27,15 @@ _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _SHORTEST_STEM, _LONGEST_STEM = 3, 8
 _LETTER_KEYS = mix(np.arange(1, _LONGEST_STEM + 1, dtype=np.uint64))
 _SHARE_STEPS = 20
+PASSAGE_WORDS = 100
 
 
-def _stems(tokens: Sequence[str]) -> np.ndarray:
-    """The hashes of every token's first 3, 4, ... 8 characters, in ascending order and with repeats."""
+def _stems(tokens: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of every token's first 3, 4, ... 8 characters, and how many each token has."""
     letters = np.array(tokens, f"U{_LONGEST_STEM}").view(np.uint32).reshape(-1, _LONGEST_STEM)
     is_stem = letters > 0
     is_stem[:, : _SHORTEST_STEM - 1] = False
-    return np.sort(mix(np.cumsum(letters * _LETTER_KEYS, axis=1)[is_stem]))
+    return mix(np.cumsum(letters * _LETTER_KEYS, axis=1)[is_stem]), is_stem.sum(axis=1)
 
 
 def _form(words: Sequence[str]) -> list[str]:
@@ -47,24 +50,53 @@ def _form(words: Sequence[str]) -> list[str]:
     return [f"{name} {step}" for name, reached in steps.items() for step in range(reached)]
 
 
+def _features(parts: Sequence[tuple[set[str], list[str]]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of texts given by their tokens and words, each beside the number of its text."""
+
+    def keyed(owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return owners << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS
+
+    groups = [tokens for tokens, _ in parts] + [_form(words) for _, words in parts]
+    names = list(chain.from_iterable(groups))
+    owners = np.repeat(np.arange(len(groups), dtype=np.uint64) % len(parts), list(map(len, groups)))
+    stems, per_token = _stems(names[: sum(len(tokens) for tokens, _ in parts)])
+    stem_owners = np.repeat(owners[: len(per_token)], per_token)
+    families = np.sort(keyed(stem_owners, mix(stems)))
+    shared_stems = families[1:][families[1:] == families[:-1]]
+    keys = sorted_distinct(np.concatenate([keyed(owners, hash_each(names)), keyed(stem_owners, stems), shared_stems]))
+    return (keys >> _FEATURE_BITS).astype(np.intp), (keys & 2**_FEATURE_BITS - 1).astype(np.int32)
+
+
+def _tokens(text: str) -> set[str]:
+    return set(_TOKEN.findall(text.lower()))
+
+
 def text_features(text: str) -> np.ndarray:
     """The distinct hashed features of a whole text: its tokens, their stems, and its form.
 
     A stem that several tokens share is a feature of its own. It tells a text that dwells on a family
     of words from one in which a single word happens to begin the same way.
     """
-    tokens = list(set(_TOKEN.findall(text.lower())))
-    stems = _stems(tokens)
-    shared_stems = mix(stems[1:][stems[1:] == stems[:-1]])
-    hashes = np.concatenate([hash_each(tokens + _form(text.split())), stems, shared_stems])
-    return sorted_distinct((hashes >> 64 - _FEATURE_BITS).astype(np.int32))
+    return _features([(_tokens(text), text.split())])[1]
+
 
+def _worst_score(model: OrdinalModel, text: str, passage_words: int | None) -> float:
+    """The lowest score of the whole text and of its equal passages, which have at least ``passage_words`` words."""
+    words = text.split()
+    count = max(len(words) // passage_words, 1) if passage_words else 1
+    passages = [words[start:end] for start, end in pairwise(len(words) * at // count for at in range(count + 1))]
+    parts = [(_tokens(" ".join(passage)), passage) for passage in passages]
+    if count > 1:
+        parts.append((set().union(*(tokens for tokens, _ in parts)), words))
+    owners, features = _features(parts)
+    return np.bincount(owners, model.weights_of(features), len(parts)).min()
 
-def _judge(model: OrdinalModel, text: str, min_grade: int, min_probability: float) -> tuple:
+
+def _judge(model: OrdinalModel, text: str, min_grade: int, min_probability: float, passage_words: int | None) -> tuple:
     """The expected grade, the chance of ``min_grade`` or better, and whether that reaches ``min_probability``."""
     if model.is_blank:
         return None, None, True
-    chances = model.probabilities(text_features(text))
+    chances = model.chances(_worst_score(model, text, passage_words))
     tail = float(chances[model.grades >= min_grade].sum())
     return float(chances @ model.grades), tail, tail >= min_probability
 
@@ -94,25 +126,39 @@ def train_quality_model(docs: DataFrame, ratings: DataFrame, training: Training
     return fit_ordinal([features[at] for at in order], sample["grade"].to_numpy()[order], training)
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, *, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+def grade_documents(
+    docs: DataFrame,
+    model: OrdinalModel,
+    *,
+    min_grade: int,
+    min_probability: float = 0.5,
+    passage_words: int | None = PASSAGE_WORDS,
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``expected_grade``, ``keep_probability`` and ``kept``.
 
     ``keep_probability`` is the chance of ``min_grade`` or better, and a document is kept if that is at
     least ``min_probability``. Null and empty texts have no features and are graded by the thresholds
     alone. A model that saw no ratings keeps everything and gives null for both numbers. Null and
-    repeated ids are passed through.
+    repeated ids are passed through. Both numbers are those of the text's worst passage or of its whole,
+    whichever is lower; without ``passage_words``, of its whole.
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
 
     def grade(identifier: int | None, text: str) -> Iterator[tuple]:
-        yield identifier, *_judge(model, text, min_grade, min_probability)
+        yield identifier, *_judge(model, text, min_grade, min_probability, passage_words)
 
     schema = "doc_id long, expected_grade double, keep_probability double, kept boolean"
     return map_rows(docs.select(doc_id(), valid_text()), grade, schema)
 
 
 def drop_low_quality(
-    docs: DataFrame, model: OrdinalModel, *, min_grade: int, min_probability: float = 0.5
+    docs: DataFrame,
+    model: OrdinalModel,
+    *,
+    min_grade: int,
+    min_probability: float = 0.5,
+    passage_words: int | None = PASSAGE_WORDS,
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with all columns and without a shuffle."""
-    return filter_rows(docs, valid_text(), lambda text: _judge(model, text, min_grade, min_probability)[-1])
+    rules = min_grade, min_probability, passage_words
+    return filter_rows(docs, valid_text(), lambda text: _judge(model, text, *rules)[-1])

@@ -1,16 +1,18 @@
 """Ordinal quality grading: recovery of a known model, and accuracy on held-out ratings."""
 
+import math
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dockcast.llm import jobs
-from dockcast.llm.ordinal import Training, fit_ordinal
+from dockcast.llm.ordinal import OrdinalModel, Training, fit_ordinal
 from dockcast.llm.quality import grade_documents, text_features, train_quality_model
 from tests.llm.corpora import numbered, prose, stored_rows, words
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 def ratings(spark, rows: list[tuple]):
@@ -72,6 +74,34 @@ def test_with_some_thousand_ratings_held_out_toxic_documents_go_too(spark, mediu
     assert junk < 0.02 and toxic < 0.08 and clean > 0.99
 
 
+def test_grades_equal_scoring_every_passage_on_its_own(spark):
+    chance = Random(0)
+    texts = ["", *(" ".join(chance.choices([*words(60, 1), "A!", "abcd", "abce"], k=9 * at)) for at in range(1, 40))]
+    weights = {feature: chance.gauss(0, 0.2) for feature in text_features(" ".join(texts)).tolist()[::2]}
+    model = OrdinalModel(*map(np.array, ([0, 1, 4], [-1.0, 0.0], [*weights], [*weights.values()])))
+    expected = []
+    for doc_id, text in enumerate(texts):
+        found, count = text.split(), len(text.split()) // 50
+        passages = (found[len(found) * at // count : len(found) * (at + 1) // count] for at in range(count))
+        parts = [text, *map(" ".join, passages)]
+        score = min(sum(weights.get(feature, 0) for feature in text_features(part).tolist()) for part in parts)
+        middling, good = (1 / (1 + math.exp(threshold - score)) for threshold in (-1, 0))
+        expected.append((doc_id, middling + 3 * good, good, good >= 0.5))
+    assert expected[0][2:] == (0.5, True), "a text exactly on the threshold stays"
+    assert_same_rows(grade_documents(numbered(spark, texts), model, min_grade=4, passage_words=50), expected)
+
+
+def test_a_held_out_toxic_text_is_caught_amid_five_clean_ones(spark, medium):
+    folder, chance = str(Path(medium).with_name("sf0.1")), Random(1)
+    model = jobs.quality_model(spark, jobs.read(spark, folder).where(F.col("doc_id") % 3 != 1), folder)
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(folder)}
+    held_out = [row for row in stored_rows(folder, "labels") if row["doc_id"] % 3 == 1 and row["quality"]]
+    clean, toxic = ([texts[row["doc_id"]] for row in held_out if row["toxic"] == flag] for flag in (0, 1))
+    diluted = ["\n".join(chance.sample([text, *chance.sample(clean, 5)], 6)) for text in toxic]
+    kept = [row.kept for row in sorted(grade_documents(numbered(spark, diluted + clean), model, min_grade=2).collect())]
+    assert np.mean(kept[: len(diluted)]) < 0.1 and np.mean(kept[len(diluted) :]) > 0.99
+
+
 def test_the_last_word_of_a_long_text_counts_and_the_sample_is_repeatable(spark):
     # "grumph" stands in for an insult.
     texts = [prose(30, at) + " grumph" * (at % 2) for at in range(300)] + [prose(50_000, 999) + " grumph"]
