@@ -2,7 +2,7 @@
 
 Every stage takes the session, the documents that the stage before kept, and the folder of input tables.
 All but the last return whole rows of their input, whatever other columns those have. An empty input
-gives an empty result. Each operator's docstring says how it treats nulls, ties and repeated rows.
+gives an empty result, and every stage reads texts of any length whole.
 """
 
 import argparse
@@ -23,27 +23,43 @@ _INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely clean than junk or toxic. Without any labels, all stay."""
+    """Keep the documents that are more likely clean than junk or toxic. Without any labels, all stay.
+
+    A long text is judged by its worst passage, and an even chance keeps it. Null and empty texts have no features,
+    so the model's thresholds alone decide on them. Repeated rows all get the same verdict.
+    """
     return drop_low_quality(docs, jobs.quality_model(spark, docs, sf_dir), min_grade=jobs.CLEAN)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row per text, the one with the largest id. Null and empty texts are the same text."""
+    """Keep one row per text, the one with the largest id. Null and empty texts are the same text.
+
+    Long texts are compared by a digest of all their bytes. Of rows that tie in text and id, one stays.
+    """
     return drop_copies(docs, jobs.digest_index(spark))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Rows without words or without an id stay."""
+    """Keep the smallest id of each group of near duplicates. Rows without words or without an id stay.
+
+    Texts exactly at the threshold are linked, and long ones by all their shingles. Repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that hold less than half of every benchmark item. Rows without words stay."""
+    """Keep the documents that hold less than half of every benchmark item. Rows without words stay.
+
+    Exactly half is too much, wherever in a long text it stands. Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training mix: one row per stretch of a document, with its shard and place. Rows without words give none."""
+    """The training mix: one row per stretch of a document, with its shard and place. Rows without words give none.
+
+    A long text is cut into blocks. Null is a source of its own, and repeated rows are separate documents.
+    """
     return jobs.training_mix(docs).texts(docs)
 
 
