@@ -86,7 +86,11 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, and a digest of what remains."""
+    """What each document loses when all repeated strings of 400 bytes go, and what remains of it.
+
+    Counts and the removed ``spans``, as ``start:end``, are in bytes.
+    In ``kept_text``, a character that a cut has halved reads as U+FFFD.
+    """
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return remove_repeats(read(spark, folder), min_length=400).select(
         "doc_id",
@@ -94,6 +98,9 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        F.array_join(F.transform("spans", lambda at: F.concat_ws(":", at["start"], at["end"])), ",").alias("spans"),
+        F.make_valid_utf8(F.col("remaining").cast("string")).alias("kept_text"),
     )
 
 

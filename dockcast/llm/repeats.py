@@ -30,6 +30,7 @@ from dockcast.llm.expressions import let
 from dockcast.llm.hashing import ODD_MULTIPLIER, mix, run_starts
 from dockcast.llm.suffix_sort import deep_shallow_sort, prefix_groups
 from dockcast.llm.tasks import map_partitions, map_rows
+from dockcast.operators.bloom import might_match
 from dockcast.operators.joins import salted_join
 from dockcast.session import store
 
@@ -166,7 +167,7 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
         )
 
     wanted = places.groupBy("doc").agg(F.collect_set(F.struct(*places.drop("doc").columns)).alias("places"))
-    return texts.join(wanted.hint("shuffle_hash"), "doc").select("doc", F.inline(let(F.col("data"), cut)))
+    return texts.join(wanted.hint("merge"), "doc").select("doc", F.inline(let(F.col("data"), cut)))
 
 
 def repeated_spans(docs: DataFrame, *, min_length: int = 400, bucket_size: int = 1024) -> DataFrame:
@@ -212,7 +213,11 @@ def remove_repeats(docs: DataFrame, *, min_length: int = 400, bucket_size: int =
     Texts of any length are read whole, other columns are ignored, and an empty table gives an empty result.
     """
     spans = repeated_spans(docs, min_length=min_length, bucket_size=bucket_size)
-    per_text = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    texts = docs.select(doc_key(), text_bytes().alias("data")).join(per_text.hint("shuffle_hash"), "doc", "left")
+    per_text = store(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    texts = docs.select(doc_key(), text_bytes().alias("data"))
+    # Most texts lose nothing, and need neither the shuffle nor Python.
+    is_touched = might_match(texts, per_text.select("doc"), per_text.count())
+    touched = texts.where(is_touched).join(per_text.hint("merge"), "doc", "left")
     schema = f"doc_id long, n_bytes long, {_SPANS}, remaining binary"
-    return map_rows(texts.select("doc.doc_id", "data", "spans.start", "spans.end"), _cut_out, schema)
+    shortened = map_rows(touched.select("doc.doc_id", "data", "spans.start", "spans.end"), _cut_out, schema)
+    return shortened.union(texts.where(~is_touched).select("doc.doc_id", F.octet_length("data"), F.array(), "data"))
