@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dockcast.functions.quantities import ratio, sum_where
 from dockcast.operators.lookups import option_scheme, with_option_group
 from dockcast.operators.shipments import WAREHOUSE_DAY, countable, located, with_keys
+from dockcast.session import materialize
 from dockcast.settings import RunSettings
 from dockcast.streaming.job import StreamJob
 
@@ -60,7 +61,8 @@ class ForecastOverrunStream(StreamJob):
         table = self._table("alerts", WAREHOUSE_DAY)
 
         def alerts_of(batch: DataFrame, batch_id: int) -> DataFrame:
-            overruns = batch.join(expected, WAREHOUSE_DAY).where(F.col("shipped_packages") * 100 > limit)
+            # Without any forecast Spark would skip the join, and with it the batch's update of the state.
+            overruns = materialize(batch).join(expected, WAREHOUSE_DAY).where(F.col("shipped_packages") * 100 > limit)
             raised_in = F.lit(batch_id).cast("long")
             if table.exists():
                 overruns = overruns.join(table.read().select(*WAREHOUSE_DAY, "raised_in_batch"), WAREHOUSE_DAY, "left")
