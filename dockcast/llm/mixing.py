@@ -112,9 +112,12 @@ class Mixture:
             return F.transform("pieces", lambda piece: piece.withField("text", text(piece)))
 
         wanted = self.pieces.groupBy(*_PLACED_DOCUMENT).agg(F.collect_list(F.struct(*fields)).alias("pieces"))
-        texts = docs.select(doc_key(), valid_text().alias("whole")).dropDuplicates(["doc"])
+        # A struct key would be cast for the join, and that alone would shuffle the texts once more.
+        key = F.col("doc").cast("string").alias("key")
+        texts = docs.select(doc_key(), valid_text().alias("whole")).select(key, "whole").dropDuplicates(["key"])
         words = F.regexp_extract_all("whole", F.lit(_WORD_WITH_SPACING), 0)
-        pieces = texts.join(wanted.hint("merge"), "doc").select("doc.doc_id", F.inline(let(words, cut)))
+        paired = texts.join(wanted.select(key, "doc.doc_id", "pieces").hint("merge"), "key")
+        pieces = paired.select("doc_id", F.inline(let(words, cut)))
         return pieces.repartition("shard").sortWithinPartitions("shard", "position", "block_offset")
 
 

@@ -1,6 +1,8 @@
 """Source mixing: targets, the splitting tree, and a round trip from shards back to texts."""
 
+import re
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -9,7 +11,7 @@ from dockcast.llm import jobs
 from dockcast.llm.mixing import Layout, capped_targets, mix_sources, repeating_weights
 from dockcast.llm.sampling import multivariate_hypergeometric, permuted, shard_quotas
 from tests.llm.corpora import documents, prose, stored_rows
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 def test_excess_is_reshared_until_no_target_is_above_its_cap():
@@ -69,6 +71,29 @@ def test_shards_hold_exactly_the_planned_words(spark):
     assert_same_rows(again.texts(docs), map(tuple, pieces))
 
 
+def plain_targets(sizes: list[int], weights: list[int]) -> list[Fraction]:
+    """Share 150% by weight, cap whatever is above twice its size, and start over until nothing is."""
+    capped = set()
+    while True:
+        left = Fraction(3, 2) * sum(sizes) - sum(2 * sizes[at] for at in capped)
+        per_weight = left / sum(weight for at, weight in enumerate(weights) if at not in capped)
+        targets = [2 * sizes[at] if at in capped else per_weight * weight for at, weight in enumerate(weights)]
+        if not (above := {at for at, target in enumerate(targets) if target > 2 * sizes[at]}):
+            return targets
+        capped |= above
+
+
+def test_targets_equal_repeated_resharing_also_among_tied_sources():
+    for sizes, weights in np.random.default_rng(0).integers(1, 5, (200, 2, 6)).tolist():
+        assert capped_targets(sizes, weights, 1.5, 2) == plain_targets(sizes, weights)
+
+
+def test_texts_are_shuffled_once_to_be_cut_and_once_into_their_shards(spark, small):
+    docs = jobs.read(spark, small)
+    exchanges = re.findall(r"\(\d+\) Exchange\n(.*)", physical_plan(jobs.training_mix(docs).texts(docs)))
+    assert sum(bool(re.search(r"\b(whole|first|text)#", columns)) for columns in exchanges) == 2
+
+
 def test_report_meets_every_target(spark, medium):
     sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in stored_rows(medium)}
     sources = defaultdict(list)
@@ -77,7 +102,7 @@ def test_report_meets_every_target(spark, medium):
         sources[row.source].append(row)
     groups = [sources[name] for name in sorted(sources)]
     totals = [sum(row.size for row in rows) for rows in groups]
-    targets = capped_targets(totals, [(5, 2, 1)[at % 3] for at in range(len(groups))], 1.5, 2)
+    targets = plain_targets(totals, [(5, 2, 1)[at % 3] for at in range(len(groups))])
     assert not sizes and sum(targets) == 1.5 * sum(totals)
     for rows, total, target in zip(groups, totals, targets):
         assert {(row.source_size, row.target) for row in rows} == {(total, float(target))}
