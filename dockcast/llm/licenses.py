@@ -10,7 +10,9 @@ Related licences differ in a word or two, too little for the coefficient to tell
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import pairwise
+from operator import or_
 
 import regex
 from pyspark.sql import Column, DataFrame
@@ -22,20 +24,29 @@ from dockcast.llm.expressions import let
 from dockcast.llm.license_templates import TEMPLATES
 
 _WORD = r"[0-9]+\.[0-9]+|[\p{L}\p{N}]+"
-_GRANTED_UNDER = r"(?:licensed|released|distributed|published|available)\s+under\b"
+_GRANTS = "licensed|released|distributed|published|available"
 # What is rewritten in lower-cased text: spelling variants, copyright statements up to their sentence's end,
-# notices that are denied, the ways to open a notice, and the ways to write a version.
+# notices that are denied, the ways to open a notice, and the ways to write a version. Each pattern follows
+# plain strings of which every match holds one, as those are far quicker to look for.
 _REWRITES = (
-    ("licenc", "licens"),
-    ("https:", "http:"),
-    (r"\bnon[- ]commercial", "noncommercial"),
-    (r"\bno[- ]?deriv(?:ative)?s", "noderivatives"),
-    (r"\bshare[- ]alike", "sharealike"),
-    (r"copyright +(?:\(c\) *|© *)?[0-9]{4}[^.\n]*?(?=all rights|[.\n]|\Z)", " "),
-    (rf"(?:\bnot|\bnever|\bno longer|n['’]t)\s+(?:be\s+|been\s+)?{_GRANTED_UNDER}", "not under"),
-    (rf"\b(?:{_GRANTED_UNDER}|license(?:-identifier)? *:)(?:\s+(?:the|terms|of|an?)\b){{0,4}}", "licensed under "),
-    (r"\b(?:gnu )?([al]?gpl|gfdl|mpl|apache|license)[-, ]*(?:v\.? ?)?(?=[0-9]\b)", "$1 version "),
-    (r"(?<=\bversion [0-9])\.0\b", ""),
+    ("licenc", "licenc", "licens"),
+    ("https:", "https:", "http:"),
+    ("commercial", r"\bnon[- ]commercial", "noncommercial"),
+    ("deriv", r"\bno[- ]?deriv(?:ative)?s", "noderivatives"),
+    ("like", r"\bshare[- ]alike", "sharealike"),
+    ("copyright", r"copyright +(?:\(c\) *|© *)?[0-9]{4}[^.\n]*?(?=all rights|[.\n]|\Z)", " "),
+    (_GRANTS, rf"(?:\bnot|\bnever|\bno longer|n['’]t)\s+(?:be\s+|been\s+)?(?:{_GRANTS})\s+under\b", "not under"),
+    (
+        f"license|{_GRANTS}",
+        rf"\b(?:(?:{_GRANTS})\s+under\b|license(?:-identifier)? *:)(?:\s+(?:the|terms|of|an?)\b){{0,4}}",
+        "licensed under ",
+    ),
+    (
+        "gpl|gfdl|mpl|apache|license",
+        r"\b(?:gnu )?([al]?gpl|gfdl|mpl|apache|license)[-, ]*(?:v\.? ?)?(?=[0-9]\b)",
+        "$1 version ",
+    ),
+    ("version", r"(\bversion [0-9])\.0\b", "$1"),
 )
 # A notice can stand in the middle of a sentence, so it is looked for in the words from any of these on.
 _NOTICE_OPENINGS = ("licensed under", "all rights")
@@ -56,7 +67,7 @@ _ROUNDING = 1e-9
 def _template_words(template: str) -> list[str]:
     """The words of a template, normalised as documents are."""
     text = template.lower()
-    for pattern, replacement in _REWRITES:
+    for _, pattern, replacement in _REWRITES:
         text = regex.sub(pattern, replacement.replace("$", "\\"), text)
     return regex.findall(_WORD, text)
 
@@ -78,9 +89,13 @@ def _cue_words(templates: Sequence[set[str]], threshold: float) -> set[str]:
 
 
 def _normalised(text: Column) -> Column:
+    def rewritten(signs: str, pattern: str, replacement: str, plain: Column) -> Column:
+        may_match = reduce(or_, map(plain.contains, signs.split("|")))
+        return F.when(may_match, F.regexp_replace(plain, pattern, replacement)).otherwise(plain)
+
     text = F.lower(text)
-    for pattern, replacement in _REWRITES:
-        text = F.regexp_replace(text, pattern, replacement)
+    for rewrite in _REWRITES:
+        text = let(text, partial(rewritten, *rewrite))
     return text
 
 
