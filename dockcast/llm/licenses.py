@@ -8,7 +8,7 @@ Related licences differ in a word or two, too little for the coefficient to tell
 *markers*, must be the same in passage and template.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import pairwise
@@ -78,12 +78,16 @@ def _least_overlap(size: int | Column, threshold: float) -> float | Column:
 
 
 def _cue_words(templates: Sequence[set[str]], threshold: float) -> set[str]:
-    """Words, long ones first, without which too few bigrams of any template are left to match it."""
+    """Words, long ones first, without which too few bigrams of any template are left to match it.
+
+    Of equally long words, the one that serves the most templates is taken, which keeps the cues few.
+    """
     cues: set[str] = set()
+    uses = Counter(word for bigrams in templates for word in set(" ".join(bigrams).split()))
     for bigrams in templates:
         left = [pair for pair in map(str.split, bigrams) if cues.isdisjoint(pair)]
         while len(left) >= _least_overlap(len(bigrams), threshold):
-            cues.add(max((word not in _POOR_CUES, len(word), word) for pair in left for word in pair)[-1])
+            cues.add(max((word not in _POOR_CUES, len(word), uses[word], word) for pair in left for word in pair)[-1])
             left = [pair for pair in left if cues.isdisjoint(pair)]
     return cues
 
