@@ -4,7 +4,9 @@
 2. Each node takes a *seat* in one bucket per band. A bucket's nodes are paired with its centre only.
 3. Pairs are confirmed on their full sets and joined into components.
 4. A star misses a link between two nodes that are not both linked to its centre. So a *stray*, a node
-   left outside its bucket's main component, gets a star of its own. No link within a bucket is lost.
+   left outside its bucket's main component, gets a star of its own.
+5. A bucket with many strays is first split up by banding again, on how its nodes deviate from what most
+   of them hold (see ``crowds``). That step parts a linked pair about once in a million times at most.
 
 Three exact bounds keep the strays' stars few and small. A stray that shares too few shingles with all
 other components together gets none, which settles documents that merely share boilerplate in linear
@@ -20,6 +22,7 @@ from xxhash import xxh3_128_digest
 
 from dockcast.llm.components import connected_components
 from dockcast.llm.corpus import KEY_TYPE, doc_id, doc_key, only_ids, text_bytes, without
+from dockcast.llm.crowds import find_crowds, open_buckets, seats_in, split_crowds
 from dockcast.llm.minhash import OnePermutationHasher, Similarity, parity_sketch
 from dockcast.llm.tasks import map_partitions, map_rows
 from dockcast.operators.joins import key_weights, salted_join
@@ -108,43 +111,65 @@ def _divided_seats(spokes: DataFrame, components: DataFrame) -> DataFrame:
     return seated.select(*seats.columns, "least_size", "weight", (F.col("component") != F.col("main")).alias("stray"))
 
 
-def _foreign_counts(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """How many of each stray's shingles are ``foreign``, that is, also held by a node of another component."""
+def _shingle_sets(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` of each text of a seated node, with whether the node is a ``stray`` in any bucket."""
 
     def split(node: int, component: int, stray: bool, text: bytes) -> Iterator[tuple]:
-        yield node, component, stray, similarity.shingle_hashes(text).view(np.int64)
+        hashes = similarity.shingle_hashes(text)
+        yield node, component, stray, len(hashes), hashes.view(np.int64)
 
     nodes = seats.groupBy("node").agg(F.min("component"), F.bool_or("stray")).join(texts.hint("merge"), "node")
-    sets = store(map_rows(nodes, split, "node long, component long, stray boolean, shingles array<long>"))
-    shingles = sets.select("node", "component", "stray", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(
-        (F.min("component") < F.max("component")).alias("is_foreign"), F.count_if("stray").alias("weight")
-    )
-    foreign = store(holders.where("is_foreign AND weight > 0"))
-    held = salted_join(shingles.where("stray"), foreign, ["shingle"], "left_semi", spread_by=["node"], weights=foreign)
-    return held.groupBy("node").agg(F.count("*").alias("foreign"))
+    return map_rows(nodes, split, "node long, component long, stray boolean, size long, shingles array<long>")
+
+
+def _foreign_shingles(sets: DataFrame) -> DataFrame:
+    """The strays' shingles that two or more components hold, each with its number of holders as ``weight``."""
+    shingles = sets.select("component", "stray", F.explode("shingles").alias("shingle"))
+    is_foreign = (F.min("component") < F.max("component")) & F.bool_or("stray")
+    holders = shingles.groupBy("shingle").agg(is_foreign.alias("is_foreign"), F.count("*").alias("weight"))
+    return holders.where("is_foreign").drop("is_foreign")
+
 
+def _only_foreign(sets: DataFrame, foreign: DataFrame) -> DataFrame:
+    """One row for each set and foreign ``shingle`` of it."""
+    shingles = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    return salted_join(shingles, foreign, ["shingle"], "left_semi", spread_by=["node"], weights=foreign)
 
-def _stray_edges(seats: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs within the buckets of ``seats`` that could still join two components."""
+
+def _hopeful_seats(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The seats that could still join two components, with crowds split up, and their buckets."""
+    sets = store(_shingle_sets(seats, texts, similarity))
+    foreign = store(_foreign_shingles(sets))
+    counts = _only_foreign(sets.where("stray"), foreign).groupBy("node").agg(F.count("*").alias("foreign"))
     numerator, denominator = similarity.ratio
     partner_size = F.greatest("least_size", "foreign")
     shares_enough = (denominator + numerator) * F.col("foreign") >= numerator * (F.col("size") + partner_size)
-    sketches = nodes.groupBy("node").agg(F.collect_set(F.struct("size", "sketch")).alias("sketches"))
-    hopeful = (
-        seats.join(_foreign_counts(seats, texts, similarity).hint("merge"), "node", "left")
+    hopeful = store(
+        seats.join(counts.hint("merge"), "node", "left")
         .where(~F.col("stray") | shares_enough)
-        .join(sketches.hint("merge"), "node")
-        .select("bucket", "weight", "node", "component", "stray", F.inline("sketches"))
+        .select("bucket", "node", "component", "stray", F.col("stray").alias("hub"), F.lit(True).alias("spoke"))
     )
+    buckets = open_buckets(hopeful)
+    crowds = find_crowds(hopeful, buckets)
+    if crowds is None:
+        return hopeful, buckets
+    crowded = sets.join(crowds.hint("merge"), "node").withColumn("set", F.xxhash64("shingles"))
+    per_set = _only_foreign(crowded, foreign).groupBy("crowd", "node", "component", "set", "size")
+    members = per_set.agg(F.collect_list("shingle").alias("shingles"))
+    parted = store(split_crowds(hopeful, buckets, crowds, members, similarity))
+    return parted, open_buckets(parted)
+
+
+def _stray_edges(seats: DataFrame, buckets: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A star around each hub of ``buckets``, less the edges that set sizes and sketches rule out."""
+    sketches = nodes.groupBy("node").agg(F.collect_set(F.struct("size", "sketch")).alias("sketches"))
+    sketched = seats_in(seats, buckets).join(sketches.hint("merge"), "node").select("*", F.inline("sketches"))
     facts = F.struct("node", "component", "stray", "size", "sketch").alias("member")
-    members = store(hopeful.select("bucket", "weight", "node", facts))
+    members = store(sketched.select("bucket", "node", "hub", "spoke", facts))
 
     member, centre = F.col("member"), F.col("centre")
-    strays = members.where(member["stray"])
-    comparisons = strays.groupBy("bucket").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-    centres = strays.select("bucket", member.alias("centre"))
-    stars = salted_join(members, centres, ["bucket"], spread_by=["node"], weights=comparisons)
+    centres = members.where("hub").select("bucket", member.alias("centre"))
+    stars = salted_join(members.where("spoke"), centres, ["bucket"], spread_by=["node"], weights=buckets)
     is_open = ~member["stray"] | (member["component"] > centre["component"])
     worth_comparing = is_open & _sizes_allow(member["size"], centre["size"], similarity)
     alike = F.when(worth_comparing, _sketches_allow(member, centre, similarity))
@@ -160,7 +185,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
     links = _confirmed(edges.select("node", F.col("centre.node").alias("centre")), texts, similarity)
     components = connected_components(links)
     divided = store(_divided_seats(spokes.where("weight > 2"), components))
-    missed = _confirmed(_stray_edges(divided, nodes, texts, similarity), texts, similarity)
+    hopeful, buckets = _hopeful_seats(divided, texts, similarity)
+    missed = _confirmed(_stray_edges(hopeful, buckets, nodes, similarity), texts, similarity)
     return connected_components(components.union(missed))
 
 
