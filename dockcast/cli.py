@@ -41,6 +41,8 @@ _OPTIONS = {
     "handover_dir": {"help": "folder that the routing system reads (default: OUTPUT_DIR/handover)"},
     "single_file": {"action": "store_true", "help": "write each delimited output as one part"},
     "new_only": {"action": "store_true", "help": "plan only the attempts that OUTPUT_DIR has no record of"},
+    "variants": {"type": json.loads, "help": "JSON object of the model settings to compare, each under a name"},
+    "replays": {"type": int, "default": argparse.SUPPRESS, "help": "earlier run dates to fit and score (default: 2)"},
     "state_partitions": {"type": int, "help": "tasks that share the stream's state; fixed by the first start"},
 }
 

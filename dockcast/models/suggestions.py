@@ -83,17 +83,21 @@ def _commonest_other_group(options: DataFrame) -> Column:
     return F.when(best["lack"] < 0, _suggestion(-best["lack"] / others, best["group"]))
 
 
-def suggest_groups(items: DataFrame, known: DataFrame, *, max_evidence: int = 30) -> DataFrame:
-    """Per ship option: its items, its ``known_group``, and a suggestion made without seeing that label.
+def method_counts(items: DataFrame) -> DataFrame:
+    """The stored ``count`` of items per ship option and method, which is all that the model reads of them."""
+    return materialize(items.dropna(subset="ship_option").groupBy("ship_option", "ship_method").count())
+
+
+def suggest_groups(pairs: DataFrame, known: DataFrame, *, max_evidence: float = 30) -> DataFrame:
+    """Per option of ``method_counts``: its items, its ``known_group``, and a suggestion made without that label.
 
     All of an option's items count, but together they weigh less than ``max_evidence`` items, so that no
-    popular option drowns out the rest of its group.
+    popular option drowns out the rest of its group; infinity turns this off.
     """
-    pairs = materialize(items.dropna(subset="ship_option").groupBy("ship_option", "ship_method").count())
     options = materialize(
         pairs.groupBy("ship_option").agg(F.sum("count").alias("item_rows")).join(known, "ship_option", "left")
     )
-    weight = F.ceil(F.col("count") * max_evidence * _WEIGHT_PER_ITEM / (F.col("item_rows") + max_evidence))
+    weight = F.ceil(F.col("count") * _WEIGHT_PER_ITEM / (1 + F.col("item_rows") / max_evidence))
     usage = lookup_join(pairs.dropna(subset="ship_method"), options, ["ship_option"], spread_by=["ship_method"])
     likeliest = _likeliest_groups(_group_scores(materialize(usage.withColumn("weight", weight))))
     suggested = options.join(likeliest, "ship_option", "left").withColumn(

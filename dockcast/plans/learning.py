@@ -1,8 +1,10 @@
 """Jobs that learn from the shipment history."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dockcast.models import change_points, clusters, hierarchy, mix, suggestions, volume
+from dockcast.models import change_points, clusters, hierarchy, mix, suggestions, trials, volume
 from dockcast.operators.forecast import current_forecast
 from dockcast.plans.inputs import Inputs
 from dockcast.session import output_folder
@@ -39,7 +41,7 @@ def option_group_suggestions(spark: SparkSession, source: Source, run: RunSettin
     """A group for every unmapped ship option, and a second opinion on mapped ones, from how they are shipped."""
     inputs = Inputs(spark, source, run)
     known = suggestions.known_groups(inputs.table("option_groups"), run.group_types)
-    return suggestions.suggest_groups(inputs.table("shipment_items"), known)
+    return suggestions.suggest_groups(suggestions.method_counts(inputs.table("shipment_items")), known)
 
 
 def hierarchical_forecast_reconciliation(
@@ -49,3 +51,39 @@ def hierarchical_forecast_reconciliation(
     inputs = Inputs(spark, source, run)
     forecasts = current_forecast(inputs.package_forecast(), run_date=run.run_date)
     return hierarchy.coherent_forecasts(inputs.mix_history(), forecasts, **run.horizon)
+
+
+def volume_model_trial(
+    spark: SparkSession,
+    source: Source,
+    run: RunSettings = DEFAULT_RUN,
+    variants: trials.Variants | None = None,
+    replays: int = 2,
+) -> DataFrame:
+    """How settings of the volume model fare on past days; by default, with and without its limit on spikes."""
+    variants = variants or {"default": {}, "spikes_kept": {"outlier_spreads": math.inf}}
+    return trials.volume_trial(Inputs(spark, source, run).daily_packages(), variants, replays=replays, **run.horizon)
+
+
+def hierarchy_model_trial(
+    spark: SparkSession,
+    source: Source,
+    run: RunSettings = DEFAULT_RUN,
+    variants: trials.Variants | None = None,
+    replays: int = 2,
+) -> DataFrame:
+    """How settings of the reconciled forecast fare on past days; by default, with and without freak errors."""
+    inputs = Inputs(spark, source, run)
+    variants = variants or {"freak_errors_cut": {"freak_days": 2}, "freak_errors_kept": {"freak_days": 0}}
+    history, forecast = inputs.mix_history(), inputs.package_forecast()
+    return trials.hierarchy_trial(history, forecast, variants, replays=replays, **run.horizon)
+
+
+def suggestion_model_trial(
+    spark: SparkSession, source: Source, run: RunSettings = DEFAULT_RUN, variants: trials.Variants | None = None
+) -> DataFrame:
+    """How often settings of the suggestions recover a hidden label; by default, with and without an evidence limit."""
+    inputs = Inputs(spark, source, run)
+    variants = variants or {"evidence_limited": {"max_evidence": 30}, "all_evidence": {"max_evidence": math.inf}}
+    known = suggestions.known_groups(inputs.table("option_groups"), run.group_types)
+    return trials.suggestion_trial(suggestions.method_counts(inputs.table("shipment_items")), known, variants)
