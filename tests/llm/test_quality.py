@@ -1,6 +1,7 @@
 """Ordinal quality grading: recovery of a known model, and accuracy on held-out ratings."""
 
 import math
+import tracemalloc
 from pathlib import Path
 from random import Random
 
@@ -125,3 +126,12 @@ def test_without_ratings_everything_stays(spark, no_docs):
     model = train_quality_model(no_docs, ratings(spark, [(1, 1)]))
     assert rows_of(grade_documents(no_docs, model, min_grade=1)) == []
     assert rows_of(grade_documents(numbered(spark, ["a"]), model, min_grade=1)) == [(0, None, None, True)]
+
+
+def test_fitting_takes_less_than_twice_the_memory_of_its_sample():
+    samples = [np.arange(at % 7, 1000, dtype=np.int32) for at in range(2000)]
+    tracemalloc.start()
+    fit_ordinal(samples, np.arange(2000) % 2)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2 * sum(sample.nbytes for sample in samples)
