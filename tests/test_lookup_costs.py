@@ -6,10 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from dockcast.operators import bloom
+from dockcast.operators import bloom, joins
 from dockcast.operators.joins import BROADCAST_LIMIT, keep_keys
 from dockcast.plans import daily, steps
-from dockcast.session import session_settings
+from dockcast.session import materialize, session_settings
 from tests.builders import OPTIONS, arrow_table, option, write_tables
 from tests.support import assert_same_rows, physical_plan
 
@@ -60,3 +60,14 @@ def test_a_crowded_filter_lets_more_rows_through_but_loses_none(spark, monkeypat
     rows = spark.range(-100_000, 10_000)
     passed = rows.where(bloom.might_match(rows, spark.range(10_000), 10_000))
     assert passed.where("id >= 0").count() == 10_000 and passed.where("id < 0").count() <= most_passed * 100_000
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_large_lookup_is_not_copied_for_a_few_rows_that_came_out_of_a_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_COPIED_BYTES_PER_TASK", 250_000)
+    rows = materialize(spark.range(1000).join(spark.range(2000), "id"))
+    lookup = spark.range(5000).withColumn("twice", 2 * F.col("id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
+        joined = joins.lookup_join(rows, lookup, ["id"])
+        assert shuffled_rows(spark, joined.collect) < 2 * (1000 + 5000)
+    assert_same_rows(joined, [(number, 2 * number) for number in range(1000)])
