@@ -174,3 +174,19 @@ def test_a_report_that_disagrees_with_its_totals_is_not_released(spark, tmp_path
     with pytest.raises(ControlTotalError, match="the report of 'a'"):
         outbox.release(attempts, records.withColumn("packages", F.col("packages") + 1))
     assert reports_in(tmp_path / "outbox") == {} and rows_of(outbox.manifest()) == []
+
+
+def test_many_small_reports_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    titles, move, writers = {run_id: f"t{run_id}" for run_id in range(40)}, Files.move, set()
+
+    def note_the_writer(files: Files, source: str, target: str) -> None:
+        if "/draft/" in source:
+            writers.add(Path(source).name.split("-")[1])
+        move(files, source, target)
+
+    monkeypatch.setattr(Files, "move", note_the_writer)
+    outbox = Outbox(spark, f"{tmp_path}/outbox")
+    outbox.release(*attempts_and_records(spark, titles))
+    assert len(writers) == spark.sparkContext.defaultParallelism
+    records = outbox.read().where("row_index = 0").drop("row_index")
+    assert_same_rows(records, [(title, f"C1,S1, 09:00,,{run_id},") for run_id, title in titles.items()])
