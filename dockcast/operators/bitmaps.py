@@ -7,7 +7,7 @@ that this would come to 4 KB a package, whereas words never take more rows than
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.dates import week_start
@@ -20,18 +20,36 @@ _KEY_PARTS = r"(?s)\A(.*?)([0-9]{0,3})([^0-9]*[0-9])\z"
 _WORDS_PER_STEM = 32
 
 
+def _with_key_parts(items: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each key's ``stem``, its running ``digits`` and the length of the ``tail`` behind them.
+
+    The pattern is tried from every character on. A key that ends in four digits needs no search, and is just cut.
+    """
+    ending = F.substring("package_key", -4, 4)
+    is_plain = (F.length(ending) == 4) & (F.ltrim(ending, F.lit("0123456789")) == "")
+    # Out of a generator, the key is put together once rather than for every use.
+    keys = items.select(*by, F.explode(F.array("package_key")).alias("package_key")).withColumn("is_plain", is_plain)
+    head, digits, tail = (F.regexp_extract("package_key", _KEY_PARTS, part) for part in (1, 2, 3))
+    plain_stem = F.concat(F.substring("package_key", 1, F.length("package_key") - 4), F.substring(ending, 4, 1))
+    return keys.select(
+        *by,
+        F.when(F.col("is_plain"), plain_stem).otherwise(F.concat(head, tail)).alias("stem"),
+        F.when(F.col("is_plain"), F.substring(ending, 1, 3)).otherwise(digits).alias("digits"),
+        F.when(F.col("is_plain"), 1).otherwise(F.length(tail)).alias("tail"),
+    )
+
+
 def package_bitmaps(items: DataFrame, by: Sequence[str]) -> DataFrame:
     """The set of package keys per group. A group whose items have no key has one word of nulls.
 
     A key's text can be rebuilt from its word and bit. So different keys never share a bit, and packages whose
     keys collide count once, just as in a distinct count.
     """
-    head, digits, tail = (F.regexp_extract("package_key", _KEY_PARTS, part) for part in (1, 2, 3))
     # The leading 1 keeps 07 apart from 7.
-    number = F.concat(F.lit("1"), digits).cast("int")
-    word = F.length(tail) * _WORDS_PER_STEM + F.shiftright(number, 6)
+    number = F.concat(F.lit("1"), "digits").cast("int")
+    word = F.col("tail") * _WORDS_PER_STEM + F.shiftright(number, 6)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63))
-    return items.groupBy(*by, F.concat(head, tail).alias("stem"), word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return _with_key_parts(items, by).groupBy(*by, "stem", word.alias("word")).agg(F.bit_or(bit).alias("bits"))
 
 
 def united(bitmaps: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -44,12 +62,31 @@ def count_members(bitmaps: DataFrame, by: Sequence[str], name: str = "sub_total"
     return bitmaps.groupBy(*by).agg(or_zero(F.sum(F.bit_count("bits"))).alias(name))
 
 
+def _unseen(within: Sequence[str], order: Sequence[str]) -> Column:
+    """How many of a word's keys no earlier row of its group holds."""
+    earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("bits").over(earlier)))))
+
+
 def counts_from_bitmaps(daily: DataFrame) -> DataFrame:
-    """From daily sets, the exact packages per warehouse and week, per warehouse, per week and in all."""
+    """From daily sets, the exact packages per warehouse and week, per warehouse, per week and in all.
+
+    A key counts where it first appears, so one shuffle serves the weeks and the totals. The network's weekly sets
+    go along as those of the null warehouse. A window holds one word, and so at most one row per day.
+    """
     scope = ["warehouse", "week_start"]
-    tiers = [[*columns, *WORD] for columns in (scope, scope[:1], scope[1:], [])]
     weeks = daily.withColumn("week_start", week_start("ship_day"))
-    merged = weeks.groupingSets(tiers, *scope, *WORD).agg(F.bit_or("bits").alias("bits"))
+    sets = weeks.unionByName(united(weeks, ["week_start"]), allowMissingColumns=True)
+    # Stems mostly begin alike, so a leading hash spares the sort from comparing their text.
+    word = ["hash", "warehouse", *WORD]
+    firsts = sets.withColumn("hash", F.xxhash64(*word[1:])).select(
+        *scope,
+        _unseen(word, ["week_start", "ship_day"]).alias("ever"),
+        _unseen([*word, "week_start"], ["ship_day"]).alias("in_week"),
+    )
+    weekly = firsts.groupBy(*scope).agg(*(F.sum(name).alias(name) for name in ("ever", "in_week")))
+    packages = F.when(F.grouping("week_start") == 1, F.sum("ever")).otherwise(F.sum("in_week"))
+    counts = weekly.groupingSets([scope, scope[:1]], *scope).agg(or_zero(packages).alias("packages"))
     named = (F.when(F.col(column).isNotNull(), name) for column, name in zip(scope, ("warehouse", "week")))
     tier = F.coalesce(F.nullif(F.concat_ws("_", *named), F.lit("")), F.lit("all"))
-    return count_members(merged, scope, "packages").select(tier.alias("tier"), "*")
+    return counts.select(tier.alias("tier"), "*")
