@@ -54,7 +54,7 @@ FROM (
 """
 
 # The counts that package_count_summaries estimates.
-EXACT_PACKAGE_COUNTS = f"""
+SUMMARISED_PACKAGE_COUNTS = f"""
 SELECT CASE WHEN warehouse IS NULL THEN if(week_start IS NULL, 'all', 'week')
             ELSE if(week_start IS NULL, 'warehouse', 'warehouse_week') END AS tier,
        warehouse, week_start, count(DISTINCT (warehouse, ship_day)) AS warehouse_days,

@@ -43,7 +43,7 @@ def test_region_mix_estimates(spark, folder):
 def test_counts_from_stored_sketches_also_after_storing_them_twice(spark, folder, tmp_path):
     for _ in range(2):
         counts = shipments.package_count_summaries(spark, folder, output_dir=str(tmp_path))
-        assert_good_estimates(rows_of(counts), sql_rows(folder, shipments_sql.EXACT_PACKAGE_COUNTS))
+        assert_good_estimates(rows_of(counts), sql_rows(folder, shipments_sql.SUMMARISED_PACKAGE_COUNTS))
 
 
 def test_a_sketch_stays_small_and_counts_a_package_on_two_days_once(spark):
