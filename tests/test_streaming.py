@@ -17,7 +17,7 @@ from dockcast.streaming.forecast import DemandPlanStream, ForecastFeedStream
 from dockcast.streaming.job import wait_for
 from dockcast.streaming.routing import CarrierVolumeStream
 from dockcast.streaming.shipments import ForecastOverrunStream, OptionMixStream
-from tests.builders import arrow_table, forecast_row, item, jan, packages, routed
+from tests.builders import OPTIONS, arrow_table, forecast_row, frame, item, jan, packages, routed
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 
 
@@ -168,3 +168,14 @@ def test_an_alert_is_raised_once_in_the_batch_that_crosses_the_limit(spark, tmp_
     stop_after_next_write(start)
     assert alerts_after() == [("WH0", 7, 1)]
     assert alerts_after([item(80, jan(19)), item(80, jan(19), warehouse_id="WH1")]) == [("WH0", 8, 1), ("WH1", 1, 2)]
+
+
+def test_new_packages_are_stored_without_a_lookup_to_count_the_state(spark, tmp_path, new_job):
+    job, inbox = new_job(OptionMixStream), Inbox(spark, tmp_path, "shipment_items")
+    inbox.deliver(packages(jan(19), std=50) * 2)
+    [query] = job.start(inbox.stream, frame(spark, "option_groups", OPTIONS), DEFAULT_RUN)
+    wait_for([query])
+    states = query.lastProgress.stateOperators
+    assert sorted(state.numRowsUpdated for state in states) == [1, 50]
+    assert all(state.numRowsTotal <= 0 for state in states)
+    assert rows_of(job.mix().select("option_group", "sub_total")) == [("STANDARD", 50)]
