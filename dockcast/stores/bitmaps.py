@@ -58,10 +58,11 @@ class BitmapTable(DailyTable):
 
         No earlier item is needed, and of the stored sets only the touched ship days are read.
         """
-        sets = store(package_bitmaps(located(items), self._groups))
+        sets = package_bitmaps(located(items), self._groups)
         if afresh or not self.exists():
             self.write(sets, notes)
-            return sets
+            return self.read()
+        sets = store(sets)
         days = [row.ship_day for row in sets.select("ship_day").distinct().collect()]
         known = keep_keys(self.read().where(F.col("ship_day").isin(days)), sets.select(*WAREHOUSE_DAY), spread_by=WORD)
         sets = store(united(sets.unionByName(known), self._groups))

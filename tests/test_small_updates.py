@@ -12,7 +12,7 @@ from dockcast.plans import mixes, runs, shipments, shipments_sql
 from dockcast.plans.inputs import Inputs
 from dockcast.sources.tables import read_table, with_tables
 from dockcast.stores import keyed
-from dockcast.stores.bitmaps import loaded_before
+from dockcast.stores.bitmaps import BitmapTable, loaded_before
 from dockcast.stores.keyed import KeyedTable
 from dockcast.stores.mix import MixTable
 from dockcast.stores.routing import RoutingResults
@@ -125,3 +125,10 @@ def test_package_counts_that_grew_load_by_load_equal_a_recount(spark, awkward, t
     for source in deliveries(spark, awkward):
         counts = shipments.exact_package_counts(spark, source, output_dir=str(tmp_path))
     assert_matches_sql(counts, awkward, shipments_sql.EXACT_PACKAGE_COUNTS)
+
+
+def test_the_first_sets_go_straight_into_their_table_without_a_scratch_copy(spark, tmp_path):
+    items = with_keys(frame(spark, "shipment_items", packages(jan(12), std=3) + packages(jan(13), std=2)))
+    sets = BitmapTable(spark, str(tmp_path)).add(items)
+    assert {Path(uri).name for uri in sets.inputFiles()} == {file.name for file in data_files(tmp_path)}
+    assert_same_rows(count_members(sets, ["ship_day"]), [(jan(12), 3), (jan(13), 2)])
