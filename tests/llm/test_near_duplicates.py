@@ -7,11 +7,13 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from dockcast.files import Files
 from dockcast.llm import jobs
 from dockcast.llm.components import connected_components
 from dockcast.llm.hashing import mix
 from dockcast.llm.minhash import OnePermutationHasher, Similarity, parity_sketch
 from dockcast.llm.near_duplicates import find_near_duplicates
+from dockcast.session import session_settings, shared_folder
 from tests.llm.corpora import documents, numbered, stored_rows, words
 from tests.support import assert_same_rows, rows_of
 
@@ -63,6 +65,28 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_same_rows(found, [(node, first) for node, first in expected.items() if node != first])
 
 
+def near_copies() -> list[str]:
+    return [" ".join(words(60 + extra, group)) for group in range(20) for extra in (0, 0, 3, 20, 45)]
+
+
+def test_a_small_corpus_is_not_stored_in_a_file_per_shuffle_partition(spark):
+    folder = shared_folder(spark)
+    files, texts = Files(spark, folder), near_copies()
+    earlier = set(files.names(folder))
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        assert_same_rows(find_near_duplicates(numbered(spark, texts)).drop("doc"), all_pairs(dict(enumerate(texts))))
+    tables = [files.names(f"{folder}/{table}") for table in set(files.names(folder)) - earlier]
+    most_files = max(sum(name.endswith(".parquet") for name in names) for names in tables)
+    assert most_files <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_groups_are_the_same_when_no_lookup_is_small(spark):
+    texts = near_copies()
+    assert_same_rows(find_near_duplicates(numbered(spark, texts)).drop("doc"), all_pairs(dict(enumerate(texts))))
+
+
 def test_threshold_case_and_short_texts(spark):
     base, other = words(104, 1), words(105, 2)
     texts = [" ".join(part) for part in (base, base[:79], other, other[:79])]
