@@ -16,6 +16,7 @@ from dockcast.llm.near_duplicates import find_near_duplicates
 from dockcast.session import session_settings, shared_folder
 from tests.llm.corpora import documents, numbered, stored_rows, words
 from tests.support import assert_same_rows, rows_of
+from tests.test_lookup_costs import shuffled_rows
 
 
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple]) -> dict[int, int]:
@@ -65,6 +66,21 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert_same_rows(found, [(node, first) for node, first in expected.items() if node != first])
 
 
+def test_a_densely_linked_group_shuffles_fewer_rows_than_it_has_nodes(spark):
+    links, found = spark.createDataFrame(list(combinations(range(100), 2)), "a long, b long"), []
+    assert shuffled_rows(spark, lambda: found.extend(rows_of(connected_components(links)))) < 100
+    assert_same_rows(found, [(node, 0) for node in range(1, 100)])
+
+
+@pytest.mark.parametrize("edges_per_batch", [7, 400])
+def test_components_that_span_many_batches(spark, edges_per_batch):
+    chain = random.Random(1).sample(range(-20, 20), 40)
+    links = [*pairwise(chain), *combinations(range(100, 130), 2), *((500, leaf) for leaf in range(200, 230))] * 2
+    expected = smallest_reachable({node for link in links for node in link}, links)
+    found = connected_components(spark.createDataFrame([*links, (None, 3)], "a long, b long"), edges_per_batch)
+    assert_same_rows(found, [(node, first) for node, first in expected.items() if node != first])
+
+
 def near_copies() -> list[str]:
     return [" ".join(words(60 + extra, group)) for group in range(20) for extra in (0, 0, 3, 20, 45)]
 
