@@ -1,7 +1,7 @@
 """Jobs on the stream of shipped items.
 
-Both first drop package keys that they have seen and then count what is left. The large state is thus
-partitioned by package, which spreads a hot warehouse, and a warehouse-day keeps only counters.
+Both first drop package keys that they have seen and then count what is left. The mix keeps those keys in Spark's
+state, partitioned by package; the alerts keep them as sets in ``SeenPackages``. Either way a hot warehouse is spread.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dockcast.functions.quantities import ratio, sum_where
 from dockcast.operators.lookups import option_scheme, with_option_group
 from dockcast.operators.shipments import WAREHOUSE_DAY, countable, located, with_keys
-from dockcast.session import materialize
 from dockcast.settings import RunSettings
+from dockcast.stores.packages import SeenPackages
 from dockcast.streaming.job import StreamJob
 
 
@@ -54,22 +54,23 @@ class ForecastOverrunStream(StreamJob):
         """Compare the stream ``shipment_items`` with ``totals``, the rows of ``forecast.warehouse_totals``."""
         by_ship_day = totals.withColumnRenamed("target_date", "ship_day")
         expected = self._pinned("expected", by_ship_day, run_date=run.run_date, key_separator=run.key_separator)
-        items = countable(located(with_keys(shipment_items, run.key_separator)))
-        unseen = items.select(*WAREHOUSE_DAY, "package_key").dropDuplicates()
-        counts = unseen.groupBy(*WAREHOUSE_DAY).agg(F.count("*").alias("shipped_packages"))
+        ids = countable(located(shipment_items)).select("warehouse_id", "ship_day", "shipment_id", "package_id")
         limit = F.col("forecast_packages").cast("decimal(19,0)") * (100 + tolerance_percent)
-        table = self._table("alerts", WAREHOUSE_DAY)
+        table, seen = self._table("alerts", WAREHOUSE_DAY), SeenPackages(self._spark, f"{self._folder}/packages")
+        if table.exists() and not seen.exists():
+            raise ValueError(f"{self._folder} has alerts but not the packages behind them; use a new folder")
 
         def alerts_of(batch: DataFrame, batch_id: int) -> DataFrame:
-            # Without any forecast Spark would skip the join, and with it the batch's update of the state.
-            overruns = materialize(batch).join(expected, WAREHOUSE_DAY).where(F.col("shipped_packages") * 100 > limit)
+            counts = seen.add(with_keys(batch, run.key_separator), batch_id)
+            compared = counts.withColumnRenamed("packages", "shipped_packages").join(expected, WAREHOUSE_DAY)
+            overruns = compared.where(F.col("shipped_packages") * 100 > limit)
             raised_in = F.lit(batch_id).cast("long")
             if table.exists():
                 overruns = overruns.join(table.read().select(*WAREHOUSE_DAY, "raised_in_batch"), WAREHOUSE_DAY, "left")
                 raised_in = F.coalesce("raised_in_batch", raised_in)
             return overruns.withColumn("raised_in_batch", raised_in)
 
-        return [self._upsert("alerts", WAREHOUSE_DAY, counts, alerts_of)]
+        return [self._upsert("alerts", WAREHOUSE_DAY, ids, alerts_of)]
 
     def alerts(self) -> DataFrame:
         """One row per alert, with the batch that crossed the limit as ``raised_in_batch``."""

@@ -2,7 +2,7 @@
 
 import random
 import struct
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import replace
 
 import pyarrow.parquet as pq
@@ -10,9 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockcast import DEFAULT_RUN
+from dockcast.operators.shipments import with_keys
 from dockcast.plans import daily, daily_sql, loads_sql, mixes_sql
 from dockcast.sources.tables import read_table, read_table_stream
 from dockcast.stores.keyed import KeyedTable
+from dockcast.stores.packages import SeenPackages
 from dockcast.streaming.forecast import DemandPlanStream, ForecastFeedStream
 from dockcast.streaming.job import wait_for
 from dockcast.streaming.routing import CarrierVolumeStream
@@ -179,3 +181,50 @@ def test_new_packages_are_stored_without_a_lookup_to_count_the_state(spark, tmp_
     assert sorted(state.numRowsUpdated for state in states) == [1, 50]
     assert all(state.numRowsTotal <= 0 for state in states)
     assert rows_of(job.mix().select("option_group", "sub_total")) == [("STANDARD", 50)]
+
+
+def forecast_of(spark, count: int):
+    schema = "warehouse string, target_date date, forecast_packages long"
+    return spark.createDataFrame([("WH0", jan(19), count)], schema)
+
+
+def test_alerts_keep_packages_in_sets_rather_than_a_state_row_each(spark, tmp_path, new_job):
+    job, inbox = new_job(ForecastOverrunStream), Inbox(spark, tmp_path, "shipment_items")
+    for delivery in (packages(jan(19), std=50) * 2, [item(None, jan(19))], packages(jan(19), std=80)):
+        inbox.deliver(delivery)
+        [query] = job.start(inbox.stream, forecast_of(spark, 5), DEFAULT_RUN)
+        wait_for([query])
+        assert sum(state.numRowsUpdated for state in query.lastProgress.stateOperators) == 0
+    stored = SeenPackages(spark, f"{tmp_path}/job/packages").read()
+    assert_same_rows(stored.select("batch_id", "packages"), [(0, 50), (2, 30)])
+    assert rows_of(job.alerts().select("shipped_packages", "raised_in_batch")) == [(80, 0)]
+
+
+def test_alerts_refuse_to_resume_without_the_packages_behind_them(spark, tmp_path, new_job):
+    totals, items = forecast_of(spark, 5), Inbox(spark, tmp_path, "shipment_items").stream
+    KeyedTable(spark, f"{tmp_path}/job/alerts", ["warehouse"]).create(totals.schema)
+    with pytest.raises(ValueError, match="not the packages behind them"):
+        new_job(ForecastOverrunStream).start(items, totals, DEFAULT_RUN)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_day_that_gets_crowded_is_counted_exactly_in_small_sets(spark, tmp_path, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    seen, so_far = SeenPackages(spark, str(tmp_path), keys_per_set=20), set()
+    same_key = [item(1, jan(18), package_id=23), item(12, jan(18), package_id=3)]
+    batches = [
+        [*packages(jan(19), std=15), *packages(jan(19), "WH1", std=3), same_key[0]],
+        [*packages(jan(19), std=300), *packages(jan(20), std=2) * 100, same_key[1]],
+        [item(7, jan(19)), item(299, jan(19)), item(300, jan(19)), *packages(jan(19), "WH1", std=4)],
+    ]
+    for batch_id, rows in enumerate(batches):
+        new = {(row["warehouse_id"], row["ship_day"], f"{row['shipment_id']}{row['package_id']}") for row in rows}
+        grown = {package[:2] for package in new - so_far}
+        so_far |= new
+        counts = Counter(package[:2] for package in so_far)
+        items, expected = with_keys(frame(spark, "shipment_items", rows)), [(*day, counts[day]) for day in grown]
+        assert_same_rows(seen.add(items, batch_id), expected)
+    assert_same_rows(seen.add(items, batch_id), expected)
+    sizes = [len(keys) for [keys] in rows_of(seen.read().select("keys"))]
+    assert sum(sizes) == len(so_far) and max(sizes) <= 40
