@@ -1,15 +1,17 @@
 """Helpers for comparing results."""
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.sources.schemas import SCHEMAS
@@ -49,6 +51,40 @@ def physical_plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Stage(NamedTuple):
+    """What one of Spark's stages did."""
+
+    operators: str
+    tasks: int
+    rows_read: int
+    rows_shuffled: int
+
+
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list[Stage]:
+    """The stages that an action ran, without those that Spark skipped."""
+    context, description = spark.sparkContext, uuid.uuid4().hex
+    context.setJobDescription(description)
+    try:
+        action()
+    finally:
+        context.setJobDescription(None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jvm, status = context._jvm, context._jsc.sc().statusStore()
+    complete = jvm.org.apache.spark.status.api.v1.StageStatus.COMPLETE
+    listed = status.stageList([complete], False, False, context._gateway.new_array(jvm.double, 0), [])
+    as_text = jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile
+    return [
+        Stage(
+            as_text(status.operationGraphForStage(stage.stageId())),
+            stage.numCompleteTasks(),
+            stage.inputRecords(),
+            stage.shuffleWriteRecords(),
+        )
+        for stage in map(listed.apply, range(listed.size()))
+        if stage.description().contains(description)
+    ]
+
+
 @contextmanager
 def unreadable(files: Iterable[Path]) -> Iterator[None]:
     """Fill the files with made-up garbage for the length of a ``with`` block, so that any read of them fails."""

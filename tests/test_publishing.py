@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockcast.controls import ControlTotalError
 from dockcast.files import Files
@@ -20,7 +21,7 @@ from dockcast.stores.keyed import KeyedTable
 from dockcast.stores.outbox import Outbox
 from dockcast.stores.versions import FIXED_PATHS, published
 from tests.builders import forecast_row, frame, jan, logged_run, packages, routed, tables
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, stages_run
 
 
 def plan_of(spark, *amounts: int | None):
@@ -190,3 +191,38 @@ def test_many_small_reports_are_written_by_several_tasks(spark, tmp_path, monkey
     assert len(writers) == spark.sparkContext.defaultParallelism
     records = outbox.read().where("row_index = 0").drop("row_index")
     assert_same_rows(records, [(title, f"C1,S1, 09:00,,{run_id},") for run_id, title in titles.items()])
+
+
+def test_small_reports_share_tasks_and_each_read_opens_them_once(spark, tmp_path):
+    outbox, titles = Outbox(spark, f"{tmp_path}/outbox"), {run_id: f"t{run_id}" for run_id in range(40)}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        release = stages_run(spark, lambda: outbox.release(*attempts_and_records(spark, titles)))
+        read = stages_run(spark, lambda: outbox.read().collect())
+    for stages in (release, read):
+        [scan] = (stage for stage in stages if "Scan text" in stage.operators)
+        assert scan.rows_read == 2 * len(titles) and scan.tasks <= len(titles) / 4
+
+
+@pytest.mark.parametrize("older_manifest", [False, True])
+def test_odd_records_are_read_back_whole_also_after_another_release(spark, tmp_path, older_manifest):
+    outbox = Outbox(spark, f"{tmp_path}/outbox")
+    columns = "run_title string, run_id long, file_name string, records long, packages long, checksum long"
+    if older_manifest:
+        entries = KeyedTable(spark, f"{tmp_path}/outbox/_manifest", ["run_title"])
+        entries.create(StructType.fromDDL(f"{columns}, in_place boolean"))
+    attempts = latest_runs(frame(spark, "plan_runs", [logged_run(1, "a"), logged_run(2, "empty")]))
+    # The sort codes are made up for the test.
+    results = [routed("2024-01-20 09:00", 1, run_id=1, sort_code=code) for code in (None, 'S\n\n"1', 'S\n\n"1')]
+    outbox.release(attempts, report_records(attempts, frame(spark, "routing_results", results)))
+    outbox.release(*attempts_and_records(spark, {3: "b"}))
+    header = "carrier,sort_code,cpt_time,date_2024_01_19,date_2024_01_20,date_2024_01_21"
+    expected = [("a", 0, "C1,, 09:00,,1,"), ("a", 1, 'C1,"S\n\n""1", 09:00,,2,'), ("b", 0, "C1,S1, 09:00,,3,")]
+    assert_same_rows(outbox.read(), expected + [(title, None, header) for title in ("a", "b", "empty")])
+    assert outbox.manifest().columns == StructType.fromDDL(columns).names
+
+
+def test_a_report_with_an_open_quote_is_not_released(spark, tmp_path):
+    outbox, (attempts, records) = Outbox(spark, f"{tmp_path}/outbox"), attempts_and_records(spark, {1: "a"})
+    with pytest.raises(ControlTotalError, match="the report of 'a'"):
+        # The stray quote is made up for the test.
+        outbox.release(attempts, records.withColumn("record_text", F.concat(F.lit('"'), "record_text")))
