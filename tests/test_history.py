@@ -9,8 +9,9 @@ from dockcast import DEFAULT_RUN
 from dockcast.controls import ControlTotalError
 from dockcast.plans import loads
 from dockcast.stores.history import ShipmentHistory
+from dockcast.stores.versions import VersionedFolder
 from tests.builders import at, frame, item, jan, tables
-from tests.support import assert_same_rows, rows_of, unreadable
+from tests.support import assert_same_rows, rows_of, stages_run, unreadable
 
 FIRST = [item(1, jan(day), loaded_at=at("2024-01-17 06:00")) for day in (2, 2, 9, 15, 16)]
 LATE = [item(2, jan(day), loaded_at=at("2024-01-25 06:00")) for day in (2, 15)]
@@ -74,3 +75,44 @@ def test_the_rest_of_a_load_that_was_taken_in_part_is_an_error(spark, tmp_path):
     history.load(frame(spark, "shipment_items", FIRST[:2]))
     with pytest.raises(ControlTotalError, match="more items were loaded"):
         history.load(frame(spark, "shipment_items", FIRST))
+
+
+def test_the_last_load_is_counted_on_all_its_days_with_its_repeats(spark, tmp_path):
+    history = history_in(spark, tmp_path)
+    earlier = [item(3, jan(day), loaded_at=at("2024-01-03")) for day in (1, 9, 17)]
+    stored = [*earlier, *FIRST, item(None, jan(18), None, warehouse_id=None, loaded_at=None)]
+    for items in ([], stored, []):
+        history.load(frame(spark, "shipment_items", items))
+    with pytest.raises(ControlTotalError, match="more items were loaded at 2024-01-17T06:00:00"):
+        history.load(frame(spark, "shipment_items", stored + FIRST[:1] + LATE))
+    assert_same_rows(history.live(), frame(spark, "shipment_items", stored))
+    history.load(frame(spark, "shipment_items", stored + LATE))
+    assert_same_rows(history.live(), frame(spark, "shipment_items", stored + LATE))
+
+
+def test_loading_and_maintaining_read_each_row_once(spark, tmp_path):
+    def rows_read(action) -> int:
+        return sum(stage.rows_read for stage in stages_run(spark, action))
+
+    history, path = history_in(spark, tmp_path), f"{tmp_path}/items"
+    times = {"2024-01-17 06:00": (2, 15), "2024-01-25 06:00": (9, 15)}
+    bulk = [item(n, jan(day), loaded_at=at(time)) for time, days in times.items() for day in days for n in range(250)]
+    frame(spark, "shipment_items", [*bulk, item(1, jan(25))]).write.parquet(path)
+    items = spark.read.parquet(path)
+    history.load(items.where("loaded_at < '2024-01-18'"))
+    # Besides the items, Spark counts a row for each footer.
+    assert rows_read(lambda: history.load(items)) < len(bulk) + 20
+    assert rows_read(lambda: history.maintain(jan(26))) < len(bulk) + 20
+    assert live_days(tmp_path) == ["15", "25"] and history.archive().count() == 500
+
+
+def test_each_day_is_merged_into_as_many_files_as_its_recorded_bytes_need(spark, tmp_path):
+    history, versions = history_in(spark, tmp_path), VersionedFolder(spark, f"{tmp_path}/live_history")
+    for hour in range(3):
+        items = [item(n, jan(day), loaded_at=at(f"2024-01-17 0{hour}:00")) for day in (15, 16) for n in range(20)]
+        history.load(frame(spark, "shipment_items", items))
+    sizes = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+    recorded = [part[2:5] for part in versions.manifest(versions.latest())["parts"]]
+    assert sorted(recorded) == sorted([20, 1, size] for size in sizes)
+    history.maintain(jan(26), file_bytes=5 * max(sizes) // 2)
+    assert live_days(tmp_path) == ["15", "15", "16", "16"] and history.live().count() == 120
