forecast_feed_upsert: keep the key index without reshuffling the table

Symptom: Merging a feed shuffled every stored key three times, 175 MB in all for 1.9 million rows.
Evidence: 109 MB was upkeep of the key index: 50 MB to group rows that were already unique, 51 MB to count live rows over all vintages, and 9 MB to regroup a single version's index when reading.
Fix: Writes with one row per key are indexed as they are, and a single version's index is used as stored. The forecast table looks for replaced rows only in the vintages that a change has touched, also when reading changes too large to broadcast. The only new broadcast is the list of those dates.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 668 s, shuffle 4.16 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.73 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 4726 -> 2232 s, shuffle 22.09 -> 7.52 GB, spill 7.29 -> 1.08 GB, read 5.51 -> 5.72 GB, longest task 53 -> 38 s, peak JVM execution memory of a task 1644 -> 1208 MB; with hot keys, at 1 GB of input CPU 1078 -> 576 s, shuffle 4.18 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.74 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -80,6 +80,11 @@ def measure(table: DataFrame) -> Size:
     return Size(rows, memory or 0)
 
 
+def fits_broadcast(table: DataFrame, size: Size) -> bool:
+    """Whether a table's measured size is within its session's broadcast limit."""
+    return size.memory <= _broadcast_limit(table)
+
+
 def _measured(lookup: DataFrame) -> tuple[DataFrame, Size]:
     """The lookup, stored if it is costly to compute, and its size."""
     lookup = lookup if _is_cheap(lookup) else materialize(lookup)

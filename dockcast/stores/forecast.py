@@ -1,13 +1,13 @@
 """The stored forecast: one value per series, vintage and target day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockcast.functions.keys import warehouse_code
 from dockcast.operators.forecast import vintage_values
-from dockcast.operators.joins import keep_keys
+from dockcast.operators.joins import Size, fits_broadcast, keep_keys, lookup_join, measure
 from dockcast.session import materialize
-from dockcast.stores.keyed import KeyedTable
+from dockcast.stores.keyed import KeyedTable, TableState
 
 FORECAST_KEY = ["region", "org", "forecast_date", "target_date", "warehouse", "flow", "metric_name"]
 
@@ -15,6 +15,11 @@ FORECAST_KEY = ["region", "org", "forecast_date", "target_date", "warehouse", "f
 _LINE_TYPE = "struct<received_at:timestamp_ntz,file_name:string,line_no:int>"
 
 
+def _vintage() -> Column:
+    """Within a struct, null is a value that matches itself."""
+    return F.struct("forecast_date").alias("_vintage")
+
+
 class ForecastTable(KeyedTable):
     """Each value remembers its line, so files may be merged in any order and any number of times."""
 
@@ -24,7 +29,8 @@ class ForecastTable(KeyedTable):
     def start_from(self, forecast: DataFrame) -> None:
         """Fill the table with a forecast's usable rows, each with the ``outcome`` ``kept``."""
         line = F.lit(None).cast(_LINE_TYPE).alias("line")
-        self.write(vintage_values(forecast).select(*FORECAST_KEY, "metric_value", F.lit("kept").alias("outcome"), line))
+        rows = vintage_values(forecast).select(*FORECAST_KEY, "metric_value", F.lit("kept").alias("outcome"), line)
+        self.write(rows, unique=True)
 
     def merge(self, lines: DataFrame) -> None:
         """Insert or update from parsed ``ok`` feed lines. Only the keys that a line wins are written."""
@@ -36,4 +42,28 @@ class ForecastTable(KeyedTable):
         paired = offers.join(rivals, FORECAST_KEY, "left")
         winners = paired.where(F.col("line").isNull() | (F.col("offer.line") > F.col("line")))
         outcome = F.when(F.col("outcome").isin("kept", "updated"), "updated").otherwise("inserted")
-        self.replace(winners.select(*FORECAST_KEY, "offer.*", outcome.alias("outcome")))
+        self.replace(winners.select(*FORECAST_KEY, "offer.*", outcome.alias("outcome")), unique=True)
+
+    def _live_counts(self, state: TableState) -> dict[int, int]:
+        """Only the vintages that a change has touched can hold replaced rows, so only their keys are compared."""
+        touched = keep_keys(self._entries(state).select("*", _vintage()), self._vintages(state.changes))
+        newest = F.max("version").over(Window.partitionBy(*FORECAST_KEY))
+        replaced = touched.withColumn("newest", newest).where(F.col("version") < F.col("newest"))
+        dead = dict(replaced.groupBy("version").sum("row_count").collect())
+        return {size.version: size.stored - dead.get(size.version, 0) for size in state.sizes}
+
+    def _unreplaced(self, rows: DataFrame, changes: TableState, at_most: Size | None = None) -> DataFrame:
+        """Changes too large to broadcast meet only their own vintages. With one row per key, no key is hot."""
+        later = self._entries(changes)
+        size = at_most or measure(later)
+        if fits_broadcast(later, size):
+            return super()._unreplaced(rows, changes, size)
+        rows, vintages = rows.select("*", _vintage()), self._vintages(changes)
+        untouched, touched = lookup_join(rows, vintages, ["_vintage"], "left_anti"), keep_keys(rows, vintages)
+        same_key = [touched[name].eqNullSafe(later[name]) for name in FORECAST_KEY]
+        kept = touched.join(later.hint("merge"), [*same_key, touched["version"] < later["version"]], "left_anti")
+        return untouched.unionByName(kept)
+
+    def _vintages(self, state: TableState) -> DataFrame:
+        """The vintages that these versions have touched: one row per calendar day at most."""
+        return materialize(self._entries(state).select(_vintage()).distinct())

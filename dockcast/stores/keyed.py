@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockcast.controls import write_with_totals
-from dockcast.operators.joins import keep_keys, lookup_join
+from dockcast.operators.joins import Size, keep_keys, lookup_join
 from dockcast.session import materialize
 from dockcast.sources.schemas import OK, conform
 from dockcast.stores.versions import VersionedFolder, version_folder
@@ -43,6 +43,11 @@ class TableState(NamedTuple):
         """The versions that a read needs; all others may be expired."""
         return [size.version for size in self.sizes]
 
+    @property
+    def changes(self) -> "TableState":
+        """The versions after the oldest, which are those that can have replaced rows."""
+        return self._replace(sizes=self.sizes[1:])
+
     def as_manifest(self) -> dict[str, Any]:
         """The state in a form that JSON can hold."""
         return self._asdict() | {"schema": self.schema.jsonValue(), "sizes": [size._asdict() for size in self.sizes]}
@@ -96,21 +101,23 @@ class KeyedTable:
         with self._rows.publish(TableState(schema, {}).as_manifest()):
             pass
 
-    def write(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._publish(TableState(rows.schema, notes or {}), rows)
+    def write(self, rows: DataFrame, notes: Notes | None = None, *, unique: bool = False) -> None:
+        """Make ``rows`` the whole table. ``unique`` promises one row per key, which spares the index a shuffle."""
+        self._publish(TableState(rows.schema, notes or {}), rows, unique=unique)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, notes: Notes | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, notes: Notes | None = None, *, unique: bool = False
+    ) -> None:
         """Put ``rows`` in place of all stored rows with the same keys; the first change creates the table.
 
-        ``keys`` lists further replaced keys, which may have no row any more.
+        ``keys`` lists further replaced keys, which may have no row any more. ``unique`` is as in ``write``.
         """
         if not self.exists():
-            self.write(rows, notes)
+            self.write(rows, notes, unique=unique)
             return
         before = self.state()
         rows = conform(rows, before.schema, self._rows.root)
-        state = self._publish(before._replace(notes=notes or before.notes), rows, keys)
+        state = self._publish(before._replace(notes=notes or before.notes), rows, keys, unique=unique)
         if 2 * sum(size.stored for size in state.sizes) > 3 * sum(size.live for size in state.sizes):
             self.compact()
         elif len(state.sizes) > _MOST_VERSIONS:
@@ -144,12 +151,14 @@ class KeyedTable:
     def _conform_keys(self, keys: DataFrame, schema: StructType) -> DataFrame:
         return conform(keys, StructType([schema[name] for name in self._key]), self._index_root)
 
-    def _publish(self, base: TableState, rows: DataFrame, keys: DataFrame | None = None) -> TableState:
+    def _publish(
+        self, base: TableState, rows: DataFrame, keys: DataFrame | None = None, *, unique: bool = False
+    ) -> TableState:
         """Add a version on top of those in ``base``."""
         manifest = {}
         with self._rows.publish(manifest) as version:
             self._write_rows(rows, version)
-            added = self._write_index(base.schema, version, keys)
+            added = self._write_index(base.schema, version, keys, unique)
             state = base._replace(sizes=[*base.sizes, added])
             if base.sizes:
                 state = self._reviewed_if_due(state._replace(unreviewed=base.unreviewed + added.entries))
@@ -164,33 +173,47 @@ class KeyedTable:
             rows = rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*order)
         rows.write.partitionBy(*folders).mode("append").parquet(self._rows.path(version))
 
-    def _write_index(self, schema: StructType, version: int, keys: DataFrame | None) -> VersionSize:
-        written = self._scan(self._rows.root, schema, [version])
-        entries = written.select(*self._key, *self._indexed, F.lit(True).alias("_is_row"))
-        if keys is not None:
-            entries = entries.unionByName(self._conform_keys(keys, schema), allowMissingColumns=True)
-        indexed = (F.max(name).alias(name) for name in self._indexed)
+    def _write_index(self, schema: StructType, version: int, keys: DataFrame | None, unique: bool) -> VersionSize:
+        written = self._scan(self._rows.root, schema, [version]).select(*self._key, *self._indexed)
+        if unique and keys is None:
+            entries = written.withColumn("row_count", F.lit(1).cast("long"))
+        else:
+            listed = written.withColumn("_is_row", F.lit(True))
+            if keys is not None:
+                listed = listed.unionByName(self._conform_keys(keys, schema), allowMissingColumns=True)
+            indexed = (F.max(name).alias(name) for name in self._indexed)
+            entries = listed.groupBy(*self._key).agg(*indexed, F.count("_is_row").alias("row_count"))
         totals = write_with_totals(
-            entries.groupBy(*self._key).agg(*indexed, F.count("_is_row").alias("row_count")),
+            entries,
             lambda index: index.write.parquet(version_folder(self._index_root, version)),
             entries=F.count("*"),
             stored=F.sum("row_count"),
         )
         return VersionSize(version, live=totals["stored"], **totals)
 
+    def _entries(self, state: TableState) -> DataFrame:
+        """The indexes of these versions. Each holds a key at most once."""
+        schema = StructType([state.schema[name] for name in (*self._key, *self._indexed)]).add("row_count", "long")
+        return self._scan(self._index_root, schema, [size.version for size in state.sizes if size.entries])
+
     def _newest_entries(self, state: TableState) -> DataFrame:
         """Each key's last entry in the indexes of these versions, also where that left it without rows."""
-        schema = StructType([state.schema[name] for name in (*self._key, *self._indexed)]).add("row_count", "long")
-        entries = self._scan(self._index_root, schema, [size.version for size in state.sizes if size.entries])
+        entries = self._entries(state)
+        if len(state.sizes) == 1:
+            return entries
         newest = (F.max_by(name, "version").alias(name) for name in (*self._indexed, "row_count", "version"))
         return entries.groupBy(*self._key).agg(*newest)
 
+    def _live_counts(self, state: TableState) -> dict[int, int]:
+        """How many rows of each version no later one has replaced."""
+        return dict(self._newest_entries(state).groupBy("version").sum("row_count").collect())
+
     def _reviewed_if_due(self, state: TableState) -> TableState:
         """Count each version's live rows from the index, and let go of the versions that a read does not need."""
         entries = sum(size.entries for size in state.sizes)
         if entries > max(_SMALL_INDEX, _REVIEWS_PER_INDEX * state.unreviewed):
             return state
-        live = dict(self._newest_entries(state).groupBy("version").sum("row_count").collect())
+        live = self._live_counts(state)
         needed: list[VersionSize] = []
         for size in state.sizes:
             # Even without live rows, a version's index may be what hides the dead rows of an older one.
@@ -202,12 +225,15 @@ class KeyedTable:
         holding = [size for size in state.sizes if size.live]
         rows = self._scan(self._rows.root, state.schema, [size.version for size in holding])
         if state.unreviewed or any(size.live < size.stored for size in holding):
-            later = self._newest_entries(state._replace(sizes=state.sizes[1:]))
-            replaced = later.select(self._whole_key(), F.col("version").alias("_replaced_in"))
-            paired = lookup_join(rows.select("*", self._whole_key()), replaced, ["_key"], "left")
-            rows = paired.where(F.coalesce(F.col("_replaced_in") <= F.col("version"), F.lit(True)))
+            rows = self._unreplaced(rows, state.changes)
         return rows.select(*state.schema.names)
 
+    def _unreplaced(self, rows: DataFrame, changes: TableState, at_most: Size | None = None) -> DataFrame:
+        """The rows whose key is in no later version. ``at_most`` is the size of the changes' indexes, if known."""
+        replaced = self._newest_entries(changes).select(self._whole_key(), F.col("version").alias("_replaced_in"))
+        paired = lookup_join(rows.select("*", self._whole_key()), replaced, ["_key"], "left", at_most=at_most)
+        return paired.where(F.coalesce(F.col("_replaced_in") <= F.col("version"), F.lit(True)))
+
     def _fold_newest(self, state: TableState) -> None:
         """Make one version of the newer half, and of each older one that is no larger than all those after it."""
         kept = len(state.sizes) // 2

@@ -12,11 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dockcast import DEFAULT_RUN
+from dockcast.operators.joins import BROADCAST_LIMIT
 from dockcast.operators.run_reports import reported_lanes
 from dockcast.operators.runs import latest_runs
 from dockcast.plans import loads, mixes, runs
 from dockcast.plans.inputs import Inputs
+from dockcast.session import session_settings
 from dockcast.sources.lines import LINE_KEY
+from dockcast.stores.forecast import ForecastTable
 from dockcast.stores.keyed import KeyedTable, ScreenedTable
 from dockcast.stores.mix import MixTable
 from dockcast.stores.outlook import OutlookTable
@@ -37,7 +40,7 @@ from tests.builders import (
     text_file,
     write_tables,
 )
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of, stages_run
 
 
 @pytest.fixture
@@ -161,6 +164,48 @@ def test_feed_files_merge_to_the_same_forecast_in_any_order(spark, tmp_path, ord
     assert_same_rows(merged.select("target_date", "metric_value", "outcome", "source_file"), expected)
 
 
+# Both limits hold the vintages, and only the first also holds the changed keys.
+@pytest.mark.parametrize("limit", ["1000000", "200"])
+def test_a_merge_shuffles_untouched_vintages_only_to_start_the_table(spark, tmp_path, limit):
+    stored = [
+        forecast_row(jan(day), 1.0, forecast_date=jan(vintage), warehouse_id=f"WH{number}")
+        for vintage in range(1, 19)
+        for day in (19, 20)
+        for number in range(25)
+    ]
+    feed = text_file("a.csv", *(feed_line("2", f"2024-01-{day}") for day in (19, 20, 21)))
+    source = write_tables(tmp_path, forecast=stored, forecast_feed=feed)
+    with session_settings(spark, {BROADCAST_LIMIT: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_run(spark, lambda: loads.forecast_feed_upsert(spark, source, output_dir=source).collect())
+        table = ForecastTable(spark, f"{source}/forecast")
+        assert_same_rows(table.read().groupBy("outcome").count(), [("kept", 898), ("updated", 2), ("inserted", 1)])
+    assert sum(stage.rows_shuffled for stage in stages) < 1.3 * len(stored)
+    assert [(size.entries, size.stored, size.live) for size in table.state().sizes] == [(900, 900, 898), (3, 3, 3)]
+
+
+@pytest.mark.parametrize("limit", ["1000000", "200"])
+def test_the_forecast_table_copes_with_nulls_repeats_and_an_empty_feed(spark, tmp_path, limit):
+    def merge(feed: list[dict]) -> None:
+        loads.forecast_feed_upsert(spark, tables(spark, forecast=stored, forecast_feed=feed), output_dir=str(tmp_path))
+
+    def undated(*values: float):
+        rows = [(*[None] * 7, value, "kept", None) for value in values]
+        return spark.createDataFrame(rows, table.state().schema.toNullable())
+
+    stored = [forecast_row(jan(day), 1.0) for day in (*range(1, 21), 20)]
+    stored += [forecast_row(jan(1), 3.0, warehouse_id="WH0 "), forecast_row(None, 9.0), forecast_row(jan(2), None)]
+    table = ForecastTable(spark, f"{tmp_path}/forecast")
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        merge([])
+        merge(text_file("a.csv", feed_line("2"), None, "", feed_line("4", "2024-01-21")) * 2)
+        table.replace(undated(7.0))
+        table.replace(undated(8.0, 8.0))
+        changed = [(jan(1), 3.0), (jan(20), 2.0), (jan(21), 4.0), (None, 8.0), (None, 8.0)]
+        expected = changed + [(jan(day), 1.0) for day in range(2, 20)]
+        assert_same_rows(table.read().select("target_date", "metric_value"), expected)
+    assert [(size.stored, size.live) for size in table.state().sizes] == [(20, 19), (2, 2), (1, 0), (2, 2)]
+
+
 def test_a_plan_replaces_whole_warehouse_days_of_the_demand_table(spark, tmp_path):
     typed = ["WH0\tSTANDARD\t19\t1\t2024\t5\t5", "WH0\tSAME\t19\t1\t2024\t6\t6", "WH0\t\t20\t1\t2024\t7\t7"]
     source = tables(
